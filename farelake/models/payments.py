@@ -6,7 +6,11 @@ one pass. The many passes of the learning itself never touch the trips.
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+)
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 
 from farelake.models.features import bounded, vector
 from farelake.operators.conform import FARTHEST_MILES, card_payments, delivered_for
-from farelake.runtime import materialize
+from farelake.runtime import materialize, scratch_folder
 from farelake.schema import CARD_PAYMENT, CHARGES, PICKUP
 from farelake.sources import dataset
 
@@ -67,7 +71,10 @@ def predict_tipping(training: DataFrame, trips: DataFrame) -> DataFrame:
     learner = LogisticRegression(
         weightCol="weight", regParam=_TIP_PRIOR / seen, standardization=False, maxIter=30, tol=1e-4
     )
-    model = learner.fit(hasher.transform(examples))
+    # A freshly fitted model drags its session into every task; a stored one is only its weights.
+    path = f"{scratch_folder(trips.sparkSession, 'model')}/tipping"
+    learner.fit(hasher.transform(examples)).save(path)
+    model = LogisticRegressionModel.load(path)
     predicted = model.transform(hasher.transform(_with_inputs(trips, inputs)))
     probability = vector_to_array("probability")[1].alias("tip_probability")
     return predicted.select(*trips.columns, probability)

@@ -1,7 +1,6 @@
 """Positions in linked lists of any length."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farelake.operators.conform import stack
 from farelake.runtime import materialize
@@ -12,29 +11,22 @@ def distances_from_head(links: DataFrame) -> DataFrame:
 
     `links` holds `node` and its `previous` node. No node occurs twice in either column, so the
     joins are one to one, and there are no cycles. Every pass doubles how far back the unfinished
-    nodes point: a chain of n nodes takes about log2(n) passes, over ever fewer rows.
+    nodes point: a chain of n nodes takes about log2(n) passes, which write ever fewer rows.
     """
-    links = materialize(links)
-    # A node is finished once it points at a node that has no previous one.
-    earlier = links.select(F.col("node").alias("previous"), F.col("previous").alias("earlier"))
-    latest = materialize(
-        links.join(earlier, "previous", "left").select(
-            "node",
-            F.coalesce("earlier", "previous").alias("head"),
-            F.when(F.col("earlier").isNull(), 1).otherwise(2).cast("bigint").alias("distance"),
-            F.col("earlier").isNull().alias("finished"),
-        )
+    latest = materialize(links).selectExpr(
+        "node", "previous AS head", "1L AS distance", "false AS finished"
     )
     settled = []
-    while not (unfinished := latest.where(~F.col("finished"))).isEmpty():
+    while not (unfinished := latest.where("NOT finished")).isEmpty():
         known = stack([*settled, latest]).toDF("head", "further", "remaining", "arrived")
         settled.append(latest.where("finished"))
+        # A node that is not known has no previous one, so it is the head.
         latest = materialize(
-            unfinished.join(known, "head").select(
+            unfinished.join(known, "head", "left").selectExpr(
                 "node",
-                F.col("further").alias("head"),
-                (F.col("distance") + F.col("remaining")).alias("distance"),
-                F.col("arrived").alias("finished"),
+                "nvl(further, head) AS head",
+                "distance + nvl(remaining, 0) AS distance",
+                "nvl(arrived, true) AS finished",
             )
         )
     return stack([*settled, latest]).drop("finished")

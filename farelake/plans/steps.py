@@ -12,19 +12,13 @@ from pyspark.sql import functions as F
 from farelake.functions import text
 from farelake.functions.clock import to_wall_clock
 from farelake.functions.numbers import whole
-from farelake.operators.conform import (
-    conform_trips,
-    delivered_for,
-    picked_up_between,
-    pickup_date,
-    stack,
-)
+from farelake.operators.conform import conform_trips, picked_up_between, pickup_date, stack
 from farelake.operators.enrich import TRIP_ENDS, with_weather, with_zone
-from farelake.operators.ordering import with_index
+from farelake.operators.ordering import split_by_range, with_index
 from farelake.operators.records import WELL_FORMED, RecordFormat, in_detected_types
 from farelake.plans.chunked import DATABASE_FORMAT, write_chunks
 from farelake.plans.elt import BOROUGH_TRIPS_QUERY, load_raw_trips
-from farelake.plans.upkeep import delivered_months, stored_trips
+from farelake.plans.upkeep import stored_trips
 from farelake.plans.weather import first_good_replies
 from farelake.runtime import scratch_folder
 from farelake.schema import CLUSTER_KEYS, DROPOFF, FLAG, OUTSIDE_BOROUGHS, PICKUP, TRIP_TYPES
@@ -108,12 +102,11 @@ def replaced_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def appended_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table after each Parquet delivery has been appended to it in turn."""
-    records, table = parquet_records(spark, data_dir), Lake.scratch(spark).table("trips")
-    table.create(records)
-    for month in delivered_months(records):
-        table.append(delivered_for(records, month))
+def appended_table(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """A table after the Parquet records have been appended to it in order of arrival."""
+    table = Lake.scratch(spark).table("trips")
+    for batch in split_by_range(parquet_records(spark, data_dir), "record_id", batches):
+        table.append(batch)
     return table.read()
 
 

@@ -131,5 +131,5 @@ def backfill_stray_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the trips that came in the wrong month's delivery to their days, and list the table."""
     table = stored_trips(spark, data_dir)
     backfill_strays(dataset.table(spark, data_dir, "trip_records"), table)
-    backfilled = (~in_own_month()).alias("backfilled")
+    backfilled = (month_name(F.col(PICKUP)) != F.col("source_month")).alias("backfilled")
     return table.read().select("record_id", "source_month", "pickup_date", "total_amount", backfilled)
