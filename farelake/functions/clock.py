@@ -6,6 +6,7 @@ this module does.
 """
 
 import calendar
+import re
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -57,14 +58,18 @@ def month_name(time: Column) -> Column:
 
 
 def month_start(month: Column) -> Column:
-    """The first date of a month written yyyy-MM; null for any other text."""
-    well_shaped = (F.octet_length(month) == 7) & (F.instr(month, "-") == 5)
-    return F.when(well_shaped, F.concat(month, F.lit("-01")).try_cast("date"))
+    """The first date of a month written yyyy-MM."""
+    return month.try_cast("date")
 
 
 def in_month(time: Column, month: Column) -> Column:
     """Whether a time lies in a month written yyyy-MM; null if either is missing."""
-    return F.trunc(time.cast("date"), "month") == month_start(month)
+    return month_name(time) == month
+
+
+def is_month(text: str) -> bool:
+    """Whether text is a real month written yyyy-MM."""
+    return re.fullmatch(r"(?!0000)[0-9]{4}-(0[1-9]|1[0-2])", text) is not None
 
 
 def days_of(month: str) -> list[date]:

@@ -5,7 +5,7 @@ same route. Counts need no assumed distribution, are not dragged along by wild v
 missing and negative values bands of their own.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.models.features import bounded
@@ -37,7 +37,7 @@ _ASPECTS = {
     "route": ("pulocationid", "dolocationid"),
     "time": ("pulocationid", "hour"),
     "distance": ("pulocationid, dolocationid", "miles_band"),
-    "duration": ("miles_band, hour", "minutes_band"),
+    "duration": ("miles_band", "minutes_band"),
     "fare": ("miles_band, ratecodeid", "fare_band"),
     "tip": ("fare_band, payment_type", "tip_band"),
     "total": ("vendorid", "unbilled_band"),
@@ -54,7 +54,7 @@ def _with_cells(trips: DataFrame) -> DataFrame:
 
 
 def _surprises(cells: DataFrame) -> DataFrame:
-    """Per aspect, context and value: the log of how much rarer it is than the commonest value."""
+    """Per aspect, context and value: minus the log of the chance of a value at least as rare."""
     listed = ", ".join(f"'{name}', {name}_context, {name}_value" for name in _ASPECTS)
     seen = cells.selectExpr(f"stack({len(_ASPECTS)}, {listed}) AS (aspect, context, value)")
     counts = materialize(seen.groupBy(*seen.columns).count())
@@ -63,12 +63,13 @@ def _surprises(cells: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("trips"))
         .selectExpr("aspect", "value", "trips / sum(trips) OVER (PARTITION BY aspect) AS share")
     )
+    context = Window.partitionBy("aspect", "context")
+    as_rare = F.sum("weight").over(context.orderBy("weight"))
+    # A trip is judged by the others, so it is left out of its own count.
     return (
         counts.join(citywide, ["aspect", "value"])
-        .selectExpr("*", f"count + {_PRIOR_TRIPS} * share AS weight")
-        .selectExpr(
-            *seen.columns, "ln(max(weight) OVER (PARTITION BY aspect, context) / weight) AS surprise"
-        )
+        .selectExpr("*", f"count - 1 + {_PRIOR_TRIPS} * share AS weight")
+        .select(*seen.columns, F.log(F.sum("weight").over(context) / as_rare).alias("surprise"))
     )
 
 
@@ -80,11 +81,12 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
         of_aspect = surprises.where(F.col("aspect") == name).drop("aspect")
         keys = [f"{name}_context", f"{name}_value"]
         scored = scored.join(of_aspect.toDF(*keys, f"{name}_surprise"), keys, "left")
-    total = " + ".join(f"{name}_surprise" for name in _ASPECTS)
+    # With squares, one glaring aspect outweighs several that are only a little unusual.
+    squares = " + ".join(f"pow({name}_surprise, 2)" for name in _ASPECTS)
     reasons = ", ".join(f"struct({name}_surprise AS size, '{name}' AS name)" for name in _ASPECTS)
     return scored.selectExpr(
         *trips.columns,
-        f"rint(1000 * ({total})) / 1000 AS anomaly_score",
+        f"rint(1000 * sqrt({squares})) / 1000 AS anomaly_score",
         f"greatest({reasons}).name AS main_reason",
     )
 

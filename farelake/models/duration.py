@@ -1,7 +1,7 @@
 """Travel time from what is known at the pickup.
 
-A linear model of log duration covers distance, time of day and rain, and is fitted in one pass.
-What it leaves over is averaged per zone, for streets that are slower or faster than usual.
+A linear model of log duration covers distance, hour of the day and rain. What it leaves over is
+averaged per zone, for streets that are slower or faster than usual.
 """
 
 import math
@@ -25,6 +25,10 @@ from farelake.runtime import materialize
 from farelake.schema import PICKUP, ROUTE
 from farelake.sources import dataset
 
+_TERMS = ("log_miles", "log_miles * log_miles", "wetness")
+
+# The 24 hours of a weekday, then those of a weekend day.
+_SLOTS = range(48)
 _RIDGE_PENALTY = 1e-3
 
 # A zone's effect counts half once the zone has this many trips.
@@ -36,42 +40,56 @@ _SECONDS_PER_MILE = 300
 
 def predict_durations(training: DataFrame, trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Add `predicted_seconds` to trips. Both sets need a distance above 0."""
-    if training.isEmpty():
-        return trips.withColumn("predicted_seconds", F.col("trip_distance") * _SECONDS_PER_MILE)
     rain = materialize(weather.select("pickup_date", "precipitation"))
-    examples = _with_features(training, rain).withColumn("label", F.log(seconds(duration())))
-    model = LinearRegression(regParam=_RIDGE_PENALTY, solver="normal").fit(examples)
+    examples = _with_inputs(training, rain).withColumn("label", F.log(seconds(duration())))
+    citywide = _fit_citywide(examples)
 
     # Residuals are clamped so that a meter left running doesn't slow its whole zone.
-    residuals = model.transform(examples).selectExpr(
-        *ROUTE, f"{bounded('label - prediction', -1, 1, 0)} AS residual"
-    )
+    residuals = examples.selectExpr(*ROUTE, f"least(greatest(label - {citywide}, -1), 1) AS residual")
     effects = materialize(
-        residuals.unpivot("residual", list(ROUTE), "zone_column", "zone")
-        .groupBy("zone_column", "zone")
+        residuals.unpivot("residual", list(ROUTE), "trip_end", "zone")
+        .groupBy("trip_end", "zone")
         .agg(F.expr(f"sum(residual) / (count(*) + {_PRIOR_TRIPS}) AS effect"))
     )
-    predicted = model.transform(_with_features(trips, rain))
-    for column in ROUTE:
-        of_end = effects.where(F.col("zone_column") == column).selectExpr(f"zone AS {column}", "effect")
-        adjusted = F.expr("prediction + nvl(effect, 0)")
-        predicted = predicted.join(of_end, column, "left").withColumn("prediction", adjusted)
-        predicted = predicted.drop("effect")
-    within_reason = bounded("prediction", 0, math.log(LONGEST_TRIP.total_seconds()), 0)
-    return predicted.selectExpr(*trips.columns, f"exp({within_reason}) AS predicted_seconds")
-
-
-def _with_features(trips: DataFrame, rain: DataFrame) -> DataFrame:
-    described = trips.withColumns(
-        {
-            "pickup_date": pickup_date(),
-            "slot": F.expr(f"hour({PICKUP}) + if({is_weekend(f'date({PICKUP})')}, 24, 0)"),
-            "log_miles": F.expr("ln(trip_distance + 0.1)"),
-        }
+    predicted = _with_inputs(trips, rain)
+    for end in ROUTE:
+        of_end = effects.where(F.col("trip_end") == end).drop("trip_end")
+        predicted = predicted.join(of_end.toDF(end, f"{end}_effect"), end, "left")
+    log_seconds = " + ".join([citywide, *(f"nvl({end}_effect, 0)" for end in ROUTE)])
+    longest = math.log(LONGEST_TRIP.total_seconds())
+    return predicted.selectExpr(
+        *trips.columns, f"exp(least(greatest({log_seconds}, 0), {longest})) AS predicted_seconds"
+    )
+
+
+def _with_inputs(trips: DataFrame, rain: DataFrame) -> DataFrame:
+    dated = trips.withColumn("pickup_date", pickup_date()).join(rain, "pickup_date", "left")
+    return dated.selectExpr(
+        "*",
+        f"hour({PICKUP}) + if({is_weekend('pickup_date')}, 24, 0) AS slot",
+        "ln(trip_distance + 0.1) AS log_miles",
+        f"log1p({bounded('precipitation', 0, 100, 0)}) AS wetness",
     )
-    wetness = f"log1p({bounded('precipitation', 0, 100, 0)})"
-    features = vector(["log_miles", "log_miles * log_miles", wetness, *one_hot("slot", range(48))])
-    return described.join(rain, "pickup_date", "left").select("*", features)
+
+
+def _fit_citywide(examples: DataFrame) -> str:
+    """The fitted log duration, as SQL. Like trips are averaged first, so the fit sees few rows."""
+    cells = materialize(
+        examples.groupBy("slot", F.expr("rint(2 * wetness)"), F.expr("rint(5 * log_miles)"))
+        .agg(
+            *(F.avg(name).alias(name) for name in ("label", "log_miles", "wetness")),
+            F.count("*").alias("trips"),
+        )
+        .select("slot", "label", "log_miles", "wetness", "trips")
+    )
+    if cells.isEmpty():
+        return f"(log_miles + ln({_SECONDS_PER_MILE}))"
+    learner = LinearRegression(weightCol="trips", regParam=_RIDGE_PENALTY, solver="normal")
+    model = learner.fit(cells.select("label", "trips", vector([*_TERMS, *one_hot("slot", _SLOTS)])))
+    weights = [f"{weight}D" for weight in model.coefficients.toArray().tolist()]
+    slopes = (f"{weight} * {term}" for weight, term in zip(weights, _TERMS))
+    by_slot = f"array({', '.join(weights[len(_TERMS) :])})[slot]"
+    return f"({model.intercept}D + {' + '.join(slopes)} + {by_slot})"
 
 
 def predict_trip_duration(
@@ -79,7 +97,8 @@ def predict_trip_duration(
 ) -> DataFrame:
     """Learn travel times from one month's plausible trips, and predict them for another's."""
     trips = dataset.month_trips(spark, data_dir).where(plausible_distance() & plausible_duration())
+    weather = weather_by_day(dataset.weather(spark, data_dir))
     training, coming = delivered_for(trips, learn_from), delivered_for(trips, predict)
-    predicted = predict_durations(training, coming, weather_by_day(dataset.weather(spark, data_dir)))
-    actual = seconds(duration()).alias("actual_seconds")
-    return predicted.select("record_id", actual, "predicted_seconds")
+    return predict_durations(training, coming, weather).select(
+        "record_id", seconds(duration()).alias("actual_seconds"), "predicted_seconds"
+    )

@@ -17,6 +17,8 @@ from farelake.functions.numbers import or_zero
 # A period is this many times as long as the reach, which bounds the share of copied events.
 _PERIOD_IN_REACHES = 12
 
+_SALTS = 64
+
 
 def _in_periods(instants: DataFrame, back: timedelta, ahead: timedelta) -> DataFrame:
     """Copy each `instant` to every `period` that can see it; `is_own` marks the original."""
@@ -38,16 +40,20 @@ def with_next_event(
     which wins a tie. Adds `next_id` and `next_instant`, null where there is no such event. A null
     key matches nothing.
     """
+    # Probes that share an instant ask once per salt, so that many tasks can hand out the answer.
+    salted = probes.withColumn("salt", F.expr(f"pmod(xxhash64(*), {_SALTS})"))
+    question = [*keys, "instant", "salt"]
     instants = (
         events.select(*keys, "instant", "event_id")
-        .unionByName(probes.select(*keys, "instant"), allowMissingColumns=True)
-        .groupBy(*keys, "instant")
+        .unionByName(salted.select(*question), allowMissingColumns=True)
+        .groupBy(*question)
         .agg(F.min("event_id").alias("event_id"))
     )
-    # Walking backwards keeps the frame growing, which Spark evaluates in one pass.
+    # Walking backwards keeps the frame growing, which Spark evaluates in one pass. An event has no
+    # salt, so it comes after the probes of its own instant and stays out of their frames.
     later = (
         Window.partitionBy(*keys, "period")
-        .orderBy(F.desc("instant"))
+        .orderBy(F.desc("instant"), F.asc_nulls_last("salt"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     event_instant = F.when(F.col("event_id").isNotNull(), F.col("instant"))
@@ -55,10 +61,11 @@ def with_next_event(
         _in_periods(instants, timedelta(0), within)
         .withColumn("next_id", F.last("event_id", ignorenulls=True).over(later))
         .withColumn("next_instant", F.last(event_instant, ignorenulls=True).over(later))
-        .where(F.col("is_own") & (F.col("next_instant") - F.col("instant") <= F.lit(within)))
-        .select(*keys, "instant", "next_id", "next_instant")
+        .where("is_own AND salt IS NOT NULL")
+        .where(F.col("next_instant") - F.col("instant") <= F.lit(within))
+        .select(*question, "next_id", "next_instant")
     )
-    return probes.join(answers, [*keys, "instant"], "left")
+    return salted.join(answers, question, "left").drop("salt")
 
 
 def count_neighbours(events: DataFrame, keys: Sequence[str], within: timedelta) -> DataFrame:

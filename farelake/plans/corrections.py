@@ -16,7 +16,8 @@ from farelake.plans.upkeep import stored_trips
 from farelake.runtime import materialize
 from farelake.schema import PICKUP, STORED_TRIP_TYPES
 from farelake.sinks.lake import Lake
-from farelake.sinks.tables import TRIP_LAYOUT, Layout, Table
+from farelake.sinks.layout import TRIP_LAYOUT, Layout
+from farelake.sinks.tables import Table
 from farelake.sources import dataset
 
 # Of several changes to one record, the greatest in these columns wins.
@@ -39,7 +40,8 @@ class Corrections:
     def touched_days(self, trips: DataFrame) -> set[str]:
         """The pickup days that the changes take trips out of or put trips into."""
         old_trips = trips.join(self.winners, "record_id", "left_semi")
-        return TRIP_LAYOUT.partitions_of(old_trips.select(PICKUP).union(self.new_trips.select(PICKUP)))
+        pickups = old_trips.select(PICKUP).union(self.new_trips.select(PICKUP))
+        return set(TRIP_LAYOUT.row_counts(pickups))
 
     def applied_to(self, trips: DataFrame) -> DataFrame:
         """The trips without every changed record, plus the new versions that are in-month."""
@@ -88,6 +90,6 @@ def maintain_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily summary per zone, update it with the corrections, and return it."""
     trips = dataset.month_trips(spark, data_dir)
     summary = Lake.scratch(spark).table("daily_summary", SUMMARY_LAYOUT)
-    summary.replace(summarise(trips))
+    summary.replace(materialize(summarise(trips)))
     update_summary(summary, trips, Corrections(dataset.table(spark, data_dir, "trip_corrections")))
     return summary.read().drop(SUMMARY_LAYOUT.partition)

@@ -8,17 +8,13 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators.records import (
-    WELL_FORMED,
-    RecordFormat,
-    detected_format,
-    in_detected_types,
-)
+from farelake.operators.records import WELL_FORMED, RecordFormat, detected_format, in_detected_types
 from farelake.runtime import cached, run_together, store
 from farelake.schema import FLAG, TRIP_TYPES
 from farelake.sinks.lake import Lake
+from farelake.sinks.layout import Layout
 from farelake.sinks.raw import copy_files
-from farelake.sinks.tables import Layout, Table
+from farelake.sinks.tables import Table
 from farelake.sources.csv import read_trip_csv, read_zone_csv
 from farelake.sources.landing import TRIPS_CSV, ZONES, Landing, export_landing
 

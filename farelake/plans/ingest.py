@@ -21,7 +21,7 @@ from farelake.operators.records import RecordFormat
 from farelake.runtime import cached, run_together, store
 from farelake.schema import CSV_COLUMNS, STORED_TRIP_TYPES
 from farelake.sinks.lake import Lake
-from farelake.sinks.tables import WEATHER_LAYOUT
+from farelake.sinks.layout import WEATHER_LAYOUT
 from farelake.sources import dataset
 from farelake.sources.csv import read_trip_csv, read_zone_csv
 from farelake.sources.landing import (

@@ -70,19 +70,19 @@ def parquet_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed arrays in the `daily` object of every valid weather payload."""
-    checked = check_documents(dataset.table(spark, data_dir, "weather_responses"))
+    checked = check_documents(dataset.weather_replies(spark, data_dir))
     return checked.where("daily IS NOT NULL").select("response_id", "daily.*")
 
 
 def reply_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those parallel arrays as one row per day."""
-    checked = check_documents(dataset.table(spark, data_dir, "weather_responses"))
+    checked = check_documents(dataset.weather_replies(spark, data_dir))
     return daily_entries(checked, "response_id")
 
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is asked of the weather service for each window, and which reply is taken, if any."""
-    service = RecordedService(dataset.table(spark, data_dir, "weather_responses"))
+    service = RecordedService(dataset.weather_replies(spark, data_dir))
     outcomes = first_good_replies(dataset.table(spark, data_dir, "weather_requests"), service)
     return outcomes.select("request_id", "query", "response_id")
 

@@ -2,11 +2,12 @@
 
 import logging
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import month_name, month_start
+from farelake.functions.clock import is_month, month_name
 from farelake.operators.conform import (
     conform_trips,
     delivered_for,
@@ -19,7 +20,8 @@ from farelake.operators.winners import not_stored
 from farelake.runtime import materialize
 from farelake.schema import PICKUP, STORED_TRIP_TYPES
 from farelake.sinks.lake import Lake
-from farelake.sinks.tables import TRIP_LAYOUT, Table
+from farelake.sinks.layout import TRIP_LAYOUT
+from farelake.sinks.tables import Table
 from farelake.sources import dataset
 
 TARGET_FILE_BYTES = 128 << 20
@@ -36,9 +38,8 @@ def stored_trips(spark: SparkSession, data_dir: str) -> Table:
 
 def delivered_months(records: DataFrame) -> list[str]:
     """The months that records were delivered for, in ascending order."""
-    months = records.select("source_month").distinct()
-    real = months.where(month_start(F.col("source_month")).isNotNull())
-    return sorted(month for (month,) in real.collect())
+    named = records.select("source_month").distinct().collect()
+    return sorted(month for (month,) in named if is_month(month))
 
 
 def trips_of_month(records: DataFrame, month: str) -> DataFrame:
@@ -62,11 +63,10 @@ def load_months(records: DataFrame, table: Table) -> list[str]:
 
 def backfill_strays(records: DataFrame, table: Table) -> None:
     """Append the records that belong to another delivered month, unless their ids are stored."""
-    picked_up = month_name(F.col(PICKUP))
-    is_stray = (picked_up != F.col("source_month")) & picked_up.isin(delivered_months(records))
+    is_stray = ~in_own_month() & month_name(F.col(PICKUP)).isin(delivered_months(records))
     strays = materialize(conform_trips(records.where(is_stray)))
     table.recover()
-    table.append(not_stored(strays, table.read(), ["record_id"]))
+    table.append(materialize(not_stored(strays, table.read(), ["record_id"])))
 
 
 def file_counts(table: Table) -> DataFrame:
@@ -89,7 +89,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     sizes = dict(fragmented.select("partition", "bytes").collect())
     large = {name: size for name, size in sizes.items() if size > target_bytes}
 
-    def arrange(rows: DataFrame) -> DataFrame:
+    def arrange(rows: DataFrame, _row_counts: Mapping[str, int]) -> DataFrame:
         rows, is_large = layout.with_partition(rows), layout.is_in(large)
         arranged = rows.where(~is_large).repartition(layout.partition)
         if large:
@@ -131,5 +131,5 @@ def backfill_stray_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the trips that came in the wrong month's delivery to their days, and list the table."""
     table = stored_trips(spark, data_dir)
     backfill_strays(dataset.table(spark, data_dir, "trip_records"), table)
-    backfilled = (month_name(F.col(PICKUP)) != F.col("source_month")).alias("backfilled")
+    backfilled = (~in_own_month()).alias("backfilled")
     return table.read().select("record_id", "source_month", "pickup_date", "total_amount", backfilled)

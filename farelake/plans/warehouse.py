@@ -15,8 +15,8 @@ from farelake.plans.ingest import Processed, process_trips, process_weather, pro
 from farelake.runtime import run_together
 from farelake.schema import STORED_TRIP_TYPES
 from farelake.sinks.lake import Lake
+from farelake.sinks.layout import TRIP_LAYOUT, WEATHER_LAYOUT
 from farelake.sinks.raw import copy_files
-from farelake.sinks.tables import TRIP_LAYOUT, WEATHER_LAYOUT
 from farelake.sources.landing import (
     TRIPS_CSV,
     TRIPS_PARQUET,

@@ -11,7 +11,8 @@ from farelake.operators.winners import first_per_key
 from farelake.runtime import materialize, run_together, store
 from farelake.schema import WEATHER_METRICS
 from farelake.sinks.lake import Lake
-from farelake.sinks.tables import Layout, Table
+from farelake.sinks.layout import Layout
+from farelake.sinks.tables import Table
 from farelake.sources import dataset
 from farelake.sources.landing import WEATHER, Landing
 from farelake.sources.weather import VALID, check_replies, daily_entries
@@ -91,7 +92,7 @@ def upsert_replies(table: Table, replies: DataFrame, requests: DataFrame) -> Non
 
 def fetch_weather_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch all requested windows from the recorded service, and return their daily rows."""
-    service = RecordedService(dataset.table(spark, data_dir, "weather_responses"))
+    service = RecordedService(dataset.weather_replies(spark, data_dir))
     windows = dataset.table(spark, data_dir, "weather_requests")
     return fetch_weather(windows, service, Lake.scratch(spark), run="recorded")
 
@@ -99,7 +100,7 @@ def fetch_weather_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_weather_days(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Upsert the recorded replies batch by batch, and return the current row of each day."""
     requests = dataset.table(spark, data_dir, "weather_requests")
-    replies = dataset.table(spark, data_dir, "weather_responses")
+    replies = dataset.weather_replies(spark, data_dir)
     table = Lake.scratch(spark).table("point_weather", POINT_WEATHER_LAYOUT)
     for batch in split_by_range(replies, "response_id", batches):
         upsert_replies(table, batch, requests)
@@ -109,7 +110,7 @@ def upsert_weather_days(spark: SparkSession, data_dir: str, batches: int = 2) ->
 def plan_weather_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of requested days for which no reply at that point has all four metrics."""
     requests = dataset.table(spark, data_dir, "weather_requests")
-    entries = point_entries(dataset.table(spark, data_dir, "weather_responses"), requests)
+    entries = point_entries(dataset.weather_replies(spark, data_dir), requests)
     covered = entries.dropna(subset=WEATHER_METRICS).selectExpr(*POINT, "date(date) AS day")
     wanted = requests.where("start_date <= end_date").selectExpr(
         "request_id", *POINT, "explode(sequence(start_date, end_date)) AS day"

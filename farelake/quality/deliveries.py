@@ -7,7 +7,7 @@ from farelake.functions import text
 from farelake.functions.numbers import or_zero
 from farelake.operators.conform import in_own_month
 from farelake.operators.records import WELL_FORMED, RecordFormat, detect_types
-from farelake.runtime import cached, materialize, store
+from farelake.runtime import cached, materialize, spread, store
 from farelake.schema import CSV_COLUMNS, FLAG, PICKUP, TRIP_COLUMNS, TRIP_TYPES, WEATHER_METRICS
 from farelake.sinks.lake import Lake
 from farelake.sources import dataset
@@ -19,7 +19,7 @@ _TRIP_FORMAT = RecordFormat(TRIP_TYPES)
 
 def separate_malformed(records: DataFrame, accepted: str, quarantine: str) -> DataFrame:
     """Write each text record to one of two paths, and return the quarantine as read back."""
-    with cached(_TRIP_FORMAT.check(records)) as checked:
+    with cached(_TRIP_FORMAT.check(spread(records))) as checked:
         store(_TRIP_FORMAT.accepted(checked), accepted)
         return store(_TRIP_FORMAT.rejected(checked), quarantine)
 
@@ -33,7 +33,8 @@ def quarantine_malformed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV column's type as all its values show it, and how many there are of each class."""
-    return detect_types(dataset.table(spark, data_dir, "trip_csv_rows"), CSV_COLUMNS, [FLAG])
+    records = spread(dataset.table(spark, data_dir, "trip_csv_rows"))
+    return detect_types(records, CSV_COLUMNS, always_text=[FLAG])
 
 
 def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def audit_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for every weather reply and, for a valid one, its entries and null values."""
-    checked = check_replies(dataset.table(spark, data_dir, "weather_responses"))
+    checked = check_replies(dataset.weather_replies(spark, data_dir))
     values = f"concat({', '.join(f'daily.{metric}' for metric in WEATHER_METRICS)})"
     return checked.selectExpr(
         "response_id",

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 
+from farelake.functions.text import quoted
+
 Types = Mapping[str, str]
 
 PICKUP = "tpep_pickup_datetime"
@@ -76,4 +78,4 @@ WEATHER_METRICS = tuple(WEATHER_ARRAYS.values())
 
 def ddl(types: Types) -> str:
     """Columns as the text that Spark takes for a schema."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())

@@ -1,19 +1,20 @@
 """Exactly-once appends for streams that write their batches themselves."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from farelake import files
+from farelake.schema import Types, ddl
+from farelake.sinks.layout import Layout
 
 BATCH = "batch"
 
 
 @dataclass(frozen=True)
 class BatchFolder:
-    """Parquet in which each batch has folders of its own, below any other partitions.
+    """Parquet in which each batch has folders of its own, inside the layout's partitions.
 
     Spark repeats the batch that was under way when a stream stopped, with the same number and
     rows. It then overwrites its own folders, so nothing is doubled.
@@ -21,20 +22,24 @@ class BatchFolder:
 
     spark: SparkSession
     path: str
-    columns: str
-    partition_by: tuple[str, ...] = ()
+    columns: Types
+    layout: Layout | None = None
 
     def read(self) -> DataFrame:
         """All rows with their `batch`; none before the first write."""
         files.make_folder(self.spark, self.path)
-        schema = StructType.fromDDL(f"{self.columns}, {BATCH} bigint")
-        return self.spark.read.schema(schema).parquet(self.path).selectExpr(*schema.names)
-
-    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Write one batch or, without `batch_id`, replace the folders that the rows name."""
-        if batch_id is not None:
-            rows = rows.withColumn(BATCH, F.lit(batch_id))
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by, BATCH).parquet(self.path)
+        columns = {**self.columns, BATCH: "bigint"}
+        return self.spark.read.schema(ddl(columns)).parquet(self.path).selectExpr(*columns)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Write one batch."""
+        self.overwrite(rows.withColumn(BATCH, F.lit(batch_id)))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the folders that the rows, which name their `batch`, belong in."""
+        folders = [BATCH]
+        if self.layout:
+            by_batch = replace(self.layout, cluster_by=(BATCH, *self.layout.cluster_by))
+            rows, folders = by_batch.arrange(rows), [self.layout.partition, BATCH]
+        writer = rows.selectExpr(*self.columns, BATCH).write.partitionBy(*folders)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)

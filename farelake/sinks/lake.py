@@ -11,8 +11,10 @@ from pyspark.sql import SparkSession
 
 from farelake import files
 from farelake.runtime import scratch_folder
+from farelake.schema import Types
 from farelake.sinks.batches import BatchFolder
-from farelake.sinks.tables import Layout, Table
+from farelake.sinks.layout import Layout
+from farelake.sinks.tables import Table
 
 
 class Lake:
@@ -61,6 +63,6 @@ class Lake:
         """A table of this lake, loaded or not."""
         return Table(self.spark, self.qualified(name), self.table_path(name), layout)
 
-    def batches(self, name: str, columns: str, *partition_by: str) -> BatchFolder:
+    def batches(self, name: str, columns: Types, layout: Layout | None = None) -> BatchFolder:
         """A table that a stream writes batch by batch."""
-        return BatchFolder(self.spark, self.table_path(name), columns, partition_by)
+        return BatchFolder(self.spark, self.table_path(name), columns, layout)

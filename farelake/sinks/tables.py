@@ -1,90 +1,31 @@
-"""Parquet tables in the session's catalog: their layout, and the ways to load and change them.
+"""Parquet tables in the session's catalog, and the ways to load and change them.
 
 A table has one writer at a time. Two folders inside it are hidden from readers: `_staged` holds
-rewritten rows until they are in place, and `_done` records the named steps that have completed.
+rewritten rows until they are in place, and `_done` records the steps that have completed.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farelake import files
-from farelake.functions.text import quoted
 from farelake.operators.conform import select_as
 from farelake.operators.winners import last_per_key
-from farelake.schema import CLUSTER_KEYS, PICKUP
+from farelake.schema import ddl
+from farelake.sinks.layout import Layout, partition_literal
 
-# The name that Spark gives the partition of null values.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def _literal(partition: str) -> str:
-    if partition == NULL_PARTITION:
-        return "NULL"
-    return partition if partition.isdecimal() else f"DATE '{partition}'"
+# Like `Layout.arrange`: from rows and their count per partition to the rows as they are written.
+Arrangement = Callable[[DataFrame, Mapping[str, int]], DataFrame]
 
 
 class SchemaMismatch(ValueError):
     """A batch has columns that the table cannot take."""
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A partition column, the SQL expression it is derived by, and the order inside each file.
-
-    Partition values are dates or bucket numbers, and are named by their text: "2021-02-26", "7".
-    """
-
-    partition: str
-    expression: str
-    cluster_by: tuple[str, ...] = ()
-
-    @classmethod
-    def by_pickup_day(cls, *cluster_by: str) -> "Layout":
-        """One partition per `pickup_date`."""
-        return cls("pickup_date", f"CAST({PICKUP} AS date)", cluster_by)
-
-    @classmethod
-    def by_month(cls, time: str, *cluster_by: str) -> "Layout":
-        """One partition per `month` of a time, for tables with few rows a day."""
-        return cls("month", f"trunc(CAST({time} AS date), 'month')", cluster_by)
-
-    def with_partition(self, rows: DataFrame) -> DataFrame:
-        """Derive the partition column, as the last one."""
-        return rows.drop(self.partition).selectExpr("*", f"{self.expression} AS {self.partition}")
-
-    def is_in(self, partitions: Collection[str]) -> Column:
-        """Whether a row's partition column is one of these."""
-        values = ", ".join(map(_literal, sorted(partitions))) or "NULL"
-        takes_null = NULL_PARTITION in partitions
-        return F.expr(
-            f"if({self.partition} IS NULL, {takes_null}, ({self.partition} IN ({values})) IS TRUE)"
-        )
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The names of the partitions that rows belong in."""
-        values = self.with_partition(rows).select(self.partition).distinct()
-        names = values.selectExpr(f"CAST({self.partition} AS string)").collect()
-        return {name or NULL_PARTITION for (name,) in names}
-
-    def sort(self, rows: DataFrame) -> DataFrame:
-        """Order each task's rows, so that Parquet statistics let readers skip by the keys."""
-        return rows.sortWithinPartitions(self.partition, *self.cluster_by)
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows once for writing: small partitions share a task and large ones are split."""
-        return self.sort(self.with_partition(rows).hint("rebalance", self.partition))
-
-
-TRIP_LAYOUT = Layout.by_pickup_day(*CLUSTER_KEYS)
-WEATHER_LAYOUT = Layout.by_month("date", "date")
-
-
 @dataclass(frozen=True)
 class Table:
     """An external table. The methods that take or change partitions need a layout."""
@@ -119,16 +60,14 @@ class Table:
         """The stored rows with their partition column; only of `partitions`, if given."""
         self.require()
         rows = self.spark.table(self.name)
-        if partitions is None:
-            return rows
-        return rows.where(self.layout.is_in(partitions))
+        return rows if partitions is None else rows.where(self.layout.is_in(partitions))
 
     def partitions(self) -> set[str]:
         """The names of the stored partitions."""
         if not self.exists():
             return set()
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {row.partition.partition("=")[2] for row in listed}
+        return {spec.removeprefix(f"{self.layout.partition}=") for (spec,) in listed}
 
     def create(self, like: DataFrame) -> None:
         """Create the table without rows, unless it exists."""
@@ -154,7 +93,8 @@ class Table:
         raise SchemaMismatch, as a changed type always does.
         """
         self.recover()
-        self._insert(self._fitted(rows, add_columns), overwrite=False)
+        fitted = self._fitted(rows, add_columns)
+        self._insert(self.layout.arrange(fitted) if self.layout else fitted, overwrite=False)
 
     def overwrite(
         self, rows: DataFrame, partitions: Collection[str] = (), add_columns: bool = False
@@ -164,14 +104,14 @@ class Table:
         The rows must not come from this table. Running it again repairs an interrupted run.
         """
         self.recover()
-        self._put_in_place(self._fitted(rows, add_columns), partitions)
+        self._put_in_place(self._fitted(rows, add_columns), partitions, self.layout.arrange)
 
     def rewrite(
         self,
         partitions: Collection[str],
         change: Callable[[DataFrame], DataFrame],
         step: str | None = None,
-        arrange: Callable[[DataFrame], DataFrame] | None = None,
+        arrange: Arrangement | None = None,
     ) -> None:
         """Replace the rows of some partitions by `change` of them, which must stay inside them.
 
@@ -181,14 +121,14 @@ class Table:
         self.recover()
         if not partitions or (step and self.is_done(step)):
             return
-        stored = self.read(partitions).drop(self.layout.partition)
-        rows = self._fitted(change(stored), add_columns=True)
+        rows = change(self.read(partitions).drop(self.layout.partition))
+        rows = self._fitted(rows, add_columns=True)
         staging = files.OwnFolder(self.spark, f"{self.path}/_staged", "rewrite")
         plan = {"partitions": sorted(partitions), "step": step, "columns": rows.schema.jsonValue()}
         files.write_text(self.spark, f"{staging.path}/plan.json", json.dumps(plan))
         rows.write.parquet(f"{staging.path}/rows")
-        files.write_text(self.spark, f"{staging.path}/staged")
-        self._publish(staging.path, arrange)
+        files.write_text(self.spark, f"{staging.path}/complete")
+        self._publish(staging.path, arrange or self.layout.arrange)
         staging.remove()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
@@ -197,10 +137,9 @@ class Table:
         Batches may thus repeat or come in any order. The keys must determine the partition.
         """
         self.recover()
-        self.create(rows)
         incoming = self._fitted(rows)
         self.rewrite(
-            self.layout.partitions_of(incoming),
+            self.layout.row_counts(incoming).keys(),
             lambda stored: last_per_key(stored.unionByName(incoming), keys, version),
         )
 
@@ -208,9 +147,8 @@ class Table:
         """Finish a rewrite that stopped after staging. Call it before basing a change on a read."""
         for name in files.visible_names(self.spark, f"{self.path}/_staged"):
             folder = f"{self.path}/_staged/{name}"
-            markers = files.visible_names(self.spark, folder)
-            if "staged" in markers and not self.is_done(name):
-                self._publish(folder)
+            if files.exists(self.spark, f"{folder}/complete") and not self.is_done(name):
+                self._publish(folder, self.layout.arrange)
 
     def measure(self) -> None:
         """Record the table's size, without which Spark never broadcasts a partitioned table."""
@@ -224,40 +162,32 @@ class Table:
         """Record a named step as completed."""
         files.write_text(self.spark, f"{self.path}/_done/{step}")
 
-    def _publish(self, folder: str, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def _publish(self, folder: str, arrange: Arrangement) -> None:
         plan = json.loads(files.read_text(self.spark, f"{folder}/plan.json"))
-        rows = self.spark.read.schema(StructType.fromJson(plan["columns"])).parquet(f"{folder}/rows")
-        self._put_in_place(self._fitted(rows, add_columns=True), plan["partitions"], arrange)
+        reader = self.spark.read.schema(StructType.fromJson(plan["columns"]))
+        rows = self._fitted(reader.parquet(f"{folder}/rows"), add_columns=True)
+        self._put_in_place(rows, plan["partitions"], arrange)
         if plan["step"]:
             self.mark_done(plan["step"])
         self.mark_done(folder.rpartition("/")[2])
 
     def _put_in_place(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str],
-        arrange: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        at_stake = self.partitions().intersection(partitions) if partitions else set()
-        emptied = at_stake - self.layout.partitions_of(rows) if at_stake else set()
-        self._insert(rows, overwrite=True, arrange=arrange)
-        for name in emptied:
-            partition = f"PARTITION ({self.layout.partition} = {_literal(name)})"
-            # Dropping a partition of an external table would leave its rows in the folder.
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} {partition} SELECT * FROM {{rows}} WHERE false",
-                rows=self.spark.createDataFrame([], rows.schema),
-            )
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
-
-    def _insert(
-        self,
-        rows: DataFrame,
-        overwrite: bool,
-        arrange: Callable[[DataFrame], DataFrame] | None = None,
+        self, rows: DataFrame, partitions: Collection[str], arrange: Arrangement
     ) -> None:
-        if self.layout:
-            rows = (arrange or self.layout.arrange)(rows)
+        counts = self.layout.row_counts(rows)
+        self._insert(arrange(rows, counts), overwrite=True)
+        if unfilled := set(partitions) - counts.keys():
+            for name in unfilled & self.partitions():
+                self._empty(name, rows.schema)
+
+    def _empty(self, partition: str, columns: StructType) -> None:
+        spec = f"PARTITION ({self.layout.partition} = {partition_literal(partition)})"
+        # Dropping a partition of an external table would leave its rows in the folder.
+        nulls = ", ".join(["NULL"] * len(columns))
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} SELECT {nulls} WHERE false")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {spec}")
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         rows.write.insertInto(self.name, overwrite)
         # A stream writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
@@ -278,8 +208,7 @@ class Table:
         if added and not add_columns:
             raise SchemaMismatch(f"{self.name} has no column {', '.join(added)}.")
         if added:
-            columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in added.items())
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(added)})")
         return select_as(rows, stored | added)
 
     def _register(self, like: DataFrame) -> None:
@@ -287,9 +216,8 @@ class Table:
         if self.layout:
             like = self.layout.with_partition(like)
             partitioned = f"PARTITIONED BY ({self.layout.partition})"
-        columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in like.dtypes)
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({columns}) USING parquet {partitioned}"
+            f"CREATE TABLE {self.name} ({ddl(dict(like.dtypes))}) USING parquet {partitioned}"
             " OPTIONS (partitionOverwriteMode 'dynamic') LOCATION :path",
             args={"path": self.path},
         )

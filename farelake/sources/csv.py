@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from farelake.operators.conform import lower_names
 from farelake.operators.records import BROKEN_LINE
+from farelake.runtime import spread
 
 # Spark's defaults escape quotes with a backslash and trim fields when writing.
 _DIALECT = {
@@ -47,16 +48,13 @@ def read_trip_csv(spark: SparkSession, path: str, order_as: str | None = None) -
     have one, or else by file name and then line.
     """
     records = read_csv_text(spark, path)
-    paths = records.inputFiles()
     if "record_id" in records.columns:
         records = records.withColumn("record_id", F.col("record_id").try_cast("bigint"))
     if order_as and "record_id" in records.columns:
         records = records.withColumn(order_as, F.col("record_id"))
     elif order_as:
-        records = _with_line_order(records, paths, order_as)
-    # One task reads a whole file, so a few large files would leave the other cores idle.
-    cores = spark.sparkContext.defaultParallelism
-    return records.repartition(cores) if 2 * len(paths) <= cores else records
+        records = _with_line_order(records, order_as)
+    return spread(records)
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -70,8 +68,8 @@ def csv_writer(rows: DataFrame, compression: str = "gzip") -> DataFrameWriter:
     return rows.write.format("csv").options(**_DIALECT, compression=compression)
 
 
-def _with_line_order(records: DataFrame, paths: list[str], name: str) -> DataFrame:
-    file_names = sorted({path.rpartition("/")[2] for path in paths})
+def _with_line_order(records: DataFrame, name: str) -> DataFrame:
+    file_names = sorted({path.rpartition("/")[2] for path in records.inputFiles()})
     ranks = records.sparkSession.range(0, 1, 1, 1).select(
         F.posexplode(F.split(F.lit("/".join(file_names)), "/")).alias("file_no", "file_name")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators.conform import conform_zones, in_own_month, stack
 from farelake.operators.records import RecordFormat
+from farelake.runtime import spread
 from farelake.schema import TRIP_TYPES
 from farelake.sources.weather import check_documents, daily_entries
 
@@ -29,6 +30,11 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_zones(table(spark, data_dir, "zone_lookup"))
 
 
+def weather_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded replies, shared among all cores: they are small to read but slow to parse."""
+    return spread(table(spark, data_dir, "weather_responses"))
+
+
 def weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of the city's valid weather documents."""
     documents = check_documents(table(spark, data_dir, "weather_docs"))

@@ -6,7 +6,6 @@
     <root>/zones/*.csv
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake import files
-from farelake.runtime import run_together, scratch_folder
+from farelake.functions.clock import is_month
+from farelake.runtime import run_together, scratch_folder, spread
 from farelake.sources import dataset
 from farelake.sources.csv import csv_writer
 
@@ -24,8 +24,6 @@ TRIPS_PARQUET = "trips_parquet"
 WEATHER = "weather"
 ZONES = "zones"
 
-_MONTH_FOLDER = re.compile(r"source_month=((?!0000)[0-9]{4}-(?:0[1-9]|1[0-2]))")
-
 # The delivered table that holds each source's content.
 _TABLES = {
     TRIPS_CSV: "trip_csv_rows",
@@ -54,7 +52,7 @@ class Landing:
     def months(self, source: str) -> list[str]:
         """The months that a source has a folder for."""
         names = files.visible_names(self.spark, self.path(source))
-        return [found[1] for found in map(_MONTH_FOLDER.fullmatch, names) if found]
+        return list(filter(is_month, (name.partition("source_month=")[2] for name in names)))
 
     def has_files(self, folder: str) -> bool:
         """Whether anything has landed in a folder."""
@@ -92,7 +90,10 @@ def _write_files(rows: DataFrame, source: str, path: str) -> None:
     if source == ZONES:
         csv_writer(rows, compression="none").save(path)
     elif source == TRIPS_CSV:
-        csv_writer(rows).partitionBy("source_month").save(path)
+        csv_writer(spread(rows)).partitionBy("source_month").save(path)
+        if not files.visible_names(rows.sparkSession, path):
+            # A delivery without records is still a file with a header.
+            csv_writer(rows.drop("source_month")).mode("append").save(path)
     elif source == TRIPS_PARQUET:
         rows.write.partitionBy("source_month").parquet(path)
     else:

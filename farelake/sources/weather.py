@@ -26,22 +26,23 @@ def _member(name: str, data_type: str) -> str:
     return f"try_variant_get({_DAILY}, '$.{name}', '{data_type}')"
 
 
-def _kind(name: str) -> str:
-    return f"schema_of_variant({_member(name, 'variant')})"
-
-
-_DATES = _member("time", "array<string>")
-_METRICS = {column: _member(name, "array<double>") for name, column in WEATHER_ARRAYS.items()}
+# Null where a member is absent or no array. Elements are cast loosely here, and checked below.
+_ARRAYS = {"dates": _member("time", "array<string>")} | {
+    column: _member(name, "array<double>") for name, column in WEATHER_ARRAYS.items()
+}
 
 # Each verdict, in order of precedence, with what a document must meet to escape it.
 _REQUIREMENTS = {
     "not_json": [_IS_ONE_OBJECT],
-    "no_daily": [f"schema_of_variant({_DAILY}) LIKE 'OBJECT%'"],
-    "missing_array": [f"{_kind(name)} LIKE 'ARRAY%'" for name in ("time", *WEATHER_ARRAYS)],
-    "ragged": [f"size({values}) = size({_DATES})" for values in _METRICS.values()],
+    "no_daily": [f"try_cast({_DAILY} AS map<string, variant>) IS NOT NULL"],
+    "missing_array": [f"arrays.{name} IS NOT NULL" for name in _ARRAYS],
+    "ragged": [f"size(arrays.{name}) = size(arrays.dates)" for name in WEATHER_METRICS],
     "bad_value": [
-        f"forall({_DATES}, day -> {is_date('day')})",
-        *(f"{_kind(name)} RLIKE r'{_NUMBER_ARRAY}'" for name in WEATHER_ARRAYS),
+        f"forall(arrays.dates, day -> {is_date('day')})",
+        *(
+            f"schema_of_variant({_member(name, 'variant')}) RLIKE r'{_NUMBER_ARRAY}'"
+            for name in WEATHER_ARRAYS
+        ),
     ],
 }
 
@@ -66,13 +67,13 @@ def check_documents(documents: DataFrame) -> DataFrame:
         f"WHEN ({' AND '.join(conditions)}) IS NOT TRUE THEN '{verdict}'"
         for verdict, conditions in _REQUIREMENTS.items()
     )
-    metrics = ", ".join(f"{values} AS {column}" for column, values in _METRICS.items())
-    daily = f"if(verdict = '{VALID}', struct({_DATES} AS dates, {metrics}), NULL)"
+    arrays = ", ".join(f"{values} AS {name}" for name, values in _ARRAYS.items())
     # One-row generators keep later filters from being pushed into, and repeating, these steps.
     return (
         documents.selectExpr("*", f"explode(array({_PARSED})) AS parsed")
+        .selectExpr("*", f"explode(array(struct({arrays}))) AS arrays")
         .selectExpr("*", f"explode(array(CASE {faults} ELSE '{VALID}' END)) AS verdict")
-        .selectExpr("* EXCEPT (parsed)", f"explode(array({daily})) AS daily")
+        .selectExpr("* EXCEPT (parsed, arrays)", f"if(verdict = '{VALID}', arrays, NULL) AS daily")
     )
 
 

@@ -6,7 +6,7 @@ A service takes requests (`request_id`, `query`) and returns one row per attempt
 
 import sys
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
@@ -18,7 +18,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.runtime import materialize
 from farelake.schema import WEATHER_ARRAYS
 
 # Tasks get this module's code with the job, so executors need no copy of the package.
@@ -76,28 +75,25 @@ class HttpService:
     pause_seconds: float = 1.0
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        settings = (self.url, self.attempts, self.timeout_seconds, self.pause_seconds)
-        replies = (
+        """The attempts. Store the result, since every use of it calls the service again."""
+        return (
             requests.select("request_id", "query")
             .repartition(self.connections, "request_id")
-            .mapInArrow(lambda batches: _fetch(batches, *settings), _ATTEMPT_COLUMNS)
+            .mapInArrow(self.fetch, _ATTEMPT_COLUMNS)
             .withColumn("response_id", F.xxhash64("request_id", "fetched_at"))
         )
-        # Stored at once, or every later use of the replies would call the service again.
-        return materialize(replies)
-
-
-def _fetch(
-    batches: Iterator[pa.RecordBatch], url: str, attempts: int, timeout: float, pause: float
-) -> Iterator[pa.RecordBatch]:
-    for request in (request for batch in batches for request in batch.to_pylist()):
-        for attempt in range(attempts):
-            time.sleep(pause * (2**attempt // 2))
-            status, body = _get(f"{url}?{request['query']}", timeout)
-            now = datetime.now(UTC).replace(tzinfo=None)
-            yield pa.record_batch([[request["request_id"]], [now], [status], [body]], _ATTEMPT_SCHEMA)
-            if status is not None and status != _TOO_MANY_REQUESTS and status < 500:
-                break
+
+    def fetch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One task's requests, one after the other."""
+        for request in (request for batch in batches for request in batch.to_pylist()):
+            for attempt in range(self.attempts):
+                if attempt:
+                    time.sleep(self.pause_seconds * 2 ** (attempt - 1))
+                status, body = _get(f"{self.url}?{request['query']}", self.timeout_seconds)
+                reply = (request["request_id"], datetime.now(UTC).replace(tzinfo=None), status, body)
+                yield pa.record_batch([[value] for value in reply], _ATTEMPT_SCHEMA)
+                if status is not None and status != _TOO_MANY_REQUESTS and status < 500:
+                    break
 
 
 def _get(url: str, timeout: float) -> tuple[int | None, str | None]:

@@ -8,19 +8,21 @@ from farelake.operators.conform import in_own_month
 from farelake.operators.winners import distinct_trips, not_stored
 from farelake.plans.corrections import CHANGE_ORDER
 from farelake.runtime import cached
-from farelake.schema import TRIP_COLUMNS, TRIP_TYPES, ddl
+from farelake.schema import PICKUP, TRIP_COLUMNS, TRIP_TYPES
 from farelake.sinks.batches import BATCH, BatchFolder
 from farelake.sinks.lake import Lake
-from farelake.sinks.tables import TRIP_LAYOUT, Layout, Table
+from farelake.sinks.layout import Layout
+from farelake.sinks.tables import Table
 from farelake.sources import dataset
 from farelake.streaming.feeds import Replay, start
 
+_BY_PICKUP = Layout.by_pickup_day(PICKUP)
 _CORRECTION_BUCKETS = 16
 
 
 def passed_trips(lake: Lake) -> BatchFolder:
     """The trips that `drop_repeats` has passed on."""
-    return lake.batches("passed_trips", ddl(TRIP_TYPES | {"pickup_date": "date"}), "pickup_date")
+    return lake.batches("passed_trips", TRIP_TYPES | {"pickup_date": "date"}, _BY_PICKUP)
 
 
 def drop_repeats(records: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -29,14 +31,17 @@ def drop_repeats(records: DataFrame, lake: Lake, every: str | None = None) -> St
     The output is its own memory, where `dropDuplicates` would hold every trip again as state. A
     repeat has the same pickup, so a batch is compared only with the days that it touches.
     """
-    passed, trip = passed_trips(lake), F.struct(*TRIP_COLUMNS).alias("trip")
+    passed = passed_trips(lake)
+    # Inside a struct, nulls are equal. The pickup alone decides almost every comparison.
+    keys = [F.col(PICKUP), F.struct(*TRIP_COLUMNS).alias("trip")]
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         with cached(distinct_trips(batch)) as arrived:
-            days = TRIP_LAYOUT.partitions_of(arrived)
-            earlier = passed.read().where(TRIP_LAYOUT.is_in(days) & (F.col(BATCH) < batch_id))
-            new = not_stored(arrived.select(trip), earlier.select(trip), ["trip"])
-            passed.write(TRIP_LAYOUT.with_partition(new.select("trip.*")), batch_id)
+            days = _BY_PICKUP.row_counts(arrived)
+            earlier = passed.read().where(_BY_PICKUP.is_in(days) & (F.col(BATCH) < batch_id))
+            new = not_stored(arrived.select(keys), earlier.select(keys), [PICKUP, "trip"])
+            with cached(new.select("trip.*")) as trips:
+                passed.write(trips, batch_id)
 
     writer = records.where(in_own_month()).writeStream.foreachBatch(pass_on)
     return start(writer, lake.progress("passed_trips"), every)

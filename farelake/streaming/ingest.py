@@ -1,66 +1,57 @@
 """Loading trips and uploads as they land, exactly once."""
 
 import logging
-from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.functions.numbers import revenue
-from farelake.operators.conform import conform_trips, in_own_month, pickup_date
+from farelake.operators.conform import conform_trips, in_own_month
 from farelake.operators.winners import not_stored
 from farelake.plans.uploads import typed_records
-from farelake.schema import STORED_TRIP_TYPES, TRIP_COLUMNS, ddl
+from farelake.schema import STORED_TRIP_TYPES
 from farelake.sinks.batches import BATCH, BatchFolder
 from farelake.sinks.lake import Lake
+from farelake.sinks.layout import TRIP_LAYOUT
 from farelake.sources import dataset
 from farelake.sources.uploads import with_digest
 from farelake.streaming.feeds import Replay, start
 
 _STREAMED_TRIPS = "streamed_trips"
 _UPLOADED_TRIPS = "uploaded_trips"
+_LOADED_CONTENT_TYPES = {"sha256": "string", "source_month": "string", "file_id": "bigint"}
 
 log = logging.getLogger(__name__)
 
 
-def ingest_trips(records: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Conform arriving records, and append those of their own month to `streamed_trips`."""
-    counts = (F.count("*").alias("rows_read"), F.count_if(in_own_month()).alias("rows_kept"))
-    trips = conform_trips(records.observe("rows", *counts).where(in_own_month()))
-    writer = (
-        trips.select("record_id", pickup_date(), *TRIP_COLUMNS)
-        .hint("rebalance", "pickup_date")
-        .writeStream.format("parquet")
-        .partitionBy("pickup_date")
-        .option("path", lake.table_path(_STREAMED_TRIPS))
-    )
-    return start(writer, lake.progress(_STREAMED_TRIPS), every)
+def streamed_trips(lake: Lake) -> BatchFolder:
+    """The trips that `ingest_trips` has loaded."""
+    columns = {"record_id": "bigint", "pickup_date": "date"} | STORED_TRIP_TYPES
+    return lake.batches(_STREAMED_TRIPS, columns, TRIP_LAYOUT)
 
 
-def row_counts(query: StreamingQuery) -> Counter:
-    """`rows_read` and `rows_kept` in the recent batches of `ingest_trips`."""
-    observed = (progress.observedMetrics.get("rows") for progress in query.recentProgress)
-    return sum((Counter(row.asDict()) for row in observed if row), Counter())
+def ingest_trips(records: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Conform arriving records, and append those of their own month to `streamed_trips`."""
 
+    def load(batch: DataFrame, batch_id: int) -> None:
+        streamed_trips(lake).write(conform_trips(batch.where(in_own_month())), batch_id)
+        kept, read = batch.agg(F.count_if(in_own_month()), F.count("*")).first()
+        log.info("Batch %d: kept %d of %d records", batch_id, kept, read)
 
-def streamed_trips(lake: Lake) -> DataFrame:
-    """What `ingest_trips` has committed; files of a batch that failed are not listed."""
-    columns = {"record_id": "bigint", "pickup_date": "date"} | STORED_TRIP_TYPES
-    stored = lake.spark.read.schema(ddl(columns)).parquet(lake.table_path(_STREAMED_TRIPS))
-    return stored.selectExpr(*columns)
+    return start(records.writeStream.foreachBatch(load), lake.progress(_STREAMED_TRIPS), every)
 
 
 def uploaded_trips(lake: Lake) -> BatchFolder:
     """The trips that `ingest_uploads` has loaded."""
     columns = {"file_id": "bigint", "record_no": "bigint", "pickup_date": "date"}
-    return lake.batches(_UPLOADED_TRIPS, ddl(columns | STORED_TRIP_TYPES), "pickup_date")
+    return lake.batches(_UPLOADED_TRIPS, columns | STORED_TRIP_TYPES, TRIP_LAYOUT)
 
 
 def ingest_uploads(uploads: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Load the in-month trips of each arriving file whose content is new for its month."""
     content = ["sha256", "source_month"]
-    loaded = lake.batches("loaded_uploads", "sha256 string, source_month string, file_id bigint")
+    loaded = lake.batches("loaded_uploads", _LOADED_CONTENT_TYPES)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         distinct = with_digest(batch).groupBy(*content).agg(F.min("file_id").alias("file_id"))
@@ -70,9 +61,7 @@ def ingest_uploads(uploads: DataFrame, lake: Lake, every: str | None = None) ->
         new = batch.join(loaded.read().where(F.col(BATCH) == batch_id), "file_id", "left_semi")
         quarantine = lake.quarantine(f"{_UPLOADED_TRIPS}/{batch_id}")
         with typed_records(new, STORED_TRIP_TYPES, quarantine) as typed:
-            trips = typed.where(in_own_month())
-            columns = ("file_id", "record_no", pickup_date(), *TRIP_COLUMNS)
-            uploaded_trips(lake).write(trips.select(*columns), batch_id)
+            uploaded_trips(lake).write(typed.where(in_own_month()), batch_id)
 
     return start(uploads.writeStream.foreachBatch(load), lake.progress(_UPLOADED_TRIPS), every)
 
@@ -81,10 +70,8 @@ def stream_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trip records into a day-partitioned table, restarting between batches."""
     lake = Lake.scratch(spark)
     for records in Replay(dataset.table(spark, data_dir, "trip_records"), "record_id"):
-        query = ingest_trips(records, lake)
-        query.awaitTermination()
-        log.info("Streamed trips: %s", dict(row_counts(query)))
-    return streamed_trips(lake)
+        ingest_trips(records, lake).awaitTermination()
+    return streamed_trips(lake).read().drop(BATCH)
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

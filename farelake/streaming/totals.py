@@ -15,7 +15,8 @@ from farelake.operators.timeline import merge_spells, short_spells
 from farelake.runtime import cached
 from farelake.schema import PICKUP
 from farelake.sinks.lake import Lake
-from farelake.sinks.tables import Layout, Table
+from farelake.sinks.layout import Layout
+from farelake.sinks.tables import Table
 from farelake.sources import dataset
 from farelake.streaming.feeds import Replay, start
 
@@ -97,7 +98,7 @@ def track_spells(
             table.recover()
             table.create(new)
             reach = new.select(F.explode(F.array("last", F.col("first") - F.lit(gap))).alias("last"))
-            months = table.layout.partitions_of(reach)
+            months = set(table.layout.row_counts(reach))
             # A stored spell can change only if it ends in or after the first month reached.
             months |= {month for month in table.partitions() if months and month > min(months)}
             table.rewrite(

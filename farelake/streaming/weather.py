@@ -13,38 +13,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelake.operators.conform import in_own_month, pickup_date
 from farelake.runtime import cached
-from farelake.schema import WEATHER_METRICS, ddl
+from farelake.schema import WEATHER_METRICS
 from farelake.sinks.batches import BATCH, BatchFolder
 from farelake.sinks.lake import Lake
-from farelake.sinks.tables import TRIP_LAYOUT
+from farelake.sinks.layout import Layout
 from farelake.sources import dataset
 from farelake.sources.weather import check_documents, daily_entries
 from farelake.streaming.feeds import Replay, start
 
+_BY_DAY = Layout("pickup_date", "pickup_date")
 _TRIP_TYPES = {"record_id": "bigint", "pickup_date": "date"}
 _ENTRY_TYPES = {"pickup_date": "date", "doc_id": "bigint"} | dict.fromkeys(WEATHER_METRICS, "double")
 
 
 def trip_weather(lake: Lake) -> BatchFolder:
     """The joined table that `join_weather` keeps."""
-    return lake.batches("trip_weather", ddl(_TRIP_TYPES | _ENTRY_TYPES), "pickup_date")
+    return lake.batches("trip_weather", _TRIP_TYPES | _ENTRY_TYPES, _BY_DAY)
 
 
 def join_weather(
     records: DataFrame, documents: DataFrame, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per in-month trip and weather entry of its day, or one of nulls without any."""
-    seen_trips = lake.batches("seen_trips", ddl(_TRIP_TYPES), "pickup_date")
-    seen_weather = lake.batches("seen_weather", ddl(_ENTRY_TYPES))
+    seen_trips = lake.batches("seen_trips", _TRIP_TYPES, _BY_DAY)
+    seen_weather = lake.batches("seen_weather", _ENTRY_TYPES)
 
     def join(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             seen_trips.write(batch.where("doc_id IS NULL").selectExpr(*_TRIP_TYPES), batch_id)
             seen_weather.write(batch.where("doc_id IS NOT NULL").selectExpr(*_ENTRY_TYPES), batch_id)
         weather, is_new = seen_weather.read(), F.col(BATCH) == batch_id
-        revised = weather.where(is_new).selectExpr("string(pickup_date)").distinct().collect()
-        due = seen_trips.read().where(is_new | TRIP_LAYOUT.is_in([day for (day,) in revised]))
-        trip_weather(lake).write(due.join(weather.drop(BATCH), "pickup_date", "left"))
+        revised = _BY_DAY.row_counts(weather.where(is_new))
+        due = seen_trips.read().where(is_new | _BY_DAY.is_in(revised))
+        trip_weather(lake).overwrite(due.join(weather.drop(BATCH), "pickup_date", "left"))
 
     trips = records.where(in_own_month()).select("record_id", pickup_date())
     entries = daily_entries(check_documents(documents), "doc_id").selectExpr(

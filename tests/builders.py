@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.functions.clock import days_of
 from farelake.schema import CSV_COLUMNS, DROPOFF, PICKUP, TRIP_TYPES, WEATHER_ARRAYS
 
 _ARROW_TYPES = {
@@ -168,3 +169,49 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def values_of(result: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(result, column)]
+
+
+def weather_mirror(folder: Path, months: Mapping[str, str]) -> str:
+    """A file: URL that answers like the weather service, for whole months at 1.5 north, 2 west."""
+    for month, reply in months.items():
+        first, *_, last = days_of(month)
+        query = f"latitude=1.5&longitude=-2.0&start_date={first}&end_date={last}"
+        write_files(folder, {f"archive?{query}&daily={','.join(WEATHER_ARRAYS)}&timezone=Etc/GMT+5": reply})
+    return f"{folder.as_uri()}/archive"
+
+
+def landing_files(root: Path) -> str:
+    """Three months as sources deliver them: no record ids, mixed case, and types that drift."""
+
+    def parquet(*trips: dict) -> pa.Table:
+        columns = arrow_table("trip_records", trips).drop_columns(list(_IDS))
+        columns = columns.set_column(0, "VendorID", columns["vendorid"].cast(pa.int32()))
+        return columns.select(columns.column_names[::-1])
+
+    january = [
+        csv_row(0, "2021-01-01 00:00", total_amount="1"),
+        csv_row(0, "2021-01-31 23:59:59", total_amount="2", pulocationid="5"),
+        csv_row(0, "2021-02-01 00:00", total_amount="3"),
+        csv_row(0, None, total_amount="4"),
+        csv_row(0, total_amount="5", pulocationid=""),
+        csv_row(0, total_amount="six"),
+    ]
+    return write_files(
+        root,
+        {
+            "trips_csv/source_month=2021-01/trips.csv.gz": gzipped(
+                csv_text(january, [name.title() for name in CSV_COLUMNS])
+            ),
+            "trips_parquet/source_month=2021-02/trips.parquet": parquet(
+                trip(0, "2021-02-10", total_amount=7.0, airport_fee=1.25), trip(0, "2009-01-01")
+            ),
+            "trips_parquet/source_month=2021-03/trips.parquet": parquet(
+                trip(0, "2021-03-14 02:30", total_amount=8.0)
+            ),
+            "weather/source_month=2021-01/busy.json": '{"error": true}',
+            "weather/source_month=2021-01/city.json": payload("2021-01-01", value=1),
+            "weather/source_month=2021-02/city.json": payload("2021-02-10", value=2),
+            "weather/source_month=2021-03/city.json": payload("2021-03-14", value=3),
+            "zones/zones.csv": 'LocationID,Borough,Zone\n2,North,Park\n3,South,Dock\n5,"N/A",Outside\n',
+        },
+    )

@@ -1,5 +1,7 @@
 """Comparing a job's result with DuckDB SQL over the same tables."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -50,3 +52,15 @@ def assert_matches_sql(result: DataFrame | pa.Table, query: str, data_dir: str)
             FROM (FROM actual ORDER BY {order}) a POSITIONAL JOIN (FROM expected ORDER BY {order}) e
             WHERE ({" AND ".join(agreements)}) IS NOT TRUE LIMIT 2""").fetchall()
         assert not differences, differences
+
+
+def physical_plan(result: DataFrame) -> str:
+    """What `explain` prints, with nothing abbreviated."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def sql_rows(query: str, data_dir: str) -> list[tuple]:
+    with database(data_dir) as connection:
+        return connection.sql(query).fetchall()

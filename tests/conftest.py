@@ -21,6 +21,11 @@ def spark(tmp_path_factory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        # Tiny inputs never repay the optimising JIT compiler, or a job to list their folders.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "10000")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
@@ -53,3 +58,15 @@ def data_dir(samples, tmp_path_factory) -> str:
 @pytest.fixture
 def lake(spark) -> Lake:
     return Lake.scratch(spark)
+
+
+@pytest.fixture(scope="session")
+def larger_data(samples) -> str:
+    """Sample tables with enough trips to learn from."""
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(params=["data_dir", "larger_data"])
+def any_data(request) -> str:
+    """The awkward tables, and then the larger ones."""
+    return request.getfixturevalue(request.param)
