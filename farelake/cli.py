@@ -16,6 +16,7 @@ from farelake.plans.upkeep import compact
 from farelake.plans.uploads import archive_uploads, archived_uploads, reprocess_uploads
 from farelake.plans.warehouse import MODES, Warehouse
 from farelake.plans.weather import land_weather
+from farelake.quality.revisions import compare_layers
 from farelake.sinks.database import CHUNK_ROWS, ChunkedTable, Database
 from farelake.sinks.lake import Lake
 from farelake.sources.landing import Landing, export_landing
@@ -86,6 +87,15 @@ def _compact(spark: SparkSession, options: Options) -> None:
     print(f"{before or 0} files became {after or 0}")
 
 
+def _verify(spark: SparkSession, options: Options) -> None:
+    """Fail if any day of the warehouse's trip table differs from the processed layer."""
+    days = compare_layers(Warehouse(_lake(spark, options))).where("NOT identical").collect()
+    for day, processed, stored, _ in sorted(days):
+        print(f"{day}: {processed} trips processed, {stored} stored")
+    if days:
+        raise SystemExit(f"{len(days)} days differ")
+
+
 def _export(spark: SparkSession, options: Options) -> None:
     """Write a folder of delivered tables out as a landing folder of source files."""
     export_landing(spark, options.data, root=options.landing)
@@ -145,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--changes", required=True, help="Parquet shaped like trip_corrections")
 
     command(_compact, in_lake=True)
+    command(_verify, in_lake=True)
 
     option = command(_export)
     option("--data", required=True, help="folder of delivered tables")

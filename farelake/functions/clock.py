@@ -6,12 +6,14 @@ this module does.
 """
 
 import calendar
-import re
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A real month written yyyy-MM.
+MONTH_PATTERN = r"(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])"
+
 
 def wall_clock(moment: datetime) -> Column:
     """A literal time that no session time zone can shift."""
@@ -67,11 +69,6 @@ def in_month(time: Column, month: Column) -> Column:
     return month_name(time) == month
 
 
-def is_month(text: str) -> bool:
-    """Whether text is a real month written yyyy-MM."""
-    return re.fullmatch(r"(?!0000)[0-9]{4}-(0[1-9]|1[0-2])", text) is not None
-
-
 def days_of(month: str) -> list[date]:
     """Every date of a month written yyyy-MM. Other text raises ValueError."""
     first = date.fromisoformat(f"{month}-01")

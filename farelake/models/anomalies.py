@@ -92,7 +92,7 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
 
 
 def score_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every trip, and rank it in its month: rank 1 is the most unusual, and ties share one."""
+    """Score every trip and rank it in its month: 1 is the most unusual, and ties share a rank."""
     trips = score_anomalies(dataset.month_trips(spark, data_dir))
     scored = materialize(trips.select("record_id", "source_month", "anomaly_score", "main_reason"))
     keys = ["source_month", "anomaly_score"]

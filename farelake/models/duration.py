@@ -45,7 +45,9 @@ def predict_durations(training: DataFrame, trips: DataFrame, weather: DataFrame)
     citywide = _fit_citywide(examples)
 
     # Residuals are clamped so that a meter left running doesn't slow its whole zone.
-    residuals = examples.selectExpr(*ROUTE, f"least(greatest(label - {citywide}, -1), 1) AS residual")
+    residuals = examples.selectExpr(
+        *ROUTE, f"least(greatest(label - {citywide}, -1), 1) AS residual"
+    )
     effects = materialize(
         residuals.unpivot("residual", list(ROUTE), "trip_end", "zone")
         .groupBy("trip_end", "zone")

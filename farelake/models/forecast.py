@@ -86,5 +86,7 @@ def forecast_zone_demand(
     return (
         forecast_demand(demand.between(first, last, zones=seen), weather, days_of(predict))
         .join(demand.counts, ["pulocationid", "pickup_date"], "left")
-        .selectExpr("pulocationid", "pickup_date", "nvl(trips, 0) AS actual_trips", "predicted_trips")
+        .selectExpr(
+            "pulocationid", "pickup_date", "nvl(trips, 0) AS actual_trips", "predicted_trips"
+        )
     )

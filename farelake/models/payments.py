@@ -110,7 +110,9 @@ def impute_payment_type(
     """Predict the payment type of a month's trips, and fill it in where it is unknown."""
     trips, stated = dataset.month_trips(spark, data_dir), F.col("payment_type")
     known = F.when(stated.isin(*KNOWN_PAYMENT_TYPES), stated)
-    predicted = predict_payment_types(delivered_for(trips, learn_from), delivered_for(trips, predict))
+    predicted = predict_payment_types(
+        delivered_for(trips, learn_from), delivered_for(trips, predict)
+    )
     return predicted.select(
         "record_id",
         known.alias("known_type"),

@@ -96,7 +96,7 @@ def _move_by_joins(graph: Graph, groups: DataFrame, min_gain: float) -> DataFram
 
 
 def _best_moves(edges: DataFrame, nodes: DataFrame, step: int) -> DataFrame:
-    """Each node's best `destination` among its neighbours' groups and a new one, with its `gain`."""
+    """Each node's best `destination`, a neighbour's group or a new one, and the `gain` there."""
     volumes = materialize(
         nodes.groupBy(F.col("label").alias("destination")).agg(F.sum("degree").alias("volume"))
     )

@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, TimestampNTZType
 
 from farelake.functions import clock
 from farelake.functions.numbers import is_finite, is_positive, or_zero, whole
@@ -103,16 +102,14 @@ def conform_trips(trips: DataFrame) -> DataFrame:
     beyond bigint becomes 0. No other column is filled.
     """
     changes = {}
-    for field in trips.schema:
-        wanted = STORED_TRIP_TYPES.get(field.name)
-        if field.name in CLUSTER_KEYS:
-            key = F.col(field.name)
-            is_whole = isinstance(field.dataType, IntegralType)
-            changes[field.name] = or_zero(key.cast(wanted) if is_whole else whole(key.cast("double")))
-        elif wanted == "timestamp_ntz" and not isinstance(field.dataType, TimestampNTZType):
-            changes[field.name] = clock.to_wall_clock(F.col(field.name))
-        elif wanted and wanted != field.dataType.simpleString():
-            changes[field.name] = F.col(field.name).cast(wanted)
+    for name, actual in trips.dtypes:
+        wanted = STORED_TRIP_TYPES.get(name, actual)
+        if name in CLUSTER_KEYS:
+            changes[name] = or_zero(name if actual == wanted else whole(F.col(name).cast("double")))
+        elif actual != wanted and name in (PICKUP, DROPOFF):
+            changes[name] = clock.to_wall_clock(F.col(name))
+        elif actual != wanted:
+            changes[name] = F.col(name).cast(wanted)
     return trips.withColumns(changes)
 
 

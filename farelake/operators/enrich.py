@@ -48,9 +48,9 @@ def with_zone(rows: DataFrame, zones: DataFrame, zone_id: str, **names: str) ->
     return rows.join(listed, F.col(zone_id) == F.col("listed_id"), "left").drop("listed_id")
 
 
-def with_weather(trips: DataFrame, weather: DataFrame, *more: str) -> DataFrame:
-    """Add the metrics, and `more` columns, of each entry for the pickup date; null without one."""
-    entries = weather.select(F.col("date").cast("date").alias("entry_date"), *more, *WEATHER_METRICS)
+def with_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add the metrics of each weather entry for the pickup date, or nulls without one."""
+    entries = weather.select(F.col("date").cast("date").alias("entry_date"), *WEATHER_METRICS)
     same_day = F.col(PICKUP).cast("date") == F.col("entry_date")
     return trips.join(entries, same_day, "left").drop("entry_date")
 

@@ -25,7 +25,8 @@ def values_at(counts: DataFrame, keys: Sequence[str], positions: Mapping[str, Co
 
     A position is an expression of the column `GROUP_SIZE`.
     """
-    ranked = with_running_sum(with_blocks(counts, "value"), keys, "value", F.col("frequency"), "last")
+    blocked = with_blocks(counts, "value")
+    ranked = with_running_sum(blocked, keys, "value", F.col("frequency"), "last")
     first = F.col("last") - F.col("frequency") + 1
     return ranked.groupBy(*keys, GROUP_SIZE).agg(
         *(

@@ -102,7 +102,8 @@ def detect_types(
     )
     narrowest = F.expr("""
         CASE WHEN text_values > 0 THEN 'string'
-             WHEN time_values > 0 THEN if(whole_values + decimal_values > 0, 'string', 'timestamp_ntz')
+             WHEN time_values > 0 AND whole_values + decimal_values > 0 THEN 'string'
+             WHEN time_values > 0 THEN 'timestamp_ntz'
              WHEN decimal_values > 0 THEN 'double'
              WHEN whole_values > 0 THEN 'bigint'
              ELSE 'string' END""")
@@ -122,6 +123,5 @@ def in_detected_types(records: DataFrame, always_text: Collection[str] = ()) ->
     """Type each text column whose values all allow it. The others keep even a missing marker."""
     texts = [name for name, kind in records.dtypes if kind == "string" and name != BROKEN_LINE]
     detected = detected_format(records, texts, always_text).types
-    return RecordFormat({name: kind for name, kind in detected.items() if kind != "string"}).read(
-        records
-    )
+    typed = {name: kind for name, kind in detected.items() if kind != "string"}
+    return RecordFormat(typed).read(records)

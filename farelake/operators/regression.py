@@ -23,7 +23,8 @@ def least_squares(
     last = len(features)
     complete = " AND ".join(f"{column} IS NOT NULL" for column in columns)
     values = rows.selectExpr(
-        *keys, *(f"if({complete}, double({column}), NULL) AS x{i}" for i, column in enumerate(columns))
+        *keys,
+        *(f"if({complete}, double({column}), NULL) AS x{i}" for i, column in enumerate(columns)),
     )
     pairs = list(combinations_with_replacement(range(last + 1), 2))
     moments = [

@@ -30,7 +30,9 @@ def stratified_sample(
         .withColumn("before", F.sum("size").over(stratum.orderBy("bin")) - F.col("size"))
         .selectExpr("*", f"(population + {one_in - 1}) div {one_in} AS quota")
         .where("before < quota")
-        .selectExpr(*strata, "bin", "quota - before AS wanted", "population / quota AS sample_weight")
+        .selectExpr(
+            *strata, "bin", "quota - before AS wanted", "population / quota AS sample_weight"
+        )
     )
     rank = F.row_number().over(Window.partitionBy(*strata, "bin").orderBy("lot", unique_id))
     return (

@@ -50,6 +50,7 @@ def _pick(
     count_as: str | None,
 ) -> DataFrame:
     winner = choose(F.struct(*rows.columns), F.struct(*order)).alias("winner")
+    groups = rows.groupBy(*keys)
     if count_as is None:
-        return rows.groupBy(*keys).agg(winner).select("winner.*")
-    return rows.groupBy(*keys).agg(winner, F.count("*").alias(count_as)).select("winner.*", count_as)
+        return groups.agg(winner).select("winner.*")
+    return groups.agg(winner, F.count("*").alias(count_as)).select("winner.*", count_as)

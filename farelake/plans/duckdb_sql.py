@@ -111,7 +111,8 @@ WITH wanted AS (
     SELECT *, unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS date
     FROM weather_requests),
 covered AS (
-    FROM {entries(ANSWERED)} WHERE temp_max + temp_min + precipitation + wind_speed_max IS NOT NULL),
+    FROM {entries(ANSWERED)}
+    WHERE temp_max + temp_min + precipitation + wind_speed_max IS NOT NULL),
 uncovered AS (
     SELECT request_id, date::DATE AS day,
         date::DATE - (row_number() OVER (PARTITION BY request_id ORDER BY date))::INT AS run
@@ -216,7 +217,8 @@ LEFT JOIN {ZONES} origin(id, pickup_borough, pickup_zone) ON origin.id = pulocat
 LEFT JOIN {ZONES} destination(id, dropoff_borough, dropoff_zone) ON destination.id = dolocationid"""
 
 RECORDS_WITH_WEATHER = f"""
-SELECT trip_records.*, {METRIC_LIST} FROM trip_records LEFT JOIN {WEATHER} ON date = {PICKUP}::DATE"""
+SELECT trip_records.*, {METRIC_LIST}
+FROM trip_records LEFT JOIN {WEATHER} ON date = {PICKUP}::DATE"""
 
 NUMBERED_RECORDS = """
 SELECT row_number() OVER (ORDER BY record_id) - 1 AS index, * FROM trip_records"""
@@ -228,7 +230,8 @@ STACKED_RECORDS = f"SELECT * EXCLUDE (airport_fee) FROM ({STACKED_RECORDS_WITH_G
 PARSED_TIMES = f"SELECT record_id, {PICKUP}, {DROPOFF} FROM {CSV_TRIPS}"
 
 FILLED_KEYS = f"""
-SELECT record_id, vendorid, pulocationid, payment_type, passenger_count FROM ({CONFORMED_RECORDS})"""
+SELECT record_id, vendorid, pulocationid, payment_type, passenger_count
+FROM ({CONFORMED_RECORDS})"""
 
 WHOLE_CODES = """
 SELECT record_id, try_cast(trunc(passenger_count) AS BIGINT) AS passenger_count,

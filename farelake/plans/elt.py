@@ -57,7 +57,7 @@ def load_and_transform(landing: Landing, lake: Lake, query: str = BOROUGH_TRIPS_
         spark,
         lambda: load_raw_trips(landing, lake),
         lambda: load_raw_zones(landing, lake),
-        lambda: copy_files(spark, landing.root, [TRIPS_CSV, ZONES], lake.raw(""), manifest),
+        lambda: copy_files(spark, landing.root, [TRIPS_CSV, ZONES], lake.raw(), manifest),
     )
     target = lake.table("borough_trips", BOROUGH_TRIPS_LAYOUT)
     transform(target, query, trips=trips, zones=zones)

@@ -62,7 +62,8 @@ def process_trips(landing: Landing, lake: Lake, source: str, month: str) -> Proc
     """Type and conform a month of CSV or Parquet trips, and keep the pickups of that month."""
     folder = month_folder(source, month)
     if source == TRIPS_PARQUET:
-        return _store_month(read_trip_parquet(lake.spark, landing.path(folder)), month, lake, folder)
+        trips = read_trip_parquet(lake.spark, landing.path(folder))
+        return _store_month(trips, month, lake, folder)
     trip_format = RecordFormat(STORED_TRIP_TYPES)
     with cached(trip_format.check(read_trip_csv(lake.spark, landing.path(folder)))) as checked:
         stored = _store_month(trip_format.accepted(checked), month, lake, folder)

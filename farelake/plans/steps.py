@@ -90,7 +90,7 @@ def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def records_from_raw_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the Parquet deliveries to a raw layer, and read the copies."""
     lake, name = Lake.scratch(spark), "trip_records.parquet"
-    copy_files(spark, data_dir, [name], lake.raw(""), lake.raw("manifests/trip_records"))
+    copy_files(spark, data_dir, [name], lake.raw(), lake.raw("manifests/trip_records"))
     return read_trip_parquet(spark, lake.raw(name))
 
 
@@ -183,7 +183,8 @@ def records_with_any_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_in_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose pickup borough is given and is not one of those outside the city."""
-    return records_with_pickup_zone(spark, data_dir).where(~F.col("borough").isin(*OUTSIDE_BOROUGHS))
+    records = records_with_pickup_zone(spark, data_dir)
+    return records.where(~F.col("borough").isin(*OUTSIDE_BOROUGHS))
 
 
 def records_with_both_zones(spark: SparkSession, data_dir: str) -> DataFrame:

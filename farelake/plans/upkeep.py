@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import is_month, month_name
+from farelake.functions.clock import MONTH_PATTERN, month_name
 from farelake.operators.conform import (
     conform_trips,
     delivered_for,
@@ -38,8 +38,8 @@ def stored_trips(spark: SparkSession, data_dir: str) -> Table:
 
 def delivered_months(records: DataFrame) -> list[str]:
     """The months that records were delivered for, in ascending order."""
-    named = records.select("source_month").distinct().collect()
-    return sorted(month for (month,) in named if is_month(month))
+    months = records.select("source_month").where(rf"source_month RLIKE r'\A{MONTH_PATTERN}\z'")
+    return sorted(month for (month,) in months.distinct().collect())
 
 
 def trips_of_month(records: DataFrame, month: str) -> DataFrame:
@@ -132,4 +132,6 @@ def backfill_stray_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     table = stored_trips(spark, data_dir)
     backfill_strays(dataset.table(spark, data_dir, "trip_records"), table)
     backfilled = (~in_own_month()).alias("backfilled")
-    return table.read().select("record_id", "source_month", "pickup_date", "total_amount", backfilled)
+    return table.read().select(
+        "record_id", "source_month", "pickup_date", "total_amount", backfilled
+    )

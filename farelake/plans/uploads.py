@@ -11,21 +11,18 @@ from farelake.operators.conform import conform_trips, in_own_month
 from farelake.operators.records import RecordFormat
 from farelake.operators.winners import last_per_key
 from farelake.runtime import cached, materialize, store
-from farelake.schema import CODED_TRIP_TYPES, STORED_TRIP_TYPES, TRIP_COLUMNS, Types
+from farelake.schema import CODED_TRIP_TYPES, STORED_TRIP_TYPES, TRIP_COLUMNS, Types, ddl
 from farelake.sinks.lake import Lake
 from farelake.sources import dataset
 from farelake.sources.uploads import first_blocks, to_records, unpack, with_digest
 
 UPLOADS = "uploads"
-_UPLOAD_COLUMNS = (
-    "file_id bigint, file_name string, source_month string, received_at timestamp_ntz,"
-    " file_bytes binary"
-)
 
 
 def archived_uploads(lake: Lake) -> DataFrame:
     """Every delivery in the raw layer."""
-    return lake.spark.read.schema(_UPLOAD_COLUMNS).parquet(lake.raw(UPLOADS))
+    columns = ddl(dataset.TABLE_TYPES["trip_files"])
+    return lake.spark.read.schema(columns).parquet(lake.raw(UPLOADS))
 
 
 def archive_uploads(uploads: DataFrame, lake: Lake) -> DataFrame:
@@ -75,9 +72,8 @@ def typed_records(
 
 def _current_files(readable: DataFrame) -> DataFrame:
     latest = last_per_key(readable, ["file_name"], ["received_at", "file_id"])
-    return latest.groupBy("sha256", "source_month").agg(F.min("file_id").alias("file_id")).select(
-        "file_id"
-    )
+    contents = latest.groupBy("sha256", "source_month").agg(F.min("file_id").alias("file_id"))
+    return contents.select("file_id")
 
 
 def reprocess_uploads(uploads: DataFrame, lake: Lake) -> DataFrame:
@@ -86,7 +82,8 @@ def reprocess_uploads(uploads: DataFrame, lake: Lake) -> DataFrame:
     Each name's latest readable delivery counts, and equal bytes for the same month count once.
     """
     path, quarantine = lake.processed(UPLOADS), lake.quarantine(UPLOADS)
-    with typed_records(with_digest(uploads), STORED_TRIP_TYPES, quarantine, _current_files) as typed:
+    digested = with_digest(uploads)
+    with typed_records(digested, STORED_TRIP_TYPES, quarantine, choose=_current_files) as typed:
         trips = conform_trips(typed.where(in_own_month())).select(
             "file_id", "record_no", "source_month", *TRIP_COLUMNS
         )

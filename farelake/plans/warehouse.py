@@ -1,7 +1,7 @@
 """The warehouse: trip, zone and weather tables, and the enriched view that the dashboard reads."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ from farelake.sources.landing import (
     export_landing,
     month_folder,
 )
+from farelake.sources.parquet import read_trip_parquet
 
 MODES = ("full", "append", "replace")
 FIRST_MONTHS = ("2021-01", "2021-02")
@@ -33,6 +34,8 @@ NEXT_MONTH = "2021-03"
 
 ENRICHED_TYPES = {"record_id": "bigint"} | STORED_TRIP_TYPES | ENRICHMENT_TYPES
 
+_TRIP_SOURCES = (TRIPS_CSV, TRIPS_PARQUET)
+
 log = logging.getLogger(__name__)
 
 
@@ -60,15 +63,26 @@ class Warehouse:
         """
         if mode not in MODES or not months:
             raise ValueError(f"Give at least one month, and a mode among {', '.join(MODES)}.")
+        _require_landed(landing, months)
         if mode == "full":
             sources = self._refresh(landing, sorted(set(months)))
         else:
-            load_month = self._append if mode == "append" else self._reload
-            sources = [source for month in months for source in load_month(landing, month)]
+            added = (self._add_month(landing, month, mode == "replace") for month in months)
+            sources = [source for of_month in added for source in of_month]
         for source in sources:
             log.info("Loaded %s", source)
         return sources
 
+    def append(self, trips: DataFrame, weather: DataFrame) -> None:
+        """Add conformed trips, which may bring new columns, and weather entries, which may not."""
+        # Both batches are checked before either is written, so that a refusal leaves neither.
+        entries = self.weather.fitted(weather)
+        rows = self.trips.fitted(trips, add_columns=True)
+        run_together(
+            self.spark, lambda: self.trips.append(rows), lambda: self.weather.append(entries)
+        )
+        self.weather.measure()
+
     def replace_month(self, month: str, trips: DataFrame, weather: DataFrame) -> None:
         """Put conformed trips and weather entries in place of everything dated in a month.
 
@@ -97,6 +111,12 @@ class Warehouse:
             self.publish()
         return self.spark.table(self.view)
 
+    def processed_trips(self) -> DataFrame:
+        """The trips of all months in the processed layer."""
+        paths = filter(partial(files.exists, self.spark), map(self.lake.processed, _TRIP_SOURCES))
+        parts = [read_trip_parquet(self.spark, path) for path in paths]
+        return stack([self._no_trips(), *parts], fill_missing=True)
+
     def sizes(self) -> DataFrame:
         """One row that counts what the tables and the view hold."""
         counts = {
@@ -111,7 +131,13 @@ class Warehouse:
         )
 
     def _refresh(self, landing: Landing, months: Sequence[str]) -> list[Processed]:
-        zones, weather, *deliveries = self._process(landing, months, with_zones=True)
+        zones, weather, deliveries, _ = run_together(
+            self.spark,
+            lambda: process_zones(landing, self.lake),
+            lambda: process_weather(landing, self.lake, months),
+            lambda: self._process_trips(landing, months),
+            lambda: self._archive(landing, months, ZONES),
+        )
 
         def load_trips() -> None:
             first, *later = [delivery.rows for delivery in deliveries] or [self._no_trips()]
@@ -128,48 +154,48 @@ class Warehouse:
         self.publish()
         return [*deliveries, zones, weather]
 
-    def _append(self, landing: Landing, month: str) -> list[Processed]:
-        weather, *deliveries = self._process(landing, [month])
-        # Weather goes first: it is the batch that may be refused, and the cheaper one to undo.
-        self.weather.append(weather.rows)
-        self.weather.measure()
-        for delivery in deliveries:
-            self.trips.append(delivery.rows, add_columns=True)
-        return [*deliveries, weather]
-
-    def _reload(self, landing: Landing, month: str) -> list[Processed]:
-        weather, *deliveries = self._process(landing, [month])
+    def _add_month(self, landing: Landing, month: str, replace: bool) -> list[Processed]:
+        weather, deliveries, _ = run_together(
+            self.spark,
+            lambda: process_weather(landing, self.lake, [month]),
+            lambda: self._process_trips(landing, [month]),
+            lambda: self._archive(landing, [month]),
+        )
         parts = [delivery.rows for delivery in deliveries] or [self._no_trips()]
-        self.replace_month(month, stack(parts, fill_missing=True), weather.rows)
+        trips = stack(parts, fill_missing=True)
+        if replace:
+            self.replace_month(month, trips, weather.rows)
+        else:
+            self.append(trips, weather.rows)
         return [*deliveries, weather]
 
-    def _process(
-        self, landing: Landing, months: Sequence[str], with_zones: bool = False
-    ) -> list[Processed]:
-        """Archive and process the sources, all at once: zones if asked, weather, then trips."""
-        steps: list[Callable[[], Processed]] = [partial(process_weather, landing, self.lake, months)]
-        folders = [month_folder(WEATHER, month) for month in months]
-        if with_zones:
-            steps.insert(0, partial(process_zones, landing, self.lake))
-            folders.append(ZONES)
-        for month in months:
-            for source in _trip_sources(landing, month):
-                steps.append(partial(process_trips, landing, self.lake, source, month))
-                folders.append(month_folder(source, month))
+    def _process_trips(self, landing: Landing, months: Sequence[str]) -> list[Processed]:
+        deliveries = _trip_deliveries(landing, months)
+        steps = (partial(process_trips, landing, self.lake, *delivery) for delivery in deliveries)
+        return run_together(self.spark, *steps)
+
+    def _archive(self, landing: Landing, months: Sequence[str], *more_folders: str) -> None:
+        deliveries = [*_trip_deliveries(landing, months), *((WEATHER, month) for month in months)]
+        folders = [*(month_folder(*delivery) for delivery in deliveries), *more_folders]
         manifest = self.lake.raw(f"manifests/{months[0]}_to_{months[-1]}")
-        archive = partial(copy_files, self.spark, landing.root, folders, self.lake.raw(""), manifest)
-        return run_together(self.spark, archive, *steps)[1:]
+        copy_files(self.spark, landing.root, folders, self.lake.raw(), manifest)
 
     def _no_trips(self) -> DataFrame:
         return select_as(self.spark.range(0), STORED_TRIP_TYPES)
 
 
-def _trip_sources(landing: Landing, month: str) -> list[str]:
-    """The formats that a month's trips came in. An empty folder is a month without trips."""
-    folders = {source: month_folder(source, month) for source in (TRIPS_CSV, TRIPS_PARQUET)}
-    if not any(files.exists(landing.spark, landing.path(folder)) for folder in folders.values()):
-        raise FileNotFoundError(f"No trips have landed for {month} under {landing.root}.")
-    return [source for source, folder in folders.items() if landing.has_files(folder)]
+def _trip_deliveries(landing: Landing, months: Sequence[str]) -> list[tuple[str, str]]:
+    """Each (source, month) that has trip files, in the order of the months."""
+    candidates = ((source, month) for month in months for source in _TRIP_SOURCES)
+    return [delivery for delivery in candidates if landing.has_files(month_folder(*delivery))]
+
+
+def _require_landed(landing: Landing, months: Sequence[str]) -> None:
+    """Each month needs a trip and a weather folder; an empty one says that there was nothing."""
+    for sources in (_TRIP_SOURCES, [WEATHER]):
+        landed = {month for source in sources for month in landing.months(source)}
+        if missing := sorted(set(months) - landed):
+            raise FileNotFoundError(f"{landing.root} has no {' or '.join(sources)} for {missing}.")
 
 
 def warehouse_full_refresh(
@@ -182,7 +208,10 @@ def warehouse_full_refresh(
 
 
 def warehouse_monthly_append(
-    spark: SparkSession, data_dir: str, loaded: Sequence[str] = FIRST_MONTHS, month: str = NEXT_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    loaded: Sequence[str] = FIRST_MONTHS,
+    month: str = NEXT_MONTH,
 ) -> DataFrame:
     """Append a month to a loaded warehouse, and return the view, which was not redefined."""
     landing = export_landing(spark, data_dir, months=[*loaded, month])
@@ -193,7 +222,10 @@ def warehouse_monthly_append(
 
 
 def append_and_reset_cycle(
-    spark: SparkSession, data_dir: str, loaded: Sequence[str] = FIRST_MONTHS, month: str = NEXT_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    loaded: Sequence[str] = FIRST_MONTHS,
+    month: str = NEXT_MONTH,
 ) -> DataFrame:
     """Refresh, append a month twice and refresh again, counting what each run leaves behind.
 

@@ -68,9 +68,12 @@ def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each upload: whether it is readable, how its header drifts, and what it repeats."""
-    uploads = with_digest(dataset.table(spark, data_dir, "trip_files").select("file_id", "file_bytes"))
-    contents = uploads.groupBy("sha256").agg(F.min("file_id").alias("first_id"), F.count("*").alias("n"))
-    repeated = materialize(contents.where("n > 1").drop("n"))
+    delivered = dataset.table(spark, data_dir, "trip_files")
+    uploads = with_digest(delivered.select("file_id", "file_bytes"))
+    contents = uploads.groupBy("sha256").agg(
+        F.min("file_id").alias("first_id"), F.count("*").alias("copies")
+    )
+    repeated = materialize(contents.where("copies > 1").drop("copies"))
 
     blocks = unpack(uploads)
     counts = (
@@ -83,6 +86,7 @@ def audit_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     standard, readable = F.lit(list(TRIP_COLUMNS)), F.col("readable")
     # A header with an open quote has no names.
     names = F.when(readable, F.coalesce("names", F.array()))
+    reordered = F.array_intersect(names, standard) != F.array_intersect(standard, names)
     return listed.select(
         "file_id",
         F.nullif("first_id", "file_id").alias("duplicate_of"),
@@ -91,7 +95,7 @@ def audit_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(readable, or_zero("malformed")).alias("malformed_records"),
         F.sort_array(F.array_except(standard, names)).alias("missing_columns"),
         F.sort_array(F.array_except(names, standard)).alias("unknown_columns"),
-        (F.array_intersect(names, standard) != F.array_intersect(standard, names)).alias("reordered"),
+        reordered.alias("reordered"),
     )
 
 

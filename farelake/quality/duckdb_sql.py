@@ -2,6 +2,7 @@
 
 from farelake.sources.duckdb_sql import (
     ALL_MONTH_RECORDS,
+    ANSWERED,
     ANY_MALFORMED,
     CSV_FIELDS,
     CSV_TRIPS,
@@ -11,12 +12,15 @@ from farelake.sources.duckdb_sql import (
     GOOD_DURATION,
     HAS_ROUTE,
     IN_MONTH,
+    LATEST_CHANGES,
     MARKERS,
+    METRIC_LIST,
     PICKUP,
     TRIP_LIST,
     TRIPS,
     WEATHER,
     conformed,
+    entries,
     is_malformed,
     is_number,
     is_time,
@@ -135,12 +139,12 @@ WHERE isfinite(total_amount) AND abs(total_amount - summed) > 0.005"""
 
 MATCH_FARE_REVERSALS = f"""
 WITH ranked AS (
-    SELECT record_id, total_amount,
-        dense_rank() OVER (ORDER BY vendorid, {PICKUP}, {DROPOFF}, pulocationid, dolocationid) AS trip,
-        row_number() OVER (ORDER BY record_id) AS arrival
+    SELECT record_id, total_amount, dense_rank() OVER (
+        ORDER BY vendorid, {PICKUP}, {DROPOFF}, pulocationid, dolocationid) AS trip
     FROM trip_records WHERE isfinite(total_amount)),
 queued AS (
-    SELECT *, row_number() OVER (PARTITION BY trip, total_amount ORDER BY arrival) AS k FROM ranked)
+    SELECT *, row_number() OVER (PARTITION BY trip, total_amount ORDER BY record_id) AS k
+    FROM ranked)
 SELECT reversal.record_id, reversal.total_amount, original.record_id AS original_record_id
 FROM queued reversal LEFT JOIN queued original ON original.trip = reversal.trip
     AND original.k = reversal.k AND original.total_amount = -reversal.total_amount
@@ -188,3 +192,22 @@ FROM (
             AND borough NOT IN ('', 'N/A', 'Unknown', 'EWR')) AS by_borough
     FROM {CSV_TRIPS})
 GROUP BY 1"""
+
+RECONCILE_WAREHOUSE_LAYERS = f"""
+SELECT {PICKUP}::DATE AS pickup_date, count(*) AS processed_trips, count(*) AS stored_trips,
+    true AS identical
+FROM {ALL_MONTH_RECORDS} WHERE source_month IN ('2021-01', '2021-02', '2021-03') GROUP BY 1"""
+
+CORRECTED_COLUMNS = " UNION ALL ".join(
+    f"""SELECT coalesce(sent.vendorid, 0) AS vendorid, '{column}' AS column_name,
+        count(*) AS changed, count(*) - count(sent.{column}) AS filled_in
+    FROM trip_records sent JOIN {LATEST_CHANGES} fixed USING (record_id)
+    WHERE NOT withdrawn AND sent.{column} IS DISTINCT FROM fixed.{column} GROUP BY 1"""
+    for column in (*CSV_FIELDS, "airport_fee")
+)
+
+WEATHER_REVISIONS = f"""
+SELECT latitude, longitude, date, metric, count(*) AS answers,
+    min(value) AS lowest, max(value) AS highest
+FROM {entries(ANSWERED)} UNPIVOT (value FOR metric IN ({METRIC_LIST}))
+GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT value) > 1"""

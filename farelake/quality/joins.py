@@ -14,7 +14,9 @@ def unmatched_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone ids that trips use but the zone list lacks, which the view shows as nulls."""
     ends = (
         dataset.month_trips(spark, data_dir)
-        .select(pickup_date(), pickup_zone().alias("pickup"), F.col("dolocationid").alias("dropoff"))
+        .select(
+            pickup_date(), pickup_zone().alias("pickup"), F.col("dolocationid").alias("dropoff")
+        )
         .unpivot("pickup_date", list(TRIP_ENDS), "trip_end", "locationid")
     )
     used = ends.groupBy("trip_end", "locationid").agg(
@@ -33,7 +35,9 @@ def audit_view_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     listings = dataset.table(spark, data_dir, "zone_lookup").groupBy("locationid").count()
     repeated = listings.where("count > 1")
-    trips = dataset.month_trips(spark, data_dir).select(pickup_date(), pickup_zone(), "dolocationid")
+    trips = dataset.month_trips(spark, data_dir).select(
+        pickup_date(), pickup_zone(), "dolocationid"
+    )
     trips = with_zone(trips, repeated, "pulocationid", pickup_rows="count")
     trips = with_zone(trips, repeated, "dolocationid", dropoff_rows="count")
     days = trips.groupBy("pickup_date").agg(

@@ -95,7 +95,11 @@ def zone_tip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how much riders tip, per pickup zone. Only card tips are recorded."""
     keys, tip, fare = ["pulocationid"], F.col("tip_amount"), F.col("fare_amount")
     paid = card_payments(dataset.month_trips(spark, data_dir)).select(pickup_zone(), tip, fare)
-    sums = (F.sum(tip).alias("tips"), F.sum(fare).alias("fares"), F.count_if(tip > 0).alias("tipped"))
+    sums = (
+        F.sum(tip).alias("tips"),
+        F.sum(fare).alias("fares"),
+        F.count_if(tip > 0).alias("tipped"),
+    )
     rates = histogram(paid, keys, tip / fare, *sums)
     totals = rates.groupBy(*keys).agg(
         F.expr("sum(frequency) AS card_trips"),
@@ -108,12 +112,11 @@ def zone_tip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly traffic from and to each airport. Fees are null, not 0, where none was recorded."""
+    kept = ["source_month", "total_amount", "airport_fee"]
     ends = (
         dataset.all_month_trips(spark, data_dir)
         .withColumnsRenamed({"pulocationid": "from", "dolocationid": "to"})
-        .unpivot(
-            ["source_month", "total_amount", "airport_fee"], ["from", "to"], "direction", "locationid"
-        )
+        .unpivot(kept, ["from", "to"], "direction", "locationid")
     )
     airports = airport_ids(dataset.table(spark, data_dir, "zone_lookup"))
     fee = finite(F.col("airport_fee"))

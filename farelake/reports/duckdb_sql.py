@@ -160,7 +160,8 @@ FROM levels GROUP BY 1"""
 
 WAIT_TO_NEXT_PICKUP = f"""
 WITH starts AS (
-    SELECT pulocationid AS zone, {PICKUP} AS start, min(record_id) AS id FROM {TRIPS} GROUP BY 1, 2),
+    SELECT pulocationid AS zone, {PICKUP} AS start, min(record_id) AS id
+    FROM {TRIPS} GROUP BY 1, 2),
 matched AS (
     SELECT record_id, dolocationid, id, (epoch_us(start) - epoch_us({DROPOFF})) / 1e6 AS wait
     FROM (FROM {TRIPS} WHERE dolocationid IS NOT NULL AND {DROPOFF} >= {PICKUP})
@@ -193,7 +194,8 @@ chains AS (
     SELECT record_id, record_id AS chain_id, 1::BIGINT AS chain_position
     FROM trips ANTI JOIN links ON successor = record_id
     UNION ALL
-    SELECT successor, chain_id, chain_position + 1 FROM chains JOIN links ON predecessor = record_id)
+    SELECT successor, chain_id, chain_position + 1
+    FROM chains JOIN links ON predecessor = record_id)
 SELECT *, count(*) OVER (PARTITION BY chain_id) AS chain_length FROM chains"""
 
 ROUTE_DURATION_PERCENTILES = f"""

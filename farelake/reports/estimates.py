@@ -72,8 +72,8 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str, one_in: int = 500
     """
     trips = dataset.month_trips(spark, data_dir).where(has_route())
     routes = materialize(trips.groupBy(*ROUTE).agg(F.count("*").alias("estimated_trips")))
-    all_trips = routes.selectExpr("sum(estimated_trips)").scalar()
-    return routes.withColumn("all_trips", all_trips).where(f"estimated_trips * {one_in} >= all_trips")
+    counted = routes.withColumn("all_trips", routes.selectExpr("sum(estimated_trips)").scalar())
+    return counted.where(f"estimated_trips * {one_in} >= all_trips")
 
 
 def sample_dashboard_extract(

@@ -80,7 +80,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan's rows among all cores if it has too few splits for them, as one gzip file has."""
+    """Share a scan's rows among all cores if it has too few splits, as one gzip file does."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 

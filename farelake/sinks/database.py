@@ -8,13 +8,15 @@ then recorded in the table `<name>_chunks`.
 
 import logging
 import math
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from farelake import files
+from farelake.runtime import scratch_folder
+
 CHUNK_ROWS = 100_000
 URL_SETTING = "spark.farelake.jdbc.url"
 
@@ -35,17 +37,18 @@ class Database:
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
-        """The database named in `spark.farelake.jdbc.url`, or else a new embedded one.
+        """The database named in `spark.farelake.jdbc.url`, or a new embedded one in scratch space.
 
         An embedded database is seen only by its own process, so it needs Spark's local mode.
         """
         if url := spark.conf.get(URL_SETTING, None):
             return cls(spark, url)
-        if not spark.sparkContext._jsc.isLocal():
+        scheme, _, folder = files.absolute(spark, scratch_folder(spark, "database")).partition(":")
+        if scheme != "file" or not spark.sparkContext._jsc.isLocal():
             raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach.")
         # Without this, Derby writes a log file into the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        return cls(spark, f"jdbc:derby:{folder}/derby;create=true")
 
     def reader(self) -> DataFrameReader:
         """A JDBC reader that keeps times on the wall clock."""

@@ -35,7 +35,7 @@ class Lake:
         root = scratch_folder(spark, "lake")
         return cls(spark, root, root.rpartition("/")[2].replace("-", "_"))
 
-    def raw(self, folder: str) -> str:
+    def raw(self, folder: str = "") -> str:
         """A path in the raw layer."""
         return f"{self.root}/raw/{folder}"
 

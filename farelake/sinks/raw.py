@@ -42,7 +42,9 @@ def copy_files(
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
             name = path.removeprefix(f"{source_root}/")
             length, digest = _copy(path, f"{target_root}/{name}")
-            yield pa.record_batch({"file_name": [name], "byte_length": [length], "sha256": [digest]})
+            yield pa.record_batch(
+                {"file_name": [name], "byte_length": [length], "sha256": [digest]}
+            )
 
     return store(listing.mapInArrow(copy_batches, _MANIFEST_COLUMNS), manifest)
 

@@ -86,14 +86,33 @@ class Table:
         self._register(rows)
         self._find_partitions()
 
-    def append(self, rows: DataFrame, add_columns: bool = False) -> None:
-        """Add rows, matching columns by name in any case and order; absent ones are null.
+    def fitted(self, rows: DataFrame, add_columns: bool = False) -> DataFrame:
+        """Rows with exactly the table's columns, matched by name in any case and order.
 
-        With `add_columns`, new columns are added and old rows read null there. Without it they
-        raise SchemaMismatch, as a changed type always does.
+        Columns that the rows lack are null. With `add_columns`, new ones are added to the table,
+        where old rows read null. Without it they raise SchemaMismatch, as a changed type does.
         """
+        self.create(rows)
+        derived = [self.layout.partition] if self.layout else []
+        stored = dict(self.spark.table(self.name).drop(*derived).dtypes)
+        stored_types = {name.lower(): kind for name, kind in stored.items()}
+        added = {}
+        for name, kind in rows.drop(*derived).dtypes:
+            expected = stored_types.get(name.lower())
+            if expected is None:
+                added[name] = kind
+            elif kind != expected:
+                raise SchemaMismatch(f"{self.name} holds {name} as {expected}, not {kind}.")
+        if added and not add_columns:
+            raise SchemaMismatch(f"{self.name} has no column {', '.join(added)}.")
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(added)})")
+        return select_as(rows, stored | added)
+
+    def append(self, rows: DataFrame, add_columns: bool = False) -> None:
+        """Add rows, `fitted` to the table and in its layout. Nothing is de-duplicated."""
         self.recover()
-        fitted = self._fitted(rows, add_columns)
+        fitted = self.fitted(rows, add_columns)
         self._insert(self.layout.arrange(fitted) if self.layout else fitted, overwrite=False)
 
     def overwrite(
@@ -104,7 +123,7 @@ class Table:
         The rows must not come from this table. Running it again repairs an interrupted run.
         """
         self.recover()
-        self._put_in_place(self._fitted(rows, add_columns), partitions, self.layout.arrange)
+        self._put_in_place(self.fitted(rows, add_columns), partitions, self.layout.arrange)
 
     def rewrite(
         self,
@@ -122,7 +141,7 @@ class Table:
         if not partitions or (step and self.is_done(step)):
             return
         rows = change(self.read(partitions).drop(self.layout.partition))
-        rows = self._fitted(rows, add_columns=True)
+        rows = self.fitted(rows, add_columns=True)
         staging = files.OwnFolder(self.spark, f"{self.path}/_staged", "rewrite")
         plan = {"partitions": sorted(partitions), "step": step, "columns": rows.schema.jsonValue()}
         files.write_text(self.spark, f"{staging.path}/plan.json", json.dumps(plan))
@@ -137,7 +156,7 @@ class Table:
         Batches may thus repeat or come in any order. The keys must determine the partition.
         """
         self.recover()
-        incoming = self._fitted(rows)
+        incoming = self.fitted(rows)
         self.rewrite(
             self.layout.row_counts(incoming).keys(),
             lambda stored: last_per_key(stored.unionByName(incoming), keys, version),
@@ -165,7 +184,7 @@ class Table:
     def _publish(self, folder: str, arrange: Arrangement) -> None:
         plan = json.loads(files.read_text(self.spark, f"{folder}/plan.json"))
         reader = self.spark.read.schema(StructType.fromJson(plan["columns"]))
-        rows = self._fitted(reader.parquet(f"{folder}/rows"), add_columns=True)
+        rows = self.fitted(reader.parquet(f"{folder}/rows"), add_columns=True)
         self._put_in_place(rows, plan["partitions"], arrange)
         if plan["step"]:
             self.mark_done(plan["step"])
@@ -192,25 +211,6 @@ class Table:
         # A stream writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
 
-    def _fitted(self, rows: DataFrame, add_columns: bool = False) -> DataFrame:
-        """Rows with exactly the table's data columns, after any change that this takes."""
-        self.create(rows)
-        derived = [self.layout.partition] if self.layout else []
-        stored = dict(self.spark.table(self.name).drop(*derived).dtypes)
-        stored_types = {name.lower(): kind for name, kind in stored.items()}
-        added = {}
-        for name, kind in rows.drop(*derived).dtypes:
-            expected = stored_types.get(name.lower())
-            if expected is None:
-                added[name] = kind
-            elif kind != expected:
-                raise SchemaMismatch(f"{self.name} holds {name} as {expected}, not {kind}.")
-        if added and not add_columns:
-            raise SchemaMismatch(f"{self.name} has no column {', '.join(added)}.")
-        if added:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(added)})")
-        return select_as(rows, stored | added)
-
     def _register(self, like: DataFrame) -> None:
         partitioned = ""
         if self.layout:

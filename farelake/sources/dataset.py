@@ -5,13 +5,56 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.operators.conform import conform_zones, in_own_month, stack
 from farelake.operators.records import RecordFormat
 from farelake.runtime import spread
-from farelake.schema import TRIP_TYPES
+from farelake.schema import CSV_COLUMNS, TRIP_TYPES, ddl
 from farelake.sources.weather import check_documents, daily_entries
 
+_IDS = {"record_id": "bigint", "source_month": "string"}
+TABLE_TYPES = {
+    "trip_records": _IDS | TRIP_TYPES,
+    "trip_csv_rows": _IDS | dict.fromkeys(CSV_COLUMNS, "string"),
+    "trip_files": {
+        "file_id": "bigint",
+        "file_name": "string",
+        "source_month": "string",
+        "received_at": "timestamp_ntz",
+        "file_bytes": "binary",
+    },
+    "trip_corrections": {
+        "change_id": "bigint",
+        "record_id": "bigint",
+        "changed_at": "timestamp_ntz",
+        "withdrawn": "boolean",
+        "source_month": "string",
+        **TRIP_TYPES,
+    },
+    "zone_lookup": {
+        "locationid": "bigint",
+        "borough": "string",
+        "zone_name": "string",
+        "service_zone": "string",
+    },
+    "weather_docs": {"doc_id": "bigint", "source_month": "string", "payload": "string"},
+    "weather_requests": {
+        "request_id": "bigint",
+        "latitude": "double",
+        "longitude": "double",
+        "start_date": "date",
+        "end_date": "date",
+        "time_zone": "string",
+    },
+    "weather_responses": {
+        "response_id": "bigint",
+        "request_id": "bigint",
+        "fetched_at": "timestamp_ntz",
+        "http_status": "int",
+        "payload": "string",
+    },
+}
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, exactly as delivered."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(TABLE_TYPES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
 def month_trips(spark: SparkSession, data_dir: str) -> DataFrame:

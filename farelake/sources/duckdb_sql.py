@@ -8,7 +8,14 @@ in one doesn't hide in the other.
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 FLAG = "store_and_fwd_flag"
-CODES = ("vendorid", "passenger_count", "ratecodeid", "pulocationid", "dolocationid", "payment_type")
+CODES = (
+    "vendorid",
+    "passenger_count",
+    "ratecodeid",
+    "pulocationid",
+    "dolocationid",
+    "payment_type",
+)
 CSV_FIELDS = f"""vendorid {PICKUP} {DROPOFF} passenger_count trip_distance ratecodeid {FLAG}
     pulocationid dolocationid payment_type fare_amount extra mta_tax tip_amount tolls_amount
     improvement_surcharge total_amount congestion_surcharge""".split()
@@ -34,7 +41,7 @@ def is_number(field: str) -> str:
 def is_time(field: str) -> str:
     """A time that reads back exactly as it was written."""
     written = f"strftime(try_cast({field} AS TIMESTAMP), '%Y-%m-%d %H:%M:%S')"
-    return f"(length({field}) = 19 AND {field} >= '0001' AND {written} IS NOT DISTINCT FROM {field})"
+    return f"((length({field}) = 19 AND {field} >= '0001' AND {written} = {field}) IS TRUE)"
 
 
 def is_malformed(field: str) -> str:
@@ -100,7 +107,7 @@ LATEST_CHANGES = """(FROM trip_corrections QUALIFY
 def judged(documents: str) -> str:
     """Weather payloads with their `verdict` and five `arrays` of JSON values, dates first."""
     return f"""(
-    WITH parsed AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS doc FROM {documents}),
+    WITH parsed AS (SELECT *, if(json_valid(payload), payload, NULL) AS doc FROM {documents}),
     picked AS (
         SELECT *, json_extract(doc, ['$.daily.time', '$.daily.temperature_2m_max',
             '$.daily.temperature_2m_min', '$.daily.precipitation_sum',
@@ -132,7 +139,8 @@ def entries(documents: str) -> str:
 
 
 WEATHER = entries("weather_docs")
-ANSWERED = "(FROM weather_responses JOIN weather_requests USING (request_id) WHERE http_status = 200)"
+ANSWERED = """(FROM weather_responses JOIN weather_requests USING (request_id)
+    WHERE http_status = 200)"""
 WEATHER_BY_DAY = f"""(SELECT date::DATE AS pickup_date, max(temp_max) AS temp_max,
     max(temp_min) AS temp_min, max(precipitation) AS precipitation,
     max(wind_speed_max) AS wind_speed_max FROM {WEATHER} GROUP BY 1)"""

@@ -6,6 +6,7 @@
     <root>/zones/*.csv
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake import files
-from farelake.functions.clock import is_month
+from farelake.functions.clock import MONTH_PATTERN
 from farelake.runtime import run_together, scratch_folder, spread
 from farelake.sources import dataset
 from farelake.sources.csv import csv_writer
@@ -52,7 +53,8 @@ class Landing:
     def months(self, source: str) -> list[str]:
         """The months that a source has a folder for."""
         names = files.visible_names(self.spark, self.path(source))
-        return list(filter(is_month, (name.partition("source_month=")[2] for name in names)))
+        matches = (re.fullmatch(f"source_month=({MONTH_PATTERN})", name) for name in names)
+        return [match[1] for match in matches if match]
 
     def has_files(self, folder: str) -> bool:
         """Whether anything has landed in a folder."""

@@ -48,7 +48,7 @@ _REQUIREMENTS = {
 
 
 def read_documents(spark: SparkSession, *folders: str) -> DataFrame:
-    """One row per file under the folders: `path`, `payload` and the `doc_id` in its path, if any."""
+    """One row per file under the folders: `path`, `payload` and any `doc_id=` in the path."""
     files = spark.read.text(list(folders), wholetext=True, recursiveFileLookup=True)
     return files.selectExpr(
         "try_cast(regexp_extract(_metadata.file_path, '/doc_id=([^/]+)/') AS bigint) AS doc_id",

@@ -90,7 +90,12 @@ class HttpService:
                 if attempt:
                     time.sleep(self.pause_seconds * 2 ** (attempt - 1))
                 status, body = _get(f"{self.url}?{request['query']}", self.timeout_seconds)
-                reply = (request["request_id"], datetime.now(UTC).replace(tzinfo=None), status, body)
+                reply = (
+                    request["request_id"],
+                    datetime.now(UTC).replace(tzinfo=None),
+                    status,
+                    body,
+                )
                 yield pa.record_batch([[value] for value in reply], _ATTEMPT_SCHEMA)
                 if status is not None and status != _TOO_MANY_REQUESTS and status < 500:
                     break

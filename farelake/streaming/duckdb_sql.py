@@ -21,8 +21,8 @@ FROM {TRIPS} LEFT JOIN {ZONES} ON locationid = zone_id GROUP BY 1, 2"""
 
 STREAM_SLIDING_ZONE_DEMAND = f"""
 SELECT zone_id AS pulocationid, window_start, count(*) AS trips
-FROM (SELECT zone_id, time_bucket(INTERVAL 15 MINUTE, {PICKUP}) - to_minutes(unnest([0, 15, 30, 45]))
-        AS window_start
+FROM (SELECT zone_id, time_bucket(INTERVAL 15 MINUTE, {PICKUP})
+        - to_minutes(unnest([0, 15, 30, 45])) AS window_start
       FROM {TRIPS})
 GROUP BY 1, 2"""
 
@@ -33,7 +33,8 @@ WITH gaps AS (
             AS opens
     FROM {TRIPS}),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY zone_id ORDER BY pickup) AS spell FROM gaps)
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY zone_id ORDER BY pickup) AS spell
+    FROM gaps)
 SELECT zone_id AS pulocationid, min(pickup) AS first_pickup, max(pickup) AS last_pickup,
     count(*) AS trips
 FROM numbered GROUP BY zone_id, spell"""

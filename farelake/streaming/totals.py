@@ -12,7 +12,7 @@ from farelake.functions.numbers import revenue
 from farelake.operators.conform import in_own_month, pickup_zone
 from farelake.operators.enrich import with_zone
 from farelake.operators.timeline import merge_spells, short_spells
-from farelake.runtime import cached
+from farelake.runtime import cached, session_settings
 from farelake.schema import PICKUP
 from farelake.sinks.lake import Lake
 from farelake.sinks.layout import Layout
@@ -50,7 +50,11 @@ def _keep_current(
         with cached(changed):
             table.upsert(changed, keys, version=["trips"])
 
-    return start(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, every)
+    # Every state partition writes a file per batch, and this state is small: one per core will do.
+    cores = str(table.spark.sparkContext.defaultParallelism)
+    with session_settings(totals.sparkSession, {"spark.sql.shuffle.partitions": cores}):
+        writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
+        return start(writer, checkpoint, every)
 
 
 def track_boroughs(
@@ -97,7 +101,9 @@ def track_spells(
         with cached(short_spells(batch.withColumnRenamed(PICKUP, "instant"), keys, gap)) as new:
             table.recover()
             table.create(new)
-            reach = new.select(F.explode(F.array("last", F.col("first") - F.lit(gap))).alias("last"))
+            reach = new.select(
+                F.explode(F.array("last", F.col("first") - F.lit(gap))).alias("last")
+            )
             months = set(table.layout.row_counts(reach))
             # A stored spell can change only if it ends in or after the first month reached.
             months |= {month for month in table.partitions() if months and month > min(months)}

@@ -23,7 +23,11 @@ from farelake.streaming.feeds import Replay, start
 
 _BY_DAY = Layout("pickup_date", "pickup_date")
 _TRIP_TYPES = {"record_id": "bigint", "pickup_date": "date"}
-_ENTRY_TYPES = {"pickup_date": "date", "doc_id": "bigint"} | dict.fromkeys(WEATHER_METRICS, "double")
+_ENTRY_TYPES = {
+    "pickup_date": "date",
+    "doc_id": "bigint",
+    **dict.fromkeys(WEATHER_METRICS, "double"),
+}
 
 
 def trip_weather(lake: Lake) -> BatchFolder:
@@ -40,8 +44,8 @@ def join_weather(
 
     def join(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            seen_trips.write(batch.where("doc_id IS NULL").selectExpr(*_TRIP_TYPES), batch_id)
-            seen_weather.write(batch.where("doc_id IS NOT NULL").selectExpr(*_ENTRY_TYPES), batch_id)
+            seen_trips.write(batch.where("doc_id IS NULL"), batch_id)
+            seen_weather.write(batch.where("doc_id IS NOT NULL"), batch_id)
         weather, is_new = seen_weather.read(), F.col(BATCH) == batch_id
         revised = _BY_DAY.row_counts(weather.where(is_new))
         due = seen_trips.read().where(is_new | _BY_DAY.is_in(revised))
@@ -57,7 +61,7 @@ def join_weather(
 
 
 def stream_join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the trips, and the weather documents one batch behind them; return the joined table."""
+    """Stream the trips, with the weather one batch behind them, and return the joined table."""
     lake = Lake.scratch(spark)
     records = Replay(dataset.table(spark, data_dir, "trip_records"), "record_id")
     documents = Replay(dataset.table(spark, data_dir, "weather_docs"), "doc_id", waves=2)

@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.clock import days_of
-from farelake.schema import CSV_COLUMNS, DROPOFF, PICKUP, TRIP_TYPES, WEATHER_ARRAYS
+from farelake.schema import CSV_COLUMNS, DROPOFF, PICKUP, TRIP_TYPES, WEATHER_ARRAYS, ddl
+from farelake.sources.dataset import TABLE_TYPES
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -24,49 +25,6 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-_IDS = {"record_id": "bigint", "source_month": "string"}
-TABLE_TYPES = {
-    "trip_records": _IDS | TRIP_TYPES,
-    "trip_csv_rows": _IDS | dict.fromkeys(CSV_COLUMNS, "string"),
-    "trip_files": {
-        "file_id": "bigint",
-        "file_name": "string",
-        "source_month": "string",
-        "received_at": "timestamp_ntz",
-        "file_bytes": "binary",
-    },
-    "trip_corrections": {
-        "change_id": "bigint",
-        "record_id": "bigint",
-        "changed_at": "timestamp_ntz",
-        "withdrawn": "boolean",
-        "source_month": "string",
-        **TRIP_TYPES,
-    },
-    "zone_lookup": {
-        "locationid": "bigint",
-        "borough": "string",
-        "zone_name": "string",
-        "service_zone": "string",
-    },
-    "weather_docs": {"doc_id": "bigint", "source_month": "string", "payload": "string"},
-    "weather_requests": {
-        "request_id": "bigint",
-        "latitude": "double",
-        "longitude": "double",
-        "start_date": "date",
-        "end_date": "date",
-        "time_zone": "string",
-    },
-    "weather_responses": {
-        "response_id": "bigint",
-        "request_id": "bigint",
-        "fetched_at": "timestamp_ntz",
-        "http_status": "int",
-        "payload": "string",
-    },
-}
-
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
@@ -130,9 +88,7 @@ def arrow_table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
 
 
 def frame(spark: SparkSession, rows: Iterable[dict | tuple], name="trip_records") -> DataFrame:
-    return spark.createDataFrame(
-        arrow_table(name, rows), ", ".join(map(" ".join, TABLE_TYPES[name].items()))
-    )
+    return spark.createDataFrame(arrow_table(name, rows), ddl(TABLE_TYPES[name]))
 
 
 def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
@@ -176,7 +132,9 @@ def weather_mirror(folder: Path, months: Mapping[str, str]) -> str:
     for month, reply in months.items():
         first, *_, last = days_of(month)
         query = f"latitude=1.5&longitude=-2.0&start_date={first}&end_date={last}"
-        write_files(folder, {f"archive?{query}&daily={','.join(WEATHER_ARRAYS)}&timezone=Etc/GMT+5": reply})
+        write_files(
+            folder, {f"archive?{query}&daily={','.join(WEATHER_ARRAYS)}&timezone=Etc/GMT+5": reply}
+        )
     return f"{folder.as_uri()}/archive"
 
 
@@ -184,10 +142,11 @@ def landing_files(root: Path) -> str:
     """Three months as sources deliver them: no record ids, mixed case, and types that drift."""
 
     def parquet(*trips: dict) -> pa.Table:
-        columns = arrow_table("trip_records", trips).drop_columns(list(_IDS))
+        columns = arrow_table("trip_records", trips).drop_columns(["record_id", "source_month"])
         columns = columns.set_column(0, "VendorID", columns["vendorid"].cast(pa.int32()))
         return columns.select(columns.column_names[::-1])
 
+    zones = 'LocationID,Borough,Zone\n2,North,Park\n3,South,Dock\n5,"N/A",Outside\n'
     january = [
         csv_row(0, "2021-01-01 00:00", total_amount="1"),
         csv_row(0, "2021-01-31 23:59:59", total_amount="2", pulocationid="5"),
@@ -212,6 +171,6 @@ def landing_files(root: Path) -> str:
             "weather/source_month=2021-01/city.json": payload("2021-01-01", value=1),
             "weather/source_month=2021-02/city.json": payload("2021-02-10", value=2),
             "weather/source_month=2021-03/city.json": payload("2021-03-14", value=3),
-            "zones/zones.csv": 'LocationID,Borough,Zone\n2,North,Park\n3,South,Dock\n5,"N/A",Outside\n',
+            "zones/zones.csv": zones,
         },
     )

@@ -22,7 +22,10 @@ def spark(tmp_path_factory) -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
         # Tiny inputs never repay the optimising JIT compiler, or a job to list their folders.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config(
+            "spark.driver.extraJavaOptions",
+            "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        )
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "10000")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.artifact.isolation.enabled", "false")

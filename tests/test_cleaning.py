@@ -55,7 +55,9 @@ def test_times_must_be_real_and_keep_their_wall_clock(spark):
 
 
 def test_a_rejected_record_is_whole_and_names_each_bad_field(spark):
-    records = spark.createDataFrame([("x", "2", "3 mi"), ("1", "NA", "3")], "a string, b string, c string")
+    records = spark.createDataFrame(
+        [("x", "2", "3 mi"), ("1", "NA", "3")], "a string, b string, c string"
+    )
     record_format = RecordFormat(dict.fromkeys("abc", "double"))
     checked = record_format.check(records)
     assert rows_of(record_format.accepted(checked)) == [(1.0, None, 3.0)]
@@ -72,25 +74,34 @@ def test_types_are_detected_from_all_values(spark):
         "words": (["N/A", "Park"], "string"),
         "blank": (["", "nan"], "string"),
     }
-    records = spark.createDataFrame(list(zip(*(values for values, _ in columns.values()))), list(columns))
+    records = spark.createDataFrame(
+        list(zip(*(values for values, _ in columns.values()))), list(columns)
+    )
     typed = in_detected_types(records)
     assert dict(typed.dtypes) == {name: kind for name, (_, kind) in columns.items()}
     assert rows_of(typed, "whole", "words") == [(None, "Park"), (1, "N/A")]
-    assert rows_of(detect_types(records.limit(0), ["whole"])) == [("whole", "string", 0, 0, 0, 0, 0)]
+    assert rows_of(detect_types(records.limit(0), ["whole"])) == [
+        ("whole", "string", 0, 0, 0, 0, 0)
+    ]
 
 
 @pytest.mark.usefixtures("either_mode")
 def test_only_the_clustering_keys_are_filled(spark):
     riders = [None, math.nan, 1.9, -1.9, math.inf, 2.0**63]
     blank = dict.fromkeys(["vendorid", "dolocationid", "ratecodeid", FLAG])
-    trips = conform_trips(frame(spark, [trip(n, passenger_count=count, **blank) for n, count in enumerate(riders)]))
+    trips = conform_trips(
+        frame(spark, [trip(n, passenger_count=count, **blank) for n, count in enumerate(riders)])
+    )
     assert rows_of(trips, "record_id", "passenger_count") == list(enumerate([0, 0, 1, -1, 0, 0]))
     assert set(rows_of(trips, *blank)) == {(0, None, None, None)}
 
 
 def test_conforming_aligns_foreign_types_and_fails_on_bad_times(spark):
-    columns = f"{PICKUP} string, vendorid int, payment_type string, {FLAG} int, ratecodeid int, note string"
-    trips = conform_trips(spark.createDataFrame([("2021-03-14T02:30", 1, "2.0", 0, 1, "kept")], columns))
+    columns = f"""{PICKUP} string, vendorid int, payment_type string, {FLAG} int, ratecodeid int,
+        note string"""
+    trips = conform_trips(
+        spark.createDataFrame([("2021-03-14T02:30", 1, "2.0", 0, 1, "kept")], columns)
+    )
     assert rows_of(trips) == [(at("2021-03-14 02:30"), 1, 2, "0", 1.0, "kept")]
     with pytest.raises(PySparkException, match="Not a date or time: soon"):
         conform_trips(spark.createDataFrame([("soon", 1, "1", 0, 1, "")], columns)).collect()
@@ -98,7 +109,9 @@ def test_conforming_aligns_foreign_types_and_fails_on_bad_times(spark):
 
 def test_a_month_includes_its_first_instant_but_not_the_next_months(spark):
     pickups = ["2021-01-01", "2021-01-31 23:59:59.999999", "2021-02-01", "2008-01-15", None]
-    trips = frame(spark, [trip(n, pickup, source_month="2021-01") for n, pickup in enumerate(pickups)])
+    trips = frame(
+        spark, [trip(n, pickup, source_month="2021-01") for n, pickup in enumerate(pickups)]
+    )
     for condition in (in_own_month(), picked_up_in("2021-01")):
         assert values_of(trips.where(condition), "record_id") == [0, 1]
 
@@ -122,11 +135,16 @@ def test_enrichment_keeps_unmatched_trips_and_multiplies_on_repeated_keys(spark)
     ]
     zones = [(2, "North", "Park", None), (3, "South", "Dock", None), (5, "N/A", "Outside", None)]
     weather = spark.createDataFrame(
-        [(at(f"2021-02-0{day}"), degrees, 0.0, 0.0, 0.0) for day, degrees in [(1, 5.0), (3, 6.0), (3, 7.0)]],
+        [
+            (at(f"2021-02-0{day}"), degrees, 0.0, 0.0, 0.0)
+            for day, degrees in [(1, 5.0), (3, 6.0), (3, 7.0)]
+        ],
         "date timestamp_ntz, temp_max double, temp_min double, precipitation double,"
         " wind_speed_max double",
     )
-    enriched = enrich(frame(spark, trips), conform_zones(frame(spark, zones, "zone_lookup")), weather)
+    enriched = enrich(
+        frame(spark, trips), conform_zones(frame(spark, zones, "zone_lookup")), weather
+    )
     assert rows_of(enriched, "record_id", "pickup_borough", "dropoff_zone", "temp_max") == [
         (1, "North", "Dock", 5.0),
         (2, None, None, None),

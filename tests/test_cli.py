@@ -35,14 +35,20 @@ def run(spark, tmp_path, database, capsys):
     return run_line
 
 
-def test_the_warehouse_is_refreshed_by_default_then_appended_to_and_compacted(spark, run, tmp_path, database):
+def test_the_warehouse_is_refreshed_by_default_then_appended_to_and_compacted(
+    spark, run, tmp_path, database
+):
     load = f"warehouse LAKE --landing {landing_files(tmp_path / 'landing')} --months"
-    assert "trips_csv/source_month=2021-01: read 6, kept 3, quarantined 1" in run(f"{load} 2021-01 2021-03")
+    report = run(f"{load} 2021-01 2021-03")
+    assert "trips_csv/source_month=2021-01: read 6, kept 3, quarantined 1" in report
+    assert run("verify LAKE") == ""
     url = weather_mirror(tmp_path, {"2021-03": payload("2021-03-14", value=30)})
     run(f"{load} 2021-03 --mode append --weather-url {url} --point 1.5 -2 --time-zone Etc/GMT+5")
     assert run("compact LAKE") == "5 files became 4\n"
     march = spark.table(f"{database}.trips_enriched").where("total_amount = 8")
     assert values_of(march, "temp_max") == [3.0, 3.0, 30.0, 30.0]
+    with pytest.raises(SystemExit, match="1 days differ"):
+        run("verify LAKE")
 
 
 def test_exported_tables_are_loaded_and_corrected(spark, run, tmp_path, database):

@@ -37,7 +37,7 @@ def test_a_load_replaces_the_old_rows_and_columns(target, rows, tmp_path):
         (0, at("2021-03-14 02:30"), 2, None),
         (1, None, None, "é" * 40_000),
     ]
-    quarantined = target.database.spark.read.parquet(str(tmp_path / "quarantine"))
+    quarantined = target.database.spark.read.parquet(str(tmp_path / "quarantine/trips"))
     assert values_of(quarantined, "reasons") == [{"passenger_count": "1.9"}]
 
 

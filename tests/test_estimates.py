@@ -22,11 +22,17 @@ def test_fare_quantiles_are_real_fares_of_nearly_the_right_rank(spark, any_data)
         any_data,
     )
     estimates = rows_of(approx_fare_quantiles(spark, any_data))
-    assert [row[:3] for row in estimates] == [(month, zone, len(fares)) for month, zone, fares in groups]
+    assert [row[:3] for row in estimates] == [
+        (month, zone, len(fares)) for month, zone, fares in groups
+    ]
     for row, (*_, fares) in zip(estimates, groups):
         size = len(fares)
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:]):
-            near = [fare for rank, fare in enumerate(fares, 1) if abs(rank - share * size) <= size / 1000 + 1]
+            near = [
+                fare
+                for rank, fare in enumerate(fares, 1)
+                if abs(rank - share * size) <= size / 1000 + 1
+            ]
             assert estimate in near
 
 

@@ -20,14 +20,30 @@ from tests.builders import at, gzipped, rows_of, values_of, write_files
 
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
-    texts = ["a,b", '"', '""', " padded ", "a\nb", "a\r\nb", "\r", "a\\", '\\"', "#x", "\0", "é" * 9999, None]
+    texts = [
+        "a,b",
+        '"',
+        '""',
+        " padded ",
+        "a\nb",
+        "a\r\nb",
+        "\r",
+        "a\\",
+        '\\"',
+        "#x",
+        "\0",
+        "é" * 9999,
+        None,
+    ]
     rows = spark.createDataFrame([(text, text) for text in texts], "first string, last string")
     csv_writer(rows.selectExpr("first", "'x' AS middle", "last")).save(str(tmp_path / "csv"))
     assert rows_of(read_csv_text(spark, str(tmp_path / "csv")), "first", "last") == rows_of(rows)
 
 
 def test_columns_bind_by_header_name_in_any_case_and_order(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.csv.gz": gzipped("Tip_Amount,Note,VendorID\r\n.5,NA,2.0\r\n")})
+    folder = write_files(
+        tmp_path, {"a.csv.gz": gzipped("Tip_Amount,Note,VendorID\r\n.5,NA,2.0\r\n")}
+    )
     trips = RecordFormat(TRIP_TYPES).read(read_trip_csv(spark, folder))
     assert trips.first().asDict() == {"vendorid": 2, "tip_amount": 0.5, "note": "NA"}
 
@@ -72,7 +88,8 @@ def test_a_scan_without_quarantine_keeps_bad_fields_as_written(spark, data_dir):
 def test_nanosecond_parquet_is_read_on_the_wall_clock(spark, tmp_path):
     times = [None, at("2021-03-14 02:30:00.000001")]
     content = pa.table({PICKUP.upper(): pa.array(times, pa.timestamp("ns"))})
-    assert values_of(read_trip_parquet(spark, write_files(tmp_path, {"a.parquet": content})), PICKUP) == times
+    trips = read_trip_parquet(spark, write_files(tmp_path, {"a.parquet": content}))
+    assert values_of(trips, PICKUP) == times
 
 
 def test_each_chunk_is_one_file_in_order(spark, tmp_path):
@@ -90,8 +107,13 @@ def test_raw_copies_are_byte_for_byte_and_listed(spark, tmp_path):
     for _ in range(2):
         manifest = copy_files(spark, source, ["in"], str(target), str(tmp_path / "manifest"))
     del contents["out/c"]
-    copies = {str(file.relative_to(target)): file.read_bytes() for file in target.rglob("*") if file.is_file()}
+    copies = {
+        str(file.relative_to(target)): file.read_bytes()
+        for file in target.rglob("*")
+        if file.is_file()
+    }
     assert copies == contents
     assert rows_of(manifest) == [
-        (name, len(content), hashlib.sha256(content).hexdigest()) for name, content in contents.items()
+        (name, len(content), hashlib.sha256(content).hexdigest())
+        for name, content in contents.items()
     ]

@@ -39,7 +39,8 @@ def test_tariffs_match_numpy(spark, data_dir):
         GROUP BY 1 HAVING count(*) >= 10 ORDER BY 1""",
         data_dir,
     )
-    for fit, (vendor, rows) in zip(rows_of(fit_meter_tariff(spark, data_dir)), vendors, strict=True):
+    fits = rows_of(fit_meter_tariff(spark, data_dir))
+    for fit, (vendor, rows) in zip(fits, vendors, strict=True):
         prices, (squares,), *_ = np.linalg.lstsq(np.array(rows)[:, :3], np.array(rows)[:, 3])
         assert fit == pytest.approx((vendor, len(rows), *prices, math.sqrt(squares / len(rows))))
 
@@ -54,8 +55,11 @@ def test_weather_effects_match_numpy(spark, data_dir):
             data_dir,
         )
     )
-    zones = sql_rows(f"SELECT zone_id, list(pickup_date) FROM {TRIPS} GROUP BY 1 ORDER BY 1", data_dir)
-    for fit, (zone, pickups) in zip(rows_of(fit_weather_effects(spark, data_dir)), zones, strict=True):
+    zones = sql_rows(
+        f"SELECT zone_id, list(pickup_date) FROM {TRIPS} GROUP BY 1 ORDER BY 1", data_dir
+    )
+    fits = rows_of(fit_weather_effects(spark, data_dir))
+    for fit, (zone, pickups) in zip(fits, zones, strict=True):
         effects, *_ = np.linalg.lstsq(list(days.values()), [pickups.count(day) for day in days])
         assert fit == pytest.approx((zone, len(days), *effects), abs=1e-8)
 
@@ -66,10 +70,13 @@ def test_the_forecast_holds_up_against_last_months_mean(spark, samples, size, al
     forecast = forecast_zone_demand(spark, data_dir).toPandas()
     means = f"SELECT zone_id, count(*) / 28 FROM {TRIPS} WHERE source_month = '2021-02' GROUP BY 1"
     baseline = dict(sql_rows(means, data_dir))
-    assert forecast.groupby("pulocationid").pickup_date.nunique().to_dict() == dict.fromkeys(baseline, 31)
+    days_per_zone = forecast.groupby("pulocationid").pickup_date.nunique()
+    assert days_per_zone.to_dict() == dict.fromkeys(baseline, 31)
     assert forecast.predicted_trips.between(0, 1e6).all()
     error = np.linalg.norm(forecast.actual_trips - forecast.predicted_trips)
-    assert error <= allowed * np.linalg.norm(forecast.actual_trips - forecast.pulocationid.map(baseline))
+    assert error <= allowed * np.linalg.norm(
+        forecast.actual_trips - forecast.pulocationid.map(baseline)
+    )
 
 
 def test_the_forecast_needs_no_weather_and_never_sees_the_coming_month(spark, tmp_path):
@@ -85,7 +92,8 @@ def test_durations_halve_the_error_of_the_median(spark, larger_data):
     plausible = f"{GOOD_DISTANCE} AND {GOOD_DURATION}"
     assert sorted(result.record_id) == march_ids(larger_data, plausible)
     ((median,),) = sql_rows(
-        f"SELECT median({SECONDS}) FROM {TRIPS} WHERE source_month = '2021-02' AND {plausible}", larger_data
+        f"SELECT median({SECONDS}) FROM {TRIPS} WHERE source_month = '2021-02' AND {plausible}",
+        larger_data,
     )
     error = (result.actual_seconds - result.predicted_seconds).abs().mean(skipna=False)
     assert error <= 0.5 * (result.actual_seconds - median).abs().mean()
@@ -139,12 +147,16 @@ def test_zone_clusters_are_a_fixed_point_of_k_means(spark, larger_data):
     profiles = np.array([np.bincount(hours, minlength=24) / len(hours) for _, hours in zones])
     centres = np.array([profiles[clusters == name].mean(axis=0) for name in names])
     assert distances == pytest.approx(np.linalg.norm(profiles - centres[own], axis=1))
-    assert distances == pytest.approx(np.linalg.norm(profiles[:, None] - centres, axis=2).min(axis=1))
+    assert distances == pytest.approx(
+        np.linalg.norm(profiles[:, None] - centres, axis=2).min(axis=1)
+    )
 
 
 @pytest.mark.parametrize("distinct", [1, 3])
 def test_there_are_no_more_clusters_than_distinct_profiles(spark, distinct):
-    profiles = spark.range(30).selectExpr(f"array(double(least(id, {distinct - 1})), 1D) AS profile")
+    profiles = spark.range(30).selectExpr(
+        f"array(double(least(id, {distinct - 1})), 1D) AS profile"
+    )
     clustered = set(rows_of(cluster_profiles(profiles, 4), "cluster", "centre_distance"))
     assert clustered == {(cluster, 0.0) for cluster in range(distinct)}
 
@@ -160,7 +172,8 @@ def test_planted_anomalies_score_high_for_the_right_reason(spark, larger_data):
         "total": {"total_amount": total + 700},
     }
     planted = [typical | fault | {"record_id": -n} for n, fault in enumerate(faults.values(), 1)]
-    scored = score_anomalies(trips.unionByName(frame(spark, planted))).select("record_id", "anomaly_score", "main_reason").toPandas()
+    result = score_anomalies(trips.unionByName(frame(spark, planted)))
+    scored = result.select("record_id", "anomaly_score", "main_reason").toPandas()
     found = scored[scored.record_id < 0].sort_values("record_id", ascending=False)
     assert list(found.main_reason) == list(faults)
     assert (found.anomaly_score > scored.anomaly_score.quantile(0.9)).all()

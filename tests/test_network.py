@@ -13,7 +13,8 @@ from farelake.sources.duckdb_sql import HAS_ROUTE, TRIPS
 from tests.builders import rows_of
 from tests.comparison import sql_rows
 
-ROUTE_TRIPS = f"SELECT pulocationid, dolocationid, count(*) FROM {TRIPS} WHERE {HAS_ROUTE} GROUP BY ALL"
+ROUTE_TRIPS = f"""
+SELECT pulocationid, dolocationid, count(*) FROM {TRIPS} WHERE {HAS_ROUTE} GROUP BY ALL"""
 
 
 def as_matrix(edges, no_edge=0.0):
@@ -64,7 +65,9 @@ def test_shortest_paths_prefer_a_quicker_detour_and_skip_the_unreachable(graph_o
 
 def test_communities_separate_two_cliques_from_a_poor_start(spark, graph_of):
     cliques = [(a, b, 10) for nodes in ([1, 2, 3], [7, 8, 9]) for a, b in permutations(nodes, 2)]
-    start = spark.createDataFrame([(1, "a"), (2, "a"), (7, "a"), (8, "b"), (9, "b")], ["node", "label"])
+    start = spark.createDataFrame(
+        [(1, "a"), (2, "a"), (7, "a"), (8, "b"), (9, "b")], ["node", "label"]
+    )
     found = communities(graph_of([*cliques, (3, 7, 1), (7, 3, 1)]), start)
     assert rows_of(found) == [(1, 1), (2, 1), (3, 1), (7, 7), (8, 7), (9, 7)]
 
@@ -86,19 +89,24 @@ def test_zone_travel_times(spark, data_dir):
     }
     best = all_shortest([(*pair, median) for pair, median in legs.items()])
     assert rows_of(zone_travel_times(spark, data_dir)) == [
-        (*pair, pytest.approx(seconds), pytest.approx(legs.get(pair))) for pair, seconds in best.items()
+        (*pair, pytest.approx(seconds), pytest.approx(legs.get(pair)))
+        for pair, seconds in best.items()
     ]
 
 
 def test_service_areas_beat_boroughs_and_no_zone_gains_by_moving(spark, samples):
     data_dir = str(samples / "sf0.01")
-    zones, trips = as_matrix([edge for edge in sql_rows(ROUTE_TRIPS, data_dir) if edge[0] != edge[1]])
+    zones, trips = as_matrix(
+        [edge for edge in sql_rows(ROUTE_TRIPS, data_dir) if edge[0] != edge[1]]
+    )
     weights = trips + trips.T
     listed, ends, labels = zip(*rows_of(zone_communities(spark, data_dir)))
     assert list(listed) == zones and list(ends) == list(weights.sum(axis=0))
     assert all(zones[labels.index(label)] == label for label in labels)
 
-    boroughs = dict(sql_rows("SELECT locationid, 'in ' || min(borough) FROM zone_lookup GROUP BY 1", data_dir))
+    boroughs = dict(
+        sql_rows("SELECT locationid, 'in ' || min(borough) FROM zone_lookup GROUP BY 1", data_dir)
+    )
     reached = modularity(weights, labels)
     assert reached >= modularity(weights, [boroughs.get(zone) or str(zone) for zone in zones])
     for n in range(len(zones)):

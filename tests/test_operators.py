@@ -41,7 +41,10 @@ def chance() -> random.Random:
 def moments(chance) -> list[tuple]:
     """(key, instant, id): ties, exact gaps and near misses, over a day with a skipped hour."""
     start = at("2021-03-13 18:00")
-    offsets = (REACH * chance.randrange(300) + timedelta(microseconds=chance.randrange(2)) for _ in range(500))
+    offsets = (
+        REACH * chance.randrange(300) + timedelta(microseconds=chance.randrange(2))
+        for _ in range(500)
+    )
     spread = [(chance.choice([1, 1, 1, 2]), start + offset) for offset in offsets]
     return [(*moment, number) for number, moment in enumerate(spread + [(1, start)] * 200)]
 
@@ -70,7 +73,9 @@ def test_ranges_hold_every_row_once(spark):
 
 
 def test_running_aggregates_carry_across_blocks_and_null_keys(spark, chance):
-    rows = [(chance.choice([None, None, None, 1, 2]), n, chance.randrange(-99, 99)) for n in range(2000)]
+    rows = [
+        (chance.choice([None, None, None, 1, 2]), n, chance.randrange(-99, 99)) for n in range(2000)
+    ]
     blocked = with_blocks(spark.createDataFrame(rows, "key int, id int, value int"), "id")
     for operator, combine in ((with_running_sum, int.__add__), (with_running_max, max)):
         expected = {}
@@ -101,7 +106,9 @@ def test_the_next_event_is_strictly_later_and_within_reach(spark, moments):
     probes = [*moments, (None, moments[0][1], -1), (9, moments[0][1], -2)]
     expected = {}
     for key, instant, probe in probes:
-        later = [(time, n) for k, time, n in moments if k == key and instant < time <= instant + REACH]
+        later = [
+            (time, n) for k, time, n in moments if k == key and instant < time <= instant + REACH
+        ]
         expected[probe] = min(later)[1] if later else None
     asked = events(spark, probes).withColumnRenamed("event_id", "probe")
     result = with_next_event(asked, events(spark, moments), ["key"], REACH)
@@ -111,7 +118,12 @@ def test_the_next_event_is_strictly_later_and_within_reach(spark, moments):
 def test_neighbours_are_counted_across_period_edges(spark, moments):
     counts = Counter(moment[:2] for moment in moments)
     assert rows_of(count_neighbours(events(spark, moments), ["key"], REACH)) == sorted(
-        (key, instant, count, sum(k == key and abs(time - instant) <= REACH for k, time, _ in moments) - 1)
+        (
+            key,
+            instant,
+            count,
+            sum(k == key and abs(time - instant) <= REACH for k, time, _ in moments) - 1,
+        )
         for (key, instant), count in counts.items()
     )
 
@@ -133,7 +145,9 @@ def test_chains_of_every_length_are_numbered(spark, chance):
     links = [(node, previous) for chain in chains for previous, node in pairwise(chain)]
     result = distances_from_head(spark.createDataFrame(links, "node bigint, previous bigint"))
     assert rows_of(result) == sorted(
-        (node, chain[0], distance) for chain in chains for distance, node in enumerate(chain) if distance
+        (node, chain[0], distance)
+        for chain in chains
+        for distance, node in enumerate(chain[1:], start=1)
     )
 
 
@@ -164,7 +178,8 @@ def test_least_squares_matches_numpy_and_is_null_when_not_unique(spark, chance):
     }
     rows = [(key, *row) for key in groups for row in groups[key]]
     observed = spark.createDataFrame(rows, "key string, a double, b double, y double")
-    fits = {key: rest for key, *rest in least_squares(observed, ["key"], "y", {"per_a": "a", "per_b": "b"}).collect()}
+    result = least_squares(observed, ["key"], "y", {"per_a": "a", "per_b": "b"})
+    fits = {key: rest for key, *rest in result.collect()}
 
     a, b, y = np.array(noisy).T
     (level, *slopes), (squares,), *_ = np.linalg.lstsq(np.c_[np.ones(300), a - 1e6, b], y)

@@ -76,6 +76,9 @@ EXPECTED = {
     "reconcile_fare_totals": quality_sql.RECONCILE_FARE_TOTALS,
     "match_fare_reversals": quality_sql.MATCH_FARE_REVERSALS,
     "route_fare_outliers": quality_sql.ROUTE_FARE_OUTLIERS,
+    "reconcile_warehouse_layers": quality_sql.RECONCILE_WAREHOUSE_LAYERS,
+    "corrected_columns": quality_sql.CORRECTED_COLUMNS,
+    "weather_revisions": quality_sql.WEATHER_REVISIONS,
     "daily_borough_summary": reports_sql.DAILY_BOROUGH_SUMMARY,
     "weather_impact_by_borough": reports_sql.WEATHER_IMPACT_BY_BOROUGH,
     "zone_weather_correlation": reports_sql.ZONE_WEATHER_CORRELATION,

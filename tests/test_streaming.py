@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from farelake.schema import ddl
+from farelake.sources.dataset import TABLE_TYPES
 from farelake.streaming.changes import (
     drop_repeats,
     latest_corrections,
@@ -25,7 +26,6 @@ from farelake.streaming.totals import (
 )
 from farelake.streaming.weather import join_weather, trip_weather
 from tests.builders import (
-    TABLE_TYPES,
     arrow_table,
     at,
     change,
@@ -138,7 +138,9 @@ def test_a_late_trip_unites_two_spells_across_a_months_end(lake, records):
 def test_repeats_are_dropped_but_null_nan_and_zero_differ(lake, records):
     records.land(trip(1, extra=None), trip(2, extra=math.nan), trip(3, extra=-0.0))
     drop_repeats(records.stream, lake).awaitTermination()
-    records.land(*(trip(4 + n, extra=extra) for n, extra in enumerate([None, -math.nan, 0.0, 1.0, 1.0])))
+    records.land(
+        *(trip(4 + n, extra=extra) for n, extra in enumerate([None, -math.nan, 0.0, 1.0, 1.0]))
+    )
     run_twice(lake, lambda: drop_repeats(records.stream, lake))
     assert values_of(passed_trips(lake).read(), "string(extra)") == [None, "-0.0", "1.0", "NaN"]
 

@@ -50,7 +50,9 @@ def local(table: Table) -> Path:
 
 def days_kept(table: Table, files_before: set[str]) -> list[str]:
     """The days whose files are still the very same."""
-    return sorted(name.split("/")[0].split("=")[1] for name in files_before & data_files(table.path))
+    return sorted(
+        name.split("/")[0].split("=")[1] for name in files_before & data_files(table.path)
+    )
 
 
 def test_replace_drops_old_rows_columns_and_days_in_any_overwrite_mode(spark, table, trips):
@@ -64,7 +66,10 @@ def test_append_adds_columns_without_rewriting_and_fills_absent_ones(table, trip
     before = data_files(table.path)
     table.append(trips.selectExpr("'new' AS note", PICKUP, "7L AS RECORD_ID").limit(1), True)
     assert before < data_files(table.path)
-    assert rows_of(table.read(), "record_id", "note", "total_amount")[2:] == [(2, None, 10.0), (7, "new", None)]
+    assert rows_of(table.read(), "record_id", "note", "total_amount")[2:] == [
+        (2, None, 10.0),
+        (7, "new", None),
+    ]
 
 
 def test_append_refuses_changed_types_and_unasked_columns(table, trips):
@@ -111,7 +116,8 @@ def test_a_crowded_day_is_written_by_several_tasks_in_sorted_files(spark, lake):
 def test_a_time_range_opens_only_its_own_days(table):
     for file in local(table).glob(f"pickup_date={DAYS[2]}/*.parquet"):
         file.write_text("made-up damage, which fails any read of this day")
-    assert values_of(trips_between(table, at(f"{DAYS[0]} 10:00"), at(DAYS[2])), "record_id") == [0, 1]
+    up_to_midnight = trips_between(table, at(f"{DAYS[0]} 10:00"), at(DAYS[2]))
+    assert values_of(up_to_midnight, "record_id") == [0, 1]
     assert values_of(trips_between(table, at(DAYS[0]), at(f"{DAYS[1]} 10:00")), "record_id") == [0]
 
 
@@ -168,7 +174,9 @@ def test_compaction_cuts_a_large_day_into_ranges_of_the_keys(spark, lake):
         large.replace(rows)
     ((_, before, after),) = rows_of(compact(large, target_bytes=50_000))
     assert before == 20 and 1 < after < 6
-    keys = sorted(pq.read_table(local(large) / name)["key"].to_pylist() for name in data_files(large.path))
+    keys = sorted(
+        pq.read_table(local(large) / name)["key"].to_pylist() for name in data_files(large.path)
+    )
     assert all(lower[-1] < higher[0] for lower, higher in pairwise(keys))
     assert sum(keys, []) == values_of(rows, "key")
 
@@ -192,7 +200,10 @@ def test_a_restarted_load_skips_complete_months_and_redoes_the_rest(lake, trips,
 
 
 def test_backfill_adds_each_stray_once(spark, table, trips):
-    others = [trip(n, pickup, source_month="2021-03") for n, pickup in [(3, DAYS[0]), (4, "2021-01-05"), (5, None)]]
+    others = [
+        trip(n, pickup, source_month="2021-03")
+        for n, pickup in [(3, DAYS[0]), (4, "2021-01-05"), (5, None)]
+    ]
     before = data_files(table.path)
     for _ in range(2):
         backfill_strays(trips.union(conform_trips(frame(spark, others))), table)
@@ -210,8 +221,14 @@ def test_corrections_touch_only_their_days_and_are_safe_to_repeat(spark, lake, t
     for _ in range(2):
         update_summary(summary, table.read(), corrections)
         merge_corrections(table, corrections)
-        assert rows_of(table.read(), "record_id", "change_id", "day(pickup_date)") == [(0, 1, 20), (1, None, 2)]
-        assert rows_of(summary.read(), "day(pickup_date)", "trips", "revenue") == [(2, 1, 10.0), (20, 1, 4.0)]
+        assert rows_of(table.read(), "record_id", "change_id", "day(pickup_date)") == [
+            (0, 1, 20),
+            (1, None, 2),
+        ]
+        assert rows_of(summary.read(), "day(pickup_date)", "trips", "revenue") == [
+            (2, 1, 10.0),
+            (20, 1, 4.0),
+        ]
     assert days_kept(table, before) == days_kept(summary, before) == [DAYS[1]]
 
 

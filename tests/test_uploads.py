@@ -93,11 +93,15 @@ def test_scan_binds_each_file_by_its_own_header(spark, data_dir, uploads):
 
 
 def test_whatever_is_not_loaded_is_quarantined(spark, data_dir, uploads, tmp_path):
-    with typed_records(dataset.table(spark, data_dir, "trip_files"), CODED_TRIP_TYPES, str(tmp_path)):
+    delivered = dataset.table(spark, data_dir, "trip_files")
+    with typed_records(delivered, CODED_TRIP_TYPES, str(tmp_path)):
         files, records = (spark.read.parquet(f"{tmp_path}/{kind}") for kind in ("files", "records"))
     assert values_of(files, "file_id") == [file.file_id for file in uploads if not file.lines()]
     assert rows_of(records, "file_id", "record_no") == [
-        (file.file_id, number) for file in uploads for number, record in file.records().items() if not record
+        (file.file_id, number)
+        for file in uploads
+        for number, record in file.records().items()
+        if not record
     ]
 
 
@@ -112,7 +116,9 @@ def test_audit_describes_every_file(spark, data_dir, uploads):
         names, records = dict.fromkeys(file.header()), list(file.records().values())
         places = [TRIP_COLUMNS.index(name) for name in names if name in TRIP_COLUMNS]
         missing, unknown = sorted(TRIP_COLUMNS - names.keys()), sorted(names.keys() - TRIP_COLUMNS)
-        expected.append((*row, len(records), records.count(None), missing, unknown, places != sorted(places)))
+        expected.append(
+            (*row, len(records), records.count(None), missing, unknown, places != sorted(places))
+        )
     assert rows_of(audit_file_headers(spark, data_dir)) == expected
 
 
@@ -125,7 +131,12 @@ def test_reprocessing_takes_each_name_and_each_content_once(spark, data_dir, upl
         if file in latest.values()
     }
     expected = [
-        (file.file_id, number, file.source_month, *(trip | {key: trip[key] or 0 for key in CLUSTER_KEYS}).values())
+        (
+            file.file_id,
+            number,
+            file.source_month,
+            *(trip | {key: trip[key] or 0 for key in CLUSTER_KEYS}).values(),
+        )
         for file in chosen.values()
         for number, trip in file.month_trips().items()
     ]
@@ -148,7 +159,9 @@ def test_a_large_file_is_cut_into_blocks_without_losing_its_numbering(spark, blo
     text = "\r\n\nextra\r\n" + "".join(f"é{n}\r\n" + "\n" * (n % 3) for n in range(1, 201))
     blocks = unpack(frame(spark, [upload(1, gzipped(text))], "trip_files"), block_bytes)
     assert blocks.count() > 20
-    assert rows_of(to_records(blocks), "record_no", "extra") == [(n, f"é{n}") for n in range(1, 201)]
+    assert rows_of(to_records(blocks), "record_no", "extra") == [
+        (n, f"é{n}") for n in range(1, 201)
+    ]
 
 
 def test_archiving_again_adds_only_new_deliveries(spark, lake):

@@ -29,7 +29,8 @@ def test_a_refresh_builds_every_layer(spark, landing, tmp_path):
     counts = [(source.rows_read, source.rows_kept, source.quarantined) for source in sources]
     assert counts == [(6, 3, 1), (2, 1, 0), (3, 3, 0), (2, 2, 1)]
     view = warehouse.enriched()
-    assert rows_of(view, "total_amount", "pulocationid", "pickup_borough", "temp_max", "airport_fee") == [
+    shown = ["total_amount", "pulocationid", "pickup_borough", "temp_max", "airport_fee"]
+    assert rows_of(view, *shown) == [
         (1.0, 2, "North", 1.0, None),
         (2.0, 5, None, None, None),
         (5.0, 0, None, None, None),
@@ -39,7 +40,10 @@ def test_a_refresh_builds_every_layer(spark, landing, tmp_path):
     assert values_of(malformed, "reasons") == [{"total_amount": "six"}]
     for file in Path(landing.root).rglob("*.*"):
         copy = tmp_path / "lake/raw" / file.relative_to(landing.root)
-        assert not copy.exists() if "2021-03" in str(file) else copy.read_bytes() == file.read_bytes()
+        if file.parent.name.endswith("2021-03"):
+            assert not copy.exists()
+        else:
+            assert copy.read_bytes() == file.read_bytes()
 
     one_day = physical_plan(view.where("pickup_date = DATE '2021-02-10'"))
     assert "SortMergeJoin" not in one_day and "hashpartitioning" not in one_day
@@ -79,7 +83,11 @@ def test_a_missing_or_bad_source_fails_before_any_table_is_touched(lake, landing
 def test_the_borough_table_keeps_strays_and_drops_unknown_boroughs(lake, landing):
     for _ in range(2):
         table = load_and_transform(landing, lake)
-    assert rows_of(table.read(), "total_amount", "zone") == [(1.0, "Park"), (3.0, "Park"), (4.0, "Park")]
+    assert rows_of(table.read(), "total_amount", "zone") == [
+        (1.0, "Park"),
+        (3.0, "Park"),
+        (4.0, "Park"),
+    ]
     assert table.partitions() == {"2021-01-01", "2021-02-01", NULL_PARTITION}
     assert "N/A" in values_of(lake.table("raw_zones").read(), "borough")
     detected = dict(lake.table("raw_trips").read().dtypes)

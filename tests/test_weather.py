@@ -81,4 +81,7 @@ def test_an_older_or_repeated_reply_never_overwrites_a_newer_one(spark, lake):
     for reply in (newer, older, older):
         replies = frame(spark, [reply], "weather_responses")
         upsert_replies(table, replies, frame(spark, [window], "weather_requests"))
-    assert rows_of(table.read(), "month(date)", "response_id", "temp_max") == [(2, 1, None), (3, 2, 5.0)]
+    assert rows_of(table.read(), "month(date)", "response_id", "temp_max") == [
+        (2, 1, None),
+        (3, 2, 5.0),
+    ]
