@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import days_of
+from farelake.functions.numbers import finite
 from farelake.models.features import bounded, is_weekend, one_hot, vector
 from farelake.operators.demand import DailyDemand, each_day
 from farelake.operators.enrich import weather_by_day
@@ -60,11 +61,12 @@ def _city_factors(history: DataFrame, weather: DataFrame, days: Sequence[date])
     calendar = materialize(
         totals.unionByName(coming, allowMissingColumns=True)
         .join(weather, "pickup_date", "left")
+        .withColumns({metric: finite(F.col(metric)) for metric in _METRICS})
         .withColumn("weekend", F.expr(is_weekend("pickup_date")))
     )
     known = calendar.where("label IS NOT NULL")
-    seen = (f"array(min({metric}), max({metric}), avg({metric}))" for metric in _METRICS)
-    day_count, *ranges = known.selectExpr("count(*)", *seen).first()
+    summaries = (f"array(min({metric}), max({metric}), avg({metric}))" for metric in _METRICS)
+    day_count, *ranges = known.selectExpr("count(*)", *summaries).first()
     if not day_count:
         return calendar.selectExpr("pickup_date", "weekend", "1D AS factor")
     # Weather is held to the range that the history has seen, and is average where it is unknown.

@@ -2,7 +2,6 @@
 
 import logging
 import math
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from farelake.operators.winners import not_stored
 from farelake.runtime import materialize
 from farelake.schema import PICKUP, STORED_TRIP_TYPES
 from farelake.sinks.lake import Lake
-from farelake.sinks.layout import TRIP_LAYOUT
+from farelake.sinks.layout import TRIP_LAYOUT, RowCounts
 from farelake.sinks.tables import Table
 from farelake.sources import dataset
 
@@ -89,7 +88,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     sizes = dict(fragmented.select("partition", "bytes").collect())
     large = {name: size for name, size in sizes.items() if size > target_bytes}
 
-    def arrange(rows: DataFrame, _row_counts: Mapping[str, int]) -> DataFrame:
+    def arrange(rows: DataFrame, _row_counts: RowCounts) -> DataFrame:
         rows, is_large = layout.with_partition(rows), layout.is_in(large)
         arranged = rows.where(~is_large).repartition(layout.partition)
         if large:

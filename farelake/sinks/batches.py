@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake import files
 from farelake.schema import Types, ddl
-from farelake.sinks.layout import Layout
+from farelake.sinks.layout import Layout, RowCounts
 
 BATCH = "batch"
 
@@ -31,15 +31,15 @@ class BatchFolder:
         columns = {**self.columns, BATCH: "bigint"}
         return self.spark.read.schema(ddl(columns)).parquet(self.path).selectExpr(*columns)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Write one batch."""
-        self.overwrite(rows.withColumn(BATCH, F.lit(batch_id)))
+    def write(self, rows: DataFrame, batch_id: int, counts: RowCounts | None = None) -> None:
+        """Write one batch. Rough `counts` per partition save a pass over the rows."""
+        self.overwrite(rows.withColumn(BATCH, F.lit(batch_id)), counts)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, counts: RowCounts | None = None) -> None:
         """Replace the folders that the rows, which name their `batch`, belong in."""
         folders = [BATCH]
         if self.layout:
             by_batch = replace(self.layout, cluster_by=(BATCH, *self.layout.cluster_by))
-            rows, folders = by_batch.arrange(rows), [self.layout.partition, BATCH]
+            rows, folders = by_batch.arrange(rows, counts), [self.layout.partition, BATCH]
         writer = rows.selectExpr(*self.columns, BATCH).write.partitionBy(*folders)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)

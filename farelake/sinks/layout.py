@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from farelake.schema import CLUSTER_KEYS, PICKUP
 
+RowCounts = Mapping[str, int]
+
 # The name that Spark gives the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -59,7 +61,7 @@ class Layout:
             f"if({self.partition} IS NULL, {takes_null}, ({self.partition} IN ({values})) IS TRUE)"
         )
 
-    def row_counts(self, rows: DataFrame) -> dict[str, int]:
+    def row_counts(self, rows: DataFrame) -> RowCounts:
         """The partitions that rows belong in, and how many each gets."""
         counts = self.with_partition(rows).groupBy(self.partition).count()
         named = counts.selectExpr(f"CAST({self.partition} AS string)", "count").collect()
@@ -69,7 +71,7 @@ class Layout:
         """Order each task's rows, so that Parquet statistics let readers skip by the keys."""
         return rows.sortWithinPartitions(self.partition, *self.cluster_by)
 
-    def arrange(self, rows: DataFrame, counts: Mapping[str, int] | None = None) -> DataFrame:
+    def arrange(self, rows: DataFrame, counts: RowCounts | None = None) -> DataFrame:
         """Shuffle and sort rows for writing; `counts` saves finding their `row_counts` again.
 
         A partition with a large share of the rows is salted. Adaptive execution then lets small

@@ -5,7 +5,7 @@ rewritten rows until they are in place, and `_done` records the steps that have
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -16,10 +16,10 @@ from farelake import files
 from farelake.operators.conform import select_as
 from farelake.operators.winners import last_per_key
 from farelake.schema import ddl
-from farelake.sinks.layout import Layout, partition_literal
+from farelake.sinks.layout import Layout, RowCounts, partition_literal
 
 # Like `Layout.arrange`: from rows and their count per partition to the rows as they are written.
-Arrangement = Callable[[DataFrame, Mapping[str, int]], DataFrame]
+Arrangement = Callable[[DataFrame, RowCounts], DataFrame]
 
 
 class SchemaMismatch(ValueError):

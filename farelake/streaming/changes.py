@@ -40,8 +40,7 @@ def drop_repeats(records: DataFrame, lake: Lake, every: str | None = None) -> St
             days = _BY_PICKUP.row_counts(arrived)
             earlier = passed.read().where(_BY_PICKUP.is_in(days) & (F.col(BATCH) < batch_id))
             new = not_stored(arrived.select(keys), earlier.select(keys), [PICKUP, "trip"])
-            with cached(new.select("trip.*")) as trips:
-                passed.write(trips, batch_id)
+            passed.write(new.select("trip.*"), batch_id, days)
 
     writer = records.where(in_own_month()).writeStream.foreachBatch(pass_on)
     return start(writer, lake.progress("passed_trips"), every)

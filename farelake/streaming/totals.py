@@ -117,10 +117,15 @@ def track_spells(
     return start(writer, lake.progress("zone_spells"), every)
 
 
+def _replayed_pickups(spark: SparkSession, data_dir: str) -> Replay:
+    used = ["record_id", "source_month", PICKUP, "pulocationid", "total_amount"]
+    return Replay(dataset.table(spark, data_dir, "trip_records").select(used), "record_id")
+
+
 def stream_borough_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trips into hourly totals per borough, restarting between batches."""
     lake, zones = Lake.scratch(spark), dataset.zones(spark, data_dir)
-    for records in Replay(dataset.table(spark, data_dir, "trip_records"), "record_id"):
+    for records in _replayed_pickups(spark, data_dir):
         track_boroughs(records, zones, lake).awaitTermination()
     return borough_totals(lake).read().drop("month")
 
@@ -128,7 +133,7 @@ def stream_borough_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trips into each zone's pickups per hour, for every quarter-hour start."""
     lake = Lake.scratch(spark)
-    for records in Replay(dataset.table(spark, data_dir, "trip_records"), "record_id"):
+    for records in _replayed_pickups(spark, data_dir):
         track_zone_demand(records, lake).awaitTermination()
     return zone_windows(lake).read().drop("month")
 
@@ -136,7 +141,7 @@ def stream_sliding_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trips into each zone's unbroken spells of pickups."""
     lake = Lake.scratch(spark)
-    for records in Replay(dataset.table(spark, data_dir, "trip_records"), "record_id"):
+    for records in _replayed_pickups(spark, data_dir):
         track_spells(records, lake).awaitTermination()
     spells = zone_spells(lake).read()
     return spells.selectExpr(

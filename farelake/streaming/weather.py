@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelake.operators.conform import in_own_month, pickup_date
 from farelake.runtime import cached
-from farelake.schema import WEATHER_METRICS
+from farelake.schema import PICKUP, WEATHER_METRICS
 from farelake.sinks.batches import BATCH, BatchFolder
 from farelake.sinks.lake import Lake
 from farelake.sinks.layout import Layout
@@ -63,7 +63,8 @@ def join_weather(
 def stream_join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trips, with the weather one batch behind them, and return the joined table."""
     lake = Lake.scratch(spark)
-    records = Replay(dataset.table(spark, data_dir, "trip_records"), "record_id")
+    delivered = dataset.table(spark, data_dir, "trip_records")
+    records = Replay(delivered.select("record_id", "source_month", PICKUP), "record_id")
     documents = Replay(dataset.table(spark, data_dir, "weather_docs"), "doc_id", waves=2)
     for _ in zip_longest(records, chain([None], documents)):
         join_weather(records.stream, documents.stream, lake).awaitTermination()
