@@ -14,10 +14,12 @@ from farelake.runtime import cached, materialize, store
 from farelake.schema import CODED_TRIP_TYPES, STORED_TRIP_TYPES, TRIP_COLUMNS, Types, ddl
 from farelake.sinks.lake import Lake
 from farelake.sources import dataset
-from farelake.sources.uploads import first_blocks, to_records, unpack, with_digest
+from farelake.sources.uploads import BLOCK_KEY, first_blocks, to_records, unpack, with_digest
 
 UPLOADS = "uploads"
 
+_TASK_TEXT_BYTES = 256 << 20
+
 
 def archived_uploads(lake: Lake) -> DataFrame:
     """Every delivery in the raw layer."""
@@ -65,11 +67,18 @@ def typed_records(
         if choose:
             chosen = materialize(choose(listed.where("readable")))
             blocks = blocks.join(chosen, "file_id", "left_semi")
-        with cached(trip_format.check(to_records(blocks))) as checked:
+        with cached(trip_format.check(to_records(_shared_out(blocks)))) as checked:
             store(trip_format.rejected(checked), f"{quarantine}/records")
             yield trip_format.accepted(checked)
 
 
+def _shared_out(blocks: DataFrame) -> DataFrame:
+    """Even tasks, however uneven the files. Adaptive execution can't size a plan that is cached."""
+    (text_bytes,) = blocks.selectExpr("nvl(sum(octet_length(lines)), 0)").first()
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    return blocks.repartition(max(cores, text_bytes // _TASK_TEXT_BYTES), *BLOCK_KEY)
+
+
 def _current_files(readable: DataFrame) -> DataFrame:
     latest = last_per_key(readable, ["file_name"], ["received_at", "file_id"])
     contents = latest.groupBy("sha256", "source_month").agg(F.min("file_id").alias("file_id"))

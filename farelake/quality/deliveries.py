@@ -11,7 +11,7 @@ from farelake.runtime import cached, materialize, spread, store
 from farelake.schema import CSV_COLUMNS, FLAG, PICKUP, TRIP_COLUMNS, TRIP_TYPES, WEATHER_METRICS
 from farelake.sinks.lake import Lake
 from farelake.sources import dataset
-from farelake.sources.uploads import first_blocks, to_records, unpack, with_digest
+from farelake.sources.uploads import BLOCK_KEY, first_blocks, to_records, unpack, with_digest
 from farelake.sources.weather import check_replies
 
 _TRIP_FORMAT = RecordFormat(TRIP_TYPES)
@@ -77,7 +77,7 @@ def audit_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     blocks = unpack(uploads)
     counts = (
-        _TRIP_FORMAT.check(to_records(blocks.drop("sha256")))
+        _TRIP_FORMAT.check(to_records(blocks.drop("sha256").hint("rebalance", *BLOCK_KEY)))
         .groupBy("file_id")
         .agg(F.count("*").alias("records"), F.expr(f"count_if(NOT {WELL_FORMED}) AS malformed"))
     )

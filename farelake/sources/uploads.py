@@ -1,7 +1,7 @@
 """Gzip CSV uploads held as bytes, each with a header of its own.
 
 Only decompression runs in Python, as Spark has no function for it. It streams a file out in
-blocks of lines, which are shared among all tasks; fields are then split and bound in the JVM.
+blocks of lines, which can be shared among tasks; fields are then split and bound in the JVM.
 """
 
 import codecs
@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.records import BROKEN_LINE
-from farelake.runtime import shuffle_width
 from farelake.schema import TRIP_COLUMNS
 
 # Tasks get this module's code with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 1 << 20
+BLOCK_KEY = ("file_id", "first_record_no")
 
 _BLOCK_COLUMNS = "header string, first_record_no bigint, lines string"
 _BLOCK_TYPES = {"header": pa.string(), "first_record_no": pa.int64(), "lines": pa.string()}
@@ -122,7 +122,6 @@ def to_records(blocks: DataFrame) -> DataFrame:
     places = ", ".join(f"CAST(array_position(names, '{name}') AS int) - 1" for name in TRIP_COLUMNS)
     lines = (
         blocks.where("lines <> ''")
-        .repartition(shuffle_width(blocks.sparkSession), *kept, "first_record_no")
         .selectExpr("*", f"{_split('lower(header)')} AS names")
         .selectExpr("*", f"array({places}) AS places", "size(names) AS width")
         .selectExpr("*", r"posexplode(split(lines, r'\n')) AS (line_no, line)")
