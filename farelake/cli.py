@@ -17,16 +17,35 @@ from farelake.plans.uploads import archive_uploads, archived_uploads, reprocess_
 from farelake.plans.warehouse import MODES, Warehouse
 from farelake.plans.weather import land_weather
 from farelake.quality.revisions import compare_layers
+from farelake.schema import ddl
 from farelake.sinks.database import CHUNK_ROWS, ChunkedTable, Database
 from farelake.sinks.lake import Lake
+from farelake.sources.dataset import TABLE_TYPES
 from farelake.sources.landing import Landing, export_landing
 from farelake.sources.parquet import read_trip_parquet
 from farelake.sources.uploads import read_upload_folder
 from farelake.sources.weather_service import HttpService
+from farelake.streaming.changes import drop_repeats, track_corrections
+from farelake.streaming.feeds import watch
+from farelake.streaming.ingest import ingest_trips, ingest_uploads
+from farelake.streaming.totals import track_boroughs, track_spells, track_zone_demand
+from farelake.streaming.weather import join_weather
 
 # Read from the environment, since a command line is visible to every user of the machine.
 PASSWORD_VARIABLE = "FARELAKE_DB_PASSWORD"
 
+# Each streaming job, and the feeds that it reads.
+_STREAMS = {
+    "trips": (ingest_trips, "trip_records"),
+    "uploads": (ingest_uploads, "trip_files"),
+    "distinct-trips": (drop_repeats, "trip_records"),
+    "corrections": (track_corrections, "trip_corrections"),
+    "trip-weather": (join_weather, "trip_records", "weather_docs"),
+    "borough-totals": (track_boroughs, "trip_records"),
+    "zone-demand": (track_zone_demand, "trip_records"),
+    "zone-spells": (track_spells, "trip_records"),
+}
+
 Options = argparse.Namespace
 
 
@@ -96,6 +115,16 @@ def _verify(spark: SparkSession, options: Options) -> None:
         raise SystemExit(f"{len(days)} days differ")
 
 
+def _stream(spark: SparkSession, options: Options) -> None:
+    """Run a streaming job on the Parquet files that land in one folder per delivered table."""
+    job, *feeds = _STREAMS[options.job]
+    inputs = [watch(spark, f"{options.feeds}/{name}", ddl(TABLE_TYPES[name])) for name in feeds]
+    lake = _lake(spark, options)
+    if job is track_boroughs:
+        inputs.append(Warehouse(lake).zones.read())
+    job(*inputs, lake, options.every).awaitTermination()
+
+
 def _export(spark: SparkSession, options: Options) -> None:
     """Write a folder of delivered tables out as a landing folder of source files."""
     export_landing(spark, options.data, root=options.landing)
@@ -157,6 +186,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_compact, in_lake=True)
     command(_verify, in_lake=True)
 
+    option = command(_stream, in_lake=True)
+    option("job", choices=_STREAMS)
+    option("--feeds", required=True, help="holds trip_records/, weather_docs/ and so on")
+    option("--every", help='such as "1 minute"; without it, catch up and stop')
+
     option = command(_export)
     option("--data", required=True, help="folder of delivered tables")
     option("--landing", required=True, help="a new folder")

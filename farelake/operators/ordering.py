@@ -20,12 +20,21 @@ BLOCK = "block"
 # Blocks are hashed to tasks; with several per task, collisions even out.
 _BLOCKS_PER_TASK = 4
 
+_SAMPLED_PER_PART = 50
+_FEWEST_SAMPLED = 10_000
+
 
 def cut_points(rows: DataFrame, column: str, parts: int) -> list:
-    """Ascending values of a numeric column that cut it into at most `parts` similar parts."""
+    """Ascending values of a numeric column that cut it into at most `parts` similar parts.
+
+    They only balance the work, so they come from a sample of bounded size. A sketch of all rows
+    would send a large summary from every input split to the one task that merges them.
+    """
+    values, wanted = rows.select(column), max(_SAMPLED_PER_PART * parts, _FEWEST_SAMPLED)
+    sample = values.sample(wanted / max(values.count(), wanted), seed=0)
     shares = ", ".join(str(part / parts) for part in range(1, parts)) or "1.0"
     points = F.percentile_approx(column, F.expr(f"array({shares})"), max(10 * parts, 100))
-    return sorted(set(rows.agg(points).first()[0] or []))
+    return sorted(set(sample.agg(points).first()[0] or []))
 
 
 def split_by_range(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
@@ -49,7 +58,7 @@ def with_blocks(rows: DataFrame, column: str) -> DataFrame:
 
 
 def with_index(rows: DataFrame, order: str, name: str = "index") -> DataFrame:
-    """Number all rows 0 to n - 1 by a unique numeric column. Reads `rows` three times."""
+    """Number all rows 0 to n - 1 by a unique numeric column, which is scanned several times."""
     blocked = with_blocks(rows, order)
     sizes = dict(blocked.groupBy(BLOCK).count().collect())
     starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0)

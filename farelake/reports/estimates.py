@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.numbers import is_finite, or_zero
-from farelake.operators.conform import has_route, pickup_date, pickup_zone
+from farelake.operators.conform import has_route, pickup_date, pickup_zone, stack
+from farelake.operators.quantiles import GROUP_SIZE, histogram, values_at
 from farelake.operators.sampling import stratified_sample
 from farelake.runtime import materialize
 from farelake.schema import ROUTE
@@ -13,27 +14,23 @@ from farelake.sources import dataset
 
 _FARE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# Ranks are off by at most 1 in this many.
-_QUANTILE_ACCURACY = 10_000
-
 # 2^14 registers: a standard error of 0.8%, in at most 16 kB a day.
 _SKETCH_BITS = 14
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile fare per month and zone; a null zone is the city."""
-    trips = dataset.month_trips(spark, data_dir).where(is_finite(F.col("fare_amount")))
-    keys, shares = ["source_month", "pulocationid"], list(_FARE_QUANTILES.values())
-    estimates = (
-        trips.select("source_month", pickup_zone(), "fare_amount")
-        .groupingSets([keys, keys[:1]], *keys)
-        .agg(
-            F.count("*").alias("trips"),
-            F.percentile_approx("fare_amount", shares, _QUANTILE_ACCURACY).alias("fares"),
-        )
-    )
-    named = (f"fares[{place}] AS {name}" for place, name in enumerate(_FARE_QUANTILES))
-    return estimates.selectExpr(*keys, "trips", *named)
+    """The median, 90th and 99th percentile fare per month and zone; a null zone is the city.
+
+    Meters give few distinct fares, so a count of each is smaller than a quantile sketch, is exact,
+    and is merged by all tasks and not by one per group.
+    """
+    keys, fare = ["source_month", "pulocationid"], F.col("fare_amount")
+    trips = dataset.month_trips(spark, data_dir).where(is_finite(fare))
+    by_zone = histogram(trips.select("source_month", pickup_zone(), fare), keys, fare)
+    citywide = by_zone.groupBy("source_month", "value").agg(F.sum("frequency").alias("frequency"))
+    positions = {name: F.ceil(F.col(GROUP_SIZE) * share) for name, share in _FARE_QUANTILES.items()}
+    found = values_at(stack([by_zone, citywide], fill_missing=True), keys, positions)
+    return found.withColumnRenamed(GROUP_SIZE, "trips")
 
 
 def daily_route_sketches(trips: DataFrame) -> DataFrame:

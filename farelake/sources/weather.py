@@ -33,7 +33,11 @@ _ARRAYS = {"dates": _member("time", "array<string>")} | {
 
 # Each verdict, in order of precedence, with what a document must meet to escape it.
 _REQUIREMENTS = {
-    "not_json": [_IS_ONE_OBJECT],
+    "not_json": [
+        _IS_ONE_OBJECT,
+        # Spark can read on past a fault inside `daily`, and then leaves only that member null.
+        f"({_DAILY} IS NOT NULL OR NOT array_contains(json_object_keys(payload), 'daily'))",
+    ],
     "no_daily": [f"try_cast({_DAILY} AS map<string, variant>) IS NOT NULL"],
     "missing_array": [f"arrays.{name} IS NOT NULL" for name in _ARRAYS],
     "ragged": [f"size(arrays.{name}) = size(arrays.dates)" for name in WEATHER_METRICS],

@@ -86,6 +86,16 @@ def test_uploads_are_archived_and_processed(run, tmp_path):
     assert run(f"uploads LAKE --folder {folder}") == "1 file names, 3 trips\n"
 
 
+def test_a_stream_resumes_and_finds_the_warehouses_zones(spark, run, tmp_path, database):
+    zones = arrow_table("zone_lookup", [(2, "North", "Park", None)])
+    write_files(tmp_path, {"lake/tables/zones/all.parquet": zones})
+    for number in range(2):
+        arrived = arrow_table("trip_records", [trip(number)])
+        feeds = write_files(tmp_path / "feeds", {f"trip_records/{number}.parquet": arrived})
+        run(f"stream borough-totals LAKE --feeds {feeds}")
+    assert rows_of(spark.table(f"{database}.borough_totals"), "borough", "trips") == [("North", 2)]
+
+
 def test_any_job_can_be_shown_or_written(spark, run, tmp_path, data_dir):
     assert "rule_name" in run(f"run flag_implausible_trips --data {data_dir}")
     run(f"run detect_csv_types --data {data_dir} --output {tmp_path}/types")

@@ -5,8 +5,10 @@ import gzip
 import re
 import zlib
 from collections import defaultdict
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -164,6 +166,25 @@ def test_a_large_file_is_cut_into_blocks_without_losing_its_numbering(spark, blo
     ]
 
 
+def test_every_short_mix_of_quotes_and_commas_splits_as_the_csv_module_does(spark):
+    lines = ["".join(chars) for size in range(1, 8) for chars in product('a," ', repeat=size)]
+    expected = []
+    for number, line in enumerate(lines, start=1):
+        with suppress(csv.Error, ValueError):
+            ((first, second),) = csv.reader([line], strict=True)
+            expected.append((number, first, second))
+    content = gzipped("\n".join(["extra,mta_tax", *lines]))
+    records = to_records(unpack(frame(spark, [upload(1, content)], "trip_files")))
+    split = records.where("broken_line IS NULL")
+    assert rows_of(split, "record_no", "extra", "mta_tax") == expected
+
+
+def test_a_very_long_quoted_field_is_read_whole(spark):
+    content = gzipped('extra,mta_tax\n"' + 'a,""' * 100_000 + '",1\n' + '"",' * 50_000)
+    records = to_records(unpack(frame(spark, [upload(1, content)], "trip_files")))
+    assert rows_of(records.where("broken_line IS NULL"), "extra") == [('a,"' * 100_000,)]
+
+
 def test_archiving_again_adds_only_new_deliveries(spark, lake):
     first = [upload(1, b"old", "a"), upload(2, b"", "A")]
     later = upload(0, b"newer", "a", received="2021-03-01")

@@ -1,7 +1,10 @@
 """Weather documents, the service that sends them, and the table of points. Replies are made up."""
 
 import io
+import json
+from contextlib import suppress
 from datetime import date
+from types import NoneType
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
@@ -9,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from farelake.plans.weather import POINT_WEATHER_LAYOUT, fetch_weather, land_weather, upsert_replies
+from farelake.schema import WEATHER_ARRAYS
 from farelake.sources import weather_service
 from farelake.sources.landing import Landing
 from farelake.sources.weather import check_documents, read_documents
@@ -28,6 +32,43 @@ def test_each_payload_gets_its_verdict(spark):
     assert dict(rows_of(checked, "payload", "verdict")) == expected
 
 
+def verdict_by_hand(text: str) -> str:
+    try:
+        # Python's parser accepts NaN and Infinity, which JSON does not have; `int` refuses them.
+        document = json.loads(text, parse_constant=int)
+    except ValueError:
+        return "not_json"
+    if not isinstance(document, dict):
+        return "not_json"
+    if not isinstance(daily := document.get("daily"), dict):
+        return "no_daily"
+    days, *metrics = arrays = [daily.get(name) for name in ("time", *WEATHER_ARRAYS)]
+    if not all(isinstance(array, list) for array in arrays):
+        return "missing_array"
+    if len(set(map(len, arrays))) > 1:
+        return "ragged"
+    with suppress(ValueError, TypeError):
+        numbers = all(type(value) in (int, float, NoneType) for value in sum(metrics, []))
+        if numbers and all(str(date.fromisoformat(day)) == day for day in days):
+            return "valid"
+    return "bad_value"
+
+
+def test_every_small_corruption_is_judged_as_pythons_parser_judges_it(spark):
+    original = f'{{"units": {{"a": ["b", -1e3]}}, {GOOD_PAYLOAD[1:]}'
+    edits = ["", *'{}[],:"\\ \t\0\f-+.0e/', "null", "true", "NaN", "\ufeff", "\u00a0"]
+    corrupted = {
+        original[:place] + edit + original[place + removed :]
+        for place in range(len(original) + 1)
+        for edit in edits
+        for removed in (0, 1, 3)
+    }
+    checked = check_documents(spark.createDataFrame(pa.table({"payload": sorted(corrupted)})))
+    verdicts = rows_of(checked, "payload", "verdict")
+    assert len(verdicts) == len(corrupted)
+    assert [(text, verdict) for text, verdict in verdicts if verdict != verdict_by_hand(text)] == []
+
+
 def test_fetching_keeps_raw_replies_and_lists_failures(spark, lake, tmp_path):
     url = weather_mirror(tmp_path, {"2021-02": GOOD_PAYLOAD, "2021-03": '{"error": true}'})
     windows = [
