@@ -156,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--landing", required=True, help="folder of source files")
     option("--months", required=True, nargs="+", metavar="YYYY-MM")
     option("--mode", choices=MODES, default="full")
-    option("--weather-url", help="fetch the months' weather from this service first")
+    option("--weather-url", help="fetch weather that has not landed from this service")
     option("--point", nargs=2, type=float, metavar=("LATITUDE", "LONGITUDE"))
     option("--time-zone", default="UTC", help="the zone whose days the weather is for")
 

@@ -42,8 +42,8 @@ log = logging.getLogger(__name__)
 class Warehouse:
     """The warehouse in one lake.
 
-    Every load first archives and processes all its sources, and only then touches a table, so a
-    bad delivery leaves the tables as they were.
+    A refresh, and each month of an append, first archives and processes all its sources and only
+    then touches a table, so a bad delivery leaves the tables as they were.
     """
 
     def __init__(self, lake: Lake):

@@ -14,7 +14,7 @@ from farelake.sinks.lake import Lake
 from farelake.sinks.layout import Layout
 from farelake.sinks.tables import Table
 from farelake.sources import dataset
-from farelake.sources.landing import WEATHER, Landing
+from farelake.sources.landing import WEATHER, Landing, month_folder
 from farelake.sources.weather import VALID, check_replies, daily_entries
 from farelake.sources.weather_service import RecordedService, Service, with_query
 
@@ -62,11 +62,12 @@ def land_weather(
     point: tuple[float, float],
     time_zone: str,
 ) -> None:
-    """Fetch one document per month for the city's point, into the warehouse's landing folder."""
+    """Fetch a document for the city's point, for each month that has no weather landed yet."""
+    wanted = {month for month in months if not landing.has_files(month_folder(WEATHER, month))}
     windows = landing.spark.createDataFrame(
         [
             (number, month, *point, days_of(month)[0], days_of(month)[-1], time_zone)
-            for number, month in enumerate(months)
+            for number, month in enumerate(sorted(wanted))
         ],
         "request_id bigint, source_month string, latitude double, longitude double,"
         " start_date date, end_date date, time_zone string",
@@ -75,7 +76,7 @@ def land_weather(
     if failed := outcomes.where("response_id IS NULL").select("source_month").collect():
         raise RuntimeError(f"No valid weather came for {sorted(month for (month,) in failed)}.")
     writer = outcomes.select("source_month", "payload").write.partitionBy("source_month")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(landing.path(WEATHER))
+    writer.mode("append").text(landing.path(WEATHER))
 
 
 def point_entries(replies: DataFrame, requests: DataFrame) -> DataFrame:

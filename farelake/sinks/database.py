@@ -7,9 +7,9 @@ then recorded in the table `<name>_chunks`.
 """
 
 import logging
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,12 @@ URL_SETTING = "spark.farelake.jdbc.url"
 _STATEMENT_ROWS = 10_000
 _SEND_ATTEMPTS = 3
 
+# By default Derby leaves a log file in the working directory, and waits for the disk every 32 kB.
+_DERBY_PROPERTIES = {
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.storage.logBufferSize": str(1 << 20),
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -46,8 +52,8 @@ class Database:
         scheme, _, folder = files.absolute(spark, scratch_folder(spark, "database")).partition(":")
         if scheme != "file" or not spark.sparkContext._jsc.isLocal():
             raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach.")
-        # Without this, Derby writes a log file into the working directory.
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+        for key, value in _DERBY_PROPERTIES.items():
+            spark._jvm.System.setProperty(key, value)
         return cls(spark, f"jdbc:derby:{folder}/derby;create=true")
 
     def reader(self) -> DataFrameReader:
@@ -87,7 +93,7 @@ class ChunkedTable:
 
     def recreate(self, like: DataFrame) -> None:
         """Drop the table and its record of chunks, and create both anew without rows."""
-        no_chunks = self.database.spark.range(0).toDF("chunk_no")
+        no_chunks = self.database.spark.range(0).selectExpr("id AS chunk_no", "id AS row_count")
         self.database.write(no_chunks, f"{self.name}_chunks", "overwrite")
         self.database.write(like.limit(0), self.name, "overwrite")
         label = self.name.rpartition(".")[2]
@@ -99,20 +105,20 @@ class ChunkedTable:
         `rows` is read once for every few chunks, by ranges of `index`, so it should be stored.
         """
         total, completed = rows.count(), self.completed_chunks()
-        pending = [n for n in range(math.ceil(total / self.chunk_rows)) if n not in completed]
-        sent, at_once = [], self.database.connections
-        for start in range(0, len(pending), at_once):
-            chunks = pending[start : start + at_once]
-            sent += self._complete(rows, chunks, total)
-            values = ", ".join(f"({chunk})" for chunk in chunks)
+        sizes = (min(self.chunk_rows, total - start) for start in range(0, total, self.chunk_rows))
+        pending = [chunk for chunk in enumerate(sizes) if chunk not in completed]
+        sent = []
+        for chunks in batched(pending, self.database.connections):
+            sent += self._complete(rows, dict(chunks))
+            values = ", ".join(f"({number}, {size})" for number, size in chunks)
             self.database.execute(f"INSERT INTO {self.name}_chunks VALUES {values}")
-            log.info("%s: %d of %d chunks", self.name, start + len(chunks), len(pending))
+            log.info("%s: complete through chunk %d", self.name, chunks[-1][0])
         return sent
 
-    def completed_chunks(self) -> set[int]:
-        """The chunks on record."""
+    def completed_chunks(self) -> set[tuple[int, int]]:
+        """The number and size of each chunk on record. Those of another chunk size never match."""
         record = self.database.reader().load(dbtable=f"{self.name}_chunks")
-        return {chunk for (chunk,) in record.collect()}
+        return set(map(tuple, record.collect()))
 
     def send(self, rows: DataFrame, chunks: Sequence[int]) -> None:
         """Insert some chunks of the rows, each in a task of its own."""
@@ -134,12 +140,12 @@ class ChunkedTable:
             numPartitions=self.database.connections,
         )
 
-    def _complete(self, rows: DataFrame, chunks: Sequence[int], total: int) -> list[int]:
-        sizes = {chunk: min(self.chunk_rows, total - chunk * self.chunk_rows) for chunk in chunks}
+    def _complete(self, rows: DataFrame, sizes: Mapping[int, int]) -> list[int]:
+        """Send chunks until each is stored with its size, clearing partial or doubled ones."""
         sent = []
         for attempts_left in range(_SEND_ATTEMPTS, -1, -1):
-            stored = self._stored_sizes(chunks)
-            wrong = [chunk for chunk in chunks if stored.get(chunk) != sizes[chunk]]
+            stored = self._stored_sizes(list(sizes))
+            wrong = [chunk for chunk, size in sizes.items() if stored.get(chunk) != size]
             if not wrong:
                 return sent
             for chunk in stored.keys() & set(wrong):

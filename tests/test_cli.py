@@ -39,14 +39,15 @@ def test_the_warehouse_is_refreshed_by_default_then_appended_to_and_compacted(
     spark, run, tmp_path, database
 ):
     load = f"warehouse LAKE --landing {landing_files(tmp_path / 'landing')} --months"
-    report = run(f"{load} 2021-01 2021-03")
+    (tmp_path / "landing/weather/source_month=2021-03/city.json").unlink()
+    url = weather_mirror(tmp_path, {"2021-03": payload("2021-03-14", value=30)})
+    report = run(f"{load} 2021-01 2021-03 --weather-url {url} --point 1.5 -2 --time-zone Etc/GMT+5")
     assert "trips_csv/source_month=2021-01: read 6, kept 3, quarantined 1" in report
     assert run("verify LAKE") == ""
-    url = weather_mirror(tmp_path, {"2021-03": payload("2021-03-14", value=30)})
-    run(f"{load} 2021-03 --mode append --weather-url {url} --point 1.5 -2 --time-zone Etc/GMT+5")
+    run(f"{load} 2021-03 --mode append")
     assert run("compact LAKE") == "5 files became 4\n"
     march = spark.table(f"{database}.trips_enriched").where("total_amount = 8")
-    assert values_of(march, "temp_max") == [3.0, 3.0, 30.0, 30.0]
+    assert values_of(march, "temp_max") == [30.0] * 4
     with pytest.raises(SystemExit, match="1 days differ"):
         run("verify LAKE")
 

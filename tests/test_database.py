@@ -52,12 +52,18 @@ def test_a_restart_sends_only_what_is_not_complete(target, rows, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(ChunkedTable, "send", die_inside_chunk_three)
         target.load(rows)
-    assert target.completed_chunks() == {0, 1} and target.read().count() == 35
+    assert target.completed_chunks() == {(0, 10), (1, 10)} and target.read().count() == 35
     assert target.load(rows) == [3, 4]
     assert target.load(rows) == []
     assert values_of(target.read(), "index") == list(range(45))
 
 
+def test_a_restart_with_larger_chunks_loses_nothing(target, rows):
+    target.load(rows.where("index < 30"))
+    assert replace(target, chunk_rows=20).load(rows) == [1, 2]
+    assert values_of(target.read(), "index") == list(range(45))
+
+
 def test_a_chunk_that_a_retried_task_doubled_is_repaired(target, rows, monkeypatch):
     send, retried = ChunkedTable.send, [1]
 

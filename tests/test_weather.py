@@ -109,9 +109,11 @@ def test_landing_weather_writes_every_month_or_none(spark, tmp_path):
     with pytest.raises(RuntimeError, match="2021-03"):
         land_weather(landing, service, ["2021-02", "2021-03"], (1.5, -2.0), "Etc/GMT+5")
     assert landing.months("weather") == []
-    land_weather(landing, service, ["2021-02"], (1.5, -2.0), "Etc/GMT+5")
+    for _ in range(2):
+        land_weather(landing, service, ["2021-02"], (1.5, -2.0), "Etc/GMT+5")
     assert landing.months("weather") == ["2021-02"]
-    assert read_documents(spark, landing.path("weather")).first().payload.strip() == GOOD_PAYLOAD
+    landed = read_documents(spark, landing.path("weather"))
+    assert values_of(landed, "payload") == [f"{GOOD_PAYLOAD}\n"]
 
 
 def test_an_older_or_repeated_reply_never_overwrites_a_newer_one(spark, lake):
