@@ -12,6 +12,7 @@ from farelake.jobs import all_jobs
 from farelake.plans.chunked import load_csv
 from farelake.plans.corrections import Corrections, merge_corrections
 from farelake.plans.elt import BOROUGH_TRIPS_QUERY, load_and_transform
+from farelake.plans.ingest import land_trips
 from farelake.plans.upkeep import compact
 from farelake.plans.uploads import archive_uploads, archived_uploads, reprocess_uploads
 from farelake.plans.warehouse import MODES, Warehouse
@@ -53,6 +54,12 @@ def _lake(spark: SparkSession, options: Options) -> Lake:
     return Lake(spark, options.lake, options.database)
 
 
+def _download(spark: SparkSession, options: Options) -> None:
+    """Download the months' trip files that have not landed yet."""
+    landed = land_trips(Landing(spark, options.landing), options.url, options.months)
+    print(f"landed {landed.count()} files")
+
+
 def _warehouse(spark: SparkSession, options: Options) -> None:
     """Load months of trips and weather into the warehouse."""
     landing = Landing(spark, options.landing)
@@ -143,15 +150,25 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farelake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(handler: Callable, in_lake: bool = False) -> Callable:
-        name = handler.__name__.lstrip("_")
-        added = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+    def command(handler: Callable, in_lake: bool = False, details: str | None = None) -> Callable:
+        added = commands.add_parser(
+            handler.__name__.lstrip("_"),
+            help=handler.__doc__,
+            description=handler.__doc__,
+            epilog=details,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         added.set_defaults(handler=handler)
         if in_lake:
             added.add_argument("--lake", required=True, help="root folder of the lake")
             added.add_argument("--database", default="farelake", help="its catalog database")
         return added.add_argument
 
+    option = command(_download)
+    option("--landing", required=True, help="folder of source files")
+    option("--months", required=True, nargs="+", metavar="YYYY-MM")
+    option("--url", required=True, help="address of a month's file, with {month} in it")
+
     option = command(_warehouse, in_lake=True)
     option("--landing", required=True, help="folder of source files")
     option("--months", required=True, nargs="+", metavar="YYYY-MM")
@@ -195,8 +212,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--data", required=True, help="folder of delivered tables")
     option("--landing", required=True, help="a new folder")
 
-    option = command(_run)
-    option("job", choices=sorted(all_jobs()), metavar="JOB", help="one of: %(choices)s")
+    summaries = {name: job.__doc__.splitlines()[0] for name, job in sorted(all_jobs().items())}
+    listed = "".join(f"\n  {name}\n      {summary}" for name, summary in summaries.items())
+    option = command(_run, details=f"jobs:{listed}")
+    option("job", choices=summaries, metavar="JOB", help="one of the jobs below")
     option("--data", required=True, help="folder of delivered tables")
     option("--output", help="a new folder for the result as Parquet; without it, show some rows")
     return parser

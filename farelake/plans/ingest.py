@@ -1,9 +1,11 @@
 """From landed files to the processed layer: each source cleaned, counted and stored as Parquet."""
 
 import logging
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +24,11 @@ from farelake.runtime import cached, run_together, store
 from farelake.schema import CSV_COLUMNS, STORED_TRIP_TYPES
 from farelake.sinks.lake import Lake
 from farelake.sinks.layout import WEATHER_LAYOUT
+from farelake.sinks.raw import download_files
 from farelake.sources import dataset
 from farelake.sources.csv import read_trip_csv, read_zone_csv
 from farelake.sources.landing import (
+    TRIP_SOURCES,
     TRIPS_CSV,
     TRIPS_PARQUET,
     WEATHER,
@@ -58,6 +62,22 @@ class Processed:
     quarantined: int = 0
 
 
+def land_trips(landing: Landing, url: str, months: Sequence[str]) -> DataFrame:
+    """Download the trip file of each month that has none yet; `url` holds `{month}` for its name.
+
+    A URL whose path ends in .parquet lands as Parquet, any other as CSV. Returns the new files.
+    """
+    wanted = []
+    for month in sorted(set(months)):
+        address = url.replace("{month}", month)
+        name = posixpath.basename(urlsplit(address).path)
+        source = TRIPS_PARQUET if name.endswith(".parquet") else TRIPS_CSV
+        if not any(landing.has_files(month_folder(each, month)) for each in TRIP_SOURCES):
+            wanted.append((address, f"{month_folder(source, month)}/{name}"))
+    listed = landing.spark.createDataFrame(wanted, "url string, file_name string")
+    return download_files(listed, landing.root)
+
+
 def process_trips(landing: Landing, lake: Lake, source: str, month: str) -> Processed:
     """Type and conform a month of CSV or Parquet trips, and keep the pickups of that month."""
     folder = month_folder(source, month)

@@ -18,8 +18,7 @@ from farelake.sinks.lake import Lake
 from farelake.sinks.layout import TRIP_LAYOUT, WEATHER_LAYOUT
 from farelake.sinks.raw import copy_files
 from farelake.sources.landing import (
-    TRIPS_CSV,
-    TRIPS_PARQUET,
+    TRIP_SOURCES,
     WEATHER,
     ZONES,
     Landing,
@@ -34,8 +33,6 @@ NEXT_MONTH = "2021-03"
 
 ENRICHED_TYPES = {"record_id": "bigint"} | STORED_TRIP_TYPES | ENRICHMENT_TYPES
 
-_TRIP_SOURCES = (TRIPS_CSV, TRIPS_PARQUET)
-
 log = logging.getLogger(__name__)
 
 
@@ -113,7 +110,7 @@ class Warehouse:
 
     def processed_trips(self) -> DataFrame:
         """The trips of all months in the processed layer."""
-        paths = filter(partial(files.exists, self.spark), map(self.lake.processed, _TRIP_SOURCES))
+        paths = filter(partial(files.exists, self.spark), map(self.lake.processed, TRIP_SOURCES))
         parts = [read_trip_parquet(self.spark, path) for path in paths]
         return stack([self._no_trips(), *parts], fill_missing=True)
 
@@ -186,13 +183,13 @@ class Warehouse:
 
 def _trip_deliveries(landing: Landing, months: Sequence[str]) -> list[tuple[str, str]]:
     """Each (source, month) that has trip files, in the order of the months."""
-    candidates = ((source, month) for month in months for source in _TRIP_SOURCES)
+    candidates = ((source, month) for month in months for source in TRIP_SOURCES)
     return [delivery for delivery in candidates if landing.has_files(month_folder(*delivery))]
 
 
 def _require_landed(landing: Landing, months: Sequence[str]) -> None:
     """Each month needs a trip and a weather folder; an empty one says that there was nothing."""
-    for sources in (_TRIP_SOURCES, [WEATHER]):
+    for sources in (TRIP_SOURCES, [WEATHER]):
         landed = {month for source in sources for month in landing.months(source)}
         if missing := sorted(set(months) - landed):
             raise FileNotFoundError(f"{landing.root} has no {' or '.join(sources)} for {missing}.")

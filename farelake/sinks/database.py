@@ -104,6 +104,8 @@ class ChunkedTable:
 
         `rows` is read once for every few chunks, by ranges of `index`, so it should be stored.
         """
+        if self.database.spark._jvm.java.time.ZoneId.systemDefault().normalized().getId() != "Z":
+            log.warning("JDBC may shift wall-clock times unless the JVMs run in UTC.")
         total, completed = rows.count(), self.completed_chunks()
         sizes = (min(self.chunk_rows, total - start) for start in range(0, total, self.chunk_rows))
         pending = [chunk for chunk in enumerate(sizes) if chunk not in completed]

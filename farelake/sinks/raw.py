@@ -1,11 +1,17 @@
-"""Copying source files into the raw layer, byte for byte, on the executors."""
+"""Copying and downloading source files, byte for byte, on the executors.
+
+Files are streamed, so their size doesn't matter. Each takes its name only once it is whole, so a
+lost or repeated task does no harm.
+"""
 
 import hashlib
 import posixpath
 import sys
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 from urllib.parse import quote
+from urllib.request import urlopen
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake import files
-from farelake.runtime import store
+from farelake.runtime import materialize, store
 
 # Tasks get this module's code with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,23 +36,38 @@ def copy_files(
 ) -> DataFrame:
     """Copy every file under some folders of one root to the same place under another.
 
-    Files are streamed, so their size doesn't matter, and replace any copy of the same name. Writes
-    and returns a manifest: each file's name below the root, its length and its digest.
+    Writes and returns a manifest: each file's name below the root, its length and its digest.
     """
     source_root = files.absolute(spark, source_root)
     target_root = files.absolute(spark, target_root)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listing = reader.load([f"{source_root}/{folder}" for folder in folders]).select("path")
 
-    def copy_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            name = path.removeprefix(f"{source_root}/")
-            length, digest = _copy(path, f"{target_root}/{name}")
-            yield pa.record_batch(
-                {"file_name": [name], "byte_length": [length], "sha256": [digest]}
-            )
+            system, location = _locate(path)
+            with system.open_input_stream(location, compression=None) as content:
+                yield _save(content, target_root, path.removeprefix(f"{source_root}/"))
+
+    return store(listing.mapInArrow(copy, _MANIFEST_COLUMNS), manifest)
+
+
+def download_files(
+    wanted: DataFrame, target_root: str, connections: int = 8, timeout_seconds: float = 60.0
+) -> DataFrame:
+    """Fetch each `url` to its `file_name` below a root, and return a manifest of the files.
+
+    An error status or a reply that breaks off fails the task, which Spark then tries again.
+    """
+    target_root = files.absolute(wanted.sparkSession, target_root)
+
+    def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with urlopen(file["url"], timeout=timeout_seconds) as reply:
+                promised = int(reply.headers.get("Content-Length", 0))
+                yield _save(reply, target_root, file["file_name"], promised)
 
-    return store(listing.mapInArrow(copy_batches, _MANIFEST_COLUMNS), manifest)
+    return materialize(wanted.repartition(connections).mapInArrow(download, _MANIFEST_COLUMNS))
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -54,21 +75,19 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
-def _copy(source: str, target: str) -> tuple[int, str]:
-    source_system, source_path = _locate(source)
-    target_system, target_path = _locate(target)
-    folder = posixpath.dirname(target_path)
-    target_system.create_dir(folder)
-    # The copy takes its name only when it is whole, so a lost or repeated task does no harm.
+def _save(content: BinaryIO, root: str, name: str, min_length: int = 0) -> pa.RecordBatch:
+    system, target = _locate(f"{root}/{name}")
+    folder = posixpath.dirname(target)
+    system.create_dir(folder)
     unfinished = f"{folder}/.{uuid.uuid4().hex}"
     digest, length = hashlib.sha256(), 0
-    with (
-        source_system.open_input_stream(source_path, compression=None) as reader,
-        target_system.open_output_stream(unfinished, compression=None) as writer,
-    ):
-        while chunk := reader.read(_BUFFER_BYTES):
+    with system.open_output_stream(unfinished, compression=None) as writer:
+        while chunk := content.read(_BUFFER_BYTES):
             writer.write(chunk)
             digest.update(chunk)
             length += len(chunk)
-    target_system.move(unfinished, target_path)
-    return length, digest.hexdigest()
+    if length < min_length:
+        raise OSError(f"{name} broke off after {length} of {min_length} bytes.")
+    system.move(unfinished, target)
+    described = {"file_name": name, "byte_length": length, "sha256": digest.hexdigest()}
+    return pa.RecordBatch.from_pylist([described])

@@ -22,6 +22,7 @@ from farelake.sources.csv import csv_writer
 
 TRIPS_CSV = "trips_csv"
 TRIPS_PARQUET = "trips_parquet"
+TRIP_SOURCES = (TRIPS_CSV, TRIPS_PARQUET)
 WEATHER = "weather"
 ZONES = "zones"
 

@@ -17,7 +17,10 @@ from farelake.sources import dataset
 from farelake.streaming.feeds import Replay, start
 
 _BY_PICKUP = Layout.by_pickup_day(PICKUP)
-_CORRECTION_BUCKETS = 16
+
+# Ranges of ids are dealt out to a fixed number of buckets. Ids rise with arrival, so corrections
+# to recent records rewrite few buckets, where a hash would scatter them over all.
+_BY_ID_RANGE = Layout("bucket", f"pmod(record_id div {2**30}, 256)", ("record_id",))
 
 
 def passed_trips(lake: Lake) -> BatchFolder:
@@ -48,8 +51,7 @@ def drop_repeats(records: DataFrame, lake: Lake, every: str | None = None) -> St
 
 def latest_corrections(lake: Lake) -> Table:
     """The table that `track_corrections` keeps."""
-    layout = Layout("bucket", f"pmod(xxhash64(record_id), {_CORRECTION_BUCKETS})", ("record_id",))
-    return lake.table("latest_corrections", layout)
+    return lake.table("latest_corrections", _BY_ID_RANGE)
 
 
 def track_corrections(changes: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:

@@ -19,7 +19,7 @@ PAYLOADS = {
     payload(): "valid",
     payload("2021-03-14", "2021-03-14", value=None): "valid",
     payload("2021-02-03", "2021-02-03", precipitation_sum=[-3, 1.5e-7], other=["x"]): "valid",
-    payload("2020-02-29", value=10): "valid",
+    payload("2020-02-29", "0001-01-01", "1582-10-10", "9999-12-31", value=10): "valid",
     "": "not_json",
     "null": "not_json",
     "<html>busy</html>": "not_json",
@@ -60,6 +60,7 @@ _NUMBER_TEXTS = (
 )
 _TIME_TEXTS = (
     *("2021-01-01 00:00:00", "2021-01-31 23:59:59", "2021-02-01 00:00:00", "2021-03-14 02:30:00"),
+    *("0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59", "2021-11-07 05:30:00"),
     *("1970-01-01 00:00:00", "NULL", None, "2021-02-29 10:00:00", "2021-01-15 24:00:00"),
     *("2021-01-15 10:00:60", "2021-01-15T10:00:00", "2021-01-15", "0000-01-15 10:00:00"),
 )

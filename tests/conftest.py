@@ -14,6 +14,15 @@ from tests.builders import arrow_table
 
 pytest.register_assert_rewrite("tests.comparison")
 
+JVM_OPTIONS = (
+    # What JDBC needs; the session's own zone stays a different one.
+    "-Duser.timezone=UTC",
+    # Tiny inputs never repay the optimising JIT compiler.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -21,11 +30,7 @@ def spark(tmp_path_factory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        # Tiny inputs never repay the optimising JIT compiler, or a job to list their folders.
-        .config(
-            "spark.driver.extraJavaOptions",
-            "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        )
+        .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "10000")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.artifact.isolation.enabled", "false")

@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark.errors import PythonException
 
 from farelake.cli import main
 from tests.builders import (
@@ -67,6 +68,19 @@ def test_exported_tables_are_loaded_and_corrected(spark, run, tmp_path, database
     assert rows_of(view, "record_id", "change_id", "total_amount") == [(1, 9, 5.0), (2, None, 10.0)]
 
 
+def test_only_months_that_have_not_landed_are_downloaded(run, tmp_path):
+    landing = landing_files(tmp_path / "landing")
+    write_files(tmp_path, {"site/2021-04.parquet": b"april", "site/2021-05.csv.gz": b"may"})
+    download = f"download --landing {landing} --url {tmp_path.as_uri()}/site/{{month}}"
+    assert run(f"{download}.parquet --months 2021-01 2021-04") == "landed 1 files\n"
+    assert run(f"{download}.csv.gz --months 2021-04 2021-05") == "landed 1 files\n"
+    for source, content in [("trips_parquet", b"april"), ("trips_csv", b"may")]:
+        (file,) = tmp_path.glob(f"landing/{source}/source_month=2021-0[45]/*")
+        assert file.read_bytes() == content
+    with pytest.raises(PythonException, match="URLError"):
+        run(f"{download}.parquet --months 2021-06")
+
+
 def test_elt_runs_a_given_sql_file(spark, run, tmp_path, database):
     (tmp_path / "cheap.sql").write_text("SELECT * FROM IDENTIFIER(:trips) WHERE total_amount < 3")
     run(f"elt LAKE --landing {landing_files(tmp_path / 'landing')} --sql {tmp_path}/cheap.sql")

@@ -1,11 +1,14 @@
 """Every job whose result SQL can state, against that SQL, on the sample and awkward rows."""
 
+import re
+
 import pytest
 
 from farelake.jobs import all_jobs
 from farelake.plans import duckdb_sql as plans_sql
 from farelake.quality import duckdb_sql as quality_sql
 from farelake.reports import duckdb_sql as reports_sql
+from farelake.schema import DROPOFF, PICKUP
 from farelake.streaming import duckdb_sql as streaming_sql
 from tests.comparison import assert_matches_sql, physical_plan
 
@@ -114,3 +117,17 @@ def test_job_matches_its_sql_without_a_cross_join(spark, data_dir, job):
     assert_matches_sql(result, EXPECTED[job], data_dir)
     plan = physical_plan(result)
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "columns"),
+    [
+        ("borough_flow_matrix", {"pulocationid", "dolocationid", "total_amount"}),
+        ("peak_concurrent_trips", {DROPOFF}),
+        ("shareable_trips", {"pulocationid", "dolocationid"}),
+    ],
+)
+def test_a_report_scans_the_trips_once_for_only_its_columns(spark, data_dir, job, columns):
+    plan = physical_plan(all_jobs()[job](spark, data_dir))
+    (scan,) = re.findall(r"ReadSchema: struct<(source_month.*)>", plan)
+    assert set(re.findall(r"(\w+):", scan)) == {"source_month", PICKUP, *columns}
