@@ -4,16 +4,19 @@ A small graph (see `graphs`) gets the Louvain method of Blondel et al. (2008). A
 its first phase, the moves of single nodes, as joins.
 """
 
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.graphs import Graph
+from farelake.operators.graphs import EdgeArrays, Graph
 from farelake.operators.winners import last_per_key
 from farelake.runtime import materialize
 
+# Each node weighs every label, so a sweep in memory takes the square of this many steps at most.
+_LOUVAIN_NODES = 20_000
+
 
 def communities(graph: Graph, start: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     """Each `node`'s `community`, named after its smallest node.
@@ -25,52 +28,51 @@ def communities(graph: Graph, start: DataFrame, min_gain: float = 1e-4) -> DataF
     groups = graph.nodes.join(start, "node", "left").selectExpr(
         "node", "nvl(concat('given ', label), concat('alone ', node)) AS label"
     )
-    if graph.is_small:
-        labels = dict(groups.collect())
-        given = np.unique([labels[node] for node in graph.ids], return_inverse=True)[1]
-        weights = graph.matrix()
-        found = [_louvain(weights, first) for first in (given, np.arange(len(given)))]
-        groups = graph.per_node("label", max(found, key=lambda each: _modularity(weights, each)))
-    else:
+    if (edges := graph.arrays) is None or len(edges.ids) > _LOUVAIN_NODES:
         groups = _move_by_joins(graph, groups, min_gain)
+    else:
+        labels = groups.toArrow().sort_by("node")["label"].to_numpy()
+        given = np.unique(labels, return_inverse=True)[1]
+        shares = edges._replace(weight=edges.weight / edges.weight.sum())
+        found = [_louvain(shares, first) for first in (given, np.arange(len(given)))]
+        groups = graph.per_node("label", max(found, key=lambda each: _modularity(shares, each)))
     names = groups.groupBy("label").agg(F.min("node").alias("community"))
     return groups.join(names, "label").select("node", "community")
 
 
-def _merged(weights: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    members = np.eye(groups.max(initial=-1) + 1)[groups]
-    return members.T @ weights @ members
-
-
-def _modularity(weights: np.ndarray, groups: np.ndarray) -> float:
-    shares = _merged(weights, groups) / weights.sum()
-    return shares.trace() - (shares.sum(axis=1) ** 2).sum()
+def _modularity(shares: EdgeArrays, groups: np.ndarray) -> float:
+    inside = shares.weight[groups[shares.source] == groups[shares.target]].sum()
+    return inside - (shares.sum_by(groups[shares.source], shares.weight) ** 2).sum()
 
 
-def _louvain(weights: np.ndarray, groups: np.ndarray) -> np.ndarray:
+def _louvain(shares: EdgeArrays, groups: np.ndarray) -> np.ndarray:
     """Move single nodes and then whole groups, in turn, until neither helps."""
     while True:
-        groups = _move_nodes(weights, groups)
-        merged = _merged(weights, groups)
-        joined = _move_nodes(merged, np.arange(len(merged)))
-        if len(np.unique(joined)) == len(merged):
+        groups = _move_nodes(shares, groups)
+        merged = EdgeArrays.of(groups[shares.source], groups[shares.target], shares.weight)
+        joined = _move_nodes(merged, merged.ids)
+        if len(np.unique(joined)) == len(merged.ids):
             return groups
         groups = joined[groups]
 
 
-def _move_nodes(weights: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    groups, size = groups.copy(), len(groups)
-    degrees, total = weights.sum(axis=1), weights.sum()
-    # What each pair of nodes adds to modularity by sharing a group.
-    benefit = (weights - np.outer(degrees, degrees) / total) / total
-    np.fill_diagonal(benefit, 0)
+def _move_nodes(shares: EdgeArrays, groups: np.ndarray) -> np.ndarray:
+    groups, degrees = groups.copy(), shares.sum_by(shares.source, shares.weight)
+    volumes = shares.sum_by(groups, degrees)
+    links = np.where(shares.source == shares.target, 0, shares.weight)
+    bounds = shares.source.searchsorted(np.arange(len(groups) + 1))
     moved = True
     while moved:
         moved = False
-        for node in range(size):
-            by_group = np.bincount(groups, benefit[node], minlength=size)
-            if by_group.max() > by_group[groups[node]] + 1e-12:
-                groups[node], moved = by_group.argmax(), True
+        for node, (first, end) in enumerate(pairwise(bounds)):
+            own = groups[node]
+            volumes[own] -= degrees[node]
+            # What the node adds to modularity in each group; an unused label is a new group.
+            linked = shares.sum_by(groups[shares.target[first:end]], links[first:end])
+            benefit = linked - degrees[node] * volumes
+            if benefit.max() > benefit[own] + 1e-12:
+                groups[node], moved = benefit.argmax(), True
+            volumes[groups[node]] += degrees[node]
     return np.unique(groups, return_inverse=True)[1]
 
 

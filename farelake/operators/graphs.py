@@ -1,10 +1,13 @@
 """Weighted graphs, with PageRank and shortest paths.
 
 Trips are always reduced to edges on the cluster. A city has a few hundred zones, so what is left
-normally fits in a small matrix, where iterating costs milliseconds and not a Spark job a step. The
-node count is checked first, and a larger graph is iterated with joins.
+normally fits in small arrays, where iterating costs milliseconds and not a Spark job a step. The
+edge count is checked first, and a larger graph is iterated with joins.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,47 +15,65 @@ from pyspark.sql import functions as F
 
 from farelake.runtime import materialize
 
-# At most a million edges and an 8 MB matrix.
-MATRIX_NODES = 1000
+# 24 MB as arrays.
+SMALL_EDGES = 1_000_000
+
+
+class EdgeArrays(NamedTuple):
+    """A small graph's edges, sorted by source. Their ends are positions in the sorted `ids`."""
+
+    ids: np.ndarray
+    source: np.ndarray
+    target: np.ndarray
+    weight: np.ndarray
+
+    @classmethod
+    def of(cls, source: np.ndarray, target: np.ndarray, weight: np.ndarray) -> "EdgeArrays":
+        """From edges between any node ids, in any order."""
+        ids, order = np.union1d(source, target), np.lexsort((target, source))
+        ends = (ids.searchsorted(end[order]) for end in (source, target))
+        return cls(ids, *ends, weight[order].astype(float))
+
+    def sum_by(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Each node's sum of the values that are listed for it."""
+        return np.bincount(nodes, values, minlength=len(self.ids))
 
 
 class Graph:
-    """Directed edges (`source`, `target`, `weight`) between bigint nodes, one per pair at most."""
+    """Directed edges (`source`, `target`, `weight`) between bigint nodes, one per pair at most.
+
+    `arrays` holds them too if there are at most `small_edges`, and is None otherwise.
+    """
 
-    def __init__(self, edges: DataFrame, matrix_nodes: int = MATRIX_NODES):
-        self.edges = materialize(edges)
+    def __init__(self, edges: DataFrame, small_edges: int = SMALL_EDGES):
+        self.edges = materialize(edges.select("source", "target", "weight"))
         self.nodes = self.edges.selectExpr("explode(array(source, target)) AS node").distinct()
-        ids = self.nodes.limit(matrix_nodes + 1).toArrow()["node"].to_numpy()
-        self.is_small = len(ids) <= matrix_nodes
-        self.ids = np.sort(ids) if self.is_small else None
-
-    def matrix(self, no_edge: float = 0.0) -> np.ndarray:
-        """The weights of a small graph, with rows and columns in the order of `ids`."""
-        edges = self.edges.toArrow()
-        source, target = (self.ids.searchsorted(edges[end]) for end in ("source", "target"))
-        weights = np.full((len(self.ids), len(self.ids)), no_edge)
-        weights[source, target] = edges["weight"]
-        return weights
+        self.arrays = None
+        if self.edges.count() <= small_edges:
+            self.arrays = EdgeArrays.of(*(column.to_numpy() for column in self.edges.toArrow()))
 
     def per_node(self, name: str, values: np.ndarray) -> DataFrame:
         """One value for each `node` of a small graph."""
-        return self.edges.sparkSession.createDataFrame(pa.table({"node": self.ids, name: values}))
+        table = pa.table({"node": self.arrays.ids, name: values})
+        return self.edges.sparkSession.createDataFrame(table)
 
 
-def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """Each `node`'s `score`: the long-run share of time that a random walker spends there.
 
     With probability `damping` the walker follows an edge, chosen by weight. Otherwise, and always
     from a node without edges, it jumps to any node.
     """
-    if not graph.is_small:
+    if (edges := graph.arrays) is None:
         return _page_rank_by_joins(graph, damping, tolerance)
-    weights = graph.matrix()
-    outgoing = weights.sum(axis=1, keepdims=True)
-    steps = np.divide(weights, outgoing, out=np.zeros_like(weights), where=outgoing > 0)
-    # Jumps bring the same amount to every node, so any amount gives the scores up to their scale.
-    scores = np.linalg.solve(np.eye(len(steps)) - damping * steps.T, np.ones(len(steps)))
-    return graph.per_node("score", scores / scores.sum())
+    chance = damping * edges.weight / edges.sum_by(edges.source, edges.weight)[edges.source]
+    even = np.ones(len(edges.ids)) / len(edges.ids)
+    scores, change = even, 1.0
+    while change > tolerance:
+        inflow = edges.sum_by(edges.target, scores[edges.source] * chance)
+        previous, scores = scores, inflow + (1 - inflow.sum()) * even
+        change = np.abs(scores - previous).sum()
+    return graph.per_node("score", scores)
 
 
 def _page_rank_by_joins(graph: Graph, damping: float, tolerance: float) -> DataFrame:
@@ -80,22 +101,24 @@ def _page_rank_by_joins(graph: Graph, damping: float, tolerance: float) -> DataF
 
 def shortest_paths(graph: Graph) -> DataFrame:
     """The least total weight, as `length`, from each `source` to each other `target` it reaches."""
-    if not graph.is_small:
+    if graph.arrays is None:
         return _shortest_paths_by_joins(graph)
-    ids, weights = graph.ids, graph.matrix(no_edge=np.inf)
-
-    def from_sources(batches):
-        for source in (node for batch in batches for node in batch["node"].to_pylist()):
-            lengths = np.where(ids == source, 0.0, np.inf)
-            while ((relaxed := (lengths[:, None] + weights).min(axis=0)) < lengths).any():
-                lengths = np.minimum(lengths, relaxed)
-            reached = np.isfinite(lengths) & (ids != source)
-            sources = np.full(reached.sum(), source)
+    ids, source, target, weight = graph.arrays
+
+    def from_origins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for origin in (node for batch in batches for node in batch["node"].to_pylist()):
+            lengths, before = np.where(ids == origin, 0.0, np.inf), None
+            while not np.array_equal(lengths, before):
+                before = lengths.copy()
+                np.minimum.at(lengths, target, before[source] + weight)
+            reached = np.isfinite(lengths) & (ids != origin)
+            origins = np.full(reached.sum(), origin)
             yield pa.record_batch(
-                {"source": sources, "target": ids[reached], "length": lengths[reached]}
+                {"source": origins, "target": ids[reached], "length": lengths[reached]}
             )
 
-    return graph.nodes.mapInArrow(from_sources, "source bigint, target bigint, length double")
+    nodes = graph.nodes.repartition(graph.edges.sparkSession.sparkContext.defaultParallelism)
+    return nodes.mapInArrow(from_origins, "source bigint, target bigint, length double")
 
 
 def _shortest_paths_by_joins(graph: Graph) -> DataFrame:

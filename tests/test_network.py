@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from farelake.operators.communities import communities
-from farelake.operators.graphs import MATRIX_NODES, Graph, page_rank, shortest_paths
+from farelake.operators.graphs import SMALL_EDGES, Graph, page_rank, shortest_paths
 from farelake.reports.duckdb_sql import ROUTE_DURATION_PERCENTILES
 from farelake.reports.network import zone_communities, zone_flow_rank, zone_travel_times
 from farelake.sources.duckdb_sql import HAS_ROUTE, TRIPS
@@ -45,10 +45,10 @@ def modularity(weights, labels) -> float:
     return (weights - expected)[labels[:, None] == labels].sum() / weights.sum()
 
 
-@pytest.fixture(params=[MATRIX_NODES, 1], ids=["matrix", "joins"])
+@pytest.fixture(params=[SMALL_EDGES, 1], ids=["arrays", "joins"])
 def graph_of(spark, request):
     columns = "source bigint, target bigint, weight bigint"
-    return lambda edges: Graph(spark.createDataFrame(edges, columns), matrix_nodes=request.param)
+    return lambda edges: Graph(spark.createDataFrame(edges, columns), small_edges=request.param)
 
 
 def test_page_rank_with_a_loop_a_dead_end_and_an_unreached_node(graph_of):
