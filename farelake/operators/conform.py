@@ -1,7 +1,7 @@
 """The cleaning rules that make every delivery look like the trip table."""
 
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,9 +43,9 @@ def picked_up_between(start: datetime, end: datetime) -> Column:
 
 def picked_up_in(month: str) -> Column:
     """Whether the pickup lies in one given month, written yyyy-MM."""
-    days = clock.days_of(month)
-    start = datetime.combine(days[0], datetime.min.time())
-    return picked_up_between(start, start + timedelta(days=len(days)))
+    first, *_, last = clock.days_of(month)
+    bounds = (datetime.combine(first, time.min), datetime.combine(last, time.max))
+    return F.col(PICKUP).between(*map(clock.wall_clock, bounds))
 
 
 def has_route() -> Column:

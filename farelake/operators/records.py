@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import text
 from farelake.functions.text import quoted
+from farelake.runtime import gathered
 from farelake.schema import Types
 
 # Readers put a line here when it cannot be split into the header's fields.
@@ -53,7 +54,7 @@ class RecordFormat:
         fields = F.map_from_arrays(
             F.lit(list(requirements)), F.expr(f"array({', '.join(offending)})")
         )
-        malformed = checked.where(f"NOT {WELL_FORMED}").drop(WELL_FORMED)
+        malformed = gathered(checked.where(f"NOT {WELL_FORMED}").drop(WELL_FORMED))
         return malformed.withColumn("reasons", F.map_filter(fields, lambda _, raw: raw.isNotNull()))
 
     def read(self, records: DataFrame) -> DataFrame:

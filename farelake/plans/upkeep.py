@@ -16,7 +16,7 @@ from farelake.operators.conform import (
 )
 from farelake.operators.records import RecordFormat
 from farelake.operators.winners import not_stored
-from farelake.runtime import materialize
+from farelake.runtime import gathered, materialize
 from farelake.schema import PICKUP, STORED_TRIP_TYPES
 from farelake.sinks.lake import Lake
 from farelake.sinks.layout import TRIP_LAYOUT, RowCounts
@@ -63,7 +63,7 @@ def load_months(records: DataFrame, table: Table) -> list[str]:
 def backfill_strays(records: DataFrame, table: Table) -> None:
     """Append the records that belong to another delivered month, unless their ids are stored."""
     is_stray = ~in_own_month() & month_name(F.col(PICKUP)).isin(delivered_months(records))
-    strays = materialize(conform_trips(records.where(is_stray)))
+    strays = materialize(gathered(conform_trips(records.where(is_stray))))
     table.recover()
     table.append(materialize(not_stored(strays, table.read(), ["record_id"])))
 

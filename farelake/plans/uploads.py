@@ -10,7 +10,7 @@ from farelake import files
 from farelake.operators.conform import conform_trips, in_own_month
 from farelake.operators.records import RecordFormat
 from farelake.operators.winners import last_per_key
-from farelake.runtime import cached, materialize, store
+from farelake.runtime import cached, gathered, materialize, store
 from farelake.schema import CODED_TRIP_TYPES, STORED_TRIP_TYPES, TRIP_COLUMNS, Types, ddl
 from farelake.sinks.lake import Lake
 from farelake.sources import dataset
@@ -63,7 +63,7 @@ def typed_records(
     trip_format = RecordFormat(types)
     with cached(unpack(uploads)) as blocks:
         listed = first_blocks(blocks).drop("names")
-        store(listed.where("NOT readable"), f"{quarantine}/files")
+        store(gathered(listed.where("NOT readable")), f"{quarantine}/files")
         if choose:
             chosen = materialize(choose(listed.where("readable")))
             blocks = blocks.join(chosen, "file_id", "left_semi")

@@ -85,6 +85,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Pack the few rows that a filter leaves into full tasks, or each split writes a tiny file."""
+    return rows.hint("rebalance")
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps at once, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

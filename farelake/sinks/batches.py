@@ -1,6 +1,6 @@
 """Exactly-once appends for streams that write their batches themselves."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +33,11 @@ class BatchFolder:
 
     def write(self, rows: DataFrame, batch_id: int, counts: RowCounts | None = None) -> None:
         """Write one batch. Rough `counts` per partition save a pass over the rows."""
-        self.overwrite(rows.withColumn(BATCH, F.lit(batch_id)), counts)
-
-    def overwrite(self, rows: DataFrame, counts: RowCounts | None = None) -> None:
-        """Replace the folders that the rows, which name their `batch`, belong in."""
-        folders = [BATCH]
-        if self.layout:
-            by_batch = replace(self.layout, cluster_by=(BATCH, *self.layout.cluster_by))
-            rows, folders = by_batch.arrange(rows, counts), [self.layout.partition, BATCH]
+        arranged = self.layout.arrange(rows, counts) if self.layout else rows
+        self.overwrite(arranged.withColumn(BATCH, F.lit(batch_id)))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the folders that rows name by their partition and `batch`, without a shuffle."""
+        folders = [self.layout.partition, BATCH] if self.layout else [BATCH]
         writer = rows.selectExpr(*self.columns, BATCH).write.partitionBy(*folders)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)

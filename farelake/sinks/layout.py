@@ -1,7 +1,7 @@
 """How a table's rows are divided among folders, tasks and files."""
 
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.schema import CLUSTER_KEYS, PICKUP
 
-RowCounts = Mapping[str, int]
+RowCounts = dict[str, int]
 
 # The name that Spark gives the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

@@ -17,7 +17,9 @@ def watch(
     spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    # By default Spark skips a file that lands with a modification time over a week old.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.schema(schema).parquet(folder)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:

@@ -10,10 +10,11 @@ from farelake.functions.numbers import revenue
 from farelake.operators.conform import conform_trips, in_own_month
 from farelake.operators.winners import not_stored
 from farelake.plans.uploads import typed_records
-from farelake.schema import STORED_TRIP_TYPES
+from farelake.runtime import cached, gathered
+from farelake.schema import PICKUP, STORED_TRIP_TYPES
 from farelake.sinks.batches import BATCH, BatchFolder
 from farelake.sinks.lake import Lake
-from farelake.sinks.layout import TRIP_LAYOUT
+from farelake.sinks.layout import NULL_PARTITION, TRIP_LAYOUT
 from farelake.sources import dataset
 from farelake.sources.uploads import with_digest
 from farelake.streaming.feeds import Replay, start
@@ -35,9 +36,13 @@ def ingest_trips(records: DataFrame, lake: Lake, every: str | None = None) -> St
     """Conform arriving records, and append those of their own month to `streamed_trips`."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        streamed_trips(lake).write(conform_trips(batch.where(in_own_month())), batch_id)
-        kept, read = batch.agg(F.count_if(in_own_month()), F.count("*")).first()
-        log.info("Batch %d: kept %d of %d records", batch_id, kept, read)
+        # One pass counts both the trips of each day and, as having no day, the dropped records.
+        pickups = batch.select(F.when(in_own_month(), F.col(PICKUP)).alias(PICKUP))
+        days = TRIP_LAYOUT.row_counts(pickups)
+        dropped = days.pop(NULL_PARTITION, 0)
+        kept = sum(days.values())
+        streamed_trips(lake).write(conform_trips(batch.where(in_own_month())), batch_id, days)
+        log.info("Batch %d: kept %d of %d records", batch_id, kept, kept + dropped)
 
     return start(records.writeStream.foreachBatch(load), lake.progress(_STREAMED_TRIPS), every)
 
@@ -57,7 +62,8 @@ def ingest_uploads(uploads: DataFrame, lake: Lake, every: str | None = None) ->
         distinct = with_digest(batch).groupBy(*content).agg(F.min("file_id").alias("file_id"))
         # A repeated batch must not take its own first attempt for an earlier load.
         earlier = loaded.read().where(F.col(BATCH) < batch_id)
-        loaded.write(not_stored(distinct, earlier, content), batch_id)
+        with cached(distinct):
+            loaded.write(gathered(not_stored(distinct, earlier, content)), batch_id)
         new = batch.join(loaded.read().where(F.col(BATCH) == batch_id), "file_id", "left_semi")
         quarantine = lake.quarantine(f"{_UPLOADED_TRIPS}/{batch_id}")
         with typed_records(new, STORED_TRIP_TYPES, quarantine) as typed:

@@ -69,7 +69,8 @@ _DOUBLES = (None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.9, 200.0, 200.5)
 
 
 def _trips() -> list[dict]:
-    trips = [trip(0, None, source_month="2021-02"), trip(0, source_month="2021-2")]
+    trips = [trip(0, source_month=month) for month in ("2021-2", "", "9999-12")]
+    trips.append(trip(0, None, source_month="2021-02"))
     for name, kind in TRIP_TYPES.items():
         values = _DOUBLES if kind == "double" else [None]
         trips += [trip(0) | {name: value} for value in values for _copy in range(2)]

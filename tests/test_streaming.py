@@ -2,8 +2,10 @@
 
 import logging
 import math
+import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from farelake.schema import ddl
@@ -82,6 +84,16 @@ def test_trips_are_appended_once_and_counted(lake, records, caplog):
     assert "Batch 0: kept 1 of 2 records" in caplog.messages
 
 
+def test_an_old_file_is_still_loaded_and_written_in_clustering_order(lake, records):
+    records.land(trip(0, "2021-02-01"))
+    ingest_trips(records.stream, lake).awaitTermination()
+    records.land(*(trip(n, pulocationid=n * 37 % 101) for n in range(1, 101)))
+    os.utime(records.folder / "1.parquet", (1e9, 1e9))
+    ingest_trips(records.stream, lake).awaitTermination()
+    (file,) = Path(streamed_trips(lake).path.removeprefix("file:")).glob("*/batch=1/*.parquet")
+    assert pq.read_table(file)["pulocationid"].to_pylist() == list(range(1, 101))
+
+
 def test_a_stream_with_an_interval_keeps_running(lake, records):
     query = ingest_trips(records.stream, lake, every="100 milliseconds")
     try:

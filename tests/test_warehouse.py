@@ -6,12 +6,22 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from farelake.plans.elt import load_and_transform
+from farelake.plans.ingest import process_trips
 from farelake.plans.warehouse import Warehouse
 from farelake.schema import PICKUP
 from farelake.sinks.lake import Lake
 from farelake.sinks.layout import NULL_PARTITION
 from farelake.sources.landing import Landing
-from tests.builders import at, data_files, landing_files, rows_of, values_of
+from tests.builders import (
+    at,
+    csv_row,
+    csv_text,
+    data_files,
+    landing_files,
+    rows_of,
+    values_of,
+    write_files,
+)
 from tests.comparison import physical_plan
 
 FIRST_MONTHS = ["2021-01", "2021-02"]
@@ -68,6 +78,14 @@ def test_a_doubled_append_is_repaired_by_replacing_the_month(spark, lake, landin
     assert "SortMergeJoin" not in physical_plan(warehouse.enriched())
 
 
+@pytest.mark.parametrize("records", [0, 1])
+def test_a_month_without_faults_or_without_records_is_counted(spark, lake, tmp_path, records):
+    content = {"trips_csv/source_month=2021-01/a.csv": csv_text([csv_row(0)] * records)}
+    landing = Landing(spark, write_files(tmp_path, content))
+    month = process_trips(landing, lake, "trips_csv", "2021-01")
+    assert (month.rows_read, month.rows_kept, month.quarantined) == (records, records, 0)
+
+
 def test_a_missing_or_bad_source_fails_before_any_table_is_touched(lake, landing):
     warehouse = Warehouse(lake)
     with pytest.raises(FileNotFoundError, match="2021-04"):
