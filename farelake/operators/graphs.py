@@ -104,21 +104,24 @@ def shortest_paths(graph: Graph) -> DataFrame:
     if graph.arrays is None:
         return _shortest_paths_by_joins(graph)
     ids, source, target, weight = graph.arrays
-
-    def from_origins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for origin in (node for batch in batches for node in batch["node"].to_pylist()):
-            lengths, before = np.where(ids == origin, 0.0, np.inf), None
-            while not np.array_equal(lengths, before):
-                before = lengths.copy()
-                np.minimum.at(lengths, target, before[source] + weight)
-            reached = np.isfinite(lengths) & (ids != origin)
-            origins = np.full(reached.sum(), origin)
+    leaving, first_edges = np.unique(source, return_index=True)
+
+    def paths_to(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for goal in (node for batch in batches for node in batch["node"].to_pylist()):
+            lengths = np.where(ids == goal, 0.0, np.inf)
+            while True:
+                offers = np.minimum.reduceat(weight + lengths[target], first_edges)
+                if not (shorter := offers < lengths[leaving]).any():
+                    break
+                lengths[leaving[shorter]] = offers[shorter]
+            reaching = np.isfinite(lengths) & (ids != goal)
+            goals = np.full(reaching.sum(), goal)
             yield pa.record_batch(
-                {"source": origins, "target": ids[reached], "length": lengths[reached]}
+                {"source": ids[reaching], "target": goals, "length": lengths[reaching]}
             )
 
     nodes = graph.nodes.repartition(graph.edges.sparkSession.sparkContext.defaultParallelism)
-    return nodes.mapInArrow(from_origins, "source bigint, target bigint, length double")
+    return nodes.mapInArrow(paths_to, "source bigint, target bigint, length double")
 
 
 def _shortest_paths_by_joins(graph: Graph) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Exact quantiles per group, without holding any group's values in one task."""
+"""Exact quantiles per group, for groups of any size."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.ordering import with_blocks, with_running_sum
@@ -10,6 +10,9 @@ from farelake.runtime import materialize
 
 GROUP_SIZE = "group_total"
 
+# A group with up to this many distinct values is ranked by one task.
+_VALUES_PER_TASK = 50_000
+
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: Column, *more: Column) -> DataFrame:
     """The `frequency` of each `value` in each group, and any further aggregates.
@@ -25,8 +28,7 @@ def values_at(counts: DataFrame, keys: Sequence[str], positions: Mapping[str, Co
 
     A position is an expression of the column `GROUP_SIZE`.
     """
-    blocked = with_blocks(counts, "value")
-    ranked = with_running_sum(blocked, keys, "value", F.col("frequency"), "last")
+    ranked = _with_positions(counts, keys)
     first = F.col("last") - F.col("frequency") + 1
     return ranked.groupBy(*keys, GROUP_SIZE).agg(
         *(
@@ -46,3 +48,13 @@ def quantiles(counts: DataFrame, keys: Sequence[str], shares: Mapping[str, float
         below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
         results.append((below + (above - below) * (position - F.floor(position))).alias(name))
     return values_at(counts, keys, neighbours).select(*keys, GROUP_SIZE, *results)
+
+
+def _with_positions(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `last`, the highest position that a value takes in its sorted group, and `GROUP_SIZE`."""
+    if counts.groupBy(*keys).count().where(F.col("count") > _VALUES_PER_TASK).isEmpty():
+        group, total = Window.partitionBy(*keys), F.sum("frequency")
+        return counts.withColumns(
+            {"last": total.over(group.orderBy("value")), GROUP_SIZE: total.over(group)}
+        )
+    return with_running_sum(with_blocks(counts, "value"), keys, "value", F.col("frequency"), "last")

@@ -16,7 +16,7 @@ from farelake.operators.conform import (
 )
 from farelake.operators.records import RecordFormat
 from farelake.operators.winners import not_stored
-from farelake.runtime import gathered, materialize
+from farelake.runtime import cached, gathered, materialize, spread
 from farelake.schema import PICKUP, STORED_TRIP_TYPES
 from farelake.sinks.lake import Lake
 from farelake.sinks.layout import TRIP_LAYOUT, RowCounts
@@ -111,9 +111,11 @@ def append_adding_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lake.scratch(spark)
     table, view = lake.table("trips", TRIP_LAYOUT), lake.qualified("all_trips")
-    from_csv = RecordFormat(STORED_TRIP_TYPES).read(dataset.table(spark, data_dir, "trip_csv_rows"))
-    first = conform_trips(from_csv.where(in_own_month()))
-    table.replace(first.withColumn("source_format", F.lit("csv")))
+    trip_format = RecordFormat(STORED_TRIP_TYPES)
+    csv_records = spread(dataset.table(spark, data_dir, "trip_csv_rows"))
+    with cached(trip_format.check(csv_records)) as checked:
+        first = conform_trips(trip_format.accepted(checked).where(in_own_month()))
+        table.replace(first.withColumn("source_format", F.lit("csv")))
     spark.sql(f"CREATE VIEW {view} WITH SCHEMA EVOLUTION AS SELECT * FROM {table.name}")
 
     records = dataset.table(spark, data_dir, "trip_records")

@@ -81,14 +81,14 @@ def test_zone_ranks(spark, data_dir):
     ]
 
 
-def test_zone_travel_times(spark, data_dir):
+def test_zone_travel_times(spark, any_data):
     legs = {
         (origin, destination): median
-        for origin, destination, trips, median, _ in sql_rows(ROUTE_DURATION_PERCENTILES, data_dir)
+        for origin, destination, trips, median, _ in sql_rows(ROUTE_DURATION_PERCENTILES, any_data)
         if origin != destination and trips >= 3
     }
     best = all_shortest([(*pair, median) for pair, median in legs.items()])
-    assert rows_of(zone_travel_times(spark, data_dir)) == [
+    assert rows_of(zone_travel_times(spark, any_data)) == [
         (*pair, pytest.approx(seconds), pytest.approx(legs.get(pair)))
         for pair, seconds in best.items()
     ]

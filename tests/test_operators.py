@@ -86,7 +86,9 @@ def test_running_aggregates_carry_across_blocks_and_null_keys(spark, chance):
         assert dict(rows_of(result, "id", "so_far")) == expected
 
 
-def test_quantiles_are_exact(spark, chance):
+@pytest.mark.parametrize("per_task", [10_000, 100], ids=["whole groups", "in blocks"])
+def test_quantiles_are_exact(spark, chance, monkeypatch, per_task):
+    monkeypatch.setattr("farelake.operators.quantiles._VALUES_PER_TASK", per_task)
     groups = {
         "distinct": [chance.gauss(0, 100) for _ in range(3000)],
         "mostly equal": [5.0] * 1000 + [chance.random() * 10 for _ in range(500)],
