@@ -23,19 +23,26 @@ from farelake.sources import dataset
 # Of several changes to one record, the greatest in these columns wins.
 CHANGE_ORDER = ("changed_at", "change_id")
 
+CORRECTED_TRIP_TYPES = {
+    "record_id": "bigint",
+    "change_id": "bigint",
+    "source_month": "string",
+    **STORED_TRIP_TYPES,
+}
 SUMMARY_LAYOUT = Layout("day", "pickup_date", ("pulocationid",))
 
 
 class Corrections:
     """The winning change of each record in a feed.
 
-    Give it the whole feed so far, or the table that `streaming.corrections` keeps of it: a change
+    Give it the whole feed so far, or the table that `streaming.changes` keeps of it: a change
     is compared with the other changes to its record, not with what a table holds.
     """
 
     def __init__(self, changes: DataFrame):
         self.winners = materialize(last_per_key(changes, ["record_id"], CHANGE_ORDER))
-        self.new_trips = conform_trips(self.winners.where(~F.col("withdrawn") & in_own_month()))
+        kept = conform_trips(self.winners.where(~F.col("withdrawn") & in_own_month()))
+        self.new_trips = select_as(kept, CORRECTED_TRIP_TYPES)
 
     def touched_days(self, trips: DataFrame) -> set[str]:
         """The pickup days that the changes take trips out of or put trips into."""
@@ -46,8 +53,7 @@ class Corrections:
     def applied_to(self, trips: DataFrame) -> DataFrame:
         """The trips without every changed record, plus the new versions that are in-month."""
         unchanged = trips.join(self.winners, "record_id", "left_anti")
-        new_trips = self.new_trips.drop("changed_at", "withdrawn")
-        return unchanged.unionByName(new_trips, allowMissingColumns=True)
+        return unchanged.unionByName(self.new_trips, allowMissingColumns=True)
 
 
 def merge_corrections(table: Table, corrections: Corrections) -> set[str]:
@@ -82,8 +88,7 @@ def merge_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the corrections into a stored trip table, and return the merged table."""
     table = stored_trips(spark, data_dir)
     merge_corrections(table, Corrections(dataset.table(spark, data_dir, "trip_corrections")))
-    ids = {"record_id": "bigint", "change_id": "bigint", "source_month": "string"}
-    return select_as(table.read(), ids | STORED_TRIP_TYPES)
+    return select_as(table.read(), CORRECTED_TRIP_TYPES)
 
 
 def maintain_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,14 +101,8 @@ def track_spells(
         with cached(short_spells(batch.withColumnRenamed(PICKUP, "instant"), keys, gap)) as new:
             table.recover()
             table.create(new)
-            reach = new.select(
-                F.explode(F.array("last", F.col("first") - F.lit(gap))).alias("last")
-            )
-            months = set(table.layout.row_counts(reach))
-            # A stored spell can change only if it ends in or after the first month reached.
-            months |= {month for month in table.partitions() if months and month > min(months)}
             table.rewrite(
-                months,
+                _months_in_reach(table, new, gap),
                 lambda stored: merge_spells(stored.unionByName(new), keys, gap),
                 step=f"batch-{batch_id}",
             )
@@ -117,6 +111,13 @@ def track_spells(
     return start(writer, lake.progress("zone_spells"), every)
 
 
+def _months_in_reach(table: Table, new: DataFrame, gap: timedelta) -> set[str]:
+    """Spells are stored by their end, so all months from just before the first new one count."""
+    edges = F.explode(F.array(F.col("first") - F.lit(gap), "last"))
+    reached = set(table.layout.row_counts(new.select(edges.alias("last"))))
+    return reached | {month for month in table.partitions() if reached and month > min(reached)}
+
+
 def _replayed_pickups(spark: SparkSession, data_dir: str) -> Replay:
     used = ["record_id", "source_month", PICKUP, "pulocationid", "total_amount"]
     return Replay(dataset.table(spark, data_dir, "trip_records").select(used), "record_id")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from farelake.cli import main
+from farelake.sinks.database import Database
 from tests.builders import (
     arrow_table,
     change,
@@ -87,10 +88,10 @@ def test_elt_runs_a_given_sql_file(spark, run, tmp_path, database):
     assert values_of(spark.table(f"{database}.borough_trips"), "total_amount") == [1, 2]
 
 
-def test_a_database_load_can_be_resumed(run, tmp_path, database):
+def test_a_database_load_can_be_resumed(spark, run, tmp_path):
     load = (
         f"database --csv {landing_files(tmp_path / 'landing')}/trips_csv --chunk-rows 2"
-        f" --quarantine {tmp_path}/bad --url jdbc:derby:memory:{database};create=true --user clerk"
+        f" --quarantine {tmp_path}/bad --url {Database.of_session(spark).url} --user clerk"
     )
     assert run(load) == "trips: sent 3 chunks\n"
     assert run(f"{load} --resume") == "trips: sent 0 chunks\n"

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from farelake.plans.corrections import Corrections
 from farelake.schema import ddl
 from farelake.sources.dataset import TABLE_TYPES
 from farelake.streaming.changes import (
@@ -165,6 +166,10 @@ def test_only_a_newer_change_undoes_a_withdrawal(spark, lake, tmp_path):
     run_twice(lake, lambda: track_corrections(changes.stream, lake))
     current = rows_of(latest_corrections(lake).read(), "record_id", "change_id", "withdrawn")
     assert current == [(1, 1, True), (2, 4, False)]
+    trips = frame(spark, [trip(1), trip(3)])
+    corrected = Corrections(latest_corrections(lake).read()).applied_to(trips)
+    assert corrected.columns == [*trips.columns, "change_id"]
+    assert values_of(corrected, "record_id") == [2, 3]
 
 
 def test_weather_reaches_trips_that_came_before_and_after_it(spark, lake, records, tmp_path):
