@@ -75,7 +75,7 @@ def reply_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reply_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those parallel arrays as one row per day."""
+    """The parallel arrays of every valid weather payload, as one row per day."""
     checked = check_documents(dataset.weather_replies(spark, data_dir))
     return daily_entries(checked, "response_id")
 

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import io
 
 import pyarrow as pa
 import pytest
@@ -12,6 +13,7 @@ from farelake.operators.records import RecordFormat
 from farelake.plans.chunked import write_chunks
 from farelake.plans.steps import csv_without_quarantine
 from farelake.schema import PICKUP, TRIP_TYPES
+from farelake.sinks import raw
 from farelake.sinks.raw import copy_files
 from farelake.sources import dataset
 from farelake.sources.csv import csv_writer, read_csv_text, read_trip_csv, read_zone_csv
@@ -117,3 +119,9 @@ def test_raw_copies_are_byte_for_byte_and_listed(spark, tmp_path):
         (name, len(content), hashlib.sha256(content).hexdigest())
         for name, content in contents.items()
     ]
+
+
+def test_a_download_that_breaks_off_never_takes_its_name(tmp_path):
+    with pytest.raises(OSError, match="after 3 of 10 bytes"):
+        raw._save(io.BytesIO(b"abc"), f"file:{tmp_path}", "trips.parquet", min_length=10)
+    assert all(file.name.startswith(".") for file in tmp_path.iterdir())
