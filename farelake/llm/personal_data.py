@@ -62,8 +62,11 @@ def sanitise(
     carriers = materialize(scanned.where("size(entities) > 0").withColumn("digest", sha256(text)))
     near = materialize(_terms_near_entities(carriers, reach))
     revealing = materialize(_revealing_terms(rows, near, alpha, min_support, generalise))
+    # A term near several entities is removed if any of them forbids its broader form.
     swaps = materialize(
         near.join(revealing, ["entity", "term"])
+        .groupBy("digest", "term")
+        .agg(F.min("replacement").alias("replacement"))
         .groupBy("digest")
         .agg(F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("swaps"))
     )
