@@ -4,16 +4,16 @@ A block counts for as much text as its slot holds on the site's average page, le
 template text. A short article thus still outweighs a long sidebar.
 """
 
+import re
 from collections.abc import Iterator
 
 from farelake.llm.markup import HEADINGS, PROSE_TAGS, TEXT, Node
 from farelake.llm.wrappers import Term, matched
 
-# Markup can mislead, as when a form wraps a whole page, so it only shifts the weights.
-_FURNITURE_WEIGHT = 0.01
 _ARTICLE_WEIGHT = 5
 _PROSE_SHARE = 0.25
 _MENU_LINK_SHARE = 0.8
+_MAY_HAVE_A_TITLE = re.compile("^(aside|footer|nav)|banner|header|masthead")
 
 
 class _Part:
@@ -22,14 +22,15 @@ class _Part:
     def __init__(self, term: Term, node: Node):
         self.term, self.node = term, node
         self.parts = [_Part(*pair) for pair in matched(term, node)] if node.children else []
-        self.weight = sum(part.weight for part in self.parts)
-        if node.tag == TEXT and not term.is_template_text:
-            self.weight = (term.chars - term.linked_chars) / term.seen
-        if node.furniture:
-            self.weight *= _FURNITURE_WEIGHT
         self.has_title = (node.tag == "h1" and not self.opens_with_template_text()) or any(
-            part.has_title and not part.node.furniture for part in self.parts
+            part.has_title and not part.furniture for part in self.parts
         )
+        # Markup can mislead, as when a form wraps a whole page. The page's own title shows that.
+        misnamed = self.has_title and (node.tag == "h1" or not _MAY_HAVE_A_TITLE.search(node.label))
+        self.furniture = node.furniture and not misnamed
+        self.weight = 0 if self.furniture else sum(part.weight for part in self.parts)
+        if node.tag == TEXT and not term.is_template_text:
+            self.weight = (term.chars - term.linked_chars) / term.seen
 
     def claim(self) -> float:
         """How strongly it seems to hold the article."""
@@ -48,8 +49,6 @@ def article_blocks(wrapper: Term, page: Node) -> list[str]:
     while body := _narrower(region):
         if body.has_title:
             titles = []
-        elif body.node.furniture:
-            break
         else:
             before = region.parts[: region.parts.index(body)]
             titles = [title for part in before for title in _titles(part, declared)][-1:] or titles
@@ -79,7 +78,7 @@ def _titles(part: _Part, declared: bool) -> Iterator[_Part]:
     """The top headings in a part. Inside a declared article, its own header may hold them."""
     if part.node.tag == "h1" and part.has_title:
         yield part
-    elif not part.node.furniture or declared and "header" in part.node.label:
+    elif not part.furniture or declared and "header" in part.node.label:
         for inner in part.parts:
             yield from _titles(inner, declared)
 
@@ -90,7 +89,7 @@ def _blocks(part: _Part, declared: bool, in_heading: bool = False) -> Iterator[s
         is_menu = not in_heading and term.linked_chars >= _MENU_LINK_SHARE * term.chars
         if not is_menu and not term.is_template_text:
             yield node.text
-    elif node.furniture and node.tag != "h1":
+    elif part.furniture:
         for title in _titles(part, declared):
             yield from _blocks(title, declared)
     # A box under a fixed caption, such as "Comments" or "Advertisement", is the site's.

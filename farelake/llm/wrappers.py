@@ -161,15 +161,22 @@ def _aligned(ours: list[Term], theirs: list[Term]) -> list[Term]:
     left, right = _folded(ours, loop_of), _folded(theirs, loop_of)
 
     keys = ([key for key, _ in side] for side in (left, right))
-    terms = []
+    terms, unmatched = [], (set(), set())
     for outcome, *bounds in SequenceMatcher(None, *keys, autojunk=False).get_opcodes():
         some, others = left[bounds[0] : bounds[1]], right[bounds[2] : bounds[3]]
         if outcome == "equal":
             terms += [generalise(one, other) for (_, one), (_, other) in zip(some, others)]
         else:
-            for _, term in some + others:
-                term.optional = True
-                terms.append(term)
+            for labels_of_side, side in zip(unmatched, (some, others)):
+                for _, term in side:
+                    labels_of_side.update(_labels(term.members))
+                    term.optional = True
+                    terms.append(term)
+    # Without unions, only a repeat can say that two things come in either order.
+    reordered = [{label} for label in sorted(unmatched[0] & unmatched[1])]
+    if reordered:
+        loops = [*reordered, *map(set, set(loop_of.values()))]
+        terms = [term for _, term in _folded(terms, _closed(loops, [terms]))]
     return terms
 
 
