@@ -17,7 +17,12 @@ from farelake.llm.words import distinct, per_text, plain_words
 from farelake.runtime import materialize
 
 _MIN_TEXTS_PER_WORD = 2
+# Only the root of the logarithm of the vocabulary's size matters, so a rough guess will do.
+_NEW_WORDS_PER_TEXT = 50
 _FILTER_BITS = 20
+# How fast a word's penalty falls as its evidence passes what chance would give, and how far.
+_EVIDENCE_POWER = 6
+_LIGHTEST_PENALTY = 0.01
 
 
 @dataclass(frozen=True)
@@ -41,17 +46,22 @@ def fit_severity_model(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_words: int = 1024,
-    penalty: float = 0.2,
+    penalty: float = 0.1,
 ) -> SeverityModel:
     """Learn from `labels`, which holds `doc_id` and a whole-number `label`; 0 means harmless.
 
     Any number of grades will do. At most `max_examples` documents are used, chosen by hash. Spark
     picks the `max_words` words that go most with high grades, and only the places of those are
-    fetched for the fit. `penalty` is the L1 penalty on the weights. With one grade only, every
-    text gets that grade, and with no labelled document grade 0.
+    fetched for the fit. `penalty` is the ridge penalty on a word whose evidence is as strong as
+    chance gives once among all words. With one grade only, every text gets that grade, and with no
+    labelled document grade 0.
     """
     sample = materialize(labelled_sample(docs, labels, max_examples))
-    vocabulary = _telling_words(sample, max_words)
+    counts = dict(sample.groupBy("label").count().collect())
+    if len(counts) < 2:
+        nothing = np.zeros(0)
+        return SeverityModel(nothing.view(np.uint64), nothing, nothing, np.array([*counts] or [0]))
+    vocabulary, evidence = _telling_words(sample, counts, max_words)
 
     def known_words(texts: pa.Array) -> pa.Array:
         text, word = _occurrences(texts, vocabulary)
@@ -61,13 +71,10 @@ def fit_severity_model(
     rows = sample.select("draw", "label", per_text(known_words, "array<int>").alias("words"))
     table = rows.toArrow().sort_by("draw")
     grades, levels = np.unique(table["label"].to_numpy(), return_inverse=True)
-    if len(grades) < 2:
-        only = grades if len(grades) else np.zeros(1, np.int32)
-        return SeverityModel(vocabulary[:0], np.zeros(0), np.zeros(0), only)
-
     words = table["words"].combine_chunks()
     occurrences = words.value_parent_indices().to_numpy(), words.flatten().to_numpy()
-    weights, thresholds = _fit(*occurrences, levels, len(vocabulary), penalty)
+    penalties = penalty * np.maximum(evidence**-_EVIDENCE_POWER, _LIGHTEST_PENALTY)
+    weights, thresholds = _fit(*occurrences, levels, penalties)
     return SeverityModel(vocabulary, weights, thresholds, grades)
 
 
@@ -104,19 +111,35 @@ def _distinct_words() -> Column:
     return per_text(hashes, "array<bigint>")
 
 
-def _telling_words(sample: DataFrame, max_words: int) -> np.ndarray:
-    """The words whose texts lie the most standard errors above the mean grade."""
-    mean = sample.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
-    excess = (F.sum("label") - mean * F.count("*")) / F.sqrt(F.count("*"))
+def _telling_words(
+    sample: DataFrame, counts: dict[int, int], max_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The words whose texts are the most standard errors too often above some grade, by hash.
+
+    With each comes that number as a share of the largest that chance gives among so many words.
+    `counts` holds the texts of each grade.
+    """
+    total, texts = sum(counts.values()), F.count("*")
+
+    def excess_above(grade: int) -> Column:
+        share = sum(count for other, count in counts.items() if other > grade) / total
+        error = F.sqrt((texts + _MIN_TEXTS_PER_WORD) * share * (1 - share))
+        return (F.count_if(F.col("label") > grade) - share * texts) / error
+
+    excess = F.array_max(F.array(*map(excess_above, sorted(counts)[:-1])))
     best = (
         sample.select("label", F.explode(_distinct_words()).alias("word"))
         .groupBy("word")
-        .agg(F.count("*").alias("texts"), excess.alias("excess"))
+        .agg(texts.alias("texts"), excess.alias("excess"))
         .where(f"texts >= {_MIN_TEXTS_PER_WORD} AND excess > 0")
         .orderBy(F.desc("excess"), "word")
         .limit(max_words)
+        .toArrow()
     )
-    return np.sort(np.array([row.word for row in best.collect()], np.int64).view(np.uint64))
+    by_chance = np.sqrt(2 * np.log(total * _NEW_WORDS_PER_TEXT))
+    words = best["word"].to_numpy().view(np.uint64)
+    order = words.argsort()
+    return words[order], best["excess"].to_numpy()[order] / by_chance
 
 
 def _occurrences(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,14 +155,14 @@ def _occurrences(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _fit(
-    text: np.ndarray, word: np.ndarray, levels: np.ndarray, words: int, penalty: float
+    text: np.ndarray, word: np.ndarray, levels: np.ndarray, penalties: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest penalised likelihood.
 
-    Each weight is the square of a parameter, which keeps it positive and makes its L1 penalty
-    smooth. Each gap between thresholds is the exponential of one, which keeps them in order.
+    Each weight is the square of a parameter, which keeps it positive. Each gap between thresholds
+    is the exponential of one, which keeps them in order.
     """
-    cuts = levels.max()
+    words, cuts = len(penalties), levels.max()
 
     def unpacked(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return point[:words] ** 2, np.cumsum([point[words], *np.exp(point[words + 1 :])])
@@ -154,10 +177,10 @@ def _fit(
         loss = (np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(width)).sum()
         by_upper = -sigmoid(-upper) - (1 - width) / width
         by_lower = sigmoid(lower) + (1 - width) / width
-        by_weight = np.bincount(word, -(by_upper + by_lower)[text], words) + penalty
+        by_weight = np.bincount(word, -(by_upper + by_lower)[text], words) + 2 * penalties * weights
         by_threshold = np.bincount(levels, by_upper)[:-1] + np.bincount(levels, by_lower)[1:]
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * [1, *np.exp(point[words + 1 :])]
         gradient = np.concatenate([2 * point[:words] * by_weight, by_gap])
-        return loss + penalty * weights.sum(), gradient
+        return loss + penalties @ weights**2, gradient
 
     return unpacked(minimise(objective, np.concatenate([np.full(words, 0.1), np.zeros(cuts)])))
