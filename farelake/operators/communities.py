@@ -1,123 +1,105 @@
-"""Groups of nodes with high weighted modularity.
+"""Groups of nodes with high weighted modularity: the Louvain method (Blondel et al.), by joins."""
 
-A small graph (see `graphs`) gets the Louvain method of Blondel et al. (2008). A larger one gets
-its first phase, the moves of single nodes, as joins.
-"""
+from collections.abc import Iterator
+from itertools import count
 
-from itertools import count, pairwise
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.graphs import EdgeArrays, Graph
-from farelake.operators.winners import last_per_key
-from farelake.runtime import materialize
-
-# Each node weighs every label, so a sweep in memory takes the square of this many steps at most.
-_LOUVAIN_NODES = 20_000
+from farelake.operators.graphs import Graph
+from farelake.runtime import materialize, materialize_measured
 
 
-def communities(graph: Graph, start: DataFrame, min_gain: float = 1e-4) -> DataFrame:
+def communities(graph: Graph, start: DataFrame, min_gain: float = 1e-9) -> DataFrame:
     """Each `node`'s `community`, named after its smallest node.
 
     The graph has every edge in both directions and no loops. `start` gives nodes a text `label`
     each; a node without one starts alone. The result is never worse than that grouping, and no
-    move of a single node raises its modularity by more than `min_gain`.
+    move of a single node or merger of two groups raises its modularity by more than `min_gain`.
     """
-    groups = graph.nodes.join(start, "node", "left").selectExpr(
-        "node", "nvl(concat('given ', label), concat('alone ', node)) AS label"
-    )
-    if (edges := graph.arrays) is None or len(edges.ids) > _LOUVAIN_NODES:
-        groups = _move_by_joins(graph, groups, min_gain)
-    else:
-        labels = groups.toArrow().sort_by("node")["label"].to_numpy()
-        given = np.unique(labels, return_inverse=True)[1]
-        shares = edges._replace(weight=edges.weight / edges.weight.sum())
-        found = [_louvain(shares, first) for first in (given, np.arange(len(given)))]
-        groups = graph.per_node("label", max(found, key=lambda each: _modularity(shares, each)))
-    names = groups.groupBy("label").agg(F.min("node").alias("community"))
-    return groups.join(names, "label").select("node", "community")
-
-
-def _modularity(shares: EdgeArrays, groups: np.ndarray) -> float:
-    inside = shares.weight[groups[shares.source] == groups[shares.target]].sum()
-    return inside - (shares.sum_by(groups[shares.source], shares.weight) ** 2).sum()
-
-
-def _louvain(shares: EdgeArrays, groups: np.ndarray) -> np.ndarray:
-    """Move single nodes and then whole groups, in turn, until neither helps."""
-    while True:
-        groups = _move_nodes(shares, groups)
-        merged = EdgeArrays.of(groups[shares.source], groups[shares.target], shares.weight)
-        joined = _move_nodes(merged, merged.ids)
-        if len(np.unique(joined)) == len(merged.ids):
-            return groups
-        groups = joined[groups]
-
-
-def _move_nodes(shares: EdgeArrays, groups: np.ndarray) -> np.ndarray:
-    groups, degrees = groups.copy(), shares.sum_by(shares.source, shares.weight)
-    volumes = shares.sum_by(groups, degrees)
-    links = np.where(shares.source == shares.target, 0, shares.weight)
-    bounds = shares.source.searchsorted(np.arange(len(groups) + 1))
-    moved = True
-    while moved:
-        moved = False
-        for node, (first, end) in enumerate(pairwise(bounds)):
-            own = groups[node]
-            volumes[own] -= degrees[node]
-            # What the node adds to modularity in each group; an unused label is a new group.
-            linked = shares.sum_by(groups[shares.target[first:end]], links[first:end])
-            benefit = linked - degrees[node] * volumes
-            if benefit.max() > benefit[own] + 1e-12:
-                groups[node], moved = benefit.argmax(), True
-            volumes[groups[node]] += degrees[node]
-    return np.unique(groups, return_inverse=True)[1]
-
-
-def _move_by_joins(graph: Graph, groups: DataFrame, min_gain: float) -> DataFrame:
-    total = graph.edges.selectExpr("sum(weight)").first()[0]
-    edges = graph.edges.withColumn("weight", F.col("weight") / total)
-    degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    nodes = materialize(groups.join(degrees, "node"))
-    for step in count():
-        moves = materialize(_best_moves(edges, nodes, step).where(F.col("gain") > min_gain))
-        if moves.isEmpty():
-            return nodes
-        # Gains add up only for moves that share no group, so a move must be the best in both.
-        claims = moves.selectExpr("*", "explode(array(label, destination)) AS claimed")
-        granted = (
-            last_per_key(claims, ["claimed"], ["gain", "node"])
-            .groupBy("node", "destination")
-            .count()
-            .where("count = 2")
+    edges = graph.edges.withColumn("weight", F.col("weight") / (graph.total_weight or 1))
+    label = "nvl(concat('given ', label), concat('alone ', node)) AS label"
+    nodes = materialize(_degrees(edges).join(start, "node", "left").selectExpr("node", "degree", label))
+    sweeps = count()
+    while graph.total_weight:
+        nodes = _moved(edges, nodes, min_gain, sweeps)
+        between = materialize(_between_groups(edges, nodes))
+        groups = _degrees(between).withColumn("label", F.col("node"))
+        merged = _moved(between, groups, min_gain, sweeps)
+        if merged is groups:
+            break
+        renamed = nodes.withColumnRenamed("label", "group")
+        nodes = renamed.join(merged.selectExpr("node AS group", "label"), "group").drop("group")
+    names = nodes.groupBy("label").agg(F.min("node").alias("community"))
+    return nodes.join(materialize(names), "label").select("node", "community")
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+
+
+def _between_groups(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The graph whose nodes are the groups; what stays inside a group becomes a loop."""
+    for end in ("source", "target"):
+        labelled = edges.join(nodes.selectExpr(f"node AS {end}", "label"), end)
+        edges = labelled.withColumn(end, F.col("label")).drop("label")
+    return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+
+
+def _moved(edges: DataFrame, nodes: DataFrame, min_gain: float, sweeps: Iterator[int]) -> DataFrame:
+    """The nodes once none gains by moving; the very same DataFrame if none had to.
+
+    All that gain move at once. Such moves can spoil each other, so a sweep that does not raise
+    modularity is tried again with fewer of them. The best move is always made, and gains alone.
+    """
+
+    def judged(grouping: DataFrame) -> tuple[DataFrame, dict]:
+        return materialize_measured(
+            _best_moves(edges, grouping, next(sweeps)),
+            modularity=F.expr("sum(staying) / 2"),
+            gain=F.max("gain"),
+            mover=F.max_by("node", F.struct("gain", "node")),
         )
-        moved = nodes.join(granted, "node", "left")
-        nodes = materialize(moved.selectExpr("node", "nvl(destination, label) AS label", "degree"))
+
+    (moves, now), one_in = judged(nodes), 1
+    while now["gain"] > min_gain:
+        is_drawn = F.xxhash64("node", F.lit(next(sweeps))) % one_in == 0
+        goes = (F.col("gain") > min_gain) & (is_drawn | (F.col("node") == now["mover"]))
+        label = F.when(goes, F.col("destination")).otherwise(F.col("label"))
+        tried = moves.select("node", "degree", label.alias("label"))
+        next_moves, then = judged(tried)
+        if then["modularity"] > now["modularity"] + min_gain / 2:
+            nodes, moves, now, one_in = tried, next_moves, then, max(one_in // 2, 1)
+        else:
+            one_in *= 4
+    return nodes
 
 
-def _best_moves(edges: DataFrame, nodes: DataFrame, step: int) -> DataFrame:
-    """Each node's best `destination`, a neighbour's group or a new one, and the `gain` there."""
-    volumes = materialize(
-        nodes.groupBy(F.col("label").alias("destination")).agg(F.sum("degree").alias("volume"))
+def _best_moves(edges: DataFrame, nodes: DataFrame, sweep: int) -> DataFrame:
+    """Each node's best `destination`, a neighbour's group or a new one, and the `gain` there.
+
+    `staying` is what its own group gives it; half their sum is the modularity, but for a constant.
+    """
+    volumes = nodes.groupBy(F.col("label").alias("destination")).agg(F.expr("sum(degree) AS volume"))
+    neighbours = edges.where("source <> target").join(
+        nodes.selectExpr("node AS target", "label AS destination"), "target"
     )
-    neighbours = edges.join(nodes.selectExpr("node AS target", "label AS destination"), "target")
-    own_and_new = f"explode(array(label, concat('new {step} ', node))) AS destination"
+    own_and_new = f"explode(array(label, concat('new {sweep} ', node))) AS destination"
     options = (
         neighbours.selectExpr("source AS node", "destination", "weight")
         .unionByName(nodes.selectExpr("node", own_and_new, "0D AS weight"))
         .groupBy("node", "destination")
         .agg(F.sum("weight").alias("links"))
         .join(nodes, "node")
-        .join(volumes, "destination", "left")
+        .join(materialize(volumes), "destination", "left")
     )
     others = "nvl(volume, 0) - if(destination = label, degree, 0)"
     return (
         options.withColumn("benefit", F.expr(f"2 * (links - degree * ({others}))"))
-        .groupBy("node", "label")
+        .groupBy("node", "label", "degree")
         .agg(
-            F.expr("max_by(destination, struct(benefit, destination)) AS destination"),
-            F.expr("max(benefit) - max(benefit) FILTER (WHERE destination = label) AS gain"),
+            F.expr("max(struct(benefit, destination)) AS best"),
+            F.expr("max(benefit) FILTER (WHERE destination = label) AS staying"),
         )
+        .selectExpr("* EXCEPT (best)", "best.destination", "best.benefit - staying AS gain")
     )

@@ -1,141 +1,95 @@
-"""Weighted graphs, with PageRank and shortest paths.
+"""Weighted graphs, with PageRank and shortest paths by repeated joins."""
 
-Trips are always reduced to edges on the cluster. A city has a few hundred zones, so what is left
-normally fits in small arrays, where iterating costs milliseconds and not a Spark job a step. The
-edge count is checked first, and a larger graph is iterated with joins.
-"""
-
-from collections.abc import Iterator
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.runtime import materialize
-
-# 24 MB as arrays.
-SMALL_EDGES = 1_000_000
-
-
-class EdgeArrays(NamedTuple):
-    """A small graph's edges, sorted by source. Their ends are positions in the sorted `ids`."""
+from farelake.runtime import materialize, materialize_measured, shuffle_width
 
-    ids: np.ndarray
-    source: np.ndarray
-    target: np.ndarray
-    weight: np.ndarray
-
-    @classmethod
-    def of(cls, source: np.ndarray, target: np.ndarray, weight: np.ndarray) -> "EdgeArrays":
-        """From edges between any node ids, in any order."""
-        ids, order = np.union1d(source, target), np.lexsort((target, source))
-        ends = (ids.searchsorted(end[order]) for end in (source, target))
-        return cls(ids, *ends, weight[order].astype(float))
-
-    def sum_by(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Each node's sum of the values that are listed for it."""
-        return np.bincount(nodes, values, minlength=len(self.ids))
+_STEPS_PER_JOB = 8
 
 
 class Graph:
-    """Directed edges (`source`, `target`, `weight`) between bigint nodes, one per pair at most.
+    """Directed edges (`source`, `target`, `weight`) between bigint nodes, one per pair at most."""
 
-    `arrays` holds them too if there are at most `small_edges`, and is None otherwise.
-    """
-
-    def __init__(self, edges: DataFrame, small_edges: int = SMALL_EDGES):
-        self.edges = materialize(edges.select("source", "target", "weight"))
+    def __init__(self, edges: DataFrame):
+        self.edges, totals = materialize_measured(
+            edges.select("source", "target", "weight"), weight=F.sum("weight")
+        )
+        self.total_weight = totals["weight"] or 0
         self.nodes = self.edges.selectExpr("explode(array(source, target)) AS node").distinct()
-        self.arrays = None
-        if self.edges.count() <= small_edges:
-            self.arrays = EdgeArrays.of(*(column.to_numpy() for column in self.edges.toArrow()))
 
-    def per_node(self, name: str, values: np.ndarray) -> DataFrame:
-        """One value for each `node` of a small graph."""
-        table = pa.table({"node": self.arrays.ids, name: values})
-        return self.edges.sparkSession.createDataFrame(table)
 
-
-def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each `node`'s `score`: the long-run share of time that a random walker spends there.
 
     With probability `damping` the walker follows an edge, chosen by weight. Otherwise, and always
-    from a node without edges, it jumps to any node.
+    from a node without edges, it jumps to any node. The walk ends when several steps together move
+    less than `tolerance` of the scores.
     """
-    if (edges := graph.arrays) is None:
-        return _page_rank_by_joins(graph, damping, tolerance)
-    chance = damping * edges.weight / edges.sum_by(edges.source, edges.weight)[edges.source]
-    even = np.ones(len(edges.ids)) / len(edges.ids)
-    scores, change = even, 1.0
-    while change > tolerance:
-        inflow = edges.sum_by(edges.target, scores[edges.source] * chance)
-        previous, scores = scores, inflow + (1 - inflow.sum()) * even
-        change = np.abs(scores - previous).sum()
-    return graph.per_node("score", scores)
-
-
-def _page_rank_by_joins(graph: Graph, damping: float, tolerance: float) -> DataFrame:
-    outgoing = graph.edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    steps = materialize(
-        graph.edges.join(materialize(outgoing), "source").selectExpr(
-            "source AS node", "target", f"{damping}D * weight / outgoing AS chance"
+    moves = materialize(_moves(graph, damping))
+    scores = moves.where("place.is_hub").selectExpr("next AS place", "chance AS score")
+    while True:
+        later = scores
+        for _ in range(_STEPS_PER_JOB):
+            arrivals = later.join(moves, "place").groupBy(F.col("next").alias("place"))
+            later = arrivals.agg(F.expr("sum(score * chance) AS score"))
+        compared, totals = materialize_measured(
+            later.join(scores.toDF("place", "before"), "place"),
+            change=F.expr("sum(abs(score - before))"),
+            on_nodes=F.expr("sum(if(place.is_hub, 0, score))"),
         )
+        scores = compared.drop("before")
+        if totals["change"] <= tolerance or not totals["on_nodes"]:
+            share = (F.col("score") / totals["on_nodes"]).alias("score")
+            return scores.where("NOT place.is_hub").select("place.node", share)
+
+
+def _moves(graph: Graph, damping: float) -> DataFrame:
+    """The `chance` of going from each `place` to each `next` one.
+
+    Jumps pass through an extra place, the hub, so that a step is one join and needs no total over
+    all nodes. The walker may linger there, which keeps it from swinging between hub and nodes for
+    ever. Neither changes the nodes' shares among themselves.
+    """
+
+    def place(node: str) -> str:
+        return f"named_struct('is_hub', {node} IS NULL, 'node', nvl({node}, 0))"
+
+    outgoing = materialize(
+        graph.edges.selectExpr("stack(2, source, weight, target, NULL) AS (source, weight)")
+        .groupBy("source")
+        .agg(F.sum("weight").alias("outgoing"))
+    )
+    along_edges = graph.edges.join(outgoing, "source").selectExpr(
+        "source", "target", f"{damping}D * weight / outgoing AS chance"
+    )
+    to_hub = f"source, NULL, if(outgoing IS NULL, 1, 1 - {damping}D)"
+    from_hub = f"NULL, source, 0.5D / {max(outgoing.count(), 1)}"
+    lingering = graph.edges.sparkSession.sql("SELECT NULL, NULL, 0.5D")
+    return (
+        along_edges.union(outgoing.selectExpr(f"stack(2, {to_hub}, {from_hub})"))
+        .union(lingering)
+        .selectExpr(f"{place('source')} AS place", f"{place('target')} AS next", "chance")
     )
-    count = graph.nodes.count()
-    scores, change = graph.nodes.withColumn("score", F.lit(1 / count)), 1.0
-    while change > tolerance:
-        flows = steps.join(scores, "node").selectExpr("target AS node", "score * chance AS inflow")
-        summed = materialize(
-            flows.unionByName(scores, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.expr("nvl(sum(inflow), 0) AS inflow"), F.expr("max(score) AS previous"))
-        )
-        jump = (1 - summed.selectExpr("sum(inflow)").first()[0]) / count
-        summed = summed.withColumn("score", F.col("inflow") + jump)
-        change = summed.selectExpr("sum(abs(score - previous))").first()[0]
-        scores = summed.select("node", "score")
-    return scores
 
 
 def shortest_paths(graph: Graph) -> DataFrame:
     """The least total weight, as `length`, from each `source` to each other `target` it reaches."""
-    if graph.arrays is None:
-        return _shortest_paths_by_joins(graph)
-    ids, source, target, weight = graph.arrays
-    leaving, first_edges = np.unique(source, return_index=True)
-
-    def paths_to(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for goal in (node for batch in batches for node in batch["node"].to_pylist()):
-            lengths = np.where(ids == goal, 0.0, np.inf)
-            while True:
-                offers = np.minimum.reduceat(weight + lengths[target], first_edges)
-                if not (shorter := offers < lengths[leaving]).any():
-                    break
-                lengths[leaving[shorter]] = offers[shorter]
-            reaching = np.isfinite(lengths) & (ids != goal)
-            goals = np.full(reaching.sum(), goal)
-            yield pa.record_batch(
-                {"source": ids[reaching], "target": goals, "length": lengths[reaching]}
-            )
-
-    nodes = graph.nodes.repartition(graph.edges.sparkSession.sparkContext.defaultParallelism)
-    return nodes.mapInArrow(paths_to, "source bigint, target bigint, length double")
-
-
-def _shortest_paths_by_joins(graph: Graph) -> DataFrame:
+    width = shuffle_width(graph.edges.sparkSession)
     onward = graph.edges.selectExpr("source AS target", "target AS next", "weight")
     known = improved = graph.edges.selectExpr("source", "target", "double(weight) AS length")
-    # Only a path that has just become shorter can make another one shorter.
-    while not improved.isEmpty():
-        longer = improved.join(onward, "target").where("source <> next")
+    is_shorter = F.expr("before IS NULL OR length < before")
+    while True:
+        # Only a path that has just become shorter can make another one shorter. Each is offered
+        # along many edges, so even a few are shared among all cores.
+        longer = improved.repartition(width, "source").join(onward, "target")
         offers = longer.selectExpr("source", "next AS target", "length + weight AS offer")
-        merged = materialize(
-            known.unionByName(offers, allowMissingColumns=True)
+        merged, totals = materialize_measured(
+            known.unionByName(offers.where("source <> target"), allowMissingColumns=True)
             .groupBy("source", "target")
-            .agg(F.expr("min(length) AS before"), F.expr("min(nvl(length, offer)) AS length"))
+            .agg(F.expr("min(length) AS before"), F.expr("min(nvl(length, offer)) AS length")),
+            improved=F.count_if(is_shorter),
         )
-        known = merged.drop("before")
-        improved = merged.where("before IS NULL OR length < before").drop("before")
-    return known
+        known, improved = merged.drop("before"), merged.where(is_shorter).drop("before")
+        if not totals["improved"]:
+            return known

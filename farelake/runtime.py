@@ -4,9 +4,10 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from farelake.files import OwnFolder
 
@@ -27,8 +28,13 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """For a local master only, whose tasks all see this machine's disk."""
+    return f"file:{tempfile.mkdtemp(prefix='farelake-')}"
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -46,6 +52,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
 
 
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, together with the named aggregates of all rows, from the same job."""
+    seen = Observation()
+    observed = rows.observe(seen, *(value.alias(name) for name, value in aggregates.items()))
+    return materialize(observed), seen.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several outputs are written from them."""

@@ -1,4 +1,4 @@
-"""The zone network against plain matrix arithmetic, both in memory and with joins."""
+"""The zone network against plain matrix arithmetic."""
 
 from itertools import permutations
 
@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from farelake.operators.communities import communities
-from farelake.operators.graphs import SMALL_EDGES, Graph, page_rank, shortest_paths
+from farelake.operators.graphs import Graph, page_rank, shortest_paths
 from farelake.reports.duckdb_sql import ROUTE_DURATION_PERCENTILES
 from farelake.reports.network import zone_communities, zone_flow_rank, zone_travel_times
 from farelake.sources.duckdb_sql import HAS_ROUTE, TRIPS
@@ -45,10 +45,10 @@ def modularity(weights, labels) -> float:
     return (weights - expected)[labels[:, None] == labels].sum() / weights.sum()
 
 
-@pytest.fixture(params=[SMALL_EDGES, 1], ids=["arrays", "joins"])
-def graph_of(spark, request):
+@pytest.fixture
+def graph_of(spark):
     columns = "source bigint, target bigint, weight bigint"
-    return lambda edges: Graph(spark.createDataFrame(edges, columns), small_edges=request.param)
+    return lambda edges: Graph(spark.createDataFrame(edges, columns))
 
 
 def test_page_rank_with_a_loop_a_dead_end_and_an_unreached_node(graph_of):
@@ -72,6 +72,22 @@ def test_communities_separate_two_cliques_from_a_poor_start(spark, graph_of):
     assert rows_of(found) == [(1, 1), (2, 1), (3, 1), (7, 7), (8, 7), (9, 7)]
 
 
+def test_communities_pair_up_the_triangles_of_a_long_ring(spark, graph_of):
+    inside = [(3 * n + a, 3 * n + b, 1) for n in range(30) for a, b in permutations(range(3), 2)]
+    ring = [(*ends, 1) for n in range(30) for ends in permutations((3 * n, (3 * n + 4) % 90))]
+    start = spark.range(90).selectExpr("id AS node", "string(id div 3) AS label")
+    labels = [label for _, label in rows_of(communities(graph_of(inside + ring), start))]
+    weights = as_matrix(inside + ring)[1]
+    assert len(set(labels)) <= 15
+    assert modularity(weights, labels) > modularity(weights, [n // 3 for n in range(90)])
+
+
+def test_a_graph_without_edges_has_no_results(spark, graph_of):
+    graph, no_start = graph_of([]), spark.createDataFrame([], "node bigint, label string")
+    results = page_rank(graph), shortest_paths(graph), communities(graph, no_start)
+    assert [result.count() for result in results] == [0, 0, 0]
+
+
 def test_zone_ranks(spark, data_dir):
     routes = sql_rows(ROUTE_TRIPS, data_dir)
     (zones, trips), scores = as_matrix(routes), long_walk(routes)
