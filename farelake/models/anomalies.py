@@ -78,7 +78,8 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
     scored = cells = _with_cells(trips)
     surprises = materialize(_surprises(cells))
     for name in _ASPECTS:
-        of_aspect = surprises.where(F.col("aspect") == name).drop("aspect")
+        # Stored by itself, an aspect has its own size, which decides whether it is broadcast.
+        of_aspect = materialize(surprises.where(F.col("aspect") == name).drop("aspect"))
         keys = [f"{name}_context", f"{name}_value"]
         scored = scored.join(of_aspect.toDF(*keys, f"{name}_surprise"), keys, "left")
     # With squares, one glaring aspect outweighs several that are only a little unusual.

@@ -6,6 +6,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# As a learner's number of steps: it stops only once it has converged.
+NO_LIMIT = 2**31 - 1
+
 
 def bounded(value: str, low: float, high: float, otherwise: float | str) -> str:
     """SQL for a value clamped to a range, with a stand-in for null and NaN."""

@@ -29,9 +29,7 @@ _PRIOR_TRIPS = 20
 def forecast_demand(history: DataFrame, weather: DataFrame, days: Sequence[date]) -> DataFrame:
     """`predicted_trips` for each zone of a gap-free daily history, on consecutive later days."""
     zone = Window.partitionBy("pulocationid")
-    # One parade or doubled delivery should not set a zone's level for a month.
-    usual = F.least("trips", 4 * F.median("trips").over(zone) + 10)
-    history = materialize(history.withColumn("trips", usual))
+    history = materialize(history)
     factors = _city_factors(history, weather, days)
 
     levels = (

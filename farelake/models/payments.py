@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.models.features import bounded, vector
+from farelake.models.features import NO_LIMIT, bounded, vector
 from farelake.operators.conform import FARTHEST_MILES, card_payments, delivered_for
 from farelake.runtime import materialize, scratch_folder
 from farelake.schema import CARD_PAYMENT, CHARGES, PICKUP
@@ -69,7 +69,11 @@ def predict_tipping(training: DataFrame, trips: DataFrame) -> DataFrame:
         outputCol="features",
     )
     learner = LogisticRegression(
-        weightCol="weight", regParam=_TIP_PRIOR / seen, standardization=False, maxIter=30, tol=1e-4
+        weightCol="weight",
+        regParam=_TIP_PRIOR / seen,
+        standardization=False,
+        maxIter=NO_LIMIT,
+        tol=1e-4,
     )
     # A freshly fitted model drags its session into every task; a stored one is only its weights.
     path = f"{scratch_folder(trips.sparkSession, 'model')}/tipping"

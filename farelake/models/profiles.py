@@ -7,12 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.models.features import NO_LIMIT
 from farelake.runtime import materialize
 from farelake.schema import PICKUP
 from farelake.sources import dataset
 
 _SEEDS = range(20)
-_MOST_STEPS = 1000
 
 
 def cluster_profiles(rows: DataFrame, clusters: int) -> DataFrame:
@@ -25,7 +25,7 @@ def cluster_profiles(rows: DataFrame, clusters: int) -> DataFrame:
         return rows.selectExpr("*", "0 AS cluster", "0D AS centre_distance")
     points = rows.withColumn("features", array_to_vector("profile"))
     for seed in _SEEDS:
-        learner = KMeans(k=wanted, seed=seed, initSteps=2 + seed, tol=1e-12, maxIter=_MOST_STEPS)
+        learner = KMeans(k=wanted, seed=seed, initSteps=2 + seed, tol=1e-12, maxIter=NO_LIMIT)
         model = learner.setPredictionCol("cluster").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             centres = json.dumps([centre.tolist() for centre in model.clusterCenters()])

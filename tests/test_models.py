@@ -87,6 +87,19 @@ def test_the_forecast_needs_no_weather_and_never_sees_the_coming_month(spark, tm
     assert values_of(forecast, "actual_trips") == [0] * 30 + [500]
 
 
+def test_a_zone_that_is_busy_only_at_weekends_keeps_its_level(spark, tmp_path):
+    days = [at("2021-02-01") + timedelta(days=n) for n in range(59)]
+    steady = [trip(0, day) for day in days for _ in range(200)]
+    stadium = [trip(0, day, pulocationid=9) for day in days if day.weekday() > 4 for _ in range(100)]
+    data_dir = write_tables(tmp_path, trip_records=steady + stadium)
+    forecast = forecast_zone_demand(spark, data_dir).toPandas()
+    busy = forecast[(forecast.pulocationid == 9) & (forecast.actual_trips > 0)]
+    assert busy.predicted_trips.between(90, 110).all()
+    baseline = forecast.pulocationid.map({2: 200, 9: 800 / 28})
+    error = np.linalg.norm(forecast.actual_trips - forecast.predicted_trips)
+    assert error <= 0.9 * np.linalg.norm(forecast.actual_trips - baseline)
+
+
 def test_durations_halve_the_error_of_the_median(spark, larger_data):
     result = predict_trip_duration(spark, larger_data).toPandas()
     plausible = f"{GOOD_DISTANCE} AND {GOOD_DURATION}"
