@@ -10,20 +10,22 @@ VALID = "valid"
 
 # Spark stops reading after the first JSON value, so the payload is put in a list with a seal. Only
 # one complete object, with nothing after it, leaves the seal as the second and last element.
-# `daily` is a variant because a typed schema would quietly turn the text "1.5" into a number.
-_PARSED = """
+_SEALED = """
     from_json(
         concat('[', payload, ',{"seal":', CAST(xxhash64(payload) AS string), '}]'),
-        'array<struct<daily: variant, seal: bigint>>',
+        'array<struct<seal: bigint>>',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
 _IS_ONE_OBJECT = """
-    size(parsed) = 2 AND get(parsed, 0) IS NOT NULL AND get(parsed, 1).seal = xxhash64(payload)"""
-_DAILY = "get(parsed, 0).daily"
+    size(sealed) = 2 AND get(sealed, 0) IS NOT NULL AND get(sealed, 1).seal = xxhash64(payload)"""
+
+# The arrays are variants because a typed schema would quietly turn the text "1.5" into a number.
+_MEMBERS = ", ".join(f"{name}: variant" for name in ("time", *WEATHER_ARRAYS))
+_DAILY = f"from_json(payload, 'daily struct<{_MEMBERS}>').daily"
 _NUMBER_ARRAY = r"\AARRAY<(VOID|BIGINT|DOUBLE|DECIMAL\([0-9,]+\))>\z"
 
 
 def _member(name: str, data_type: str) -> str:
-    return f"try_variant_get({_DAILY}, '$.{name}', '{data_type}')"
+    return f"try_variant_get(members.{name}, '$', '{data_type}')"
 
 
 # Null where a member is absent or no array. Elements are cast loosely here, and checked below.
@@ -33,12 +35,8 @@ _ARRAYS = {"dates": _member("time", "array<string>")} | {
 
 # Each verdict, in order of precedence, with what a document must meet to escape it.
 _REQUIREMENTS = {
-    "not_json": [
-        _IS_ONE_OBJECT,
-        # Spark can read on past a fault inside `daily`, and then leaves only that member null.
-        f"({_DAILY} IS NOT NULL OR NOT array_contains(json_object_keys(payload), 'daily'))",
-    ],
-    "no_daily": [f"try_cast({_DAILY} AS map<string, variant>) IS NOT NULL"],
+    "not_json": [_IS_ONE_OBJECT],
+    "no_daily": ["members IS NOT NULL"],
     "missing_array": [f"arrays.{name} IS NOT NULL" for name in _ARRAYS],
     "ragged": [f"size(arrays.{name}) = size(arrays.dates)" for name in WEATHER_METRICS],
     "bad_value": [
@@ -72,12 +70,14 @@ def check_documents(documents: DataFrame) -> DataFrame:
         for verdict, conditions in _REQUIREMENTS.items()
     )
     arrays = ", ".join(f"{values} AS {name}" for name, values in _ARRAYS.items())
+    parsed = f"struct({_SEALED} AS sealed, {_DAILY} AS members)"
     # One-row generators keep later filters from being pushed into, and repeating, these steps.
     return (
-        documents.selectExpr("*", f"explode(array({_PARSED})) AS parsed")
+        documents.selectExpr("*", f"inline(array({parsed}))")
         .selectExpr("*", f"explode(array(struct({arrays}))) AS arrays")
         .selectExpr("*", f"explode(array(CASE {faults} ELSE '{VALID}' END)) AS verdict")
-        .selectExpr("* EXCEPT (parsed, arrays)", f"if(verdict = '{VALID}', arrays, NULL) AS daily")
+        .selectExpr("*", f"if(verdict = '{VALID}', arrays, NULL) AS daily")
+        .drop("sealed", "members", "arrays")
     )
 
 

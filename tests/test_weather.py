@@ -27,6 +27,8 @@ def test_each_payload_gets_its_verdict(spark):
         GOOD_PAYLOAD.replace("]}", "],}"): "not_json",
         f'{GOOD_PAYLOAD},{{"seal": 0}}]': "not_json",
         f'{{"twice": 1, "twice": 2, "seal": "text", {GOOD_PAYLOAD[1:]}': "valid",
+        GOOD_PAYLOAD.replace('"time"', '"x": 1, "x": {"y": 1, "y": 2}, "time"'): "valid",
+        json.dumps({"daily": json.dumps(json.loads(GOOD_PAYLOAD)["daily"])}): "no_daily",
     }
     checked = check_documents(spark.createDataFrame([(text,) for text in expected], ["payload"]))
     assert dict(rows_of(checked, "payload", "verdict")) == expected
