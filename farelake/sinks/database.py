@@ -1,15 +1,15 @@
 """Loading a table of a relational database over JDBC, in chunks, exactly once.
 
 Rows carry a dense `index` from 0, and chunk n holds the indexes from n * chunk_rows up to the next
-chunk's. Each chunk is one task and one transaction. A task that is lost after its commit is run
-again and doubles its chunk, so chunks are counted in the database, repaired if need be, and only
-then recorded in the table `<name>_chunks`.
+chunk's. One job sends all pending chunks, each connection a consecutive share of them. A task that
+is lost is run again and may double what it had committed, so chunks are counted in the database,
+repaired if need be, and only then recorded in the table `<name>_chunks`.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import batched
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ CHUNK_ROWS = 100_000
 URL_SETTING = "spark.farelake.jdbc.url"
 
 _STATEMENT_ROWS = 10_000
-_SEND_ATTEMPTS = 3
+_RECORDS_PER_STATEMENT = 100
+_FRUITLESS_ATTEMPTS = 3
 
 # By default Derby leaves a log file in the working directory, and waits for the disk every 32 kB.
 _DERBY_PROPERTIES = {
@@ -34,12 +35,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC URL, its options such as `user` and `password`, and how many connections it takes."""
+    """A JDBC URL, its options such as `user` and `password`, and how many connections it takes.
+
+    With `commit_batches` every statement is committed as it is sent, so that a stopped load keeps
+    its progress. Otherwise each connection commits once, at its end.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    commit_batches: bool = True
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
@@ -54,7 +60,8 @@ class Database:
             raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach.")
         for key, value in _DERBY_PROPERTIES.items():
             spark._jvm.System.setProperty(key, value)
-        return cls(spark, f"jdbc:derby:{folder}/derby;create=true")
+        # Derby would commit, and wait for the disk, after every row of a statement.
+        return cls(spark, f"jdbc:derby:{folder}/derby;create=true", commit_batches=False)
 
     def reader(self) -> DataFrameReader:
         """A JDBC reader that keeps times on the wall clock."""
@@ -62,8 +69,10 @@ class Database:
         return reader.options(preferTimestampNTZ=True, fetchsize=_STATEMENT_ROWS)
 
     def write(self, rows: DataFrame, table: str, mode: str) -> None:
-        """Write rows, in one transaction per partition."""
+        """Write rows, over one connection per partition."""
         writer = rows.write.format("jdbc").mode(mode).options(url=self.url, **self.options)
+        if self.commit_batches:
+            writer = writer.option("isolationLevel", "NONE")
         writer.save(dbtable=table, batchsize=_STATEMENT_ROWS, numPartitions=self.connections)
 
     def quoted(self, column: str) -> str:
@@ -102,19 +111,24 @@ class ChunkedTable:
     def load(self, rows: DataFrame) -> list[int]:
         """Insert the chunks that the table doesn't hold yet, and return the numbers of those sent.
 
-        `rows` is read once for every few chunks, by ranges of `index`, so it should be stored.
+        `rows` is read again for a repair, by ranges of `index`, so it should be stored.
         """
         if self.database.spark._jvm.java.time.ZoneId.systemDefault().normalized().getId() != "Z":
             log.warning("JDBC may shift wall-clock times unless the JVMs run in UTC.")
         total, completed = rows.count(), self.completed_chunks()
         sizes = (min(self.chunk_rows, total - start) for start in range(0, total, self.chunk_rows))
-        pending = [chunk for chunk in enumerate(sizes) if chunk not in completed]
-        sent = []
-        for chunks in batched(pending, self.database.connections):
-            sent += self._complete(rows, dict(chunks))
-            values = ", ".join(f"({number}, {size})" for number, size in chunks)
-            self.database.execute(f"INSERT INTO {self.name}_chunks VALUES {values}")
-            log.info("%s: complete through chunk %d", self.name, chunks[-1][0])
+        pending = self._settle(dict(chunk for chunk in enumerate(sizes) if chunk not in completed))
+        sent, fruitless = [], 0
+        while pending:
+            if fruitless == _FRUITLESS_ATTEMPTS:
+                raise RuntimeError(f"Chunks {list(pending)} of {self.name} keep the wrong size.")
+            sending = list(pending)
+            try:
+                self.send(rows, sending)
+            finally:
+                pending = self._settle(pending)
+            sent += sending
+            fruitless += len(pending) == len(sending)
         return sent
 
     def completed_chunks(self) -> set[tuple[int, int]]:
@@ -123,11 +137,15 @@ class ChunkedTable:
         return set(map(tuple, record.collect()))
 
     def send(self, rows: DataFrame, chunks: Sequence[int]) -> None:
-        """Insert some chunks of the rows, each in a task of its own."""
-        numbers = ", ".join(f"{chunk}L" for chunk in chunks)
-        task = F.expr(f"int(array_position(array({numbers}), index div {self.chunk_rows}))")
-        chosen = rows.where(self._spans(chunks, "index")).where(task > 0)
-        self.database.write(chosen.repartitionById(len(chunks), task - 1), self.name, "append")
+        """Insert some chunks of the rows in one job, after clearing what the table has of them."""
+        for span in self._spans(chunks, self._index()):
+            self.database.execute(f"DELETE FROM {self.name} WHERE {span}")
+        per_task = -(-len(chunks) // self.database.connections)
+        starts = [chunk * self.chunk_rows for chunk in sorted(chunks)[::per_task]]
+        task = F.expr(" + ".join(["-1", *(f"int(index >= {start})" for start in starts)]))
+        chosen = rows.where(" OR ".join(self._spans(chunks, "index")))
+        in_order = chosen.repartitionById(len(starts), task).sortWithinPartitions("index")
+        self.database.write(in_order, self.name, "append")
 
     def read(self) -> DataFrame:
         """The table's rows, read over several connections."""
@@ -142,35 +160,33 @@ class ChunkedTable:
             numPartitions=self.database.connections,
         )
 
-    def _complete(self, rows: DataFrame, sizes: Mapping[int, int]) -> list[int]:
-        """Send chunks until each is stored with its size, clearing partial or doubled ones."""
-        sent = []
-        for attempts_left in range(_SEND_ATTEMPTS, -1, -1):
-            stored = self._stored_sizes(list(sizes))
-            wrong = [chunk for chunk, size in sizes.items() if stored.get(chunk) != size]
-            if not wrong:
-                return sent
-            for chunk in stored.keys() & set(wrong):
-                self.database.execute(
-                    f"DELETE FROM {self.name} WHERE {self._spans([chunk], self._index())}"
-                )
-            if attempts_left:
-                self.send(rows, wrong)
-                sent += wrong
-        raise RuntimeError(f"Chunks {wrong} of {self.name} keep arriving with the wrong size.")
-
-    def _stored_sizes(self, chunks: Sequence[int]) -> dict[int, int]:
+    def _settle(self, sizes: Mapping[int, int]) -> dict[int, int]:
+        """Record the chunks that hold each of their rows once, and return the others."""
+        if not sizes:
+            return {}
+        start, end = min(sizes) * self.chunk_rows, (max(sizes) + 1) * self.chunk_rows
+        index = self._index()
         counts = self.database.reader().load(
-            query=f"""SELECT chunk_no, COUNT(*) AS stored_rows
-                FROM (SELECT FLOOR({self._index()} / {self.chunk_rows}) AS chunk_no
-                      FROM {self.name} WHERE {self._spans(chunks, self._index())}) chunked
+            query=f"""SELECT chunk_no, COUNT(*) AS stored_rows, COUNT(DISTINCT row_no) AS indexes
+                FROM (SELECT FLOOR({index} / {self.chunk_rows}) AS chunk_no, {index} AS row_no
+                      FROM {self.name} WHERE {index} >= {start} AND {index} < {end}) chunked
                 GROUP BY chunk_no"""
         )
-        return {int(chunk): int(size) for chunk, size in counts.collect()}
-
-    def _spans(self, chunks: Sequence[int], index: str) -> str:
-        start, end = min(chunks) * self.chunk_rows, (max(chunks) + 1) * self.chunk_rows
-        return f"{index} >= {start} AND {index} < {end}"
+        stored = {int(chunk): size for chunk, size, indexes in counts.collect() if size == indexes}
+        whole = [f"({chunk}, {size})" for chunk, size in sizes.items() if stored.get(chunk) == size]
+        for values in batched(whole, _RECORDS_PER_STATEMENT):
+            self.database.execute(f"INSERT INTO {self.name}_chunks VALUES {', '.join(values)}")
+        log.info("%s: %d of %d pending chunks are complete", self.name, len(whole), len(sizes))
+        return {chunk: size for chunk, size in sizes.items() if stored.get(chunk) != size}
+
+    def _spans(self, chunks: Sequence[int], index: str) -> list[str]:
+        """A condition on the index for each run of consecutive chunks."""
+        spans = []
+        for _, run in groupby(enumerate(sorted(chunks)), lambda entry: entry[1] - entry[0]):
+            numbers = [chunk for _, chunk in run]
+            start, end = numbers[0] * self.chunk_rows, (numbers[-1] + 1) * self.chunk_rows
+            spans.append(f"{index} >= {start} AND {index} < {end}")
+        return spans
 
     def _index(self) -> str:
         return self.database.quoted("index")

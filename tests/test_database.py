@@ -52,7 +52,7 @@ def test_a_restart_sends_only_what_is_not_complete(target, rows, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(ChunkedTable, "send", die_inside_chunk_three)
         target.load(rows)
-    assert target.completed_chunks() == {(0, 10), (1, 10)} and target.read().count() == 35
+    assert target.completed_chunks() == {(0, 10), (1, 10), (2, 10)} and target.read().count() == 35
     assert target.load(rows) == [3, 4]
     assert target.load(rows) == []
     assert values_of(target.read(), "index") == list(range(45))
@@ -70,17 +70,37 @@ def test_a_chunk_that_a_retried_task_doubled_is_repaired(target, rows, monkeypat
     def send_one_twice(self, rows, chunks):
         send(self, rows, chunks)
         if retried:
-            send(self, rows, [retried.pop()])
+            self.database.write(rows.where(f"index div 10 = {retried.pop()}"), self.name, "append")
 
     monkeypatch.setattr(ChunkedTable, "send", send_one_twice)
-    assert target.load(rows) == [0, 1, 1, 2, 3, 4]
+    assert target.load(rows) == [0, 1, 2, 3, 4, 1]
     assert values_of(target.read(), "index") == list(range(45))
 
 
-def test_rows_with_a_gap_in_their_index_fail_and_are_not_recorded(target, rows):
+def test_half_a_chunk_that_arrived_twice_is_not_taken_for_all_of_it(target, rows):
+    for _ in range(2):
+        target.database.write(rows.where("index < 5"), target.name, "append")
+    assert target.load(rows) == [0, 1, 2, 3, 4]
+    assert values_of(target.read(), "index") == list(range(45))
+
+
+def test_more_chunks_take_no_more_jobs(spark, target, rows):
+    def jobs_for(chunk_rows: int) -> int:
+        chunked = replace(target, chunk_rows=chunk_rows)
+        chunked.recreate(rows)
+        spark.sparkContext.setJobGroup(f"chunks of {chunk_rows}", "load")
+        chunked.load(rows)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert values_of(chunked.read(), "index") == list(range(45))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"chunks of {chunk_rows}"))
+
+    assert 0 < jobs_for(1) <= jobs_for(23)
+
+
+def test_rows_with_a_gap_in_their_index_fail_and_only_whole_chunks_are_recorded(target, rows):
     with pytest.raises(RuntimeError, match="wrong size"):
         target.load(rows.where("index <> 5"))
-    assert target.completed_chunks() == set()
+    assert target.completed_chunks() == {(1, 10), (2, 10), (3, 10)}
 
 
 def test_the_session_can_name_the_database_whose_login_is_never_shown(spark):
