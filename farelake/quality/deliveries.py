@@ -7,7 +7,7 @@ from farelake.functions import text
 from farelake.functions.numbers import or_zero
 from farelake.operators.conform import in_own_month
 from farelake.operators.records import WELL_FORMED, RecordFormat, detect_types
-from farelake.runtime import cached, materialize, spread, store
+from farelake.runtime import cached, cached, materialize, spread, store
 from farelake.schema import CSV_COLUMNS, FLAG, PICKUP, TRIP_COLUMNS, TRIP_TYPES, WEATHER_METRICS
 from farelake.sinks.lake import Lake
 from farelake.sources import dataset
@@ -69,19 +69,18 @@ def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each upload: whether it is readable, how its header drifts, and what it repeats."""
     delivered = dataset.table(spark, data_dir, "trip_files")
-    uploads = with_digest(delivered.select("file_id", "file_bytes"))
-    contents = uploads.groupBy("sha256").agg(
+    with cached(unpack(with_digest(delivered.select("file_id", "file_bytes")))) as blocks:
+        headers = materialize(first_blocks(blocks))
+        counts = materialize(
+            _TRIP_FORMAT.check(to_records(blocks.drop("sha256").hint("rebalance", *BLOCK_KEY)))
+            .groupBy("file_id")
+            .agg(F.count("*").alias("records"), F.expr(f"count_if(NOT {WELL_FORMED}) AS malformed"))
+        )
+    contents = headers.groupBy("sha256").agg(
         F.min("file_id").alias("first_id"), F.count("*").alias("copies")
     )
     repeated = materialize(contents.where("copies > 1").drop("copies"))
-
-    blocks = unpack(uploads)
-    counts = (
-        _TRIP_FORMAT.check(to_records(blocks.drop("sha256").hint("rebalance", *BLOCK_KEY)))
-        .groupBy("file_id")
-        .agg(F.count("*").alias("records"), F.expr(f"count_if(NOT {WELL_FORMED}) AS malformed"))
-    )
-    listed = first_blocks(blocks).join(repeated, "sha256", "left").join(counts, "file_id", "left")
+    listed = headers.join(repeated, "sha256", "left").join(counts, "file_id", "left")
 
     standard, readable = F.lit(list(TRIP_COLUMNS)), F.col("readable")
     # A header with an open quote has no names.

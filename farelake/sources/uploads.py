@@ -10,6 +10,7 @@ import io
 import sys
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -25,6 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_BYTES = 1 << 20
 BLOCK_KEY = ("file_id", "first_record_no")
 
+_BLOCKS_KEPT = 16
 _BLOCK_COLUMNS = "header string, first_record_no bigint, lines string"
 _BLOCK_TYPES = {"header": pa.string(), "first_record_no": pa.int64(), "lines": pa.string()}
 
@@ -44,30 +46,34 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _is_complete_text(content: bytes) -> bool:
-    decoder = codecs.getincrementaldecoder("utf-8")()
+def _checked_text(content: bytes, block_bytes: int) -> BinaryIO:
+    """A stream of the file's text, which is empty unless the file is complete gzip of UTF-8.
+
+    That is known only at its end. A file too large to keep until then is unpacked a second time.
+    """
+    decoder, chunks, last = codecs.getincrementaldecoder("utf-8")(), 0, b""
     try:
         with gzip.open(io.BytesIO(content)) as stream:
-            while chunk := stream.read(BLOCK_BYTES):
+            while chunk := stream.read(_BLOCKS_KEPT * block_bytes):
                 decoder.decode(chunk)
+                chunks, last = chunks + 1, chunk
         decoder.decode(b"", final=True)
     except (OSError, EOFError, zlib.error, UnicodeDecodeError):
-        return False
-    return True
+        return io.BytesIO()
+    return io.BytesIO(last) if chunks <= 1 else gzip.open(io.BytesIO(content))
 
 
 def _blocks(content: bytes, block_bytes: int) -> Iterator[tuple[bytes | None, int, bytes]]:
     """(header, first record number, lines) per block; an unreadable file has one, headerless."""
     header, record_no = None, 1
-    if _is_complete_text(content):
-        with gzip.open(io.BytesIO(content)) as stream:
-            while chunk := stream.read(block_bytes) + stream.readline():
-                lines = list(filter(None, chunk.replace(b"\r\n", b"\n").split(b"\n")))
-                if header is None and lines:
-                    header = lines.pop(0)
-                if lines:
-                    yield header, record_no, b"\n".join(lines)
-                    record_no += len(lines)
+    with _checked_text(content, block_bytes) as stream:
+        while chunk := stream.read(block_bytes) + stream.readline():
+            lines = list(filter(None, chunk.replace(b"\r\n", b"\n").split(b"\n")))
+            if header is None and lines:
+                header = lines.pop(0)
+            if lines:
+                yield header, record_no, b"\n".join(lines)
+                record_no += len(lines)
     if record_no == 1:
         yield header, record_no, b""
 
