@@ -1,6 +1,7 @@
 """Folder listings and small marker files, on whatever file system the session can reach."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def move_all(spark: SparkSession, source: str, target: str, paths: Iterable[str]) -> None:
+    """Rename each of the relative paths that exists from one folder into another."""
+    make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    system, _ = _resolve(spark, source)
+    for path in paths:
+        if system.exists(old := make_path(f"{source}/{path}")):
+            new = make_path(f"{target}/{path}")
+            system.mkdirs(new.getParent())
+            if system.exists(new) or not system.rename(old, new):
+                raise OSError(f"Could not move {path} from {source} to {target}.")
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small UTF-8 file."""
     system, location = _resolve(spark, path)

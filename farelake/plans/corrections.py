@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake import files
 from farelake.functions.numbers import revenue
+from farelake.functions.text import quoted
 from farelake.operators.conform import (
     conform_trips,
     in_own_month,
@@ -13,7 +15,7 @@ from farelake.operators.conform import (
 )
 from farelake.operators.winners import last_per_key
 from farelake.plans.upkeep import stored_trips
-from farelake.runtime import materialize
+from farelake.runtime import gathered, materialize
 from farelake.schema import PICKUP, STORED_TRIP_TYPES
 from farelake.sinks.lake import Lake
 from farelake.sinks.layout import TRIP_LAYOUT, Layout
@@ -33,16 +35,11 @@ SUMMARY_LAYOUT = Layout("day", "pickup_date", ("pulocationid",))
 
 
 class Corrections:
-    """The winning change of each record in a feed.
-
-    Give it the whole feed so far, or the table that `streaming.changes` keeps of it: a change
-    is compared with the other changes to its record, not with what a table holds.
-    """
+    """The winning change of each record in a feed."""
 
     def __init__(self, changes: DataFrame):
         self.winners = materialize(last_per_key(changes, ["record_id"], CHANGE_ORDER))
-        kept = conform_trips(self.winners.where(~F.col("withdrawn") & in_own_month()))
-        self.new_trips = select_as(kept, CORRECTED_TRIP_TYPES)
+        self.new_trips = conform_trips(self.winners.where(~F.col("withdrawn") & in_own_month()))
 
     def touched_days(self, trips: DataFrame) -> set[str]:
         """The pickup days that the changes take trips out of or put trips into."""
@@ -51,22 +48,52 @@ class Corrections:
         return set(TRIP_LAYOUT.row_counts(pickups))
 
     def applied_to(self, trips: DataFrame) -> DataFrame:
-        """The trips without every changed record, plus the new versions that are in-month."""
+        """The trips without every changed record, plus the new versions that are in-month.
+
+        In a further column of the trips that the feed does not have, a record keeps its old value.
+        """
+        columns = CORRECTED_TRIP_TYPES | dict(trips.dtypes)
+        known = {name.lower() for name in (*CORRECTED_TRIP_TYPES, *self.new_trips.columns)}
+        new_trips = self.new_trips
+        if further := [quoted(name) for name in trips.columns if name.lower() not in known]:
+            old = trips.select("record_id", *further).join(new_trips, "record_id", "left_semi")
+            new_trips = new_trips.join(old.dropDuplicates(["record_id"]), "record_id", "left")
         unchanged = trips.join(self.winners, "record_id", "left_anti")
-        return unchanged.unionByName(self.new_trips, allowMissingColumns=True)
+        return unchanged.unionByName(select_as(new_trips, columns), allowMissingColumns=True)
 
 
 def merge_corrections(table: Table, corrections: Corrections) -> set[str]:
     """Update, insert and delete trips, rewriting only the days that change. Returns those days.
 
-    The table gains a `change_id` column, which is null for trips that were never corrected.
+    The table gains a `change_id` column, which is null for trips that were never corrected. It also
+    keeps a record of its changes, withdrawals included, so feeds may be merged in any order.
     """
     table.recover()
+    corrections = _recorded(table, corrections)
     days = corrections.touched_days(table.read())
     table.rewrite(days, corrections.applied_to)
     return days
 
 
+def _recorded(table: Table, corrections: Corrections) -> Corrections:
+    """Add corrections to the table's record, and return those that nothing on record is newer than.
+
+    A change that is itself on record is applied again, which completes a merge that stopped.
+    """
+    path = table.record_path("corrections")
+    versions = corrections.winners.select("record_id", *CHANGE_ORDER)
+    if files.visible_names(table.spark, path):
+        earlier = table.spark.read.parquet(path).join(versions, "record_id", "left_semi")
+        version = F.struct(*CHANGE_ORDER)
+        latest = earlier.groupBy("record_id").agg(F.max(version).alias("latest"))
+        compared = corrections.winners.join(materialize(latest), "record_id", "left")
+        current = compared.where(F.isnull("latest") | (version >= F.col("latest")))
+        corrections = Corrections(current.drop("latest"))
+        versions = current.where(~version.eqNullSafe(F.col("latest"))).select(*versions.columns)
+    gathered(versions).write.mode("append").parquet(path)
+    return corrections
+
+
 def summarise(trips: DataFrame) -> DataFrame:
     """Trips and revenue per pickup date and zone."""
     return trips.groupBy(pickup_date(), pickup_zone()).agg(F.count("*").alias("trips"), revenue())
@@ -75,7 +102,8 @@ def summarise(trips: DataFrame) -> DataFrame:
 def update_summary(summary: Table, trips: DataFrame, corrections: Corrections) -> set[str]:
     """Bring a stored summary of `trips` up to date, and return the days that were recomputed.
 
-    Whole days are recomputed, not adjusted by differences, which makes it safe to repeat.
+    Whole days are recomputed, not adjusted by differences, which makes it safe to repeat. The
+    summary keeps no record of changes, so give it the whole feed so far.
     """
     days = corrections.touched_days(trips)
     dated = trips if "pickup_date" in trips.columns else TRIP_LAYOUT.with_partition(trips)

@@ -17,13 +17,13 @@ from farelake.sources import dataset
 _LISTED_ZONES = 1000
 
 
-def trips_between(table: Table, start: datetime, end: datetime) -> DataFrame:
-    """The trips picked up from `start`, included, to `end`, excluded.
+def trips_between(trips: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The rows of the trip table, or of a view of it, picked up from `start` to before `end`.
 
     Spark can't tell the day from a condition on the time, so the days are bounded here as well.
     """
     last_day = (end - timedelta(microseconds=1)).date()
-    days = table.read().where(f"pickup_date BETWEEN DATE '{start.date()}' AND DATE '{last_day}'")
+    days = trips.where(f"pickup_date BETWEEN DATE '{start.date()}' AND DATE '{last_day}'")
     return days.where(picked_up_between(start, end)).drop("pickup_date")
 
 
@@ -57,7 +57,7 @@ def read_pickup_range(
     end: datetime = datetime(2021, 3, 15, 6),
 ) -> DataFrame:
     """Store the trip table, and read a time range from the days that it touches."""
-    return trips_between(stored_trips(spark, data_dir), start, end).drop("source_month")
+    return trips_between(stored_trips(spark, data_dir).read(), start, end).drop("source_month")
 
 
 def read_by_cluster_keys(

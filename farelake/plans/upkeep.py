@@ -19,7 +19,7 @@ from farelake.operators.winners import not_stored
 from farelake.runtime import cached, gathered, materialize, spread
 from farelake.schema import PICKUP, STORED_TRIP_TYPES
 from farelake.sinks.lake import Lake
-from farelake.sinks.layout import TRIP_LAYOUT, RowCounts
+from farelake.sinks.layout import TRIP_LAYOUT
 from farelake.sinks.tables import Table
 from farelake.sources import dataset
 
@@ -88,14 +88,12 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     sizes = dict(fragmented.select("partition", "bytes").collect())
     large = {name: size for name, size in sizes.items() if size > target_bytes}
 
-    def arrange(rows: DataFrame, _row_counts: RowCounts) -> DataFrame:
+    def arrange(rows: DataFrame) -> DataFrame:
         rows, is_large = layout.with_partition(rows), layout.is_in(large)
         arranged = rows.where(~is_large).repartition(layout.partition)
         if large:
             tasks = math.ceil(sum(large.values()) / target_bytes)
-            # The hash lets the ranges split a combination of keys that is very common.
-            order = (layout.partition, *layout.cluster_by, F.xxhash64(*rows.columns))
-            arranged = arranged.union(rows.where(is_large).repartitionByRange(tasks, *order))
+            arranged = arranged.union(layout.in_ranges(rows.where(is_large), tasks))
         return layout.sort(arranged)
 
     table.rewrite(sizes.keys(), lambda stored: stored, arrange=arrange)

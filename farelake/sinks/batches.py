@@ -1,13 +1,17 @@
 """Exactly-once appends for streams that write their batches themselves."""
 
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from farelake import files
+from farelake.runtime import gathered
 from farelake.schema import Types, ddl
-from farelake.sinks.layout import Layout, RowCounts
+from farelake.sinks.layout import Layout
+from farelake.sinks.switch import Switch
 
 BATCH = "batch"
 
@@ -24,20 +28,70 @@ class BatchFolder:
     path: str
     columns: Types
     layout: Layout | None = None
+    fold_every: int = 8
 
-    def read(self) -> DataFrame:
-        """All rows with their `batch`; none before the first write."""
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows with their `batch`. If `partitions` are given, no others are even listed."""
         files.make_folder(self.spark, self.path)
-        columns = {**self.columns, BATCH: "bigint"}
-        return self.spark.read.schema(ddl(columns)).parquet(self.path).selectExpr(*columns)
+        if partitions is None:
+            return self._scan([""])
+        stored = files.visible_names(self.spark, self.path)
+        return self._scan(sorted(set(map(self.layout.folder, partitions)).intersection(stored)))
 
-    def write(self, rows: DataFrame, batch_id: int, counts: RowCounts | None = None) -> None:
-        """Write one batch. Rough `counts` per partition save a pass over the rows."""
-        arranged = self.layout.arrange(rows, counts) if self.layout else rows
+    def write(self, rows: DataFrame, batch_id: int, partitions: Collection[str] = ()) -> None:
+        """Write one batch, after folding the earlier ones in the `partitions` that it touches."""
+        self.fold(batch_id, partitions)
+        arranged = self.layout.arrange(rows) if self.layout else rows
         self.overwrite(arranged.withColumn(BATCH, F.lit(batch_id)))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the folders that rows name by their partition and `batch`, without a shuffle."""
+        writer = self._writer(rows).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+    def fold(self, batch_id: int, partitions: Collection[str] = ()) -> None:
+        """Merge batches before `batch_id`, which Spark will never repeat, in some partitions.
+
+        As in counting, `fold_every` batches become one, under the first one's number, and as many
+        of those become one again. Both a partition's folders and the number of times that a row is
+        rewritten grow only with the logarithm of the number of batches.
+        """
+        switch = Switch(self.spark, self.path)
+        switch.recover()
+        if batch_id < self.fold_every:
+            return
+        first_of = self._first_batches(batch_id)
+        merging = defaultdict(list)
+        parents = [f"{self.layout.folder(name)}/" for name in partitions] if self.layout else [""]
+        for parent in parents:
+            for name in files.visible_names(self.spark, f"{self.path}/{parent}"):
+                number = int(name.partition("=")[2])
+                first = max(start for start in first_of if start <= number)
+                merging[f"{parent}{BATCH}={first}"].append(parent + name)
+        merged = {target: parts for target, parts in merging.items() if len(parts) > 1}
+        if merged:
+            parts = [part for parts in merged.values() for part in parts]
+            first = F.array_max(F.filter(F.lit(first_of), lambda start: start <= F.col(BATCH)))
+            rows = self._scan(parts).withColumn(BATCH, first)
+            arranged = self.layout.arrange(rows) if self.layout else gathered(rows)
+            switch.publish(self._writer(arranged), parts, merged.keys())
+
+    def _first_batches(self, batch_id: int) -> list[int]:
+        """Where each folder starts once all batches before this one are folded."""
+        starts, size = [batch_id], 1
+        while starts[-1]:
+            while starts[-1] % (size * self.fold_every) == 0:
+                size *= self.fold_every
+            starts.append(starts[-1] - size)
+        return starts
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        columns = {**self.columns, BATCH: "bigint"}
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).selectExpr(*columns)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         folders = [self.layout.partition, BATCH] if self.layout else [BATCH]
-        writer = rows.selectExpr(*self.columns, BATCH).write.partitionBy(*folders)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        order = [*folders, *self.layout.cluster_by] if self.layout else folders
+        in_order = rows.selectExpr(*self.columns, BATCH).sortWithinPartitions(*order)
+        return in_order.write.partitionBy(*folders)

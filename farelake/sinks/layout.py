@@ -1,12 +1,12 @@
 """How a table's rows are divided among folders, tasks and files."""
 
-import math
 from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.text import quoted
 from farelake.schema import CLUSTER_KEYS, PICKUP
 
 RowCounts = dict[str, int]
@@ -14,11 +14,6 @@ RowCounts = dict[str, int]
 # The name that Spark gives the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A crowded partition is written in slices of about one in this many of all rows, but no smaller
-# than is worth a file.
-_SLICES = 32
-_SMALLEST_SLICE = 25_000
-
 
 def partition_literal(name: str) -> str:
     """A partition's value in SQL."""
@@ -38,10 +33,16 @@ class Layout:
     expression: str
     cluster_by: tuple[str, ...] = ()
 
+    @classmethod
+    def by_day(cls, time: str, *cluster_by: str) -> "Layout":
+        """One partition per day of a time: `pickup_date` for the pickup, and else `<time>_date`."""
+        partition = "pickup_date" if time == PICKUP else f"{time}_date"
+        return cls(partition, f"CAST({time} AS date)", cluster_by)
+
     @classmethod
     def by_pickup_day(cls, *cluster_by: str) -> "Layout":
         """One partition per `pickup_date`."""
-        return cls("pickup_date", f"CAST({PICKUP} AS date)", cluster_by)
+        return cls.by_day(PICKUP, *cluster_by)
 
     @classmethod
     def by_month(cls, time: str, *cluster_by: str) -> "Layout":
@@ -53,6 +54,10 @@ class Layout:
         others = f"* EXCEPT ({self.partition})" if self.partition in rows.columns else "*"
         return rows.selectExpr(others, f"{self.expression} AS {self.partition}")
 
+    def folder(self, partition: str) -> str:
+        """The name of a partition's folder."""
+        return f"{self.partition}={partition}"
+
     def is_in(self, partitions: Collection[str]) -> Column:
         """Whether a row's partition column is one of these; never null."""
         values = ", ".join(map(partition_literal, sorted(partitions))) or "NULL"
@@ -71,24 +76,19 @@ class Layout:
         """Order each task's rows, so that Parquet statistics let readers skip by the keys."""
         return rows.sortWithinPartitions(self.partition, *self.cluster_by)
 
-    def arrange(self, rows: DataFrame, counts: RowCounts | None = None) -> DataFrame:
-        """Shuffle and sort rows for writing; `counts` saves finding their `row_counts` again.
+    def in_ranges(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Deal rows that have their partition column into equal ranges of it and the keys.
 
-        A partition with a large share of the rows is salted. Adaptive execution then lets small
-        partitions share a task, and splits whatever is still over its advisory size.
+        The files of a large partition then cover separate keys, so a reader can skip most of them.
+        A hash of the row comes last, which lets the ranges split a very common key too.
         """
-        counts = self.row_counts(rows) if counts is None else counts
-        size = max(sum(counts.values()) / _SLICES, _SMALLEST_SLICE)
-        salts = " ".join(
-            f"WHEN {self.partition} <=> {partition_literal(name)}"
-            f" THEN pmod(xxhash64(*), {math.ceil(count / size)})"
-            for name, count in counts.items()
-            if count > 2 * size
-        )
-        salted = self.with_partition(rows).withColumn(
-            "_salt", F.expr(f"CASE {salts} END" if salts else "0")
-        )
-        return self.sort(salted.hint("rebalance", self.partition, "_salt").drop("_salt"))
+        hashable = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
+        order = (self.partition, *self.cluster_by, F.xxhash64(*hashable))
+        return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle and sort rows for writing. Spark samples them first, so cache costly ones."""
+        return self.sort(self.in_ranges(self.with_partition(rows)))
 
 
 TRIP_LAYOUT = Layout.by_pickup_day(*CLUSTER_KEYS)

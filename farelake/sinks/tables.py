@@ -1,25 +1,26 @@
 """Parquet tables in the session's catalog, and the ways to load and change them.
 
-A table has one writer at a time. Two folders inside it are hidden from readers: `_staged` holds
-rewritten rows until they are in place, and `_done` records the steps that have completed.
+A table has one writer at a time. Every change but an append is staged in full and then switched
+in, so one that fails leaves the old rows. The hidden folder `_done` records completed steps.
 """
 
-import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from farelake import files
 from farelake.operators.conform import select_as
 from farelake.operators.winners import last_per_key
 from farelake.schema import ddl
-from farelake.sinks.layout import Layout, RowCounts, partition_literal
+from farelake.sinks.layout import Layout, partition_literal
+from farelake.sinks.switch import Switch
 
-# Like `Layout.arrange`: from rows and their count per partition to the rows as they are written.
-Arrangement = Callable[[DataFrame, RowCounts], DataFrame]
+# Like `Layout.arrange`: from rows to the rows as they are written, with their partition column.
+Arrangement = Callable[[DataFrame], DataFrame]
+
+_DONE = "_done"
 
 
 class SchemaMismatch(ValueError):
@@ -47,8 +48,7 @@ class Table:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             return False
-        self._register(stored)
-        self._find_partitions()
+        self._register(self._columns(stored))
         return True
 
     def require(self) -> None:
@@ -73,18 +73,14 @@ class Table:
         """Create the table without rows, unless it exists."""
         if not self.exists():
             files.make_folder(self.spark, self.path)
-            self._register(like)
+            self._register(self._columns(like))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's rows and columns, and forget its completed steps."""
-        if self.layout:
-            writer = self.layout.arrange(rows).write.partitionBy(self.layout.partition)
-        else:
-            writer = rows.write
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self._register(rows)
-        self._find_partitions()
+        self.recover()
+        everything = [*files.visible_names(self.spark, self.path), _DONE]
+        writer = self._writer(rows) if self.layout else rows.write
+        self._switch().publish(writer, everything, columns=self._columns(rows))
 
     def fitted(self, rows: DataFrame, add_columns: bool = False) -> DataFrame:
         """Rows with exactly the table's columns, matched by name in any case and order.
@@ -113,17 +109,17 @@ class Table:
         """Add rows, `fitted` to the table and in its layout. Nothing is de-duplicated."""
         self.recover()
         fitted = self.fitted(rows, add_columns)
-        self._insert(self.layout.arrange(fitted) if self.layout else fitted, overwrite=False)
+        (self.layout.arrange(fitted) if self.layout else fitted).write.insertInto(self.name)
+        # A stream writes through a session of its own, which leaves this one's file list stale.
+        self.spark.catalog.refreshTable(self.name)
 
     def overwrite(
         self, rows: DataFrame, partitions: Collection[str] = (), add_columns: bool = False
     ) -> None:
-        """Replace the partitions that `rows` belong in, and empty any other of `partitions`.
-
-        The rows must not come from this table. Running it again repairs an interrupted run.
-        """
+        """Replace the partitions that `rows` belong in, and empty any other of `partitions`."""
         self.recover()
-        self._put_in_place(self.fitted(rows, add_columns), partitions, self.layout.arrange)
+        writer = self._writer(self.fitted(rows, add_columns))
+        self._switch().publish(writer, list(map(self.layout.folder, partitions)))
 
     def rewrite(
         self,
@@ -134,21 +130,15 @@ class Table:
     ) -> None:
         """Replace the rows of some partitions by `change` of them, which must stay inside them.
 
-        The new rows are staged in full before any old file goes, so a run that stops at any point
-        loses nothing: `recover` finishes it. A named `step` is applied at most once.
+        Each row is written once. A run that stops at any point loses nothing: `recover` finishes
+        it. A named `step` is applied at most once.
         """
         self.recover()
         if not partitions or (step and self.is_done(step)):
             return
         rows = change(self.read(partitions).drop(self.layout.partition))
-        rows = self.fitted(rows, add_columns=True)
-        staging = files.OwnFolder(self.spark, f"{self.path}/_staged", "rewrite")
-        plan = {"partitions": sorted(partitions), "step": step, "columns": rows.schema.jsonValue()}
-        files.write_text(self.spark, f"{staging.path}/plan.json", json.dumps(plan))
-        rows.write.parquet(f"{staging.path}/rows")
-        files.write_text(self.spark, f"{staging.path}/complete")
-        self._publish(staging.path, arrange or self.layout.arrange)
-        staging.remove()
+        writer = self._writer(self.fitted(rows, add_columns=True), arrange)
+        self._switch().publish(writer, list(map(self.layout.folder, partitions)), step=step)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
         """Keep each key's row with the greatest `version`, whether it is stored or incoming.
@@ -163,65 +153,60 @@ class Table:
         )
 
     def recover(self) -> None:
-        """Finish a rewrite that stopped after staging. Call it before basing a change on a read."""
-        for name in files.visible_names(self.spark, f"{self.path}/_staged"):
-            folder = f"{self.path}/_staged/{name}"
-            if files.exists(self.spark, f"{folder}/complete") and not self.is_done(name):
-                self._publish(folder, self.layout.arrange)
+        """Finish a change that stopped after staging. Call it before basing a change on a read."""
+        self._switch().recover()
 
     def measure(self) -> None:
         """Record the table's size, without which Spark never broadcasts a partitioned table."""
         self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS NOSCAN")
 
+    def record_path(self, step: str) -> str:
+        """Where a named step is recorded. Replacing the table forgets all such records."""
+        return f"{self.path}/{_DONE}/{step}"
+
+    def done_steps(self) -> list[str]:
+        """The names of the steps on record."""
+        return files.visible_names(self.spark, f"{self.path}/{_DONE}")
+
     def is_done(self, step: str) -> bool:
         """Whether a named step is recorded as completed."""
-        return files.exists(self.spark, f"{self.path}/_done/{step}")
+        return files.exists(self.spark, self.record_path(step))
 
     def mark_done(self, step: str) -> None:
         """Record a named step as completed."""
-        files.write_text(self.spark, f"{self.path}/_done/{step}")
-
-    def _publish(self, folder: str, arrange: Arrangement) -> None:
-        plan = json.loads(files.read_text(self.spark, f"{folder}/plan.json"))
-        reader = self.spark.read.schema(StructType.fromJson(plan["columns"]))
-        rows = self.fitted(reader.parquet(f"{folder}/rows"), add_columns=True)
-        self._put_in_place(rows, plan["partitions"], arrange)
-        if plan["step"]:
+        files.write_text(self.spark, self.record_path(step))
+
+    def _writer(self, rows: DataFrame, arrange: Arrangement | None = None) -> DataFrameWriter:
+        return (arrange or self.layout.arrange)(rows).write.partitionBy(self.layout.partition)
+
+    def _switch(self) -> Switch:
+        return Switch(self.spark, self.path, self._follow)
+
+    def _follow(self, plan: dict) -> None:
+        """Bring the catalog and the record of steps in line with files that were switched in."""
+        if "columns" in plan:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            self._register(plan["columns"])
+        elif self.exists():
+            if emptied := self._specs(set(plan["leaving"]) - set(plan["arriving"])):
+                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(emptied)}")
+            if filled := self._specs(plan["arriving"]):
+                self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(filled)}")
+        if plan.get("step"):
             self.mark_done(plan["step"])
-        self.mark_done(folder.rpartition("/")[2])
 
-    def _put_in_place(
-        self, rows: DataFrame, partitions: Collection[str], arrange: Arrangement
-    ) -> None:
-        counts = self.layout.row_counts(rows)
-        self._insert(arrange(rows, counts), overwrite=True)
-        if unfilled := set(partitions) - counts.keys():
-            for name in unfilled & self.partitions():
-                self._empty(name, rows.schema)
-
-    def _empty(self, partition: str, columns: StructType) -> None:
-        spec = f"PARTITION ({self.layout.partition} = {partition_literal(partition)})"
-        # Dropping a partition of an external table would leave its rows in the folder.
-        nulls = ", ".join(["NULL"] * len(columns))
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} SELECT {nulls} WHERE false")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {spec}")
-
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        rows.write.insertInto(self.name, overwrite)
-        # A stream writes through a session of its own, which leaves this one's file list stale.
-        self.spark.catalog.refreshTable(self.name)
+    def _specs(self, folders: Collection[str]) -> list[str]:
+        values = (partition_literal(folder.partition("=")[2]) for folder in folders)
+        return [f"PARTITION ({self.layout.partition} = {value})" for value in values]
 
-    def _register(self, like: DataFrame) -> None:
-        partitioned = ""
-        if self.layout:
-            like = self.layout.with_partition(like)
-            partitioned = f"PARTITIONED BY ({self.layout.partition})"
+    def _columns(self, like: DataFrame) -> str:
+        return ddl(dict((self.layout.with_partition(like) if self.layout else like).dtypes))
+
+    def _register(self, columns: str) -> None:
+        partitioned = f"PARTITIONED BY ({self.layout.partition})" if self.layout else ""
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({ddl(dict(like.dtypes))}) USING parquet {partitioned}"
-            " OPTIONS (partitionOverwriteMode 'dynamic') LOCATION :path",
+            f"CREATE TABLE {self.name} ({columns}) USING parquet {partitioned} LOCATION :path",
             args={"path": self.path},
         )
-
-    def _find_partitions(self) -> None:
         if self.layout:
             self.spark.catalog.recoverPartitions(self.name)

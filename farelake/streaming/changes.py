@@ -18,9 +18,9 @@ from farelake.streaming.feeds import Replay, start
 
 _BY_PICKUP = Layout.by_pickup_day(PICKUP)
 
-# Ranges of ids are dealt out to a fixed number of buckets. Ids rise with arrival, so corrections
-# to recent records rewrite few buckets, where a hash would scatter them over all.
-_BY_ID_RANGE = Layout("bucket", f"pmod(record_id div {2**30}, 256)", ("record_id",))
+# Short ranges of ids are dealt out to a fixed number of buckets. Ids rise with arrival, so
+# corrections to recent records rewrite few buckets, where a hash would scatter them over all.
+_BY_ID_RANGE = Layout("bucket", f"pmod(record_id div {2**20}, 4096)", ("record_id",))
 
 
 def passed_trips(lake: Lake) -> BatchFolder:
@@ -41,9 +41,11 @@ def drop_repeats(records: DataFrame, lake: Lake, every: str | None = None) -> St
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         with cached(distinct_trips(batch)) as arrived:
             days = _BY_PICKUP.row_counts(arrived)
-            earlier = passed.read().where(_BY_PICKUP.is_in(days) & (F.col(BATCH) < batch_id))
+            passed.fold(batch_id, days)
+            earlier = passed.read(days).where(F.col(BATCH) < batch_id)
             new = not_stored(arrived.select(keys), earlier.select(keys), [PICKUP, "trip"])
-            passed.write(new.select("trip.*"), batch_id, days)
+            with cached(new.select("trip.*")) as unseen:
+                passed.write(unseen, batch_id)
 
     writer = records.where(in_own_month()).writeStream.foreachBatch(pass_on)
     return start(writer, lake.progress("passed_trips"), every)

@@ -60,6 +60,7 @@ def ingest_uploads(uploads: DataFrame, lake: Lake, every: str | None = None) ->
 
     def load(batch: DataFrame, batch_id: int) -> None:
         distinct = with_digest(batch).groupBy(*content).agg(F.min("file_id").alias("file_id"))
+        loaded.fold(batch_id)
         # A repeated batch must not take its own first attempt for an earlier load.
         earlier = loaded.read().where(F.col(BATCH) < batch_id)
         with cached(distinct):
@@ -67,7 +68,8 @@ def ingest_uploads(uploads: DataFrame, lake: Lake, every: str | None = None) ->
         new = batch.join(loaded.read().where(F.col(BATCH) == batch_id), "file_id", "left_semi")
         quarantine = lake.quarantine(f"{_UPLOADED_TRIPS}/{batch_id}")
         with typed_records(new, STORED_TRIP_TYPES, quarantine) as typed:
-            uploaded_trips(lake).write(typed.where(in_own_month()), batch_id)
+            trips = typed.where(in_own_month())
+            uploaded_trips(lake).write(trips, batch_id, TRIP_LAYOUT.row_counts(trips))
 
     return start(uploads.writeStream.foreachBatch(load), lake.progress(_UPLOADED_TRIPS), every)
 

@@ -20,6 +20,7 @@ from farelake.sinks.tables import Table
 from farelake.sources import dataset
 from farelake.streaming.feeds import Replay, start
 
+STATE_PARTITIONS_SETTING = "spark.farelake.state.partitions"
 SPELL_GAP = timedelta(minutes=15)
 
 
@@ -50,9 +51,11 @@ def _keep_current(
         with cached(changed):
             table.upsert(changed, keys, version=["trips"])
 
-    # Every state partition writes a file per batch, and this state is small: one per core will do.
+    # Every state partition writes a file per batch, and their number is fixed for good at the
+    # first start. By default there is one per core, which suits state as small as a city's.
     cores = str(table.spark.sparkContext.defaultParallelism)
-    with session_settings(totals.sparkSession, {"spark.sql.shuffle.partitions": cores}):
+    partitions = table.spark.conf.get(STATE_PARTITIONS_SETTING, cores)
+    with session_settings(totals.sparkSession, {"spark.sql.shuffle.partitions": partitions}):
         writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
         return start(writer, checkpoint, every)
 

@@ -44,11 +44,15 @@ def join_weather(
 
     def join(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            seen_trips.write(batch.where("doc_id IS NULL"), batch_id)
+            arrived = batch.where("doc_id IS NULL")
+            days = _BY_DAY.row_counts(arrived)
+            # A joined folder is replaced from the trips' folder of its name, so both fold alike.
+            trip_weather(lake).fold(batch_id, days)
+            seen_trips.write(arrived, batch_id, days)
             seen_weather.write(batch.where("doc_id IS NOT NULL"), batch_id)
         weather, is_new = seen_weather.read(), F.col(BATCH) == batch_id
         revised = _BY_DAY.row_counts(weather.where(is_new))
-        due = seen_trips.read().where(is_new | _BY_DAY.is_in(revised))
+        due = seen_trips.read(days | revised).where(is_new | _BY_DAY.is_in(revised))
         trip_weather(lake).overwrite(due.join(weather.drop(BATCH), "pickup_date", "left"))
 
     trips = records.where(in_own_month()).select("record_id", pickup_date())

@@ -3,6 +3,7 @@
 import logging
 import math
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 
 from farelake.plans.corrections import Corrections
 from farelake.schema import ddl
+from farelake.sinks.lake import Lake
 from farelake.sources.dataset import TABLE_TYPES
 from farelake.streaming.changes import (
     drop_repeats,
@@ -34,6 +36,7 @@ from tests.builders import (
     change,
     csv_row,
     csv_text,
+    data_files,
     frame,
     gzipped,
     payload,
@@ -187,3 +190,40 @@ def test_weather_reaches_trips_that_came_before_and_after_it(spark, lake, record
     run_twice(lake, job)
     joined = rows_of(trip_weather(lake).read(), "record_id", "doc_id")
     assert joined == [(1, 11), (1, 11), (2, None), (3, 10)]
+
+
+def test_a_small_batch_of_changes_leaves_most_files_alone(spark, lake, tmp_path):
+    changes, path = Feed(spark, tmp_path, "trip_corrections"), latest_corrections(lake).path
+    changes.land(*(change(n, trip(n * 500_000)) for n in range(40)))
+    track_corrections(changes.stream, lake).awaitTermination()
+    before = data_files(path)
+    changes.land(change(99, trip(19_500_000), "2021-04-02"))
+    track_corrections(changes.stream, lake).awaitTermination()
+    assert len(before) > 15 and len(before - data_files(path)) == 1
+
+
+@pytest.fixture
+def folding_in_pairs(monkeypatch):
+    batches = Lake.batches
+    monkeypatch.setattr(Lake, "batches", lambda *given: replace(batches(*given), fold_every=2))
+
+
+def test_a_days_folders_stay_few_over_many_repeated_batches(lake, records, folding_in_pairs):
+    for n in range(9):
+        records.land(trip(n, pulocationid=20 - n), trip(100 + n, f"2021-03-0{n + 1}"))
+        run_twice(lake, lambda: ingest_trips(records.stream, lake))
+    assert values_of(streamed_trips(lake).read(), "record_id") == [*range(9), *range(100, 109)]
+    day = Path(streamed_trips(lake).path.removeprefix("file:"), "pickup_date=2021-02-10")
+    assert sorted(folder.name for folder in day.iterdir()) == ["batch=0", "batch=8"]
+    (folded,) = day.glob("batch=0/*.parquet")
+    assert pq.read_table(folded)["pulocationid"].to_pylist() == list(range(13, 21))
+
+
+def test_late_weather_reaches_folded_trips_once(spark, lake, records, tmp_path, folding_in_pairs):
+    documents = Feed(spark, tmp_path, "weather_docs")
+    for n in range(3):
+        records.land(trip(n))
+        join_weather(records.stream, documents.stream, lake).awaitTermination()
+    documents.land((10, "2021-02", payload("2021-02-10")))
+    run_twice(lake, lambda: join_weather(records.stream, documents.stream, lake))
+    assert rows_of(trip_weather(lake).read(), "record_id", "doc_id") == [(0, 10), (1, 10), (2, 10)]

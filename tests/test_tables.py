@@ -1,6 +1,5 @@
 """Load modes, layout, and what is left when a change to a table stops midway."""
 
-import shutil
 from dataclasses import replace
 from itertools import pairwise
 from pathlib import Path
@@ -10,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from farelake import files
 from farelake.operators.conform import conform_trips
 from farelake.plans.corrections import (
     SUMMARY_LAYOUT,
@@ -99,26 +99,33 @@ def test_overwrite_empties_the_named_days_for_good(spark, table, trips):
     assert values_of(spark.read.parquet(table.path), "record_id") == [0, 2]
 
 
-def test_a_crowded_day_is_written_by_several_tasks_in_sorted_files(spark, lake):
-    rows = spark.range(300_000).selectExpr(
-        "id", "xxhash64(id) AS key", "DATE '2021-02-01' + int(if(id < 150000, 0, id % 20)) AS time"
+def test_a_crowded_day_is_written_as_sorted_files_of_separate_keys(spark, lake):
+    rows = spark.range(900_000).selectExpr(
+        "id",
+        "if(id < 300000, 0, xxhash64(id)) AS key",
+        "xxhash64(id, 'filler') AS filler",
+        "DATE '2021-02-01' + int(if(id < 700000, 0, id % 20)) AS time",
     )
     crowded = lake.table("crowded", Layout("day", "time", ("key",)))
     crowded.replace(rows)
-    assert len(list(local(crowded).glob("day=2021-02-01/*.parquet"))) > 1
-    assert len(list(local(crowded).glob("day=2021-02-02/*.parquet"))) == 1
+    first_day = local(crowded).glob("day=2021-02-01/*.parquet")
+    ranges = sorted(pq.read_table(file)["key"].to_pylist() for file in first_day)
+    assert all(lower[-1] <= higher[0] for lower, higher in pairwise(ranges))
+    assert sum(0 in keys for keys in ranges) > 1
+    assert len(data_files(crowded.path)) < 20 + 8
     for name in data_files(crowded.path):
         keys = pq.read_table(local(crowded) / name)["key"].to_pylist()
         assert keys == sorted(keys)
-    assert crowded.read().select("id").distinct().count() == 300_000
+    assert crowded.read().select("id").distinct().count() == 900_000
 
 
 def test_a_time_range_opens_only_its_own_days(table):
     for file in local(table).glob(f"pickup_date={DAYS[2]}/*.parquet"):
         file.write_text("made-up damage, which fails any read of this day")
-    up_to_midnight = trips_between(table, at(f"{DAYS[0]} 10:00"), at(DAYS[2]))
+    up_to_midnight = trips_between(table.read(), at(f"{DAYS[0]} 10:00"), at(DAYS[2]))
     assert values_of(up_to_midnight, "record_id") == [0, 1]
-    assert values_of(trips_between(table, at(DAYS[0]), at(f"{DAYS[1]} 10:00")), "record_id") == [0]
+    up_to_a_pickup = trips_between(table.read(), at(DAYS[0]), at(f"{DAYS[1]} 10:00"))
+    assert values_of(up_to_a_pickup, "record_id") == [0]
 
 
 def test_cluster_filters_reach_the_scan_unless_the_zones_are_too_many(spark, table):
@@ -138,17 +145,47 @@ def test_a_rewrite_that_fails_while_staging_changes_nothing(table):
     assert data_files(table.path) == before
 
 
-def test_a_compaction_that_dies_after_removing_old_files_loses_nothing(table, trips, monkeypatch):
-    def die_midway(*_arguments, **_options):
-        shutil.rmtree(local(table) / f"pickup_date={DAYS[0]}")
-        raise KeyboardInterrupt
+@pytest.mark.parametrize("layout", [TRIP_LAYOUT, None], ids=["by day", "unpartitioned"])
+def test_a_replace_that_fails_leaves_the_old_rows(lake, trips, layout):
+    table = lake.table("trips", layout)
+    table.replace(trips)
+    with pytest.raises(PySparkException):
+        table.replace(table.read().where("assert_true(record_id < 2) IS NULL"))
+    assert values_of(table.read(), "record_id") == [0, 1, 2]
+    assert not any(local(table).glob("_staged/*"))
+
+
+def test_a_rewrite_puts_the_very_files_that_it_staged_in_place(table, monkeypatch):
+    move_all, staged, before = files.move_all, set(), data_files(table.path)
+
+    def note_staged_files(spark, source, target, paths):
+        staged.update(data_files(source) if source.endswith("/new") else ())
+        move_all(spark, source, target, paths)
+
+    monkeypatch.setattr(files, "move_all", note_staged_files)
+    table.rewrite(DAYS, lambda stored: stored)
+    assert data_files(table.path) == staged and len(staged) == 3
+    (replaced,) = local(table).glob("_replaced/*/old")
+    assert data_files(str(replaced)) == before
+
+
+@pytest.mark.parametrize("moves", [1, 4], ids=["moving old days out", "moving new days in"])
+def test_a_compaction_that_dies_while_switching_loses_nothing(table, trips, monkeypatch, moves):
+    move_all, allowed = files.move_all, iter(range(moves))
+
+    def die_midway(spark, source, target, paths):
+        for path in paths:
+            if next(allowed, None) is None:
+                raise KeyboardInterrupt
+            move_all(spark, source, target, [path])
 
     table.append(trips)
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(Table, "_insert", die_midway)
+        patched.setattr(files, "move_all", die_midway)
         compact(table)
     compact(table)
     assert values_of(table.read(), "record_id") == [0, 0, 1, 1, 2, 2]
+    assert not any(local(table).glob("_staged/*"))
     table.append(trips)
     table.recover()
     assert table.read().count() == 9
@@ -232,6 +269,23 @@ def test_corrections_touch_only_their_days_and_are_safe_to_repeat(spark, lake, t
     assert days_kept(table, before) == days_kept(summary, before) == [DAYS[1]]
 
 
+def test_an_older_feed_undoes_neither_a_newer_change_nor_a_withdrawal(spark, table):
+    newer = [change(3, trip(0, extra=3.0), "2021-04-09"), change(4, trip(1), "2021-04-09", True)]
+    older = [change(n, trip(n, extra=1.0), "2021-04-01") for n in range(3)]
+    for feed in (newer, older):
+        merge_corrections(table, Corrections(frame(spark, feed, "trip_corrections")))
+    assert rows_of(table.read(), "record_id", "change_id", "extra") == [(0, 3, 3.0), (2, 2, 1.0)]
+
+
+def test_a_correction_keeps_the_added_columns_that_its_feed_lacks(spark, lake, trips):
+    table = lake.table("noted", TRIP_LAYOUT)
+    table.replace(trips.selectExpr("*", "'old' AS note", "'old' AS tag"))
+    feed = frame(spark, [change(1, trip(0, extra=1.0))], "trip_corrections")
+    merge_corrections(table, Corrections(feed.selectExpr("*", "'new' AS tag")))
+    corrected = table.read().where("record_id = 0")
+    assert rows_of(corrected, "extra", "note", "tag") == [(1.0, "old", "new")]
+
+
 def test_processing_replaces_only_the_delivered_months(spark, lake, trips):
     process_deliveries(trips, lake)
     only_a_stray = frame(spark, [trip(7, "2009-01-01", source_month="2021-02")])
