@@ -11,16 +11,22 @@ from pyspark.sql import SparkSession
 from farelake.jobs import all_jobs
 from farelake.plans.chunked import load_csv
 from farelake.plans.corrections import Corrections, merge_corrections
-from farelake.plans.elt import BOROUGH_TRIPS_QUERY, load_and_transform
+from farelake.plans.elt import (
+    BOROUGH_TRIPS,
+    BOROUGH_TRIPS_LAYOUT,
+    BOROUGH_TRIPS_QUERY,
+    load_and_transform,
+)
 from farelake.plans.ingest import land_trips
 from farelake.plans.upkeep import compact
 from farelake.plans.uploads import archive_uploads, archived_uploads, reprocess_uploads
 from farelake.plans.warehouse import MODES, Warehouse
 from farelake.plans.weather import land_weather
 from farelake.quality.revisions import compare_layers
-from farelake.schema import ddl
+from farelake.schema import PICKUP, ddl
 from farelake.sinks.database import CHUNK_ROWS, ChunkedTable, Database
 from farelake.sinks.lake import Lake
+from farelake.sinks.layout import Layout
 from farelake.sources.dataset import TABLE_TYPES
 from farelake.sources.landing import Landing, export_landing
 from farelake.sources.parquet import read_trip_parquet
@@ -62,7 +68,7 @@ def _download(spark: SparkSession, options: Options) -> None:
 
 def _warehouse(spark: SparkSession, options: Options) -> None:
     """Load months of trips and weather into the warehouse."""
-    landing = Landing(spark, options.landing)
+    landing = Landing(spark, options.landing, options.multiline)
     if options.weather_url:
         service = HttpService(options.weather_url)
         land_weather(landing, service, options.months, options.point, options.time_zone)
@@ -74,10 +80,13 @@ def _warehouse(spark: SparkSession, options: Options) -> None:
 
 
 def _elt(spark: SparkSession, options: Options) -> None:
-    """Load raw trip and zone CSV, then build the borough table with a SQL file."""
+    """Load raw trip and zone CSV, then build a table from them with a SQL file."""
     query = options.sql.read_text() if options.sql else BOROUGH_TRIPS_QUERY
-    table = load_and_transform(Landing(spark, options.landing), _lake(spark, options), query)
-    print(f"{table.name}: {len(table.partitions())} days")
+    layout = None if options.unpartitioned else Layout.by_day(options.by_day, *options.cluster_by)
+    landing = Landing(spark, options.landing, options.multiline)
+    table = load_and_transform(landing, _lake(spark, options), query, options.target, layout)
+    size = f"{len(table.partitions())} days" if layout else f"{table.read().count()} rows"
+    print(f"{table.name}: {size}")
 
 
 def _database(spark: SparkSession, options: Options) -> None:
@@ -87,7 +96,7 @@ def _database(spark: SparkSession, options: Options) -> None:
     given = {key: value for key, value in login.items() if value}
     database = Database(spark, url, given, options.connections)
     target = ChunkedTable(database, options.table, options.chunk_rows)
-    sent = load_csv(options.csv, target, options.quarantine, options.resume)
+    sent = load_csv(options.csv, target, options.quarantine, options.resume, options.multiline)
     print(f"{target.name}: sent {len(sent)} chunks")
 
 
@@ -150,7 +159,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farelake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(handler: Callable, in_lake: bool = False, details: str | None = None) -> Callable:
+    def command(
+        handler: Callable, in_lake: bool = False, csv: bool = False, details: str | None = None
+    ) -> Callable:
         added = commands.add_parser(
             handler.__name__.lstrip("_"),
             help=handler.__doc__,
@@ -162,6 +173,9 @@ def _parser() -> argparse.ArgumentParser:
         if in_lake:
             added.add_argument("--lake", required=True, help="root folder of the lake")
             added.add_argument("--database", default="farelake", help="its catalog database")
+        if csv:
+            spanning = "quoted CSV fields may hold line breaks"
+            added.add_argument("--multiline", action="store_true", help=spanning)
         return added.add_argument
 
     option = command(_download)
@@ -169,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--months", required=True, nargs="+", metavar="YYYY-MM")
     option("--url", required=True, help="address of a month's file, with {month} in it")
 
-    option = command(_warehouse, in_lake=True)
+    option = command(_warehouse, in_lake=True, csv=True)
     option("--landing", required=True, help="folder of source files")
     option("--months", required=True, nargs="+", metavar="YYYY-MM")
     option("--mode", choices=MODES, default="full")
@@ -177,11 +191,15 @@ def _parser() -> argparse.ArgumentParser:
     option("--point", nargs=2, type=float, metavar=("LATITUDE", "LONGITUDE"))
     option("--time-zone", default="UTC", help="the zone whose days the weather is for")
 
-    option = command(_elt, in_lake=True)
+    option = command(_elt, in_lake=True, csv=True)
     option("--landing", required=True, help="folder of source files")
     option("--sql", type=Path, help="a query over IDENTIFIER(:trips) and IDENTIFIER(:zones)")
+    option("--target", default=BOROUGH_TRIPS, help="the table that the query replaces")
+    option("--by-day", default=PICKUP, metavar="COLUMN", help="the time that it is partitioned by")
+    option("--cluster-by", nargs="*", default=BOROUGH_TRIPS_LAYOUT.cluster_by, metavar="COLUMN")
+    option("--unpartitioned", action="store_true", help="write it without days or clustering")
 
-    option = command(_database)
+    option = command(_database, csv=True)
     option("--csv", required=True, help="CSV file or folder, plain or gzip")
     option("--quarantine", required=True, help="folder for records that don't fit the types")
     option("--table", default="trips")

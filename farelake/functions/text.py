@@ -90,3 +90,9 @@ def parse(text: str, data_type: str) -> str:
     # Cutting the digits is exact, where a detour through double would turn 0.999... into 1.
     whole_part = f"try_cast(substring_index({text}, '.', 1) AS bigint)"
     return f"if({is_missing(text)}, NULL, coalesce({whole_part}, 0))"
+
+
+def parse_keeping_whole_part(text: str) -> str:
+    """The double nearest to a number that is still cut to the same bigint: 1.999... stays below 2."""
+    value, whole = parse(text, "double"), parse(text, "bigint")
+    return f"if(abs({value}) >= abs({whole}) + 1, {value} * {1 - 2**-52}D, {value})"

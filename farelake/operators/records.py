@@ -25,10 +25,12 @@ class RecordFormat:
 
     `check` marks the records once; `accepted` and `rejected` then split them between a load and
     its quarantine. Without `cut_fractions`, a record with 1.9 in a bigint column is rejected.
+    `cut_later` names columns that, if they are doubles here, will be cut to whole numbers later.
     """
 
     types: Types
     cut_fractions: bool = True
+    cut_later: Collection[str] = ()
 
     def check(self, records: DataFrame) -> DataFrame:
         """Add the boolean column `well_formed`."""
@@ -37,14 +39,12 @@ class RecordFormat:
 
     def accepted(self, checked: DataFrame) -> DataFrame:
         """The well-formed records, typed."""
-        return checked.where(WELL_FORMED).selectExpr(
-            *(
-                f"{text.parse(quoted(name), self.types[name])} AS {quoted(name)}"
-                if name in self.types
-                else quoted(name)
-                for name in checked.columns
-                if name not in (WELL_FORMED, BROKEN_LINE)
-            )
+        return self.typed(checked.where(WELL_FORMED).drop(WELL_FORMED, BROKEN_LINE))
+
+    def typed(self, records: DataFrame) -> DataFrame:
+        """Records whose fields are known to fit, typed."""
+        return records.selectExpr(
+            *(f"{self._value(name)} AS {quoted(name)}" for name in records.columns)
         )
 
     def rejected(self, checked: DataFrame) -> DataFrame:
@@ -61,6 +61,13 @@ class RecordFormat:
         """The well-formed records, typed, for a reader that keeps no quarantine."""
         return self.accepted(self.check(records))
 
+    def _value(self, name: str) -> str:
+        if name not in self.types:
+            return quoted(name)
+        if self.types[name] == "double" and name in self.cut_later:
+            return text.parse_keeping_whole_part(quoted(name))
+        return text.parse(quoted(name), self.types[name])
+
     def _requirements(self, records: DataFrame) -> dict[str, str]:
         requirements = {
             name: text.fits(quoted(name), self.types[name], self.cut_fractions)
@@ -112,17 +119,33 @@ def detect_types(
     return counts.select("column_name", detected.alias("detected_type"), *VALUE_CLASSES)
 
 
-def detected_format(
-    records: DataFrame, columns: Sequence[str], always_text: Collection[str] = ()
-) -> RecordFormat:
-    """The format that `detect_types` finds for these columns."""
-    found = detect_types(records, columns, always_text).select("column_name", "detected_type")
-    return RecordFormat(dict(found.collect()))
+def narrowed_format(well_formed: DataFrame, declared: Types) -> RecordFormat:
+    """What `detect_types` would find for records that fit `declared`, whose text columns stay text.
+
+    Such a field can only be missing or of its declared kind, so one cheap aggregate is enough.
+    """
+    types = {name: declared[name] for name in well_formed.columns if name in declared}
+    has_point = (
+        f"max(if({text.is_missing(quoted(name))}, NULL, contains({quoted(name)}, '.')))"
+        for name in types
+    )
+    for name, found in zip(list(types), well_formed.selectExpr(*has_point, "count(*)").first()):
+        if found is None:
+            types[name] = "string"
+        elif types[name] in ("bigint", "double"):
+            types[name] = "double" if found else "bigint"
+    return RecordFormat(types, cut_later=[name for name in types if declared[name] == "bigint"])
 
 
 def in_detected_types(records: DataFrame, always_text: Collection[str] = ()) -> DataFrame:
-    """Type each text column whose values all allow it. The others keep even a missing marker."""
-    texts = [name for name, kind in records.dtypes if kind == "string" and name != BROKEN_LINE]
-    detected = detected_format(records, texts, always_text).types
-    typed = {name: kind for name, kind in detected.items() if kind != "string"}
-    return RecordFormat(typed).read(records)
+    """Type each text column whose values all allow it. The others keep even a missing marker.
+
+    A line that could not be split stays as a row that has its `broken_line` and no fields.
+    """
+    fields = [name for name in records.columns if name != BROKEN_LINE]
+    if BROKEN_LINE in records.columns:
+        is_whole = F.isnull(BROKEN_LINE)
+        records = records.withColumns({n: F.when(is_whole, F.col(quoted(n))) for n in fields})
+    texts = [name for name, kind in records.dtypes if kind == "string" and name in fields]
+    found = detect_types(records, texts, always_text).where("detected_type <> 'string'")
+    return RecordFormat(dict(found.select("column_name", "detected_type").collect())).typed(records)

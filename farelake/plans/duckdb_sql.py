@@ -191,7 +191,8 @@ SELECT 'pickup_date=' || pickup_date AS folder, count(*) AS trips,
 FROM {TRIPS} GROUP BY 1"""
 
 CLUSTERING_CHECK = f"""
-SELECT pickup_date, count(*) AS trips, 0::BIGINT AS out_of_order FROM {TRIPS} GROUP BY 1"""
+SELECT pickup_date, count(*) AS trips, 0::BIGINT AS out_of_order, 0::BIGINT AS overlapping_files
+FROM {TRIPS} GROUP BY 1"""
 
 CONFORMED_RECORDS = f"SELECT * FROM {conformed('trip_records')}"
 

@@ -8,16 +8,17 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators.records import WELL_FORMED, RecordFormat, detected_format, in_detected_types
+from farelake.operators.records import WELL_FORMED, RecordFormat, in_detected_types, narrowed_format
 from farelake.runtime import cached, run_together, store
-from farelake.schema import FLAG, TRIP_TYPES
+from farelake.schema import CODED_TRIP_TYPES
 from farelake.sinks.lake import Lake
 from farelake.sinks.layout import Layout
 from farelake.sinks.raw import copy_files
 from farelake.sinks.tables import Table
-from farelake.sources.csv import read_trip_csv, read_zone_csv
+from farelake.sources.csv import read_zone_csv
 from farelake.sources.landing import TRIPS_CSV, ZONES, Landing, export_landing
 
+BOROUGH_TRIPS = "borough_trips"
 BOROUGH_TRIPS_QUERY = resources.files(__package__).joinpath("borough_trips.sql").read_text()
 BOROUGH_TRIPS_LAYOUT = Layout.by_pickup_day("vendorid", "pulocationid")
 
@@ -27,12 +28,11 @@ def load_raw_trips(landing: Landing, lake: Lake) -> Table:
 
     Types are detected after the quarantine, or one bad field would make its whole column text.
     """
-    table, declared = lake.table("raw_trips"), RecordFormat(TRIP_TYPES)
-    records = read_trip_csv(lake.spark, landing.path(TRIPS_CSV)).drop("source_month")
+    table, declared = lake.table("raw_trips"), RecordFormat(CODED_TRIP_TYPES)
+    records = landing.csv_records().drop("source_month")
     with cached(declared.check(records)) as checked:
         store(declared.rejected(checked), lake.quarantine("raw_trips"))
-        columns = [name for name in checked.columns if name in TRIP_TYPES]
-        detected = detected_format(checked.where(WELL_FORMED), columns, always_text=[FLAG])
+        detected = narrowed_format(checked.where(WELL_FORMED), CODED_TRIP_TYPES)
         table.replace(detected.accepted(checked))
     return table
 
@@ -47,11 +47,19 @@ def load_raw_zones(landing: Landing, lake: Lake) -> Table:
 def transform(target: Table, query: str, **tables: Table) -> None:
     """Replace a table by the result of a query that reads `IDENTIFIER(:name)` for each keyword."""
     names = {parameter: table.name for parameter, table in tables.items()}
-    target.replace(target.spark.sql(query, args=names))
-
-
-def load_and_transform(landing: Landing, lake: Lake, query: str = BOROUGH_TRIPS_QUERY) -> Table:
-    """Archive and load the trip and zone CSV, then rebuild `borough_trips`. Safe to repeat."""
+    # The layout samples the rows before it writes them, which should not run the query twice.
+    with cached(target.spark.sql(query, args=names)) as rows:
+        target.replace(rows)
+
+
+def load_and_transform(
+    landing: Landing,
+    lake: Lake,
+    query: str = BOROUGH_TRIPS_QUERY,
+    name: str = BOROUGH_TRIPS,
+    layout: Layout | None = BOROUGH_TRIPS_LAYOUT,
+) -> Table:
+    """Archive and load the trip and zone CSV, then rebuild the named table. Safe to repeat."""
     spark, manifest = lake.spark, lake.raw("manifests/raw_tables")
     trips, zones, _ = run_together(
         spark,
@@ -59,7 +67,7 @@ def load_and_transform(landing: Landing, lake: Lake, query: str = BOROUGH_TRIPS_
         lambda: load_raw_zones(landing, lake),
         lambda: copy_files(spark, landing.root, [TRIPS_CSV, ZONES], lake.raw(), manifest),
     )
-    target = lake.table("borough_trips", BOROUGH_TRIPS_LAYOUT)
+    target = lake.table(name, layout)
     transform(target, query, trips=trips, zones=zones)
     return target
 

@@ -26,7 +26,7 @@ from farelake.sinks.lake import Lake
 from farelake.sinks.layout import WEATHER_LAYOUT
 from farelake.sinks.raw import download_files
 from farelake.sources import dataset
-from farelake.sources.csv import read_trip_csv, read_zone_csv
+from farelake.sources.csv import read_zone_csv
 from farelake.sources.landing import (
     TRIP_SOURCES,
     TRIPS_CSV,
@@ -85,7 +85,7 @@ def process_trips(landing: Landing, lake: Lake, source: str, month: str) -> Proc
         trips = read_trip_parquet(lake.spark, landing.path(folder))
         return _store_month(trips, month, lake, folder)
     trip_format = RecordFormat(STORED_TRIP_TYPES)
-    with cached(trip_format.check(read_trip_csv(lake.spark, landing.path(folder)))) as checked:
+    with cached(trip_format.check(landing.csv_records(folder))) as checked:
         stored = _store_month(trip_format.accepted(checked), month, lake, folder)
         _, malformed = _store_counted(trip_format.rejected(checked), lake.quarantine(folder))
     return replace(stored, rows_read=stored.rows_read + malformed, quarantined=malformed)

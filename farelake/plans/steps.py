@@ -25,7 +25,6 @@ from farelake.schema import CLUSTER_KEYS, DROPOFF, FLAG, OUTSIDE_BOROUGHS, PICKU
 from farelake.sinks.lake import Lake
 from farelake.sinks.raw import copy_files
 from farelake.sources import dataset
-from farelake.sources.csv import read_trip_csv
 from farelake.sources.landing import TRIPS_CSV, export_landing
 from farelake.sources.parquet import read_trip_parquet
 from farelake.sources.weather import check_documents, daily_entries
@@ -33,11 +32,12 @@ from farelake.sources.weather_service import RecordedService
 
 
 def _csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_trip_csv(spark, export_landing(spark, data_dir, [TRIPS_CSV]).path(TRIPS_CSV))
+    return export_landing(spark, data_dir, [TRIPS_CSV]).csv_records()
 
 
 def _csv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RecordFormat(TRIP_TYPES).read(dataset.table(spark, data_dir, "trip_csv_rows"))
+    trip_format = RecordFormat(TRIP_TYPES, cut_later=["passenger_count", "ratecodeid"])
+    return trip_format.read(dataset.table(spark, data_dir, "trip_csv_rows"))
 
 
 def csv_in_detected_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,10 @@ def csv_in_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_without_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All gzip CSV records in detected types: a column with one bad field stays text as written."""
+    """All gzip CSV records in detected types: a column with one bad field stays text as written.
+
+    A line that cannot be split into the header's fields is returned whole, in `broken_line`.
+    """
     records = _csv_records(spark, data_dir).drop("source_month")
     return in_detected_types(records, always_text=[FLAG])
 
@@ -126,7 +129,11 @@ def trips_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustering_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day of the trip table, the rows that follow a greater clustering key in their file."""
+    """Per day of the trip table, how well it is clustered within and between its files.
+
+    `out_of_order` counts the rows that follow a greater key in their file. `overlapping_files`
+    counts the files that start inside another's range of keys, so that a reader must open both.
+    """
     rows = stored_trips(spark, data_dir).read().select(
         "pickup_date",
         F.struct(*CLUSTER_KEYS).alias("key"),
@@ -134,10 +141,26 @@ def clustering_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "_metadata.row_index",
     )
     previous = F.lag("key").over(Window.partitionBy("file_path").orderBy("row_index"))
-    return (
+    by_file = (
         rows.withColumn("misplaced", F.col("key") < previous)
+        .groupBy("pickup_date", "file_path")
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if("misplaced").alias("out_of_order"),
+            F.min("key").alias("low"),
+            F.max("key").alias("high"),
+        )
+    )
+    in_day = Window.partitionBy("pickup_date").orderBy("low", "high")
+    reached = F.max("high").over(in_day.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        by_file.withColumn("overlaps", F.col("low") < reached)
         .groupBy("pickup_date")
-        .agg(F.count("*").alias("trips"), F.count_if("misplaced").alias("out_of_order"))
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.sum("out_of_order").alias("out_of_order"),
+            F.count_if("overlaps").alias("overlapping_files"),
+        )
     )
 
 

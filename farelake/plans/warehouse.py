@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from farelake.functions.clock import days_of, in_month
 from farelake.operators.conform import picked_up_in, select_as, stack
 from farelake.operators.enrich import ENRICHMENT_TYPES, enrichment_query
 from farelake.plans.ingest import Processed, process_trips, process_weather, process_zones
+from farelake.plans.reads import trips_between
 from farelake.runtime import run_together
 from farelake.schema import STORED_TRIP_TYPES
 from farelake.sinks.lake import Lake
@@ -33,6 +35,8 @@ NEXT_MONTH = "2021-03"
 
 ENRICHED_TYPES = {"record_id": "bigint"} | STORED_TRIP_TYPES | ENRICHMENT_TYPES
 
+_LOADED = "loaded-"
+
 log = logging.getLogger(__name__)
 
 
@@ -108,10 +112,20 @@ class Warehouse:
             self.publish()
         return self.spark.table(self.view)
 
+    def enriched_between(self, start: datetime, end: datetime) -> DataFrame:
+        """The view's trips that were picked up from `start` to before `end`, from those days only."""
+        return trips_between(self.enriched(), start, end)
+
+    def loaded_months(self) -> list[str]:
+        """The months of the last refresh, and those that a load has begun to add since."""
+        steps = self.trips.done_steps()
+        return [step.removeprefix(_LOADED) for step in steps if step.startswith(_LOADED)]
+
     def processed_trips(self) -> DataFrame:
-        """The trips of all months in the processed layer."""
+        """The processed trips of the loaded months; the layer keeps what a refresh has dropped."""
+        is_loaded = F.col("source_month").isin(self.loaded_months())
         paths = filter(partial(files.exists, self.spark), map(self.lake.processed, TRIP_SOURCES))
-        parts = [read_trip_parquet(self.spark, path) for path in paths]
+        parts = [read_trip_parquet(self.spark, path).where(is_loaded) for path in paths]
         return stack([self._no_trips(), *parts], fill_missing=True)
 
     def sizes(self) -> DataFrame:
@@ -137,10 +151,9 @@ class Warehouse:
         )
 
         def load_trips() -> None:
-            first, *later = [delivery.rows for delivery in deliveries] or [self._no_trips()]
-            self.trips.replace(first)
-            for trips in later:
-                self.trips.append(trips, add_columns=True)
+            self.trips.replace(self._stacked(deliveries))
+            for month in months:
+                self.trips.mark_done(_LOADED + month)
 
         run_together(
             self.spark,
@@ -158,8 +171,9 @@ class Warehouse:
             lambda: self._process_trips(landing, [month]),
             lambda: self._archive(landing, [month]),
         )
-        parts = [delivery.rows for delivery in deliveries] or [self._no_trips()]
-        trips = stack(parts, fill_missing=True)
+        trips = self._stacked(deliveries)
+        self.trips.recover()
+        self.trips.mark_done(_LOADED + month)
         if replace:
             self.replace_month(month, trips, weather.rows)
         else:
@@ -177,6 +191,10 @@ class Warehouse:
         manifest = self.lake.raw(f"manifests/{months[0]}_to_{months[-1]}")
         copy_files(self.spark, landing.root, folders, self.lake.raw(), manifest)
 
+    def _stacked(self, deliveries: Sequence[Processed]) -> DataFrame:
+        parts = [delivery.rows for delivery in deliveries] or [self._no_trips()]
+        return stack(parts, fill_missing=True)
+
     def _no_trips(self) -> DataFrame:
         return select_as(self.spark.range(0), STORED_TRIP_TYPES)
 

@@ -1,9 +1,11 @@
 """CSV files with a header, plain or gzip, read and written without changing any field."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from farelake.functions.text import quoted
 from farelake.operators.conform import lower_names
 from farelake.operators.records import BROKEN_LINE
 from farelake.runtime import spread
@@ -18,36 +20,52 @@ _DIALECT = {
 
 # monotonically_increasing_id counts a task's rows in this many low bits.
 _ROW_BITS = 33
+# Room for the bytes or lines of one file, in a number that orders the records of all files.
+_FILE_BITS = 40
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, columns: list[str] | None = None, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    columns: list[str] | None = None,
+    strict: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Every field as text under its lower-cased header name; an empty field is null.
 
-    A line with more or fewer fields than the header is put whole in `broken_line`, or fails a
-    `strict` read. Spark binds CSV columns by position, so the read also fails if the files under
-    the path differ in their header; `sources.uploads` reads such files. `columns` states the
-    header in advance, which saves looking it up.
+    Each line is one record, so a stray quote spoils only its own, and several tasks can share a
+    plain file. A line with more or fewer fields than the header is put whole in `broken_line`, or
+    fails a `strict` read. With `multiline`, quoted fields may hold line breaks; a quote that is left
+    open would then swallow the records after it, which fails the read.
+
+    Spark binds CSV columns by position, so the read also fails if the files under the path differ
+    in their header; `sources.uploads` reads such files. `columns` states the header in advance,
+    which saves looking it up.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
-    names = list(columns or reader.csv(path).columns)
+    # Spark can tell that a line is broken only if it parses all its fields.
+    reader = spark.read.options(
+        **_DIALECT, multiLine=multiline, enforceSchema=False, columnPruning=False
+    )
+    header = list(columns or reader.csv(path).columns)
     if strict:
-        reader = reader.option("mode", "FAILFAST")
+        reader, names = reader.option("mode", "FAILFAST"), header
     else:
-        reader = reader.option("columnNameOfCorruptRecord", BROKEN_LINE)
-        names.append(BROKEN_LINE)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return lower_names(reader.schema(schema).csv(path))
+        reader, names = reader.option("columnNameOfCorruptRecord", BROKEN_LINE), [*header, BROKEN_LINE]
+    records = reader.schema(StructType([StructField(name, StringType()) for name in names])).csv(path)
+    if multiline and not strict:
+        records = records.where(_ends_where_it_should(header))
+    return lower_names(records)
 
 
-def read_trip_csv(spark: SparkSession, path: str, order_as: str | None = None) -> DataFrame:
+def read_trip_csv(
+    spark: SparkSession, path: str, order_as: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Trip records as text, shared among all cores; a `record_id` column is read as bigint.
 
     `order_as` names a unique column to add that rises in file order: the record id if the files
-    have one, or else by file name and then line.
+    have one, or else by the file's whole path and then by line.
     """
-    records = read_csv_text(spark, path)
+    records = read_csv_text(spark, path, multiline=multiline)
     if "record_id" in records.columns:
         records = records.withColumn("record_id", F.col("record_id").try_cast("bigint"))
     if order_as and "record_id" in records.columns:
@@ -59,25 +77,39 @@ def read_trip_csv(spark: SparkSession, path: str, order_as: str | None = None) -
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     """The zone list as text, with all its columns. A column headed `zone` becomes `zone_name`."""
-    zones = read_csv_text(spark, path, strict=True)
+    zones = read_csv_text(spark, path, strict=True, multiline=True)
     return zones if "zone_name" in zones.columns else zones.withColumnRenamed("zone", "zone_name")
 
 
 def csv_writer(rows: DataFrame, compression: str = "gzip") -> DataFrameWriter:
-    """A writer of files whose fields `read_csv_text` reads back unchanged."""
+    """A writer of files whose fields `read_csv_text` reads back unchanged, with `multiline`."""
     return rows.write.format("csv").options(**_DIALECT, compression=compression)
 
 
+def _ends_where_it_should(header: list[str]) -> Column:
+    """True, or an error if a record has run on over the lines after it.
+
+    A quote that opens in the last field leaves the number of fields right, and shows by a further
+    line in that field with as many commas as a record has.
+    """
+    broken, last = F.col(BROKEN_LINE), F.col(quoted(header[-1]))
+    a_record = rf"[\r\n](?:[^,\r\n]*+,){{{max(len(header) - 1, 1)}}}"
+    runs_on = broken.rlike(r"[^\r\n][\r\n]++[^\r\n]") | last.rlike(a_record)
+    message = F.concat(F.lit("A quote is left open in "), F.left(F.nvl(broken, last), F.lit(200)))
+    return F.isnull(F.when(runs_on, F.raise_error(message)))
+
+
 def _with_line_order(records: DataFrame, name: str) -> DataFrame:
-    file_names = sorted({path.rpartition("/")[2] for path in records.inputFiles()})
-    ranks = records.sparkSession.range(0, 1, 1, 1).select(
-        F.posexplode(F.split(F.lit("/".join(file_names)), "/")).alias("file_no", "file_name")
-    )
-    lines = records.selectExpr(
-        "*",
-        "_metadata.file_name AS file_name",
-        f"monotonically_increasing_id() & {2**_ROW_BITS - 1} AS line_no",
-    )
-    order = F.expr(f"shiftleft(bigint(file_no), {_ROW_BITS}) + line_no")
-    numbered = lines.join(ranks, "file_name").withColumn(name, order)
-    return numbered.drop("file_name", "file_no", "line_no")
+    def plain(uri: str) -> Column:
+        """Spark writes the same file as file:/a in one place and file:///a in another."""
+        return F.regexp_replace(uri, "^([^:/]+):///", "$1:/").alias("file_path")
+
+    paths = sorted(records.inputFiles())
+    listed = pa.table({"uri": paths, "file_no": pa.array(range(len(paths)), pa.int64())})
+    ranks = records.sparkSession.createDataFrame(listed).select(plain("uri"), "file_no")
+    # A split has fewer lines than bytes, so counting on from its first byte keeps the order.
+    row_no = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+    place = (F.col("_metadata.file_block_start") + row_no).alias("place_in_file")
+    order = F.shiftleft("file_no", _FILE_BITS) + F.col("place_in_file")
+    numbered = records.select("*", plain("_metadata.file_path"), place).join(ranks, "file_path")
+    return numbered.withColumn(name, order).drop("file_path", "file_no", "place_in_file")

@@ -64,7 +64,8 @@ def month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """`month_trips` together with the well-formed CSV trips that pass the same test."""
-    from_csv = RecordFormat(TRIP_TYPES).read(table(spark, data_dir, "trip_csv_rows"))
+    trip_format = RecordFormat(TRIP_TYPES, cut_later=["passenger_count"])
+    from_csv = trip_format.read(table(spark, data_dir, "trip_csv_rows"))
     return stack([month_trips(spark, data_dir), from_csv.where(in_own_month())], fill_missing=True)
 
 

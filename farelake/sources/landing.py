@@ -18,7 +18,7 @@ from farelake import files
 from farelake.functions.clock import MONTH_PATTERN
 from farelake.runtime import run_together, scratch_folder, spread
 from farelake.sources import dataset
-from farelake.sources.csv import csv_writer
+from farelake.sources.csv import csv_writer, read_trip_csv
 
 TRIPS_CSV = "trips_csv"
 TRIPS_PARQUET = "trips_parquet"
@@ -42,10 +42,11 @@ def month_folder(source: str, month: str) -> str:
 
 @dataclass(frozen=True)
 class Landing:
-    """A landing folder."""
+    """A landing folder. With `multiline`, quoted fields of its trip CSV may hold line breaks."""
 
     spark: SparkSession
     root: str
+    multiline: bool = False
 
     def path(self, folder: str) -> str:
         """The full path of a source, or of one month of it."""
@@ -57,6 +58,10 @@ class Landing:
         matches = (re.fullmatch(f"source_month=({MONTH_PATTERN})", name) for name in names)
         return [match[1] for match in matches if match]
 
+    def csv_records(self, folder: str = TRIPS_CSV) -> DataFrame:
+        """The trip records of all CSV files, or of one month's, as text."""
+        return read_trip_csv(self.spark, self.path(folder), multiline=self.multiline)
+
     def has_files(self, folder: str) -> bool:
         """Whether anything has landed in a folder."""
         return bool(files.visible_names(self.spark, self.path(folder)))
@@ -72,9 +77,9 @@ def export_landing(
     """Write delivered tables out, unchanged, as the files whose content they hold.
 
     With `months`, only those are written, and each gets a folder even if it has no rows. Without
-    `root`, the files go to scratch space.
+    `root`, the files go to scratch space. A table's text may hold line breaks, so the CSV may too.
     """
-    landing = Landing(spark, root or scratch_folder(spark, "landing"))
+    landing = Landing(spark, root or scratch_folder(spark, "landing"), multiline=True)
 
     def export(source: str) -> None:
         rows = dataset.table(spark, data_dir, _TABLES[source])

@@ -52,6 +52,8 @@ def test_the_warehouse_is_refreshed_by_default_then_appended_to_and_compacted(
     assert values_of(march, "temp_max") == [30.0] * 4
     with pytest.raises(SystemExit, match="1 days differ"):
         run("verify LAKE")
+    run(f"{load} 2021-01")
+    assert run("verify LAKE") == ""
 
 
 def test_exported_tables_are_loaded_and_corrected(spark, run, tmp_path, database):
@@ -88,6 +90,17 @@ def test_elt_runs_a_given_sql_file(spark, run, tmp_path, database):
     assert values_of(spark.table(f"{database}.borough_trips"), "total_amount") == [1, 2]
 
 
+def test_a_second_sql_file_builds_a_second_table_in_its_own_layout(spark, run, tmp_path, database):
+    elt = f"elt LAKE --landing {landing_files(tmp_path / 'landing')}"
+    query = "SELECT tpep_dropoff_datetime AS arrival, total_amount FROM IDENTIFIER(:trips)"
+    write_files(tmp_path, {"q.sql": query})
+    run(elt)
+    run(f"{elt} --sql {tmp_path}/q.sql --target arrivals --by-day arrival --cluster-by total_amount")
+    assert spark.table(f"{database}.borough_trips").count() == 3
+    days = values_of(spark.table(f"{database}.arrivals"), "string(arrival_date)")
+    assert days == [None, "2021-01-01", "2021-01-15", "2021-02-01", "2021-02-01"]
+
+
 def test_a_database_load_can_be_resumed(spark, run, tmp_path):
     load = (
         f"database --csv {landing_files(tmp_path / 'landing')}/trips_csv --chunk-rows 2"

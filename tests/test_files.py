@@ -7,18 +7,20 @@ import io
 import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from farelake.operators.ordering import with_index
-from farelake.operators.records import RecordFormat
+from farelake.operators.records import RecordFormat, in_detected_types
 from farelake.plans.chunked import write_chunks
 from farelake.plans.steps import csv_without_quarantine
-from farelake.schema import PICKUP, TRIP_TYPES
+from farelake.runtime import session_settings
+from farelake.schema import CSV_COLUMNS, PICKUP, TRIP_TYPES
 from farelake.sinks import raw
 from farelake.sinks.raw import copy_files
 from farelake.sources import dataset
 from farelake.sources.csv import csv_writer, read_csv_text, read_trip_csv, read_zone_csv
 from farelake.sources.parquet import read_trip_parquet
-from tests.builders import at, gzipped, rows_of, values_of, write_files
+from tests.builders import at, csv_row, csv_text, gzipped, rows_of, values_of, write_files
 
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
@@ -39,7 +41,45 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     ]
     rows = spark.createDataFrame([(text, text) for text in texts], "first string, last string")
     csv_writer(rows.selectExpr("first", "'x' AS middle", "last")).save(str(tmp_path / "csv"))
-    assert rows_of(read_csv_text(spark, str(tmp_path / "csv")), "first", "last") == rows_of(rows)
+    read = read_csv_text(spark, str(tmp_path / "csv"), multiline=True)
+    assert rows_of(read.where("broken_line IS NULL"), "first", "last") == rows_of(rows)
+
+
+def with_stray_quote(folder, column: str) -> str:
+    records = [csv_row(0, **({column: '"1 x'} if n == 10 else {})) for n in range(5000)]
+    return write_files(folder, {"a.csv": csv_text(records)})
+
+
+@pytest.mark.parametrize("column", ["extra", CSV_COLUMNS[-1]])
+def test_a_stray_quote_spoils_one_record_or_fails_the_read(spark, tmp_path, column):
+    folder, trip_format = with_stray_quote(tmp_path, column), RecordFormat(TRIP_TYPES)
+    checked = trip_format.check(read_trip_csv(spark, folder))
+    assert (trip_format.accepted(checked).count(), trip_format.rejected(checked).count()) == (4999, 1)
+    with pytest.raises(PySparkException, match="A quote is left open"):
+        trip_format.check(read_trip_csv(spark, folder, multiline=True)).collect()
+    with pytest.raises(PySparkException, match="A quote is left open"):
+        trip_format.read(read_trip_csv(spark, folder, multiline=True)).count()
+
+
+def test_a_plain_file_is_shared_among_tasks_and_keeps_its_order(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "\n".join(["n", *map(str, range(9000))])})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert read_csv_text(spark, folder).rdd.getNumPartitions() > 8
+        numbered = with_index(read_trip_csv(spark, folder, order_as="file_order"), "file_order")
+        assert rows_of(numbered, "index", "int(n)") == [(n, n) for n in range(9000)]
+
+
+def test_files_of_one_name_in_two_folders_are_not_interleaved(spark, tmp_path):
+    contents = {f"source_month=2021-0{m}/trips.csv": f"n\n{m}0\n{m}1\n{m}2" for m in (1, 2)}
+    records = read_trip_csv(spark, write_files(tmp_path, contents), order_as="file_order")
+    assert len(set(values_of(records, "file_order"))) == 6
+    assert [n for _, n in rows_of(records, "file_order", "int(n)")] == [10, 11, 12, 20, 21, 22]
+
+
+def test_a_broken_line_stays_a_row_and_does_not_sway_the_types(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "x,y\n1,2.5\nshort\n"})
+    typed = in_detected_types(read_trip_csv(spark, folder))
+    assert rows_of(typed) == [(None, None, "short"), (1, 2.5, None)]
 
 
 def test_columns_bind_by_header_name_in_any_case_and_order(spark, tmp_path):
@@ -84,7 +124,7 @@ def test_a_zone_list_may_head_its_names_zone(spark, tmp_path):
 def test_a_scan_without_quarantine_keeps_bad_fields_as_written(spark, data_dir):
     scanned = csv_without_quarantine(spark, data_dir)
     delivered = dataset.table(spark, data_dir, "trip_csv_rows").replace("", None)
-    assert rows_of(scanned) == rows_of(delivered, *scanned.columns)
+    assert rows_of(scanned) == rows_of(delivered, *scanned.columns[:-1], "NULL AS broken_line")
 
 
 def test_nanosecond_parquet_is_read_on_the_wall_clock(spark, tmp_path):

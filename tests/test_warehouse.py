@@ -110,3 +110,12 @@ def test_the_borough_table_keeps_strays_and_drops_unknown_boroughs(lake, landing
     assert "N/A" in values_of(lake.table("raw_zones").read(), "borough")
     detected = dict(lake.table("raw_trips").read().dtypes)
     assert (detected["total_amount"], detected["passenger_count"]) == ("bigint", "double")
+
+
+def test_a_time_range_of_the_view_prunes_the_trip_tables_days(lake, landing):
+    warehouse = Warehouse(lake)
+    warehouse.load(landing, FIRST_MONTHS)
+    trips = warehouse.enriched_between(at("2021-01-31 23:00"), at("2021-02-10"))
+    assert rows_of(trips, "total_amount", "dropoff_borough") == [(2.0, "South")]
+    filters = [line for line in physical_plan(trips).splitlines() if "PartitionFilters" in line]
+    assert any(">= 2021-01-31" in line and "<= 2021-02-09" in line for line in filters)
