@@ -93,6 +93,6 @@ def parse(text: str, data_type: str) -> str:
 
 
 def parse_keeping_whole_part(text: str) -> str:
-    """The double nearest to a number that is still cut to the same bigint: 1.999... stays below 2."""
+    """The nearest double that is still cut to the same bigint: 1.999... stays below 2."""
     value, whole = parse(text, "double"), parse(text, "bigint")
     return f"if(abs({value}) >= abs({whole}) + 1, {value} * {1 - 2**-52}D, {value})"

@@ -19,8 +19,8 @@ def communities(graph: Graph, start: DataFrame, min_gain: float = 1e-9) -> DataF
     """
     edges = graph.edges.withColumn("weight", F.col("weight") / (graph.total_weight or 1))
     label = "nvl(concat('given ', label), concat('alone ', node)) AS label"
-    nodes = materialize(_degrees(edges).join(start, "node", "left").selectExpr("node", "degree", label))
-    sweeps = count()
+    given = _degrees(edges).join(start, "node", "left")
+    nodes, sweeps = materialize(given.selectExpr("node", "degree", label)), count()
     while graph.total_weight:
         nodes = _moved(edges, nodes, min_gain, sweeps)
         between = materialize(_between_groups(edges, nodes))
@@ -80,7 +80,7 @@ def _best_moves(edges: DataFrame, nodes: DataFrame, sweep: int) -> DataFrame:
 
     `staying` is what its own group gives it; half their sum is the modularity, but for a constant.
     """
-    volumes = nodes.groupBy(F.col("label").alias("destination")).agg(F.expr("sum(degree) AS volume"))
+    volumes = nodes.groupBy("label").sum("degree").toDF("destination", "volume")
     neighbours = edges.where("source <> target").join(
         nodes.selectExpr("node AS target", "label AS destination"), "target"
     )

@@ -113,7 +113,7 @@ class Warehouse:
         return self.spark.table(self.view)
 
     def enriched_between(self, start: datetime, end: datetime) -> DataFrame:
-        """The view's trips that were picked up from `start` to before `end`, from those days only."""
+        """The view's trips picked up from `start` to before `end`, from those days only."""
         return trips_between(self.enriched(), start, end)
 
     def loaded_months(self) -> list[str]:

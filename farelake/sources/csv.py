@@ -35,8 +35,8 @@ def read_csv_text(
 
     Each line is one record, so a stray quote spoils only its own, and several tasks can share a
     plain file. A line with more or fewer fields than the header is put whole in `broken_line`, or
-    fails a `strict` read. With `multiline`, quoted fields may hold line breaks; a quote that is left
-    open would then swallow the records after it, which fails the read.
+    fails a `strict` read. With `multiline`, quoted fields may hold line breaks; a quote that is
+    left open would then swallow the records after it, which fails the read.
 
     Spark binds CSV columns by position, so the read also fails if the files under the path differ
     in their header; `sources.uploads` reads such files. `columns` states the header in advance,
@@ -47,11 +47,13 @@ def read_csv_text(
         **_DIALECT, multiLine=multiline, enforceSchema=False, columnPruning=False
     )
     header = list(columns or reader.csv(path).columns)
+    schema = StructType([StructField(name, StringType()) for name in header])
     if strict:
-        reader, names = reader.option("mode", "FAILFAST"), header
+        reader = reader.option("mode", "FAILFAST")
     else:
-        reader, names = reader.option("columnNameOfCorruptRecord", BROKEN_LINE), [*header, BROKEN_LINE]
-    records = reader.schema(StructType([StructField(name, StringType()) for name in names])).csv(path)
+        reader = reader.option("columnNameOfCorruptRecord", BROKEN_LINE)
+        schema.add(BROKEN_LINE, StringType())
+    records = reader.schema(schema).csv(path)
     if multiline and not strict:
         records = records.where(_ends_where_it_should(header))
     return lower_names(records)

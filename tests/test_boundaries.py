@@ -16,7 +16,8 @@ def result_of(spark, tmp_path):
     """Runs a job on some trips, checks the types of its columns and returns its rows."""
 
     def run(job: str, trips: list[dict], types: str) -> list[tuple]:
-        result = all_jobs()[job](spark, write_tables(tmp_path, trip_records=trips, zone_lookup=ZONES))
+        data_dir = write_tables(tmp_path, trip_records=trips, zone_lookup=ZONES)
+        result = all_jobs()[job](spark, data_dir)
         assert [kind for _, kind in result.dtypes] == types.split()
         return rows_of(result)
 
@@ -98,4 +99,5 @@ def test_just_under_two_riders_is_one_on_every_path(spark, tmp_path):
     )
     for job in ("elt_borough_table", "borough_query_result"):
         assert values_of(all_jobs()[job](spark, data_dir), "passenger_count") == [1]
-    assert values_of(all_jobs()["monthly_distribution_drift"](spark, data_dir), "distance") == [0] * 4
+    drift = all_jobs()["monthly_distribution_drift"](spark, data_dir)
+    assert values_of(drift, "distance") == [0] * 4

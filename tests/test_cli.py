@@ -95,7 +95,8 @@ def test_a_second_sql_file_builds_a_second_table_in_its_own_layout(spark, run, t
     query = "SELECT tpep_dropoff_datetime AS arrival, total_amount FROM IDENTIFIER(:trips)"
     write_files(tmp_path, {"q.sql": query})
     run(elt)
-    run(f"{elt} --sql {tmp_path}/q.sql --target arrivals --by-day arrival --cluster-by total_amount")
+    layout = "--by-day arrival --cluster-by total_amount"
+    run(f"{elt} --sql {tmp_path}/q.sql --target arrivals {layout}")
     assert spark.table(f"{database}.borough_trips").count() == 3
     days = values_of(spark.table(f"{database}.arrivals"), "string(arrival_date)")
     assert days == [None, "2021-01-01", "2021-01-15", "2021-02-01", "2021-02-01"]

@@ -54,7 +54,8 @@ def with_stray_quote(folder, column: str) -> str:
 def test_a_stray_quote_spoils_one_record_or_fails_the_read(spark, tmp_path, column):
     folder, trip_format = with_stray_quote(tmp_path, column), RecordFormat(TRIP_TYPES)
     checked = trip_format.check(read_trip_csv(spark, folder))
-    assert (trip_format.accepted(checked).count(), trip_format.rejected(checked).count()) == (4999, 1)
+    assert trip_format.accepted(checked).count() == 4999
+    assert trip_format.rejected(checked).count() == 1
     with pytest.raises(PySparkException, match="A quote is left open"):
         trip_format.check(read_trip_csv(spark, folder, multiline=True)).collect()
     with pytest.raises(PySparkException, match="A quote is left open"):

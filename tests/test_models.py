@@ -89,8 +89,8 @@ def test_the_forecast_needs_no_weather_and_never_sees_the_coming_month(spark, tm
 
 def test_a_zone_that_is_busy_only_at_weekends_keeps_its_level(spark, tmp_path):
     days = [at("2021-02-01") + timedelta(days=n) for n in range(59)]
-    steady = [trip(0, day) for day in days for _ in range(200)]
-    stadium = [trip(0, day, pulocationid=9) for day in days if day.weekday() > 4 for _ in range(100)]
+    steady = [trip(0, day) for day in days] * 200
+    stadium = [trip(0, day, pulocationid=9) for day in days if day.weekday() > 4] * 100
     data_dir = write_tables(tmp_path, trip_records=steady + stadium)
     forecast = forecast_zone_demand(spark, data_dir).toPandas()
     busy = forecast[(forecast.pulocationid == 9) & (forecast.actual_trips > 0)]
