@@ -12,6 +12,11 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def readable(name: str) -> Column:
+    """`or_empty` with any bytes that are not UTF-8 replaced, since Python refuses those."""
+    return F.make_valid_utf8(or_empty(name))
+
+
 def sha256(text: Column) -> Column:
     """The 32 bytes of the SHA-256 of a text in UTF-8."""
     return F.unhex(F.sha2(text, 256))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.cgk import PassageIndex
+from farelake.llm.columns import readable
 from farelake.llm.words import per_text, plain_words
 from farelake.runtime import materialize
 
@@ -53,13 +54,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The rows without a leak, with all their columns unchanged."""
     return _with_leaks(docs, benchmark, search).where("size(leaks) = 0").select("row.*")
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
-    items = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
+    items = benchmark.select("item_id", readable("text").alias("text")).distinct()
     total_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shares = -(-total_bytes // search.index_bytes)
     leak_list = f"array<struct<{', '.join(f'{name}: bigint' for name in _LEAK_FIELDS)}>>"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.article import article_blocks
-from farelake.llm.columns import or_empty
+from farelake.llm.columns import readable
 from farelake.llm.markup import parse
 from farelake.llm.words import slices
 from farelake.llm.wrappers import Term, decoded, encoded, generalise, prune, wrapper_of
@@ -89,7 +89,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
         for rows in (batch[part] for batch in batches for part in slices(batch["html"])):
             texts = map(main_text, rows["html"].to_pylist(), rows["wrapper"].to_pylist())
-            yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+            kept = rows.select(["page_id", "url"])
+            yield kept.append_column("text", pa.array(texts, pa.string()))
 
     joined = _with_host(pages, "page_id", "url").join(wrappers, "host", "left")
     columns = joined.select("page_id", "url").schema.add("text", "string")
@@ -97,8 +98,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
 
 def _with_host(pages: DataFrame, *kept: str) -> DataFrame:
-    host = F.lower(F.regexp_extract(or_empty("url"), "://([^/?#]*)", 1))
-    return pages.select(*kept, host.alias("host"), or_empty("html").alias("html"))
+    host = F.lower(F.regexp_extract(readable("url"), "://([^/?#]*)", 1))
+    return pages.select(*kept, host.alias("host"), readable("html").alias("html"))
 
 
 def _rows(batches: Iterator[pa.RecordBatch], value: str) -> Iterator[tuple]:

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farelake.llm.columns import readable
+
 SLICE_BYTES = 1 << 19
 
 _SPACE = ord(" ")
@@ -30,7 +32,7 @@ class Words(NamedTuple):
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of about `max_bytes` of text; a longer text is never cut."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    sizes = pc.binary_length(texts).to_numpy()
     starts = np.flatnonzero(np.diff(np.cumsum(sizes) // max_bytes)) + 1
     return (slice(*ends) for ends in pairwise([0, *starts.tolist(), len(texts)]))
 
@@ -40,9 +42,9 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Colum
 
     @F.arrow_udf(result_type)
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part].fill_null("")) for part in slices(texts)])
+        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
 
-    return in_slices(F.col("text").cast("string"))
+    return in_slices(readable("text"))
 
 
 def utf8(texts: pa.Array) -> list[bytes]:

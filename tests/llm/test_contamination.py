@@ -47,7 +47,8 @@ def test_copies_with_the_most_edits_allowed_reach_the_recall():
     for n, item in enumerate(items):
         copy = list(item)
         for _ in range(len(item) // 5):
-            at, (removed, added) = chance.randrange(len(copy)), chance.choice([(0, 1), (1, 0), (1, 1)])
+            at = chance.randrange(len(copy))
+            removed, added = chance.choice([(0, 1), (1, 0), (1, 1)])
             copy[at : at + removed] = ["edit"] * added
         texts.append(words((n, "before"), n % 30) + copy + words((n, "after"), n % 7))
 
@@ -88,3 +89,9 @@ def test_odd_rows_and_empty_tables(spark):
     assert values_of(drop_contaminated(docs, benchmark(spark, [])), "doc_id") == ODD_IDS
     assert values_of(drop_contaminated(docs, benchmark(spark, [(1, "?")])), "doc_id") == ODD_IDS
     assert find_leaks(documents(spark, []), items).count() == 0
+
+
+def test_bytes_that_are_not_utf8_part_words(spark):
+    # Made-up damage.
+    docs = spark.sql("SELECT 1L AS doc_id, concat('a b c', string(X'FF'), 'd e') AS text")
+    assert find_leaks(docs, benchmark(spark, [(1, "a b c d e")])).first().leaks == [(1, 0, 5, 0)]
