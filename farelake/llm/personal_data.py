@@ -49,9 +49,9 @@ def sanitise(
     Spans are ordered by kind (`email`, `ip`, `card`, `phone`, `term`), then by start. A term occurs
     with an entity if it stands within `reach` code points of it. A revealing term is replaced
     throughout each text in which it does so, and texts without an entity never change. A larger
-    `alpha` is stricter. `generalise` maps a lower-case term to a broader one, or to null. By default
-    one meeting is enough, since a rare word leads whoever holds the corpus back to the entity;
-    `min_support` asks for meetings in that many different texts.
+    `alpha` is stricter. `generalise` maps a lower-case term to a broader one, or to null. By
+    default one meeting is enough, since a rare word leads whoever holds the corpus back to the
+    entity; `min_support` asks for meetings in that many different texts.
 
     A null text counts as empty. Rows with null or repeated ids and repeated rows each count as a
     document and get their own result. An empty table stays empty. Other columns are ignored.
@@ -68,7 +68,7 @@ def sanitise(
         .groupBy("digest", "term")
         .agg(F.min("replacement").alias("replacement"))
         .groupBy("digest")
-        .agg(F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("swaps"))
+        .agg(F.sort_array(F.collect_list(F.struct("term", "replacement"))).alias("swaps"))
     )
 
     masks = F.transform("entities", lambda one: one.withField("replacement", placeholder(one)))
@@ -193,8 +193,19 @@ def _revealing_terms(
 
 
 def _term_spans(text: Column, swaps: Column) -> Column:
+    def looked_up(term: Column) -> Column:
+        """A binary search of the sorted swaps; Spark would scan a map from its start."""
+
+        def advance(low: Column, bit: Column) -> Column:
+            further = low + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.get(swaps, further)["term"] <= term, further).otherwise(low)
+
+        bits = F.sequence(F.log2(F.size(swaps) + 1).cast("int"), F.lit(0))
+        nearest = swaps[F.aggregate(bits, F.lit(0), advance)]
+        return let(nearest, lambda swap: F.when(swap["term"] == term, swap["replacement"]))
+
     def swapped(word: Column) -> Column:
-        replacement = F.try_element_at(swaps, F.lower(word["value"]))
+        replacement = let(F.lower(word["value"]), looked_up)
         return span("term", word["start"], word["end"]).withField("replacement", replacement)
 
     words = F.transform(matches(text, _TERM), swapped)

@@ -32,8 +32,8 @@ def entity_spans(text: str) -> list[tuple]:
 
 
 def test_patterns_match_as_in_python_and_count_code_points(spark):
-    pieces = ["a@b.c", "_", "@", ".", "x", " ", "-", "😀", "+1", "(555)", "255", "256", "0000000000"]
-    pieces += ["1.2.", "3.4", "4111 1111 1111 1111", "\n", "+44 20 7946"]
+    pieces = ["a@b.c", "_", "@", ".", "x", " ", "-", "😀", "+1", "(555)", "255", "256"]
+    pieces += ["0000000000", "1.2.", "3.4", "4111 1111 1111 1111", "\n", "+44 20 7946"]
     chance = random.Random(5)
     texts = ["".join(chance.choices(pieces, k=60)) for _ in range(400)]
     result = sanitise(documents(spark, enumerate(texts)))
@@ -66,5 +66,11 @@ def test_odd_rows(spark):
     ]
 
 
+def test_a_directory_of_thousands_of_people(spark):
+    lines = [f"Name{n} at user{n}@example.org\n" for n in range(10_000)]
+    docs = documents(spark, [(0, "".join(lines)), *((n, "at") for n in range(1, 50))])
+    assert sanitise(docs).where("doc_id = 0").first().text == " at [EMAIL]\n" * len(lines)
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).count() == 0
