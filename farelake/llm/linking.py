@@ -8,7 +8,7 @@ is lost, and a huge group of copies takes linear work.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 from typing import Protocol
 
@@ -22,7 +22,7 @@ from farelake.runtime import materialize, shuffle_width
 
 _ANCHORS = 16
 _NO_HUB = -1
-_BATCH_ROWS = 1024
+_BATCH_BYTES = 1 << 20
 _TILE_KEY = ("group", "block", "across")
 _MEMBER = ("node", "part", "marked", "weight", "payload")
 _RESULT = pa.schema(
@@ -165,9 +165,15 @@ def _per_tile(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        tiles = (_Tile(list(tile), compare) for _, tile in groupby(rows, itemgetter(0, 1, 2)))
-        for results in batched((row for tile in tiles for row in settle(tile)), _BATCH_ROWS):
-            yield pa.record_batch(list(map(list, zip(*results))), schema=_RESULT)
+        results, size = [], 0
+        for _, own in groupby(rows, itemgetter(0, 1, 2)):
+            tile = _Tile(list(own), compare)
+            results += settle(tile)
+            size += sum(map(len, tile.payloads))
+            if size >= _BATCH_BYTES:
+                yield _as_batch(results)
+                results, size = [], 0
+        yield _as_batch(results)
 
     return (
         members.select(*_TILE_KEY, "blocks", *_MEMBER)
@@ -175,3 +181,7 @@ def _per_tile(
         .sortWithinPartitions(*_TILE_KEY, "node")
         .mapInArrow(run, from_arrow_schema(_RESULT))
     )
+
+
+def _as_batch(results: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(results, pa.struct(_RESULT)))
