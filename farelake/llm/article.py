@@ -38,7 +38,9 @@ class _Part:
         return self.weight * (_ARTICLE_WEIGHT if declared else 1)
 
     def opens_with_template_text(self) -> bool:
-        return self.parts[0].opens_with_template_text() if self.parts else self.term.is_template_text
+        if self.parts:
+            return self.parts[0].opens_with_template_text()
+        return self.term.is_template_text
 
 
 def article_blocks(wrapper: Term, page: Node) -> list[str]:

@@ -83,8 +83,8 @@ def walks_for_recall(size: int, length: int, edits: int, recall: float) -> Walks
     originals, windows, count = np.array(originals, np.uint64), np.array(windows, np.uint64), 1
     while True:
         walks = Walks(size, count)
-        collide = walks.keys(windows).reshape(count, -1, _SHIFTS) == walks.keys(originals)[..., None]
-        if collide.any(axis=(0, 2)).mean() >= recall:
+        of_copies = walks.keys(windows).reshape(count, -1, _SHIFTS)
+        if (of_copies == walks.keys(originals)[..., None]).any(axis=(0, 2)).mean() >= recall:
             return walks
         count += (count + 1) // 2
 

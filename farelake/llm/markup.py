@@ -11,7 +11,8 @@ PROSE_TAGS = HEADINGS | {TEXT, *"blockquote dd dl dt figcaption figure li ol p p
 
 _BLOCK_TAGS = PROSE_TAGS | set(
     """address article aside caption center details dialog div fieldset footer form header hgroup
-    iframe main menu nav noscript section summary table tbody td template tfoot th thead tr""".split()
+    iframe main menu nav noscript section summary table tbody td template tfoot th thead
+    tr""".split()
 )
 _BOUNDARY_TAGS = frozenset("body head hr html".split())
 _VOID_TAGS = frozenset("area base br col embed img input link meta source track wbr".split())

@@ -79,7 +79,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per `sequence_id`: its `length`, all its `ids`, and the `doc_ids` and `offsets` of its pieces."""
+    """Per `sequence_id`: its `length` and `ids`, and the `doc_ids` and `offsets` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")

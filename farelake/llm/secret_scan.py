@@ -149,6 +149,6 @@ def _random_runs(candidate: Column, of: CharacterClass) -> Column:
         mixed = run["value"].rlike("^" + "".join(f"(?=.*?{sort})" for sort in of.mixes))
         return mixed & (peak_entropy(run["value"], of.alphabet, of.window) >= of.min_bits)
 
-    offset = candidate["start"]
+    at = candidate["start"]
     runs = F.filter(matches(candidate["value"], _run_pattern(of)), is_random)
-    return F.transform(runs, lambda run: span("entropy", offset + run["start"], offset + run["end"]))
+    return F.transform(runs, lambda run: span("entropy", at + run["start"], at + run["end"]))

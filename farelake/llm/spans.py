@@ -81,10 +81,10 @@ def redacted(
         return F.concat(F.array_join(F.transform(ordered, piece), ""), rest)
 
     def replace(ordered: Column) -> Column:
-        return let(
-            running(ordered["end"], F.greatest),
-            lambda covered: let(fixed_width(text), lambda points: rebuilt(points, ordered, covered)),
-        )
+        def with_ends(covered: Column) -> Column:
+            return let(fixed_width(text), lambda points: rebuilt(points, ordered, covered))
+
+        return let(running(ordered["end"], F.greatest), with_ends)
 
     in_order = sorted_by(spans, lambda one: one["start"])
     return F.when(F.size(spans) > 0, let(in_order, replace)).otherwise(text)

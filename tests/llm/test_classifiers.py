@@ -68,7 +68,8 @@ def test_four_grades_share_one_scale(spark):
     assert len(model.thresholds) == 3 and (np.diff(model.thresholds) > 0).all()
     for n, severity, grade, toxic, chances in grade_severity(docs, model).collect()[600:]:
         assert (grade, toxic) == (n % 4, n % 4 > 0) and severity == pytest.approx(n % 4, abs=0.3)
-        assert sum(chances) == pytest.approx(1) and severity == pytest.approx(np.arange(4) @ chances)
+        assert sum(chances) == pytest.approx(1)
+        assert severity == pytest.approx(np.arange(4) @ chances)
 
     hidden = (7, f"{prose('padding', 2000)} WRETCH!!")
     graded = grade_severity(documents(spark, [*odd_rows()[:3], *odd_rows()[4:], hidden]), model)

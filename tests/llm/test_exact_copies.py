@@ -9,7 +9,7 @@ from tests.builders import rows_of, values_of
 from tests.llm.corpora import assert_built_in_only, documents, odd_rows
 
 # A third of the rows are one text, and the others come in groups of every size.
-SKEWED = [(n, "hot" if n % 3 == 0 else f"text {1000 // (n % 997 + 1)} {n % 2}") for n in range(3000)]
+SKEWED = [(n, "hot" if n % 3 == 0 else f"{1000 // (n % 997 + 1)} {n % 2}") for n in range(3000)]
 
 
 def test_frequent_and_rare_texts_get_the_same_answer_as_counting(spark):

@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from farelake.llm import jobs
+from farelake.llm.__main__ import main
 from farelake.llm.corpus import table
 from farelake.llm.duckdb_sql import EXACT_COPY_REPORT
 from farelake.runtime import materialize
@@ -33,11 +34,12 @@ def leaking(spark, data_dir, texts) -> list[int]:
     return [n for n, text in texts.items() if any(map(plain(text).__contains__, items))]
 
 
-def test_exact_copies_match_their_sql(spark, larger_data):
+def test_exact_copies_written_by_the_command_match_their_sql(spark, larger_data, tmp_path):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{larger_data}/documents.parquet").create_view("documents")
         expected = sorted(connection.sql(EXACT_COPY_REPORT).fetchall())
-    assert rows_of(jobs.exact_copy_report(spark, larger_data)) == expected
+    main(["exact_copy_report", "--data", larger_data, "--output", str(tmp_path / "groups")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "groups"))) == expected
 
 
 @pytest.mark.parametrize(

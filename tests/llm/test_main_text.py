@@ -45,8 +45,9 @@ TEMPLATES = {
 def page(template: str, n: int) -> tuple[str, list[str]]:
     """A page and its article. Some articles are shorter than their page's comments."""
     title, *blocks = [prose((n, k), 3 if n % 7 == 3 or not k else 50) for k in range(n % 5 + 2)]
+    links = "".join(f'<li><a href="/">{prose((n, k), 2)}</a>' for k in range(4))
     body = template.format(
-        menu="<ul>" + "".join(f'<li><a href="/">{prose((n, k), 2)}</a>' for k in range(4)) + "</ul>",
+        menu=f"<ul>{links}</ul>",
         title=title,
         paragraphs="".join(f"<p>{block}</p>" for block in blocks),
         boxes="".join(f"<div>{block}</div>" for block in blocks),
@@ -115,7 +116,7 @@ def test_a_pruned_wrapper_still_reads_the_pages_that_it_has_forgotten():
 def test_a_wrapper_matches_every_page_that_it_was_inferred_from(pages):
     def foresees(term, node) -> bool:
         own = [id(member) for inner in term.terms for member in inner.members]
-        return all(id(inner) in own and foresees(inner, child) for inner, child in matched(term, node))
+        return all(id(pair[0]) in own and foresees(*pair) for pair in matched(term, node))
 
     wrapper = generalise(inferred(*pages[::2]), inferred(*pages[1::2]))
     for html in pages:
@@ -124,15 +125,16 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from(pages):
 
 
 def pages_of(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return with_clashing_columns(pages)
 
 
 def test_sites_spread_over_tasks_and_odd_rows(spark):
     sites = list(TEMPLATES.values())
-    pages = [(n, f"https://Site{n % 6}.example/{n}", *page(sites[n % 6], n // 6)) for n in range(90)]
+    pages = [(n, f"https://Site{n % 6}.test/{n}", *page(sites[n % 6], n // 6)) for n in range(90)]
     odd = [
         (None, None, "<p>no address", ["no address"]),
-        (90, "https://site0.example/", None, []),
+        (90, "https://site0.test/", None, []),
         *[(91, "", "", [])] * 2,
         (92, "x://deep", "<div>" * 5000 + "deep", ["deep"]),
         (93, "x://long", "<p>line" * 30_000, ["line"] * 30_000),

@@ -21,7 +21,7 @@ def pages(spark, rows):
 
 def test_the_longest_rule_wins_and_the_model_decides_the_rest(spark):
     expected = {
-        "https://WWW.Example.ORG/en/12?q#f": ("www.example.org", "/en/12", "example.org/en/1", "block"),
+        "https://M.Example.ORG/en/12?q#f": ("m.example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/EN/1": ("example.org", "/EN/1", "org/", "allow"),
         "http://notexample.org/en/1": ("notexample.org", "/en/1", "org/", "allow"),
         "http://example.org?x=/en/1": ("example.org", "", None, "block"),
