@@ -1,32 +1,32 @@
 """Turning documents into pieces of token ids."""
 
-import re
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from farelake.llm.columns import or_empty
-from farelake.llm.words import slices, utf8
+from farelake.llm.words import slices
 
 ID_BYTES = 4
 
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary"
 _PIECE_TYPES = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 64
+# The more text is encoded at once, the more of its words are repeats.
+_SLICE_BYTES = 1 << 24
 _LETTERS = "".join(char for char in map(chr, range(256)) if char.isalpha())
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([!,.:;?]*)")
-_PROBE = f"It's  a\tTest, isn't it?\n\n12 camelCase... (x+y) {_LETTERS}! {' '.join(_LETTERS)}"
+_MARKS = '!"#$%&)*,.:;?'
+_PROBE = f"It's  a\tTest, no?\n\n12 camelCase... (x+y) {_LETTERS}{_MARKS} {' '.join(_LETTERS)}"
 
 
 def token_pieces(
     docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int, by_word: bool = False
 ) -> DataFrame:
-    """Each document's ids, followed by `end_id`, in pieces of `max_tokens`; the last may be shorter.
+    """Each document's ids and then `end_id`, in pieces of `max_tokens`; the last may be shorter.
 
     Per piece: `doc_id`, `piece` (from 0), `start` (the ids before it), `length` and the `ids` as
     little-endian 32-bit numbers. `tokenizer_file` is a file of the tokenizers library, and is read
@@ -38,72 +38,86 @@ def token_pieces(
     columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    probe = _PROBE.encode()
-    if by_word and _encoder(definition, True)(probe) != _encoder(definition, False)(probe):
+    probed, probe = _Encoder(definition), pa.array([_PROBE])
+    if by_word and probed.by_word(probe) != probed.whole(probe):
         raise ValueError(f"{tokenizer_file} does not encode a text word by word.")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _encoder(definition, by_word), _packed([end_id])
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-            owners, pieces = [], []
-            for owner, text in enumerate(utf8(rows["text"])):
-                ids = encode(text) + end
-                for piece, start in enumerate(range(0, len(ids) // ID_BYTES, max_tokens)):
-                    own = ids[start * ID_BYTES : (start + max_tokens) * ID_BYTES]
-                    owners.append(owner)
-                    pieces.append((piece, start, len(own) // ID_BYTES, own))
-            result = pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(_PIECE_TYPES)))
-            yield result.add_column(0, "doc_id", rows["doc_id"].take(pa.array(owners, pa.int64())))
+        encoder, end = _Encoder(definition), _packed([end_id])
+        encode = encoder.by_word if by_word else encoder.whole
+        for batch in batches:
+            for part in slices(batch["text"], _SLICE_BYTES):
+                ids = (own.as_py() + end for own in encode(batch["text"][part]))
+                yield _pieces(batch["doc_id"][part], ids, max_tokens)
 
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     return texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, {_PIECE_COLUMNS}")
 
 
+def _pieces(doc_ids: pa.Array, packed: Iterator[bytes], max_tokens: int) -> pa.RecordBatch:
+    owners, pieces = [], []
+    for owner, ids in enumerate(packed):
+        for piece, start in enumerate(range(0, len(ids) // ID_BYTES, max_tokens)):
+            own = ids[start * ID_BYTES : (start + max_tokens) * ID_BYTES]
+            owners.append(owner)
+            pieces.append((piece, start, len(own) // ID_BYTES, own))
+    result = pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(_PIECE_TYPES)))
+    return result.add_column(0, "doc_id", doc_ids.take(pa.array(owners, pa.int64())))
+
+
 def _packed(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encoder(definition: str, by_word: bool) -> Callable[[bytes], bytes]:
-    """A function from a text in UTF-8 to its packed ids."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+def _strings(values: pa.Array) -> Sequence[str]:
+    return values.to_numpy(zero_copy_only=False)
 
-    def whole(text: bytes) -> bytes:
-        return _packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
-    if not by_word:
-        return whole
-    ids_of = _WordIds(tokenizer, whole).__getitem__
-    return lambda text: b"".join(map(ids_of, text.split()))
+def _once_each(values: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    coded = values.dictionary_encode()
+    return encode(coded.dictionary).take(coded.indices)
 
 
-class _WordIds(dict):
-    """The packed ids of words, encoded on first sight and remembered up to a bound.
+class _Encoder:
+    """From an array of texts to an array of their packed ids."""
 
-    Normalising and splitting a word costs the tokenizer more than merging it. A word of Latin
-    letters needs neither beyond respelling each letter, so it goes straight to the model.
-    """
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    def whole(self, texts: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode
+        ids = (encode(text, add_special_tokens=False).ids for text in _strings(texts))
+        return pa.array(map(_packed, ids), pa.binary())
+
+    def by_word(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        ids = _once_each(words.flatten(), self._words)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        """Normalising and splitting a word costs the tokenizer more than merging it.
+
+        A run of Latin letters needs neither beyond respelling each letter, so it goes straight to
+        the model. Only the marks after it, and all other words, take the full way.
+        """
+        stems = pc.ascii_rtrim(words, _MARKS)
+        is_plain = pc.match_substring_regex(stems, f"^[{_LETTERS}]+$")
+        letters = _once_each(pc.if_else(is_plain, stems, ""), self._respelled)
+        rest = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), words)
+        return pc.binary_join_element_wise(
+            _once_each(letters, self._merged), _once_each(rest, self.whole), b""
+        )
+
+    def _respelled(self, runs: pa.Array) -> pa.Array:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        spellings = list(map(chr, range(256)))
+        for letter in _LETTERS:
+            normal = letter if normalizer is None else normalizer.normalize_str(letter)
+            spellings[ord(letter)] = "".join(part for part, _ in splitter.pre_tokenize_str(normal))
+        return pa.array([run.translate(spellings) for run in _strings(runs)], pa.string())
 
-    def __init__(self, tokenizer: Tokenizer, whole: Callable[[bytes], bytes]):
-        def spelling(letter: str) -> str:
-            if tokenizer.normalizer is not None:
-                letter = tokenizer.normalizer.normalize_str(letter)
-            return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))
-
-        self._spellings = {ord(letter): spelling(letter) for letter in _LETTERS}
-        self._merge, self._whole = tokenizer.model.tokenize, whole
-
-    def __missing__(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode())
-        if not plain:
-            ids = self._whole(word)
-        elif marks := len(plain[2]):
-            ids = self[word[:-marks]] + self[word[-marks:]]
-        else:
-            ids = _packed([token.id for token in self._merge(plain[1].translate(self._spellings))])
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
+    def _merged(self, runs: pa.Array) -> pa.Array:
+        tokens = map(self._tokenizer.model.tokenize, _strings(runs))
+        return pa.array([_packed([token.id for token in own]) for own in tokens], pa.binary())
