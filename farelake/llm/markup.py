@@ -47,6 +47,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
+# Names such as has-sidebar or tag-ads say what an element goes with, and not what it is.
+_CIRCUMSTANCE = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _SERIAL_NUMBER = re.compile(r"[-_][0-9]++|[0-9]{3,}")
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -88,6 +90,7 @@ def _described(tag: str, attribute_text: str) -> Node:
         return Node(tag, tag, tag in _FURNITURE_TAGS)
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
     names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
+    names = _CIRCUMSTANCE.sub("", names)
     furniture = (
         tag in _FURNITURE_TAGS
         or "hidden" in values
@@ -98,12 +101,12 @@ def _described(tag: str, attribute_text: str) -> Node:
 
 
 class _Reader:
-    """The open elements, and the text since the last block tag."""
+    """The open elements, and the text since the last block tag or pair of line breaks."""
 
     def __init__(self):
         self._open = [Node("html", "html")]
         self._pieces: list[str] = []
-        self._linked_chars, self._in_link = 0, False
+        self._linked_chars, self._in_link, self._after_break = 0, False, False
         self._muting: list[str] = []
 
     def text(self, raw: str) -> None:
@@ -111,6 +114,7 @@ class _Reader:
             # Python refuses to read a number of thousands of digits.
             piece = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
             self._pieces.append(piece)
+            self._after_break &= piece.isspace()
             self._linked_chars += len(piece.strip()) * self._in_link
 
     def start(self, tag: str, attributes: str) -> None:
@@ -120,10 +124,11 @@ class _Reader:
                 self._close()
             if len(self._open) < _MAX_DEPTH:
                 self._open.append(_described(tag, attributes))
-        elif tag in _BOUNDARY_TAGS:
+        elif tag in _BOUNDARY_TAGS or tag == "br" and self._after_break:
             self._end_block()
         elif tag == "br":
             self.text(" ")
+            self._after_break = True
         elif tag not in _VOID_TAGS:
             self._in_link |= tag == "a" and "href" in attributes
             mutes = tag in self._muting or _described(tag, attributes).furniture

@@ -28,7 +28,7 @@ TEMPLATES = {
         <aside>{aside}</aside><footer>{aside}</footer>""",
     "named boxes": """<form><div class="cookie-notice">Accept</div><div id="menu">{menu}</div>
         <div class="page has-sidebar"><div class="post"><h1>{title}</h1>
-        <div class="body">{paragraphs}</div></div><div class="sidebar"><p>{aside}</p></div>
+        <div class="body with-comments">{paragraphs}</div></div><div class="sidebar"><p>{aside}</p></div>
         <div class="comments">{comments}</div></div></form>""",
     "meaningless names": """<div class="a1">{menu}</div><div class="a2">We use biscuits.</div>
         <div class="a3"><div class="a4"><h1>{title}</h1>{paragraphs}<p class="a5">Subscribe now!</p>
@@ -88,8 +88,8 @@ def test_the_article_is_told_from_the_rest_of_its_site(template):
 def test_text_is_decoded_and_markup_never_shows():
     html = f"""<article><p title="a>b">One <b>bo</b>ld&nbsp; &amp;lt; 1 < 2<br>line&#{"0" * 5000}33;
         <script>var end = "</p>";</script><!-- <p>hidden --><button>Like</button>
-        <P>Two<ul><li>x<li>x</ul><p>Two</article><style>p{{}}"""
-    assert alone(html) == ["One bold &lt; 1 < 2 line!", "Two", "x", "x", "Two"]
+        <P>Two<br> <br/>Three<ul><li>x<li>x</ul><p>Two</article><style>p{{}}"""
+    assert alone(html) == ["One bold &lt; 1 < 2 line!", "Two", "Three", "x", "x", "Two"]
 
 
 def test_copies_of_one_page_are_not_taken_for_the_template():
