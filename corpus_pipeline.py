@@ -9,9 +9,10 @@ settles ties and repeated rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.llm.contamination import drop_contaminated
-from farelake.llm.corpus import packing_plan, quality_model, table
+from farelake.llm.corpus import SEQUENCE_TOKENS, quality_model, sequence_pieces, table
 from farelake.llm.exact_copies import drop_exact_copies
 from farelake.llm.near_copies import drop_near_copies
+from farelake.llm.packing import pack_pieces
 from farelake.llm.quality import drop_low_quality
 from farelake.runtime import materialize
 
@@ -37,8 +38,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing_plan(docs)
+    """Cut the documents into pieces of token ids, and place each in a training sequence."""
+    return pack_pieces(sequence_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -11,7 +11,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.packing import pack_pieces
 from farelake.llm.quality import QualityModel, fit_quality_model
 from farelake.llm.tokens import token_pieces
 
@@ -41,11 +40,11 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return fit_quality_model(table(spark, data_dir, "documents"), labels)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with `ids_crc32`, a checksum, in place of its ids.
+def sequence_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids in pieces that fit a sequence, each with the checksum `ids_crc32`.
 
     `tokenizer_dir` defaults to the environment variable TOKENIZER_DIR.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     pieces = token_pieces(docs, tokenizer, END_ID, SEQUENCE_TOKENS, by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

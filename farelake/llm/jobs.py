@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.contamination import find_leaks
-from farelake.llm.corpus import is_held_out, packing_plan, quality_model, table, training_labels
+from farelake.llm.corpus import (
+    SEQUENCE_TOKENS,
+    is_held_out,
+    quality_model,
+    sequence_pieces,
+    table,
+    training_labels,
+)
 from farelake.llm.exact_copies import exact_copy_groups
 from farelake.llm.main_text import extract_main_text, infer_wrappers
 from farelake.llm.minhash import MinHash
 from farelake.llm.near_copies import near_copy_groups
+from farelake.llm.packing import pack_pieces
 from farelake.llm.personal_data import ENTITY_KINDS, sanitise
 from farelake.llm.quality import MIN_SCORE, score_quality
 from farelake.llm.secret_scan import PATTERN_KINDS, scan_secrets
@@ -77,8 +85,9 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training sequence and offset of every piece of every document."""
-    return packing_plan(spread(table(spark, data_dir, "documents")))
+    """The training sequence and offset of every piece of every document, without its ids."""
+    pieces = sequence_pieces(spread(table(spark, data_dir, "documents")))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def _span_report(found: DataFrame, pattern_kinds: Sequence[str]) -> DataFrame:
