@@ -5,6 +5,7 @@ compressed sizes, as a share of its length, is turned into a probability by a lo
 fitted on labelled texts which neither dictionary has seen.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,9 @@ from farelake.runtime import materialize
 
 MIN_SCORE = 0.3
 
-_LEVEL = 3
+_LEVEL = 5
+# Style shows in short strings, such as a mark and the spaces around it.
+_SHORTEST_MATCH = 3
 # Further into a text its own past outweighs any dictionary, so it is compressed chunk by chunk.
 _CHUNK_BYTES = 1024
 # Added to every length, so that a byte or two of difference does not decide a very short text.
@@ -57,12 +60,13 @@ def fit_quality_model(
     document they score 0.5.
     """
     examples = _collect_within(materialize(labelled_sample(docs, labels, max_examples)), max_bytes)
+    texts_with = Counter(line for text in examples for line in set(text.splitlines()))
     dictionaries, unseen = [], []
     for good in (False, True):
         texts = [text for text, label in examples.items() if (label > 0) == good]
         unseen.append(texts[::_CALIBRATE_EVERY])
         del texts[::_CALIBRATE_EVERY]
-        dictionaries.append(_dictionary(texts))
+        dictionaries.append(_dictionary([_own_lines(text, texts_with) for text in texts]))
 
     bad, good = unseen
     evidence = _evidence(bad + good, tuple(dictionaries))
@@ -106,6 +110,14 @@ def _collect_within(sample: DataFrame, max_bytes: int) -> dict[bytes, int]:
     return dict(zip(utf8(table["text"]), table["label"].to_pylist()))
 
 
+def _own_lines(text: bytes, texts_with: Counter) -> bytes:
+    """The lines that no other text has, once each.
+
+    A dictionary would learn boilerplate by heart, and then claim every text that quotes it.
+    """
+    return b"\n".join(line for line in dict.fromkeys(text.splitlines()) if texts_with[line] == 1)
+
+
 def _chunks(text: bytes) -> list[bytes]:
     count = -(-len(text) // _CHUNK_BYTES)
     return [text[n * len(text) // count : (n + 1) * len(text) // count] for n in range(count)]
@@ -117,7 +129,7 @@ def _dictionary(texts: list[bytes]) -> bytes:
     if size < _SMALLEST_TRAINED_BYTES:
         return b"\n".join(texts)
     samples = [chunk for text in texts for chunk in _chunks(text)]
-    return zstandard.train_dictionary(size, samples, k=200, d=8, level=_LEVEL).as_bytes()
+    return zstandard.train_dictionary(size, samples, k=200, d=6, level=_LEVEL).as_bytes()
 
 
 def _evidence(texts: list[bytes], dictionaries: tuple[bytes, bytes]) -> np.ndarray:
@@ -126,9 +138,12 @@ def _evidence(texts: list[bytes], dictionaries: tuple[bytes, bytes]) -> np.ndarr
     A text that only repeats itself needs neither dictionary, so its difference is near zero. The
     last column lets the curve tell that from a good text that both compress about equally.
     """
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        _LEVEL, source_size=_CHUNK_BYTES, dict_size=_DICTIONARY_BYTES, min_match=_SHORTEST_MATCH
+    )
     compressors = [
-        zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(data), write_dict_id=False)
-        for data in dictionaries
+        zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+        for dictionary in map(zstandard.ZstdCompressionDict, dictionaries)
     ]
     rows = np.ones((len(texts), 3))
     for row, text in zip(rows, texts):
