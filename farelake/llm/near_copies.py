@@ -119,7 +119,7 @@ def _confirmed_links(
     )
     with_texts = (
         shared_groups(members, block_texts)
-        .join(_distinct_rows(docs, F.col("text").alias("row")), "key")
+        .join(_distinct_rows(docs, or_empty("text").alias("row")), "key")
         .withColumn("payload", F.concat("signature", F.col("row").cast("binary")))
     )
     return spanning_links(with_texts, partial(ByShingles, minhash), block_texts)

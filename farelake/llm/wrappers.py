@@ -68,7 +68,7 @@ def wrapper_of(node: Node, mark: int | None = None) -> Term:
 def generalise(ours: Term, theirs: Term) -> Term:
     """A term that matches whatever either of two with the same label did. Both are used up."""
     if ours.label == _GROUP:
-        ours.terms = _one_round([ours.terms, theirs.terms])
+        ours.terms = _group_body([ours.terms, theirs.terms])
     elif ours.label == TEXT:
         ours.chars += theirs.chars
         ours.linked_chars += theirs.linked_chars
@@ -206,14 +206,14 @@ def _folded(terms: list[Term], loop_of: dict[str, frozenset[str]]) -> list[tuple
             folded.append((loop, stretch[0]))
         else:
             optional, seen = all(t.optional for t in stretch), max(t.seen for t in stretch)
-            folded.append((loop, Term(_GROUP, _one_round([stretch]), optional, seen=seen)))
+            folded.append((loop, Term(_GROUP, _group_body([stretch]), optional, seen=seen)))
     return folded
 
 
-def _one_round(stretches: list[list[Term]]) -> list[Term]:
-    """The body of a group that matches each stretch; what some round lacks is optional."""
+def _group_body(stretches: list[list[Term]]) -> list[Term]:
+    """The body of a group that matches each stretch; what some repeat lacks is optional."""
     body: dict[str, Term] = {}
-    occurrences, rounds = Counter(), 0
+    occurrences, repeats = Counter(), 0
     for stretch in stretches:
         labels, earlier = [], set()
         for term in stretch:
@@ -226,8 +226,8 @@ def _one_round(stretches: list[list[Term]]) -> list[Term]:
                 if body.setdefault(member.label, member) is not member:
                     generalise(body[member.label], member)
         rank = {label: at for at, label in enumerate(body)}
-        rounds += 1 + sum(rank[later] <= rank[label] for label, later in pairwise(labels))
+        repeats += 1 + sum(rank[later] <= rank[label] for label, later in pairwise(labels))
         occurrences.update(labels)
     for label, member in body.items():
-        member.optional |= occurrences[label] < rounds
+        member.optional |= occurrences[label] < repeats
     return list(body.values())
