@@ -26,48 +26,62 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-10) ->
     from a node without edges, it jumps to any node. The walk ends when several steps together move
     less than `tolerance` of the scores.
     """
-    moves = materialize(_moves(graph, damping))
-    scores = moves.where("place.is_hub").selectExpr("next AS place", "chance AS score")
-    while True:
-        later = scores
+    nodes, counted = materialize_measured(_departures(graph, damping), nodes=F.count("*"))
+    if not counted["nodes"]:
+        return nodes.selectExpr("source AS node", "0D AS score")
+    moves = materialize(_moves(graph, nodes, counted["nodes"], damping))
+    visits, change = moves.where("place.is_hub").selectExpr("next AS place", "chance AS share"), 1.0
+    while change > tolerance:
+        later = visits
         for _ in range(_STEPS_PER_JOB):
             arrivals = later.join(moves, "place").groupBy(F.col("next").alias("place"))
-            later = arrivals.agg(F.expr("sum(score * chance) AS score"))
+            later = arrivals.agg(F.expr("sum(share * chance) AS share"))
         compared, totals = materialize_measured(
-            later.join(scores.toDF("place", "before"), "place"),
-            change=F.expr("sum(abs(score - before))"),
-            on_nodes=F.expr("sum(if(place.is_hub, 0, score))"),
+            later.join(visits.toDF("place", "before"), "place"),
+            change=F.expr("sum(abs(share - before))"),
         )
-        scores = compared.drop("before")
-        if totals["change"] <= tolerance or not totals["on_nodes"]:
-            share = (F.col("score") / totals["on_nodes"]).alias("score")
-            return scores.where("NOT place.is_hub").select("place.node", share)
+        visits, change = compared.drop("before"), totals["change"]
+
+    on_nodes = visits.where("NOT place.is_hub").selectExpr("place.node AS source", "share")
+    times, totals = materialize_measured(
+        on_nodes.join(nodes, "source").selectExpr("source AS node", "share / leaving AS time"),
+        time=F.sum("time"),
+    )
+    return times.select("node", (F.col("time") / totals["time"]).alias("score"))
+
 
+def _departures(graph: Graph, damping: float) -> DataFrame:
+    """Each node, as `source`: its `outgoing` weight, and the chance of `leaving` it in a step."""
+    ends = graph.edges.selectExpr(
+        "stack(2, source, weight, target, NULL) AS (source, weight)", "source = target AS is_loop"
+    )
+    looping = "nvl(sum(weight) FILTER (WHERE is_loop) / sum(weight), 0)"
+    return ends.groupBy("source").agg(
+        F.sum("weight").alias("outgoing"), F.expr(f"1 - {damping}D * {looping} AS leaving")
+    )
 
-def _moves(graph: Graph, damping: float) -> DataFrame:
-    """The `chance` of going from each `place` to each `next` one.
 
-    Jumps pass through an extra place, the hub, so that a step is one join and needs no total over
-    all nodes. The walker may linger there, which keeps it from swinging between hub and nodes for
-    ever. Neither changes the nodes' shares among themselves.
+def _moves(graph: Graph, nodes: DataFrame, count: int, damping: float) -> DataFrame:
+    """The `chance` that a walker who leaves a `place` goes to each `next` one.
+
+    Loops only lengthen a visit, and the walk settles far sooner without them. Jumps pass through an
+    extra place, the hub, so that a step is one join and needs no total over all nodes. The walker
+    may linger there, which keeps it from swinging between hub and nodes for ever.
     """
 
     def place(node: str) -> str:
         return f"named_struct('is_hub', {node} IS NULL, 'node', nvl({node}, 0))"
 
-    outgoing = materialize(
-        graph.edges.selectExpr("stack(2, source, weight, target, NULL) AS (source, weight)")
-        .groupBy("source")
-        .agg(F.sum("weight").alias("outgoing"))
-    )
-    along_edges = graph.edges.join(outgoing, "source").selectExpr(
-        "source", "target", f"{damping}D * weight / outgoing AS chance"
+    along_edges = (
+        graph.edges.where("source <> target")
+        .join(nodes, "source")
+        .selectExpr("source", "target", f"{damping}D * weight / outgoing / leaving AS chance")
     )
-    to_hub = f"source, NULL, if(outgoing IS NULL, 1, 1 - {damping}D)"
-    from_hub = f"NULL, source, 0.5D / {max(outgoing.count(), 1)}"
+    to_hub = f"source, NULL, if(outgoing IS NULL, 1, 1 - {damping}D) / leaving"
+    from_hub = f"NULL, source, 0.5D / {count}"
     lingering = graph.edges.sparkSession.sql("SELECT NULL, NULL, 0.5D")
     return (
-        along_edges.union(outgoing.selectExpr(f"stack(2, {to_hub}, {from_hub})"))
+        along_edges.union(nodes.selectExpr(f"stack(2, {to_hub}, {from_hub})"))
         .union(lingering)
         .selectExpr(f"{place('source')} AS place", f"{place('target')} AS next", "chance")
     )
