@@ -14,7 +14,6 @@ from farelake.functions.clock import seconds
 from farelake.models.features import bounded, is_weekend, one_hot, vector
 from farelake.operators.conform import (
     LONGEST_TRIP,
-    delivered_for,
     duration,
     pickup_date,
     plausible_distance,
@@ -98,9 +97,11 @@ def predict_trip_duration(
     spark: SparkSession, data_dir: str, learn_from: str = "2021-02", predict: str = "2021-03"
 ) -> DataFrame:
     """Learn travel times from one month's plausible trips, and predict them for another's."""
-    trips = dataset.month_trips(spark, data_dir).where(plausible_distance() & plausible_duration())
     weather = weather_by_day(dataset.weather(spark, data_dir))
-    training, coming = delivered_for(trips, learn_from), delivered_for(trips, predict)
+    training, coming = (
+        dataset.trips_of(spark, data_dir, month).where(plausible_distance() & plausible_duration())
+        for month in (learn_from, predict)
+    )
     return predict_durations(training, coming, weather).select(
         "record_id", seconds(duration()).alias("actual_seconds"), "predicted_seconds"
     )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.models.features import NO_LIMIT, bounded, vector
-from farelake.operators.conform import FARTHEST_MILES, card_payments, delivered_for
+from farelake.operators.conform import FARTHEST_MILES, card_payments
 from farelake.runtime import materialize, scratch_folder
 from farelake.schema import CARD_PAYMENT, CHARGES, PICKUP
 from farelake.sources import dataset
@@ -101,10 +101,12 @@ def predict_card_tipping(
     spark: SparkSession, data_dir: str, learn_from: str = "2021-02", predict: str = "2021-03"
 ) -> DataFrame:
     """Learn from one month's card payments whether a rider tips, and predict it for another's."""
-    paid = card_payments(dataset.month_trips(spark, data_dir)).where(
-        F.col("trip_distance").between(0, FARTHEST_MILES)
+    in_range = F.col("trip_distance").between(0, FARTHEST_MILES)
+    training, coming = (
+        card_payments(dataset.trips_of(spark, data_dir, month)).where(in_range)
+        for month in (learn_from, predict)
     )
-    predicted = predict_tipping(delivered_for(paid, learn_from), delivered_for(paid, predict))
+    predicted = predict_tipping(training, coming)
     return predicted.selectExpr("record_id", "tip_amount > 0 AS tipped", "tip_probability")
 
 
@@ -112,10 +114,10 @@ def impute_payment_type(
     spark: SparkSession, data_dir: str, learn_from: str = "2021-02", predict: str = "2021-03"
 ) -> DataFrame:
     """Predict the payment type of a month's trips, and fill it in where it is unknown."""
-    trips, stated = dataset.month_trips(spark, data_dir), F.col("payment_type")
+    stated = F.col("payment_type")
     known = F.when(stated.isin(*KNOWN_PAYMENT_TYPES), stated)
     predicted = predict_payment_types(
-        delivered_for(trips, learn_from), delivered_for(trips, predict)
+        dataset.trips_of(spark, data_dir, learn_from), dataset.trips_of(spark, data_dir, predict)
     )
     return predicted.select(
         "record_id",

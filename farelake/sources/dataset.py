@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators.conform import conform_zones, in_own_month, stack
+from farelake.operators.conform import (
+    conform_zones,
+    delivered_for,
+    in_own_month,
+    picked_up_in,
+    stack,
+)
 from farelake.operators.records import RecordFormat
 from farelake.runtime import spread
 from farelake.schema import CSV_COLUMNS, TRIP_TYPES, ddl
@@ -62,6 +68,11 @@ def month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "trip_records").where(in_own_month())
 
 
+def trips_of(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
+    """One month of `month_trips`, by conditions that the scan can skip by."""
+    return delivered_for(table(spark, data_dir, "trip_records"), month).where(picked_up_in(month))
+
+
 def all_month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """`month_trips` together with the well-formed CSV trips that pass the same test."""
     trip_format = RecordFormat(TRIP_TYPES, cut_later=["passenger_count"])
