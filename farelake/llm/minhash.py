@@ -12,6 +12,7 @@ SKETCH_COLUMNS = "n_shingles long, signature binary, bands array<long>"
 
 _SHINGLES_AT_ONCE = 512
 _STANDARD_ERRORS = 4.5
+_SHINGLES_PER_BITMAP_WORD = 4
 
 
 class MinHash:
@@ -50,6 +51,12 @@ class MinHash:
         self._band_factors = random.integers(1 << 64, size=shape, dtype=np.uint64) | 1
         self._lowest_bits = np.uint64(((1 << 64) - 1) // ((1 << bits) - 1))
 
+    def shingles(self, text: bytes) -> set[bytes]:
+        """The shingle set of a text in UTF-8."""
+        words = text.lower().split()
+        size = min(self.shingle_words, len(words))
+        return set(map(b" ".join, zip(*(words[start:] for start in range(size)))))
+
     def sketches(self, texts: pa.Array) -> pa.Array:
         """Per text: the size of its shingle set, its packed signature and a key for each band."""
         minima = np.full((len(texts), self.hashes), np.iinfo(np.uint32).max, np.uint32)
@@ -104,21 +111,32 @@ class BySignature:
 
 
 class ByShingles(BySignature):
-    """Compares a signature followed by its text. Likely pairs are confirmed on their full sets."""
+    """Compares a signature followed by its text. Likely pairs are confirmed on their full sets.
+
+    The estimate lets through many pairs that are just too far apart. So each set is also hashed
+    into a bitmap: two sets differ in at least as many shingles as their bitmaps do in bits, which
+    rules most of those pairs out at once and never a true link.
+    """
 
     def __init__(self, minhash: MinHash, payloads: Sequence[bytes]):
         super().__init__(minhash, payloads)
-        self._payloads = payloads
-        self._sets: dict[int, set[bytes]] = {}
+        self._sets = [minhash.shingles(payload[minhash.signature_bytes :]) for payload in payloads]
+        self._sizes = np.array(list(map(len, self._sets)))
+        bits = 64 * (1 + int(self._sizes.mean()) // _SHINGLES_PER_BITMAP_WORD)
+        bitmaps = np.zeros((len(payloads), bits), bool)
+        for bitmap, shingles in zip(bitmaps, self._sets):
+            bitmap[np.fromiter(map(hash, shingles), np.int64) % bits] = True
+        self._bitmaps = np.packbits(bitmaps, axis=1).view(np.uint64)
+
+    def likely(self, member: int, others: np.ndarray) -> np.ndarray:
+        others = super().likely(member, others)
+        differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[member]).sum(axis=1)
+        together = self._sizes[others] + self._sizes[member]
+        return others[self._is_enough((together - differing) // 2, together)]
 
     def linked(self, member: int, other: int) -> bool:
-        one, another = self._shingles(member), self._shingles(other)
-        shared = len(one & another)
-        return 100 * shared >= self._minhash.percent * (len(one) + len(another) - shared)
-
-    def _shingles(self, member: int) -> set[bytes]:
-        if member not in self._sets:
-            words = self._payloads[member][self._minhash.signature_bytes :].lower().split()
-            size = min(self._minhash.shingle_words, len(words))
-            self._sets[member] = set(map(b" ".join, zip(*(words[n:] for n in range(size)))))
-        return self._sets[member]
+        one, another = self._sets[member], self._sets[other]
+        return self._is_enough(len(one & another), len(one) + len(another))
+
+    def _is_enough(self, shared, together):
+        return 100 * shared >= self._minhash.percent * (together - shared)
