@@ -68,10 +68,11 @@ def _narrower(region: _Part) -> _Part | None:
         return None
     if body.has_title and body.node.tag in ("article", "main"):
         return body
+    if region.node.tag == "article":
+        return None
     prose = sum(part.weight for part in region.parts if part.node.tag in PROSE_TAGS - {"h1"})
-    is_spread = prose > (0 if region.node.tag == "article" else _PROSE_SHARE * region.weight)
     has_peers = body.term.repeats or sum(p.node.label == body.node.label for p in region.parts) > 1
-    if is_spread or has_peers and (region.node.tag == "article" or not body.has_title):
+    if prose > _PROSE_SHARE * region.weight or has_peers and not body.has_title:
         return None
     return body
 

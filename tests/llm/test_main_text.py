@@ -28,8 +28,8 @@ TEMPLATES = {
         <aside>{aside}</aside><footer>{aside}</footer>""",
     "named boxes": """<form><div class="cookie-notice">Accept</div><div id="menu">{menu}</div>
         <div class="page has-sidebar"><div class="post"><h1>{title}</h1>
-        <div class="body with-comments">{paragraphs}</div></div><div class="sidebar"><p>{aside}</p></div>
-        <div class="comments">{comments}</div></div></form>""",
+        <div class="body with-comments">{paragraphs}</div></div>
+        <div class="sidebar"><p>{aside}</p></div><div class="comments">{comments}</div></div></form>""",
     "meaningless names": """<div class="a1">{menu}</div><div class="a2">We use biscuits.</div>
         <div class="a3"><div class="a4"><h1>{title}</h1>{paragraphs}<p class="a5">Subscribe now!</p>
         <div class="a6">{menu}</div></div><div class="a7"><h3>Your say</h3>{comments}</div></div>
@@ -92,6 +92,11 @@ def test_text_is_decoded_and_markup_never_shows():
     assert alone(html) == ["One bold &lt; 1 < 2 line!", "Two", "Three", "x", "x", "Two"]
 
 
+def test_every_box_of_a_declared_article_is_kept():
+    html = f"<article><h1>Title</h1><div class=lead>Lead</div><div><p>{prose(0)}</div></article>"
+    assert alone(html) == ["Title", "Lead", prose(0)]
+
+
 def test_copies_of_one_page_are_not_taken_for_the_template():
     html, blocks = page(TEMPLATES["semantic"], 4)
     assert article_blocks(inferred(*[html] * 5), parse(html)) == blocks
