@@ -56,7 +56,9 @@ def fit_severity_model(
     chance gives once among all words. With one grade only, every text gets that grade, and with no
     labelled document grade 0.
     """
-    sample = materialize(labelled_sample(docs, labels, max_examples))
+    # Equal texts count once, or every word of a much copied toxic text would look toxic.
+    copies = labelled_sample(docs, labels, max_examples).groupBy("text")
+    sample = materialize(copies.agg(F.max("label").alias("label"), F.min("draw").alias("draw")))
     counts = dict(sample.groupBy("label").count().collect())
     if len(counts) < 2:
         nothing = np.zeros(0)
