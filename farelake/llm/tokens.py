@@ -16,8 +16,8 @@ ID_BYTES = 4
 
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary"
 _PIECE_TYPES = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
-# The more text is encoded at once, the more of its words are repeats.
-_SLICE_BYTES = 1 << 24
+# More text at once has more repeated words, but takes over ten times its size in memory.
+_SLICE_BYTES = 1 << 23
 _LETTERS = "".join(char for char in map(chr, range(256)) if char.isalpha())
 _MARKS = '!"#$%&)*,.:;?'
 _PROBE = f"It's  a\tTest, no?\n\n12 camelCase... (x+y) {_LETTERS}{_MARKS} {' '.join(_LETTERS)}"
