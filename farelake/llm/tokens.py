@@ -47,8 +47,12 @@ def token_pieces(
         encode = encoder.by_word if by_word else encoder.whole
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
-                ids = (own.as_py() + end for own in encode(batch["text"][part]))
-                yield _pieces(batch["doc_id"][part], ids, max_tokens)
+                doc_ids, encoded = batch["doc_id"][part], encode(batch["text"][part])
+                for some in slices(encoded):
+                    ids = (own.as_py() + end for own in encoded[some])
+                    yield _pieces(doc_ids[some], ids, max_tokens)
+        # The worker outlives its task, and Arrow would hold on to the most that it ever needed.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     return texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, {_PIECE_COLUMNS}")
