@@ -2,7 +2,8 @@
 
 A text is the sparse set of its words. One weight per word gives it a score s, and ordered
 thresholds cut that one scale into grades: P(grade > k) = sigmoid(s - threshold k). No weight is
-negative, so padding an insult with harmless words cannot hide it.
+negative, so padding an insult with harmless words cannot hide it. The first few bytes of each word
+count as words too, so that the forms of an insult pool their evidence and an unseen form is caught.
 """
 
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.fitting import labelled_sample, minimise, sigmoid
-from farelake.llm.words import distinct, per_text, plain_words
+from farelake.llm.words import Words, distinct, per_text, plain_words
 from farelake.runtime import materialize
 
 _MIN_TEXTS_PER_WORD = 2
@@ -33,10 +34,11 @@ class SeverityModel:
     weights: np.ndarray
     thresholds: np.ndarray
     grades: np.ndarray
+    stem_bytes: tuple[int, ...] = ()
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """A row per text, with the probability of each grade."""
-        text, word = _occurrences(texts, self.vocabulary)
+        text, word = _occurrences(plain_words(texts, self.stem_bytes), self.vocabulary)
         scores = np.bincount(text, self.weights[word], len(texts))
         return np.diff(sigmoid(self.thresholds - scores[:, None]), prepend=0, append=1)
 
@@ -47,15 +49,18 @@ def fit_severity_model(
     max_examples: int = 20_000,
     max_words: int = 1024,
     penalty: float = 0.1,
+    stem_bytes: tuple[int, ...] = (4, 6),
 ) -> SeverityModel:
     """Learn from `labels`, which holds `doc_id` and a whole-number `label`; 0 means harmless.
 
     Any number of grades will do. At most `max_examples` documents are used, chosen by hash. Spark
     picks the `max_words` words that go most with high grades, and only the places of those are
     fetched for the fit. `penalty` is the ridge penalty on a word whose evidence is as strong as
-    chance gives once among all words. With one grade only, every text gets that grade, and with no
-    labelled document grade 0.
+    chance gives once among all words. `stem_bytes` holds the lengths of the stems, and may be
+    empty. With one grade only, every text gets that grade, and with no labelled document grade 0.
     """
+    if not all(1 <= size <= 7 for size in stem_bytes):
+        raise ValueError("A stem has from 1 to 7 bytes.")
     # Equal texts count once, or every word of a much copied toxic text would look toxic.
     copies = labelled_sample(docs, labels, max_examples).groupBy("text")
     sample = materialize(copies.agg(F.max("label").alias("label"), F.min("draw").alias("draw")))
@@ -63,10 +68,10 @@ def fit_severity_model(
     if len(counts) < 2:
         nothing = np.zeros(0)
         return SeverityModel(nothing.view(np.uint64), nothing, nothing, np.array([*counts] or [0]))
-    vocabulary, evidence = _telling_words(sample, counts, max_words)
+    vocabulary, evidence = _telling_words(sample, counts, max_words, stem_bytes)
 
     def known_words(texts: pa.Array) -> pa.Array:
-        text, word = _occurrences(texts, vocabulary)
+        text, word = _occurrences(plain_words(texts, stem_bytes), vocabulary)
         bounds = np.searchsorted(text, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(bounds, word.astype(np.int32))
 
@@ -77,7 +82,7 @@ def fit_severity_model(
     occurrences = words.value_parent_indices().to_numpy(), words.flatten().to_numpy()
     penalties = penalty * np.maximum(evidence**-_EVIDENCE_POWER, _LIGHTEST_PENALTY)
     weights, thresholds = _fit(*occurrences, levels, penalties)
-    return SeverityModel(vocabulary, weights, thresholds, grades)
+    return SeverityModel(vocabulary, weights, thresholds, grades, stem_bytes)
 
 
 def grade_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -105,16 +110,16 @@ def grade_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     return result.select("doc_id", "graded.*")
 
 
-def _distinct_words() -> Column:
+def _distinct_words(stem_bytes: tuple[int, ...]) -> Column:
     def hashes(texts: pa.Array) -> pa.Array:
-        each = [distinct(words).view(np.int64) for words in plain_words(texts).by_text()]
-        return pa.array(each, pa.list_(pa.int64()))
+        each = plain_words(texts, stem_bytes).by_text()
+        return pa.array([distinct(words).view(np.int64) for words in each], pa.list_(pa.int64()))
 
     return per_text(hashes, "array<bigint>")
 
 
 def _telling_words(
-    sample: DataFrame, counts: dict[int, int], max_words: int
+    sample: DataFrame, counts: dict[int, int], max_words: int, stem_bytes: tuple[int, ...]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The words whose texts are the most standard errors too often above some grade, by hash.
 
@@ -130,7 +135,7 @@ def _telling_words(
 
     excess = F.array_max(F.array(*map(excess_above, sorted(counts)[:-1])))
     best = (
-        sample.select("label", F.explode(_distinct_words()).alias("word"))
+        sample.select("label", F.explode(_distinct_words(stem_bytes)).alias("word"))
         .groupBy("word")
         .agg(texts.alias("texts"), excess.alias("excess"))
         .where(f"texts >= {_MIN_TEXTS_PER_WORD} AND excess > 0")
@@ -144,9 +149,9 @@ def _telling_words(
     return words[order], best["excess"].to_numpy()[order] / by_chance
 
 
-def _occurrences(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _occurrences(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text and a vocabulary word in it, as two arrays of positions."""
-    hashes, bounds = plain_words(texts)
+    hashes, bounds = words
     may_be_known = np.zeros(1 << _FILTER_BITS, bool)
     may_be_known[vocabulary >> (64 - _FILTER_BITS)] = True
     at = np.flatnonzero(may_be_known[hashes >> (64 - _FILTER_BITS)])

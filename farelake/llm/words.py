@@ -1,6 +1,6 @@
 """Texts as arrays of 64-bit word hashes, made a slice at a time without a loop over words."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -56,12 +56,16 @@ def spaced_words(texts: pa.Array) -> Words:
     return _hashed(utf8(pc.ascii_lower(texts)), _BLANK_WHITE_SPACE)
 
 
-def plain_words(texts: pa.Array) -> Words:
-    """The runs of letters, marks and digits of any script, in lower case."""
+def plain_words(texts: pa.Array, stem_bytes: Sequence[int] = ()) -> Words:
+    """The runs of letters, marks and digits of any script, in lower case.
+
+    For each of `stem_bytes`, from 1 to 7, a word is followed by its stem: its first so many bytes,
+    hashed unlike any whole word. A shorter word stands for its own stem.
+    """
     blanked = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
     # Capitals lose the difference between these letters, so a shouted copy must lose it too.
     folded = pc.replace_substring(pc.replace_substring(blanked, "ß", "ss"), "ς", "σ")
-    return _hashed(utf8(folded), _BLANK_PUNCTUATION)
+    return _hashed(utf8(folded), _BLANK_PUNCTUATION, stem_bytes)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -86,7 +90,7 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
-def _hashed(texts: list[bytes], blanking: bytes) -> Words:
+def _hashed(texts: list[bytes], blanking: bytes, stem_bytes: Sequence[int] = ()) -> Words:
     """Words are read eight bytes at a time; a word's hash is the sum of those of its parts."""
     joined = b" ".join([b"", *texts, b" " * 8]).translate(blanking)
     in_word = np.frombuffer(joined, np.uint8) != _SPACE
@@ -100,4 +104,9 @@ def _hashed(texts: list[bytes], blanking: bytes) -> Words:
     left = (np.repeat(ends, parts) - at).astype(np.uint64)
     eight_bytes = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)[at]
     own_bytes = eight_bytes << (64 - 8 * np.minimum(left, 8))
-    return Words(np.add.reduceat(mixed(own_bytes + left * _ODD_MULTIPLIER), first_part), bounds)
+    hashes = np.add.reduceat(mixed(own_bytes + left * _ODD_MULTIPLIER), first_part)
+    stems = [
+        np.where(ends - starts < size, hashes, mixed(eight_bytes[first_part] << (64 - 8 * size)))
+        for size in stem_bytes
+    ]
+    return Words(np.column_stack([hashes, *stems]).ravel(), bounds * (1 + len(stems)))
