@@ -84,9 +84,9 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Per row: `doc_id` and the `score` of its whole text, from 0 to 1.
 
-    A null text counts as empty, and scores as a text that compresses to nothing does. Rows are
-    independent, so null or repeated ids and repeated rows pass through, and an empty table stays
-    empty. Other columns are ignored.
+    A null or blank text counts as empty, and scores as a text that compresses to nothing does. Rows
+    are independent, so null or repeated ids and repeated rows pass through, and an empty table
+    stays empty. Other columns are ignored.
     """
     return docs.select("doc_id", model.score().alias("score"))
 
@@ -133,10 +133,11 @@ def _dictionary(texts: list[bytes]) -> bytes:
 
 
 def _evidence(texts: list[bytes], dictionaries: tuple[bytes, bytes]) -> np.ndarray:
-    """Per text: 1, the normalised difference of its compressed sizes, and the smaller of them.
+    """Per text: 1, the normalised difference of its compressed sizes, and two corrections.
 
     A text that only repeats itself needs neither dictionary, so its difference is near zero. The
-    last column lets the curve tell that from a good text that both compress about equally.
+    smaller size lets the curve tell that from a good text that both compress about equally. Every
+    chunk also costs a fixed header, so their number keeps short texts from being judged by length.
     """
     settings = zstandard.ZstdCompressionParameters.from_level(
         _LEVEL, source_size=_CHUNK_BYTES, dict_size=_DICTIONARY_BYTES, min_match=_SHORTEST_MATCH
@@ -145,9 +146,10 @@ def _evidence(texts: list[bytes], dictionaries: tuple[bytes, bytes]) -> np.ndarr
         zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
         for dictionary in map(zstandard.ZstdCompressionDict, dictionaries)
     ]
-    rows = np.ones((len(texts), 3))
-    for row, text in zip(rows, texts):
+    rows = np.ones((len(texts), 4))
+    for row, text in zip(rows, map(bytes.strip, texts)):
         chunks, length = _chunks(text), len(text) + _DAMPING_BYTES
         as_bad, as_good = (sum(map(len, map(each.compress, chunks))) for each in compressors)
-        row[1:] = (as_bad - as_good) / length, min(as_bad, as_good) / length
+        row[1:] = as_bad - as_good, min(as_bad, as_good), _DAMPING_BYTES * len(chunks)
+        row[1:] /= length
     return rows

@@ -47,7 +47,8 @@ def test_quality_is_learned_and_judged_on_the_whole_text(spark):
     turns_bad = (7, f"{prose('start', 500)} {text(0, 20_000)}")
     scores = rows_of(score_quality(documents(spark, [*odd_rows(), turns_bad]), model))
     assert [n for n, _ in scores] == [*ODD_IDS, 7] and all(0 <= score <= 1 for _, score in scores)
-    assert dict(scores)[1] == dict(scores)[2] and dict(scores)[4] > 0.9 > 0.3 > dict(scores)[7]
+    assert dict(scores)[1] == dict(scores)[2] == dict(scores)[3] < 0.3
+    assert dict(scores)[4] > 0.9 > 0.3 > dict(scores)[7]
     assert score_quality(documents(spark, []), model).count() == 0
 
 
@@ -78,6 +79,20 @@ def test_four_grades_share_one_scale(spark):
     assert grade_severity(documents(spark, []), model).count() == 0
 
 
+def test_an_insult_is_known_in_a_form_that_no_labelled_text_has(spark):
+    def text(n: int) -> str:
+        return f"{prose(n)} {'rascal' if n % 4 == 0 else 'rascette'}{n}"
+
+    docs = documents(spark, ((n, text(n)) for n in range(400)))
+    labels = labels_of(spark, ((n, int(n % 4 == 0)) for n in range(300)))
+    for stem_bytes, caught in (((4, 6), range(300, 400, 4)), ((), [])):
+        model = fit_severity_model(docs, labels, stem_bytes=stem_bytes)
+        graded = grade_severity(docs.where("doc_id >= 300"), model)
+        assert values_of(graded.where("toxic"), "doc_id") == list(caught)
+    with pytest.raises(ValueError, match="stem"):
+        fit_severity_model(docs, labels, stem_bytes=(8,))
+
+
 @pytest.mark.parametrize(("labels", "grade"), [([], 0), ([(5, 2), (6, 2)], 2)])
 def test_severity_with_one_grade_or_none(spark, labels, grade):
     docs = documents(spark, odd_rows())
