@@ -1,7 +1,8 @@
 """Reading the article out of a page that has been matched with its site's wrapper.
 
 A block counts for as much text as its slot holds on the site's average page, leaving out links and
-template text. A short article thus still outweighs a long sidebar.
+template text. A short article thus still outweighs a long sidebar. Readers' comments show in the
+wrapper as a repeated box that always has a short slot, for a name or date, beside its text.
 """
 
 import re
@@ -13,11 +14,16 @@ from farelake.llm.wrappers import Term, matched
 _ARTICLE_WEIGHT = 5
 _PROSE_SHARE = 0.25
 _MENU_LINK_SHARE = 0.8
+_BYLINE_CHARS = 40
+_RECORD_TAGS = ("article", "div", "li", "section")
 _MAY_HAVE_A_TITLE = re.compile("^(aside|footer|nav)|banner|header|masthead")
 
 
 class _Part:
-    """A node of the page, judged by what the wrapper knows of its place."""
+    """A node of the page, judged by what the wrapper knows of its place.
+
+    Both sizes are for the average page: `weight` leaves out links, and `body_chars` headings.
+    """
 
     def __init__(self, term: Term, node: Node):
         self.term, self.node = term, node
@@ -28,15 +34,41 @@ class _Part:
         # Markup can mislead, as when a form wraps a whole page. The page's own title shows that.
         misnamed = self.has_title and (node.tag == "h1" or not _MAY_HAVE_A_TITLE.search(node.label))
         self.furniture = node.furniture and not misnamed
-        self.weight = 0 if self.furniture else sum(part.weight for part in self.parts)
+        if self.has_title:
+            self._set_comments_aside()
+        self.weight = self.body_chars = 0
         if node.tag == TEXT and not term.is_template_text:
             self.weight = (term.chars - term.linked_chars) / term.seen
+            self.body_chars = term.chars / term.seen
+        elif not self.furniture:
+            self.weight = sum(part.weight for part in self.parts)
+            if node.tag not in HEADINGS:
+                self.body_chars = sum(part.body_chars for part in self.parts)
 
     def claim(self) -> float:
         """How strongly it seems to hold the article."""
         declared = self.node.tag in ("article", "main") or self.has_title and len(self.parts) > 1
         return self.weight * (_ARTICLE_WEIGHT if declared else 1)
 
+    def is_thread(self) -> bool:
+        """Whether it is a reader's comment, or holds nothing else but for a caption."""
+        fields = [part for part in self.parts if part.body_chars]
+        if self.term.repeats and self.node.tag in _RECORD_TAGS and len(fields) > 1:
+            short = [part.term for part in fields if part.body_chars <= _BYLINE_CHARS]
+            is_signed = any(not term.optional and not term.repeats for term in short)
+            if is_signed and len(short) < len(fields):
+                return self.parts[0].node.tag not in HEADINGS
+        return bool(fields) and all(part.is_thread() for part in fields)
+
+    def _set_comments_aside(self) -> None:
+        """Only what follows a title and some running text can be a comment on them."""
+        titled = told = False
+        for part in self.parts:
+            if told and not part.has_title and part.is_thread():
+                part.furniture, part.weight, part.body_chars = True, 0, 0
+            titled |= part.has_title
+            told |= titled and part.weight > 0 and part.body_chars > 2 * _BYLINE_CHARS
+
     def opens_with_template_text(self) -> bool:
         if self.parts:
             return self.parts[0].opens_with_template_text()

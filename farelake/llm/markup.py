@@ -36,6 +36,10 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies reply share sidebar social
     sponsor sponsored subscribe widget""".split()
 )
+# The headings of a comment section in English, French, German and Spanish, with any count.
+_COMMENTS_CAPTION = re.compile(
+    r"[\W\d]*+(reader )?(comments?|replies|commentaires?|kommentare?|comentarios?)[\W\d]*+", re.I
+)
 # As in browsers, tags beyond this depth still part blocks but nest no further.
 _MAX_DEPTH = 64
 
@@ -161,8 +165,11 @@ class _Reader:
     def _close(self) -> Node:
         node = self._open.pop()
         if node.children:
+            first = node.children[0]
+            if node.tag in ("div", "section") and first.tag in HEADINGS:
+                node.furniture |= bool(_COMMENTS_CAPTION.fullmatch(first.children[0].text))
             # Nameless boxes can only be told apart by how they start.
             if node.label in ("div", "td"):
-                node.label += f":{node.children[0].tag}"
+                node.label += f":{first.tag}"
             self._open[-1].children.append(node)
         return node

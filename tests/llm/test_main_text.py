@@ -85,6 +85,42 @@ def test_the_article_is_told_from_the_rest_of_its_site(template):
         assert article_blocks(wrapper, parse(html)) == blocks
 
 
+@pytest.mark.parametrize("layout", ["<div>{}</div><div class=x>{}</div>", "<div>{}<div>{}</div>"])
+@pytest.mark.parametrize(
+    ("caption", "comment"),
+    [
+        ("", "<div class=y><div class=z>{name}</div><p>{text}</p></div>"),
+        ("<h3>{count} voices</h3>", '<div><p>{text}</p><a href="/">{name}</a></div>'),
+        ("<h2>Kommentare ({count})</h2>", "<p>{text}</p>"),
+    ],
+)
+def test_a_long_thread_under_meaningless_names_is_left_out(layout, caption, comment):
+    pages = []
+    for n in range(6):
+        blocks = [prose((n, "title"), 4), prose(n, 30)]
+        said = (comment.format(name=prose(k, 2), text=prose((n, k))) for k in range(1 + 9 * n))
+        thread = caption.format(count=1 + 9 * n) + "".join(said)
+        pages.append((layout.format("<h1>{}</h1><p>{}</p>".format(*blocks), thread), blocks))
+    wrapper = inferred(*(html for html, _ in pages))
+    for html, blocks in pages:
+        assert article_blocks(wrapper, parse(html)) == blocks
+
+
+@pytest.mark.parametrize(
+    "section",
+    [
+        "<section><h2>{}</h2><p>{}</p></section>",
+        "<div><p>{}</p><p>{}</p></div>",
+        "<table><tr><th>{}<td>{}</table>",
+    ],
+)
+def test_an_articles_own_repeated_boxes_are_no_comments(section):
+    pairs = [(prose((n, "short"), 2), prose(n)) for n in range(6)]
+    body = "".join(section.format(*pair) for pair in pairs)
+    html = f"<article><h1>Title</h1><p>{prose('lead')}</p>{body}</article>"
+    assert alone(html) == ["Title", prose("lead"), *(text for pair in pairs for text in pair)]
+
+
 def test_text_is_decoded_and_markup_never_shows():
     html = f"""<article><p title="a>b">One <b>bo</b>ld&nbsp; &amp;lt; 1 < 2<br>line&#{"0" * 5000}33;
         <script>var end = "</p>";</script><!-- <p>hidden --><button>Like</button>
