@@ -1,7 +1,7 @@
 """Structured Streaming jobs for deliveries that arrive all day.
 
-Trips turn up weeks late and none may be lost, so no job here sets a watermark. What Spark keeps as
-state grows only with zones and hours; anything that grows with the trips is kept in tables.
+Trips turn up weeks late and none may be lost, so no job here sets a watermark. Without one Spark's
+state would grow for ever, so all that a job must remember is kept in tables.
 
 Each job takes a streaming DataFrame and a lake, starts, and returns its query. By default it stops
 once it has caught up; started again on the same lake, it resumes from its checkpoint.

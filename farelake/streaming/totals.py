@@ -1,18 +1,18 @@
 """Live figures per zone and time, kept in tables that a dashboard can read between batches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelake.functions.clock import hour_start
-from farelake.functions.numbers import revenue
+from farelake.functions.numbers import billed, revenue
 from farelake.operators.conform import in_own_month, pickup_zone
 from farelake.operators.enrich import with_zone
 from farelake.operators.timeline import merge_spells, short_spells
-from farelake.runtime import cached, session_settings
+from farelake.runtime import cached
 from farelake.schema import PICKUP
 from farelake.sinks.lake import Lake
 from farelake.sinks.layout import Layout
@@ -20,7 +20,6 @@ from farelake.sinks.tables import Table
 from farelake.sources import dataset
 from farelake.streaming.feeds import Replay, start
 
-STATE_PARTITIONS_SETTING = "spark.farelake.state.partitions"
 SPELL_GAP = timedelta(minutes=15)
 
 
@@ -43,34 +42,41 @@ def _pickups(records: DataFrame) -> DataFrame:
     return records.where(in_own_month()).select(pickup_zone(), PICKUP, "total_amount")
 
 
-def _keep_current(
-    totals: DataFrame, table: Table, keys: Sequence[str], checkpoint: str, every: str | None
-) -> StreamingQuery:
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        # Counts only grow, so of two rows for a key the one with more trips is the newer.
-        with cached(changed):
-            table.upsert(changed, keys, version=["trips"])
+def _keep_adding(
+    pickups: DataFrame, table: Table, add_up: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """Add each batch to the table's totals once. `add_up` must also take its own results.
+
+    The table is the only memory. Spark's state store could never drop a total that a late trip may
+    still change, whereas a month of the table costs nothing until a batch touches it.
+    """
 
-    # Every state partition writes a file per batch, and their number is fixed for good at the
-    # first start. By default there is one per core, which suits state as small as a city's.
-    cores = str(table.spark.sparkContext.defaultParallelism)
-    partitions = table.spark.conf.get(STATE_PARTITIONS_SETTING, cores)
-    with session_settings(totals.sparkSession, {"spark.sql.shuffle.partitions": partitions}):
-        writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
-        return start(writer, checkpoint, every)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        with cached(add_up(batch.withColumn("trips", F.lit(1)))) as new:
+            table.recover()
+            table.create(new)
+            table.rewrite(
+                table.layout.row_counts(new).keys(),
+                lambda stored: add_up(stored.unionByName(new)),
+                step=f"batch-{batch_id}",
+            )
+
+    return pickups.writeStream.foreachBatch(add)
 
 
 def track_boroughs(
     records: DataFrame, zones: DataFrame, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
-    """Keep trips and revenue per clock hour and pickup borough."""
-    totals = (
-        with_zone(_pickups(records), zones, "pulocationid", borough="borough")
-        .groupBy(hour_start(F.col(PICKUP)).alias("hour_start"), "borough")
-        .agg(F.count("*").alias("trips"), revenue())
-    )
-    keys = ["hour_start", "borough"]
-    return _keep_current(totals, borough_totals(lake), keys, lake.progress("borough_totals"), every)
+    """Keep trips and revenue per clock hour and pickup borough; `total_amount` is unrounded."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        hours = rows.groupBy("hour_start", "borough")
+        return hours.agg(F.sum("trips").alias("trips"), revenue(), billed())
+
+    located = with_zone(_pickups(records), zones, "pulocationid", borough="borough")
+    pickups = located.withColumn("hour_start", hour_start(F.col(PICKUP)))
+    writer = _keep_adding(pickups, borough_totals(lake), add_up)
+    return start(writer, lake.progress("borough_totals"), every)
 
 
 def track_zone_demand(
@@ -81,13 +87,13 @@ def track_zone_demand(
     slide: str = "15 minutes",
 ) -> StreamingQuery:
     """Keep each zone's pickups per sliding window."""
-    totals = (
-        _pickups(records)
-        .groupBy("pulocationid", F.window(PICKUP, length, slide)["start"].alias("window_start"))
-        .agg(F.count("*").alias("trips"))
-    )
-    keys = ["window_start", "pulocationid"]
-    return _keep_current(totals, zone_windows(lake), keys, lake.progress("zone_windows"), every)
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("pulocationid", "window_start").agg(F.sum("trips").alias("trips"))
+
+    pickups = _pickups(records).withColumn("window_start", F.window(PICKUP, length, slide)["start"])
+    writer = _keep_adding(pickups, zone_windows(lake), add_up)
+    return start(writer, lake.progress("zone_windows"), every)
 
 
 def track_spells(
@@ -131,7 +137,7 @@ def stream_borough_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, zones = Lake.scratch(spark), dataset.zones(spark, data_dir)
     for records in _replayed_pickups(spark, data_dir):
         track_boroughs(records, zones, lake).awaitTermination()
-    return borough_totals(lake).read().drop("month")
+    return borough_totals(lake).read().drop("month", "total_amount")
 
 
 def stream_sliding_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:

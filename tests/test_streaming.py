@@ -125,12 +125,25 @@ def test_a_late_trip_is_added_to_its_hour(spark, lake, records):
     track_boroughs(records.stream, zones, lake).awaitTermination()
     records.land(trip(3, "2021-03-14 02:50"), trip(4, "2021-03-31 23:59", pulocationid=9))
     run_twice(lake, lambda: track_boroughs(records.stream, zones, lake))
-    assert rows_of(borough_totals(lake).read().drop("month")) == [
+    assert rows_of(borough_totals(lake).read().drop("month", "total_amount")) == [
         (at("2021-03-14 02:00"), "North", 2, 20.0),
         (at("2021-03-31 23:00"), None, 2, 20.0),
     ]
 
 
+def test_totals_are_rounded_once_and_other_months_stay_untouched(spark, lake, records):
+    zones, totals = frame(spark, [(2, "North", "Park", None)], "zone_lookup"), borough_totals(lake)
+    records.land(trip(1, "2021-01-05"), trip(2, total_amount=0.004))
+    track_boroughs(records.stream, zones, lake).awaitTermination()
+    january = {name for name in data_files(totals.path) if "month=2021-01" in name}
+    records.land(trip(3, total_amount=0.004))
+    query = track_boroughs(records.stream, zones, lake)
+    query.awaitTermination()
+    assert rows_of(totals.read(), "trips", "revenue") == [(1, 10.0), (2, 0.01)]
+    assert january and january <= data_files(totals.path)
+    assert not query.lastProgress["stateOperators"]
+
+
 def test_a_trip_falls_in_four_windows(lake, records):
     for pickup in ("2021-03-14 03:00", "2021-03-14 02:59:59"):
         records.land(trip(1, pickup))
