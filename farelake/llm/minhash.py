@@ -18,8 +18,8 @@ _SHINGLES_PER_BITMAP_WORD = 4
 class MinHash:
     """Sketches for finding texts whose shingle sets have a Jaccard similarity of `percent` or more.
 
-    Of each of `hashes` minima the low `bits` are kept. Bands are as long as they can be while a
-    pair exactly at the threshold shares none with a probability of at most `miss_rate`.
+    Each of `hashes` minima is mixed, and its low `bits` are kept. Bands are as long as they can be
+    while a pair exactly at the threshold shares none with a probability of at most `miss_rate`.
     """
 
     def __init__(
@@ -70,7 +70,10 @@ class MinHash:
                 permuted += self._shifts
                 np.minimum(minima[at], permuted.min(axis=0), out=minima[at])
 
-        low_bits = (minima[:, :, None] >> np.arange(self.bits, dtype=np.uint32)) & 1
+        # A minimum's own low bits follow from its shingle's alone, so without mixing two shingles
+        # would agree under every hash or under none.
+        low_bytes = mixed(minima.astype(np.uint64)).astype(np.uint8)
+        low_bits = (low_bytes[:, :, None] >> np.arange(self.bits, dtype=np.uint8)) & 1
         packed = np.packbits(low_bits.reshape(-1, self.hashes * self.bits), 1, "little")
         banded = minima[:, : self._band_factors.size].reshape(-1, *self._band_factors.shape)
         keys = (banded * self._band_factors).sum(axis=2).view(np.int64)

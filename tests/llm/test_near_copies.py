@@ -56,6 +56,16 @@ def test_groups_are_those_of_all_pairs(spark, block_texts):
     assert rows_of(found) == groups_by_all_pairs(texts, 2)
 
 
+def test_short_texts_exactly_at_the_threshold_are_linked(spark):
+    texts = []
+    for n, (shared, whole) in enumerate([(4, 5)] * 1500 + [(8, 10)] * 500):
+        own = [f"w{n}x{at}" for at in range(whole + 1)]
+        texts += [" ".join(own[: shared + 1]), " ".join(own)]
+    expected = groups_by_all_pairs(texts, 2)
+    assert sum(kept for *_, kept in expected) == len(texts) // 2
+    assert rows_of(near_copy_groups(documents(spark, enumerate(texts)), MinHash(2))) == expected
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4, 8])
 def test_estimates_are_corrected_for_chance_agreement(bits):
     minhash, shifts = MinHash(1, hashes=2048, bits=bits), np.array([0, 100, 500, 1000])
