@@ -2,7 +2,7 @@
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers. Masking one
 is of little use if a name or street beside it occurs nowhere else. So, after Sanchez and Batet's
-C-sanitisation, the corpus is counted to learn how much each nearby term t tells of an entity c:
+C-sanitisation, the corpus is counted to learn how much each term t tells of an entity c:
 
     information(c) = log2(N / n(c))        pmi(c, t) = log2(N n(c, t) / (n(c) n(t)))
 
@@ -16,8 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.columns import between, fixed_width, let, or_empty, sha256
-from farelake.llm.spans import matches, pattern_spans, placeholder, redacted, span
+from farelake.llm.columns import between, fixed_width, let, or_empty, running, sha256
+from farelake.llm.spans import matches, pattern_spans, placeholder, redacted, sorted_by, span
 from farelake.runtime import materialize
 
 ENTITY_KINDS = ("email", "ip", "card", "phone")
@@ -40,15 +40,16 @@ def stem(term: Column) -> Column:
 def sanitise(
     docs: DataFrame,
     alpha: float = 1.25,
-    reach: int = 200,
+    reach: int | None = None,
     min_support: int = 1,
     generalise: Callable[[Column], Column] = stem,
 ) -> DataFrame:
     """Per row: `doc_id`, its `spans` with their `replacement`, and the sanitised `text`.
 
     Spans are ordered by kind (`email`, `ip`, `card`, `phone`, `term`), then by start. A term occurs
-    with an entity if it stands within `reach` code points of it. A revealing term is replaced
-    throughout each text in which it does so, and texts without an entity never change. A larger
+    with an entity if it stands anywhere in the same text or, if a `reach` is given, within so many
+    code points of it. A revealing term is replaced throughout each text in which it does so, except
+    inside an entity, which is masked anyway. Texts without an entity never change. A larger
     `alpha` is stricter. `generalise` maps a lower-case term to a broader one, or to null. By
     default one meeting is enough, since a rare word leads whoever holds the corpus back to the
     entity; `min_support` asks for meetings in that many different texts.
@@ -60,7 +61,9 @@ def sanitise(
     rows = docs.select("doc_id", or_empty("text").alias("text"))
     scanned = rows.withColumn("entities", entity_spans(text))
     carriers = materialize(scanned.where("size(entities) > 0").withColumn("digest", sha256(text)))
-    near = materialize(_terms_near_entities(carriers, reach))
+    near = materialize(
+        _terms_with_entities(carriers) if reach is None else _terms_near_entities(carriers, reach)
+    )
     revealing = materialize(_revealing_terms(rows, near, alpha, min_support, generalise))
     # A term near several entities is removed if any of them forbids its broader form.
     swaps = materialize(
@@ -72,10 +75,11 @@ def sanitise(
     )
 
     masks = F.transform("entities", lambda one: one.withField("replacement", placeholder(one)))
+    terms = _unmasked(_term_spans(text, F.col("swaps")), masks)
     sanitised = redacted(text, F.col("spans"), lambda one: one["replacement"])
     changed = (
         carriers.join(swaps, "digest", "left")
-        .withColumn("spans", F.concat(masks, _term_spans(text, F.col("swaps"))))
+        .withColumn("spans", F.concat(masks, terms))
         .select("doc_id", "spans", sanitised.alias("text"))
     )
     clean = scanned.where("size(entities) = 0")
@@ -115,6 +119,40 @@ def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
+def _terms_with_entities(carriers: DataFrame) -> DataFrame:
+    """Each distinct text's `digest` and `copies`, with every `entity` and `term` that it holds.
+
+    Entities that occur in just the same texts have the same counts, so they go as one, named after
+    those texts. A directory thus gives a row per term, and not one per term and person.
+    """
+    mentions = materialize(
+        carriers.select("digest", F.explode(_per_entity(_identity)).alias("own")).distinct()
+    )
+    alike = mentions.groupBy("own").agg(F.bit_xor(F.xxhash64("digest")).alias("entity"))
+    entities = mentions.join(materialize(alike), "own").select("digest", "entity").distinct()
+    return (
+        carriers.groupBy("digest")
+        .agg(F.count("*").alias("copies"), F.first("text").alias("text"))
+        .select("digest", "copies", _distinct_terms(F.col("text")).alias("terms"))
+        .join(entities, "digest")
+        .select("digest", "copies", "entity", F.explode_outer("terms").alias("term"))
+    )
+
+
+def _per_entity(describe: Callable[[Column, Column], Column]) -> Column:
+    """`describe` of the `fixed_width` text and each of its entities' spans."""
+    return let(
+        fixed_width(F.col("text")),
+        lambda points: F.transform("entities", lambda one: describe(points, one)),
+    )
+
+
+def _identity(points: Column, one: Column) -> Column:
+    value, kind = between(points, one["start"], one["end"]), one["kind"]
+    plain = F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
+    return F.xxhash64(kind, plain)
+
+
 def _terms_near_entities(carriers: DataFrame, reach: int) -> DataFrame:
     """Each distinct text's `digest` and `copies`, with every `entity` and `term` that meet in it.
 
@@ -122,9 +160,7 @@ def _terms_near_entities(carriers: DataFrame, reach: int) -> DataFrame:
     """
 
     def mention(points: Column, one: Column) -> Column:
-        start, end, kind = one["start"], one["end"], one["kind"]
-        value = between(points, start, end)
-        plain = F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
+        start, end = one["start"], one["end"]
         # One character beyond reach shows whether the outermost term is cut.
         before = between(points, F.greatest(start - reach - 1, F.lit(0)), start)
         after = between(points, end, end + reach + 1)
@@ -133,16 +169,12 @@ def _terms_near_entities(carriers: DataFrame, reach: int) -> DataFrame:
             for side, cut in ((before, rf"\A{_TERM}"), (after, rf"{_TERM}\z"))
         )
         terms = _distinct_terms(F.concat_ws(" ", *sides))
-        return F.struct(F.xxhash64(kind, plain).alias("entity"), terms.alias("terms"))
+        return F.struct(_identity(points, one).alias("entity"), terms.alias("terms"))
 
-    mentions = let(
-        fixed_width(F.col("text")),
-        lambda points: F.transform("entities", lambda one: mention(points, one)),
-    )
     return (
         carriers.groupBy("digest")
         .agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("text", "entities")))
-        .select("digest", "copies", F.inline(mentions))
+        .select("digest", "copies", F.inline(_per_entity(mention)))
         .select("digest", "copies", "entity", F.explode_outer("terms").alias("term"))
         .distinct()
     )
@@ -192,6 +224,25 @@ def _revealing_terms(
     )
 
 
+def _unmasked(terms: Column, masks: Column) -> Column:
+    """The term spans that lie inside no mask. One that runs into a mask adds its placeholder."""
+
+    def outside(ordered: Column, covered: Column) -> Column:
+        def kept(one: Column, at: Column) -> Column:
+            following = F.get(ordered, at + 1)
+            entered = F.when(following["start"] < one["end"], following["replacement"])
+            whole = one.withField("replacement", F.concat_ws("", one["replacement"], entered))
+            return F.when(one["end"] > covered[at], whole)
+
+        return F.filter(F.transform(ordered, kept), lambda one: one.isNotNull())
+
+    def sweep(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda one: (one["kind"] != "term").cast("int") * one["end"])
+        return let(running(ends, F.greatest), lambda covered: outside(ordered, covered))
+
+    return let(sorted_by(F.concat(masks, terms), lambda one: one["start"]), sweep)
+
+
 def _term_spans(text: Column, swaps: Column) -> Column:
     def looked_up(term: Column) -> Column:
         """A binary search of the sorted swaps; Spark would scan a map from its start."""

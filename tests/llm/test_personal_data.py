@@ -56,6 +56,17 @@ def test_terms_go_by_how_much_they_disclose(spark):
     assert sanitise(docs, min_support=2).where("doc_id = 5").first().text == "Zed [IP]"
 
 
+def test_terms_count_wherever_they_stand_in_the_text(spark):
+    # `Quill` is in four documents of 64, so it goes only if both its meetings count.
+    body = " of" * 200
+    texts = [f"Zyx{body} ada@example.org", "Quill 10.0.0.1", f"Quill{body} 10.0.0.1"]
+    texts += ["请问bo@example.net", "Quill", "Quill"] + ["of"] * 58
+    expected = [f"{body} [EMAIL]", " [IP]", f"{body} [IP]", "[EMAIL]", *texts[4:]]
+    found = rows_of(sanitise(documents(spark, enumerate(texts))), "doc_id", "text", "spans.kind")
+    assert [text for _, text, _ in found] == expected
+    assert found[0][2] == ["email", "term"]
+
+
 def test_odd_rows(spark):
     runs = [(7, "a" * 300_000 + " @"), (8, "1" * 300_000), (9, "a@b" + ".c" * 100_000)]
     twice = [(None, "a@b.c")] * 2
