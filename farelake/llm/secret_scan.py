@@ -1,11 +1,10 @@
 """Finding credentials in text, by their known shapes and by how random they look.
 
 A window slides over every long run of one character class, and the run is reported if the Shannon
-entropy of any window reaches the class's threshold. The scan is one projection of built-in
-functions, with no shuffle.
+entropy of any window reaches the class's threshold. A run shorter than the window is scored whole.
+The scan is one projection of built-in functions, with no shuffle.
 """
 
-import math
 import re
 from collections.abc import Sequence
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits
@@ -28,12 +27,17 @@ _HEX = "[0-9a-f]{16,}"
 
 
 class CharacterClass(NamedTuple):
-    """An alphabet of keys, the sorts of character that a key mixes, and its entropy threshold."""
+    """An alphabet of keys, the sorts of character that a key mixes, and its entropy threshold.
+
+    `min_bits` is for a full `window`. A shorter run, of `shortest` characters or more, must reach
+    the same share of the most that its length allows, which is log2(length).
+    """
 
     alphabet: str
     mixes: tuple[str, ...]
     window: int
     min_bits: float
+    shortest: int = 16
 
 
 CHARACTER_CLASSES = (
@@ -81,7 +85,7 @@ def scan_secrets(
     )
 
 
-def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(run: Column, alphabet: str, window: int | Column) -> Column:
     """The highest entropy, in bits per character, of any `window` characters of a run.
 
     With counts c, a window's entropy is log2(window) - sum(c log2 c) / window. Moving on changes
@@ -117,7 +121,7 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
     symbols = F.transform(F.split(run, ""), lambda char: F.position(char, F.lit(alphabet)) - 1)
     empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(None).cast("double"))
-    return math.log2(window) - F.aggregate(let(symbols, moves), empty, slide)["least"] / window
+    return F.log2(F.lit(window)) - F.aggregate(let(symbols, moves), empty, slide)["least"] / window
 
 
 def _has_long_value(assignment: Column) -> Column:
@@ -126,7 +130,8 @@ def _has_long_value(assignment: Column) -> Column:
 
 def _run_pattern(*classes: CharacterClass) -> str:
     alphabet = "".join(sorted({char for each in classes for char in each.alphabet}))
-    return f"[{re.escape(alphabet)}]{{{min(each.window for each in classes)},}}"
+    shortest = min(min(each.shortest, each.window) for each in classes)
+    return f"[{re.escape(alphabet)}]{{{shortest},}}"
 
 
 def _entropy_spans(
@@ -147,7 +152,9 @@ def _entropy_spans(
 def _random_runs(candidate: Column, of: CharacterClass) -> Column:
     def is_random(run: Column) -> Column:
         mixed = run["value"].rlike("^" + "".join(f"(?=.*?{sort})" for sort in of.mixes))
-        return mixed & (peak_entropy(run["value"], of.alphabet, of.window) >= of.min_bits)
+        window = F.least(run["end"] - run["start"], F.lit(of.window))
+        min_bits = of.min_bits * (F.log2(window) / F.log2(F.lit(of.window)))
+        return mixed & (peak_entropy(run["value"], of.alphabet, window) >= min_bits)
 
     at = candidate["start"]
     runs = F.filter(matches(candidate["value"], _run_pattern(of)), is_random)

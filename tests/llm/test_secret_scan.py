@@ -68,6 +68,14 @@ def test_random_strings_are_masked_unless_they_are_allowed(spark):
     assert MIXED_KEY not in scan_secrets(docs, allow_list=()).where("doc_id = 1").first().text
 
 
+def test_keys_shorter_than_a_window_are_scored_whole(spark):
+    keys = [MIXED_KEY[:length] for length in range(16, 24)]
+    keys += [*map(str.lower, keys), *map(str.upper, keys)]
+    harmless = [MIXED_KEY[:15], "Aa1" * 7, "international2021", "SessionSettings2021"]
+    found = scan_secrets(documents(spark, enumerate(keys + harmless)))
+    assert rows_of(found, "doc_id", "text") == list(enumerate(["[ENTROPY]"] * len(keys) + harmless))
+
+
 def test_odd_rows_and_an_empty_table(spark):
     crowded = (7, "é 0000000000000000" * 30_000)
     found = rows_of(
