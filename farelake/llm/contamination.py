@@ -1,8 +1,8 @@
 """Finding and removing the documents that quote a benchmark, even with edits.
 
-Texts and items are compared as sequences of words, without case or punctuation. A document is
-contaminated if some stretch of it is within a share of edits of an item. The benchmark's index
-goes to the documents, so they are never shuffled.
+Texts and items are compared as sequences of words or of characters, without case or punctuation. A
+document is contaminated if some stretch of it is within a share of edits of an item. The
+benchmark's index goes to the documents, so they are never shuffled.
 
 A null or empty text is clean, and a null or too short item matches nothing. An item that is listed
 twice is reported once, and equal items with different ids are all reported. Rows are independent,
@@ -14,15 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.cgk import PassageIndex
+from farelake.llm.cgk import Match, PassageIndex
 from farelake.llm.columns import readable
-from farelake.llm.words import per_text, plain_words
+from farelake.llm.words import Words, per_text, plain_characters, plain_words
 from farelake.runtime import materialize
 
 _LEAK_FIELDS = ("item_id", "part", "end_word", "edits")
+_DENSE_SCRIPTS = r"\p{Han}\p{Hiragana}\p{Katakana}"
+_UNSPACED_SCRIPTS = _DENSE_SCRIPTS + r"\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,12 @@ class Search:
 
     Up to `edit_percent` of a passage's words may be changed, added or removed; `recall` is the
     share to find of the copies with that many edits. An item is one passage, or equal parts if it
-    has more than `max_words`. One with fewer than `min_words` is too common to count as a leak.
+    has more than `max_words`.
+
+    In an item with fewer than `min_words`, or mostly in a script without spaces, characters take
+    the place of words if it has `min_chars` of them; a Chinese or Japanese one counts double. An
+    item that is short in both words and characters is too common to count as a leak.
+
     A benchmark of more than `index_bytes` is searched in shares of that size, one pass each.
     """
 
@@ -40,6 +48,7 @@ class Search:
     min_words: int = 5
     max_words: int = 64
     index_bytes: int = 1 << 22
+    min_chars: int = 20
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -77,20 +86,50 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFr
     return rows
 
 
-def _leaks(items: pa.Table, search: Search, leak_list: str) -> Column:
-    names, passages = [], []
-    item_words = plain_words(items["text"].combine_chunks()).by_text()
-    for item_id, words in zip(items["item_id"].to_pylist(), item_words):
-        if len(words) >= max(search.min_words, 1):
-            parts = np.array_split(words, -(-len(words) // search.max_words))
-            names += [(item_id, part) for part in range(len(parts))]
+class _Items:
+    """An index of items, each given as its id and the hashes of its words or its characters."""
+
+    def __init__(self, items: list[tuple[int | None, np.ndarray]], search: Search):
+        self._names, passages = [], []
+        for item_id, symbols in items:
+            parts = np.array_split(symbols, -(-len(symbols) // search.max_words))
+            self._names += [(item_id, part) for part in range(len(parts))]
             passages += parts
-    index = PassageIndex(passages, search.edit_percent, search.recall)
+        self._index = PassageIndex(passages, search.edit_percent, search.recall)
+
+    def found_in(self, symbols: Words) -> list[tuple[tuple, Match]]:
+        """Each match, after the id and the part of its item."""
+        return [(self._names[match.passage], match) for match in self._index.search(symbols)]
+
+
+def _leaks(items: pa.Table, search: Search, leak_list: str) -> Column:
+    item_texts = items["text"].combine_chunks()
+    worded, spelled = [], []
+    for item_id, words, characters, dense, unspaced in zip(
+        items["item_id"].to_pylist(),
+        plain_words(item_texts).by_text(),
+        plain_characters(item_texts)[0].by_text(),
+        pc.count_substring_regex(item_texts, f"[{_DENSE_SCRIPTS}]").to_pylist(),
+        pc.count_substring_regex(item_texts, f"[{_UNSPACED_SCRIPTS}]").to_pylist(),
+    ):
+        has_words = len(words) >= max(search.min_words, 1)
+        has_characters = len(characters) > 0 and len(characters) + dense >= search.min_chars
+        if has_characters and (not has_words or 2 * unspaced > len(characters)):
+            spelled.append((item_id, characters))
+        elif has_words:
+            worded.append((item_id, words))
+    by_words = _Items(worded, search)
+    by_characters = _Items(spelled, search) if spelled else None
 
     def leaks(texts: pa.Array) -> pa.Array:
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for match in index.search(plain_words(texts)):
-            found[match.text].append((*names[match.passage], match.end, match.edits))
+        for name, match in by_words.found_in(plain_words(texts)):
+            found[match.text].append((*name, match.end, match.edits))
+        if by_characters:
+            symbols, opens_word = plain_characters(texts)
+            for name, match in by_characters.found_in(symbols):
+                end_word = np.count_nonzero(opens_word[symbols.bounds[match.text] :][: match.end])
+                found[match.text].append((*name, end_word, match.edits))
         return pa.array(found, pa.list_(pa.struct([(name, pa.int64()) for name in _LEAK_FIELDS])))
 
     return per_text(leaks, leak_list)

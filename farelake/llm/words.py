@@ -62,10 +62,16 @@ def plain_words(texts: pa.Array, stem_bytes: Sequence[int] = ()) -> Words:
     For each of `stem_bytes`, from 1 to 7, a word is followed by its stem: its first so many bytes,
     hashed unlike any whole word. A shorter word stands for its own stem.
     """
-    blanked = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
-    # Capitals lose the difference between these letters, so a shouted copy must lose it too.
-    folded = pc.replace_substring(pc.replace_substring(blanked, "ß", "ss"), "ς", "σ")
-    return _hashed(utf8(folded), _BLANK_PUNCTUATION, stem_bytes)
+    return _hashed(_folded(texts), _BLANK_PUNCTUATION, stem_bytes)
+
+
+def plain_characters(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """A hash for each character of the `plain_words`, and whether it is the first of its word."""
+    blanked = [text.translate(_BLANK_PUNCTUATION).decode() for text in _folded(texts)]
+    points = np.frombuffer(" ".join(["", *blanked]).encode("utf-32-le"), "<u4")
+    at = np.flatnonzero(points != _SPACE)
+    bounds = np.searchsorted(at, np.cumsum([0, *(len(text) + 1 for text in blanked)]))
+    return Words(mixed(points[at].astype(np.uint64)), bounds), points[at - 1] == _SPACE
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -90,6 +96,12 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
+def _folded(texts: pa.Array) -> list[bytes]:
+    blanked = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
+    # Capitals lose the difference between these letters, so a shouted copy must lose it too.
+    return utf8(pc.replace_substring(pc.replace_substring(blanked, "ß", "ss"), "ς", "σ"))
+
+
 def _hashed(texts: list[bytes], blanking: bytes, stem_bytes: Sequence[int] = ()) -> Words:
     """Words are read eight bytes at a time; a word's hash is the sum of those of its parts."""
     joined = b" ".join([b"", *texts, b" " * 8]).translate(blanking)

@@ -81,6 +81,23 @@ def test_leaks_are_reported_alike_from_one_index_or_several(spark):
         assert rows_of(found) == [(n, bool(own), own) for n, own in enumerate(leaks)]
 
 
+def test_items_with_few_words_or_no_spaces_are_found_by_their_characters(spark):
+    question = "一列火车每小时行驶八十公里，三个半小时后它离开车站有多远"
+    clauses = "甲有五本书，乙有七支笔，丙有两把伞，丁有九张纸，谁的东西最多"
+    items = [(1, question), (2, "Donaudampfschifffahrt Kapitänsmütze"), (3, clauses), (4, "你好")]
+    texts = [
+        f"题目：请问{question}呢",
+        question.replace("八", "六").replace("它", ""),
+        "Die DONAUDAMPFSCHIFFFAHRT-KAPITÄNSMÜTZE fehlt",
+        f"已知{clauses}呢",
+        f"你好，{question[:12]}",
+        None,
+    ]
+    leaks = [[(1, 0, 3, 0)], [(1, 0, 2, 2)], [(2, 0, 3, 0)], [(3, 0, 5, 0)], [], []]
+    found = find_leaks(documents(spark, enumerate(texts)).coalesce(1), benchmark(spark, items))
+    assert rows_of(found) == [(n, bool(own), own) for n, own in enumerate(leaks)]
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = documents(spark, odd_rows())
     items = benchmark(spark, [(1, " ".join(words("long", 150_000)[-15:])), (2, prose("twice", 20))])
