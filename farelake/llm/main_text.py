@@ -31,7 +31,8 @@ _REMEMBERED_WRAPPERS = 256
 def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
     """The stored `wrapper` of each `host`, from pages with a `url` and their `html`.
 
-    A wrapper keeps its `max_terms` commonest terms. Pages without a host share the empty one.
+    A wrapper of more than `max_terms` terms forgets rare ones that hold no fixed text, but keeps
+    its template whole. Pages without a host share the empty one.
     `wrappers.expression(wrappers.decoded(wrapper))` shows what was inferred.
     """
 
@@ -51,8 +52,8 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
         yield from as_batches(wrappers.items())
 
     def merged(rows: Iterable[tuple[str, bytes]]) -> Term:
-        partials = (decoded(data) for _, data in rows)
-        return reduce(lambda ours, theirs: prune(generalise(ours, theirs), max_terms), partials)
+        # Pruning waits for the last partial, or a template that comes late would always seem rare.
+        return reduce(generalise, (decoded(data) for _, data in rows))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_host = groupby(_rows(batches, "wrapper"), itemgetter(0))

@@ -19,6 +19,7 @@ from farelake.llm.markup import PROSE_TAGS, TEXT, Node
 _GROUP = "+"
 _WITNESSES = 3
 _MOST_POSITIONS = 4
+_RARE_SHARE = 0.05
 
 
 @dataclass(slots=True)
@@ -101,13 +102,25 @@ def matched(term: Term, node: Node) -> Iterator[tuple[Term, Node]]:
 
 
 def prune(wrapper: Term, max_terms: int) -> Term:
-    """Forget the rarest terms, until no more than `max_terms` are left."""
+    """Forget the stray terms of a wrapper that has more than `max_terms`.
+
+    The template stays however large it is: every fixed text with the elements around it, and every
+    term that at least one page in twenty has.
+    """
+
+    def thin(term: Term, min_seen: float) -> bool:
+        """Drop the strays inside a term, and say whether it holds a fixed text."""
+        fixed = [thin(inner, min_seen) for inner in term.terms]
+        term.terms = [
+            inner
+            for inner, is_fixed in zip(term.terms, fixed)
+            if is_fixed or (inner.seen >= min_seen and inner.members)
+        ]
+        return term.is_template_text or any(fixed)
+
     counts = sorted((term.seen for term in _walk(wrapper)), reverse=True)
     if len(counts) > max_terms:
-        for term in _walk(wrapper):
-            term.terms = [inner for inner in term.terms if inner.seen > counts[max_terms]]
-        for term in _walk(wrapper):
-            term.terms = [inner for inner in term.terms if inner.members]
+        thin(wrapper, min(counts[max_terms] + 1, _RARE_SHARE * wrapper.seen))
     return wrapper
 
 

@@ -145,6 +145,22 @@ def test_a_pruned_wrapper_still_reads_the_pages_that_it_has_forgotten():
     assert article_blocks(wrapper, parse(pages[7])) == [prose(7), "own 7"]
 
 
+def test_a_template_of_thousands_of_terms_is_kept_whole(spark):
+    boxes = "".join(f'<div class="{prose(n, 2).replace(" ", "")}">{n}</div>' for n in range(1100))
+    template = TEMPLATES["meaningless names"] + f"<div>{boxes}</div>"
+    site = [page(template, n) for n in range(12)]
+    rows = [(n, f"https://large.example/{n}", html) for n, (html, _) in enumerate(site)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = rows_of(extract_main_text(pages, infer_wrappers(pages)), "page_id", "text")
+    assert found == [(n, "\n\n".join(blocks)) for n, (_, blocks) in enumerate(site)]
+
+
+def test_pruning_spares_a_fixed_text_that_few_pages_have():
+    pages = [f"<article><p>{prose(n)}<p class=zz>Subscribe now!</article>" for n in range(3)]
+    pages += [f"<article><p>{prose(n)}</article>" for n in range(3, 100)]
+    assert article_blocks(prune(inferred(*pages), max_terms=4), parse(pages[0])) == [prose(0)]
+
+
 @settings(deadline=None)
 @given(
     st.lists(
