@@ -6,7 +6,7 @@ data without the steps around it.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import text
@@ -18,7 +18,7 @@ from farelake.operators.ordering import split_by_range, with_index
 from farelake.operators.records import WELL_FORMED, RecordFormat, in_detected_types
 from farelake.plans.chunked import DATABASE_FORMAT, write_chunks
 from farelake.plans.elt import BOROUGH_TRIPS_QUERY, load_raw_trips
-from farelake.plans.upkeep import stored_trips
+from farelake.plans.upkeep import clustering_faults, stored_trips
 from farelake.plans.weather import first_good_replies
 from farelake.runtime import scratch_folder
 from farelake.schema import CLUSTER_KEYS, DROPOFF, FLAG, OUTSIDE_BOROUGHS, PICKUP, TRIP_TYPES
@@ -134,34 +134,7 @@ def clustering_check(spark: SparkSession, data_dir: str) -> DataFrame:
     `out_of_order` counts the rows that follow a greater key in their file. `overlapping_files`
     counts the files that start inside another's range of keys, so that a reader must open both.
     """
-    rows = stored_trips(spark, data_dir).read().select(
-        "pickup_date",
-        F.struct(*CLUSTER_KEYS).alias("key"),
-        "_metadata.file_path",
-        "_metadata.row_index",
-    )
-    previous = F.lag("key").over(Window.partitionBy("file_path").orderBy("row_index"))
-    by_file = (
-        rows.withColumn("misplaced", F.col("key") < previous)
-        .groupBy("pickup_date", "file_path")
-        .agg(
-            F.count("*").alias("trips"),
-            F.count_if("misplaced").alias("out_of_order"),
-            F.min("key").alias("low"),
-            F.max("key").alias("high"),
-        )
-    )
-    in_day = Window.partitionBy("pickup_date").orderBy("low", "high")
-    reached = F.max("high").over(in_day.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        by_file.withColumn("overlaps", F.col("low") < reached)
-        .groupBy("pickup_date")
-        .agg(
-            F.sum("trips").alias("trips"),
-            F.sum("out_of_order").alias("out_of_order"),
-            F.count_if("overlaps").alias("overlapping_files"),
-        )
-    )
+    return clustering_faults(stored_trips(spark, data_dir))
 
 
 def borough_query_result(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import MONTH_PATTERN, month_name
@@ -24,6 +24,10 @@ from farelake.sinks.tables import Table
 from farelake.sources import dataset
 
 TARGET_FILE_BYTES = 128 << 20
+CHECKED_ROWS_PER_TASK = 500_000
+
+# Blocks are hashed to tasks; with many per task, collisions even out.
+_BLOCKS_PER_TASK = 50
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +80,62 @@ def file_counts(table: Table) -> DataFrame:
     )
 
 
+def clustering_faults(table: Table, task_rows: int = CHECKED_ROWS_PER_TASK) -> DataFrame:
+    """Each partition's `trips`, those `out_of_order` in their file, and its `overlapping_files`.
+
+    Files are checked in blocks of consecutive rows, about `task_rows` to a task. The number of
+    tasks follows the row count: Spark would go by shuffled bytes, and sorted keys compress so well
+    that it would give one task many millions of rows to sort.
+    """
+    stored, partition = table.read(), table.layout.partition
+    file = (partition, "file_name")
+    block = ("block", *file)
+    tasks = max(math.ceil(stored.count() / task_rows), table.spark.sparkContext.defaultParallelism)
+    rows = stored.select(
+        partition,
+        F.struct(*table.layout.cluster_by).alias("key"),
+        "_metadata.file_name",
+        "_metadata.row_index",
+        F.expr(f"_metadata.row_index div {math.ceil(task_rows / _BLOCKS_PER_TASK)} AS block"),
+    )
+    previous = F.lag("key").over(Window.partitionBy(*block).orderBy("row_index"))
+    by_block = (
+        rows.repartition(tasks, *block)
+        .withColumn("misplaced", F.col("key") < previous)
+        .groupBy(*block)
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if("misplaced").alias("out_of_order"),
+            F.min("key").alias("low"),
+            F.max("key").alias("high"),
+            F.min_by("key", "row_index").alias("first_key"),
+            F.max_by("key", "row_index").alias("last_key"),
+        )
+    )
+    before_block = F.lag("last_key").over(Window.partitionBy(*file).orderBy("block"))
+    by_file = (
+        by_block.withColumn("misplaced", F.col("first_key") < before_block)
+        .groupBy(*file)
+        .agg(
+            F.sum("trips").alias("trips"),
+            (F.sum("out_of_order") + F.count_if("misplaced")).alias("out_of_order"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+        )
+    )
+    in_partition = Window.partitionBy(partition).orderBy("low", "high")
+    reached = F.max("high").over(in_partition.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        by_file.withColumn("overlaps", F.col("low") < reached)
+        .groupBy(partition)
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.sum("out_of_order").alias("out_of_order"),
+            F.count_if("overlaps").alias("overlapping_files"),
+        )
+    )
+
+
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the fragmented partitions, and return every partition's files before and after.
 

@@ -4,6 +4,7 @@ from dataclasses import replace
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -20,12 +21,12 @@ from farelake.plans.corrections import (
 )
 from farelake.plans.ingest import process_deliveries
 from farelake.plans.reads import trips_between, trips_matching
-from farelake.plans.upkeep import backfill_strays, compact, load_months
+from farelake.plans.upkeep import backfill_strays, clustering_faults, compact, load_months
 from farelake.runtime import session_settings
 from farelake.schema import PICKUP
 from farelake.sinks.layout import NULL_PARTITION, TRIP_LAYOUT, Layout
 from farelake.sinks.tables import SchemaMismatch, Table
-from tests.builders import at, change, data_files, frame, rows_of, trip, values_of
+from tests.builders import at, change, data_files, frame, rows_of, trip, values_of, write_files
 from tests.comparison import physical_plan
 
 DAYS = ["2021-02-01", "2021-02-02", "2021-03-01"]
@@ -119,6 +120,38 @@ def test_a_crowded_day_is_written_as_sorted_files_of_separate_keys(spark, lake):
     assert crowded.read().select("id").distinct().count() == 900_000
 
 
+@pytest.mark.parametrize("task_rows", [50, 100, 150, 10_000])
+def test_clustering_faults_are_found_wherever_a_file_is_cut_into_blocks(lake, task_rows):
+    untidy = lake.table("untidy", Layout("day", "time", ("key",)))
+    keys = {
+        (DAYS[0], "a"): [1, 3, 2, 2, 5, 4, None, 6],
+        (DAYS[0], "b"): [5, 7],
+        (DAYS[0], "c"): [7, 7, 8],
+        (DAYS[1], "a"): [0, 1, 2],
+    }
+    contents = {
+        f"day={day}/{name}.parquet": pa.table({"key": held, "time": [at(day).date()] * len(held)})
+        for (day, name), held in keys.items()
+    }
+    write_files(local(untidy), contents)
+    faults = clustering_faults(untidy, task_rows)
+    assert rows_of(faults, "string(day)", "trips", "out_of_order", "overlapping_files") == [
+        (DAYS[0], 13, 3, 1),
+        (DAYS[1], 3, 0, 0),
+    ]
+
+
+def test_a_larger_file_is_checked_by_more_tasks(spark, lake):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    large = lake.table("large", Layout("day", "time", ("key",)))
+    large.replace(spark.range(100 * tasks).selectExpr("id AS key", "DATE '2021-02-01' AS time"))
+    assert len(data_files(large.path)) == 1
+    faults = clustering_faults(large, task_rows=100)
+    shuffles = [line for line in physical_plan(faults).splitlines() if "REPARTITION_BY_NUM" in line]
+    assert any("hashpartitioning(block" in line and f", {tasks})" in line for line in shuffles)
+    assert rows_of(faults, "trips", "out_of_order", "overlapping_files") == [(100 * tasks, 0, 0)]
+
+
 def test_a_time_range_opens_only_its_own_days(table):
     for file in local(table).glob(f"pickup_date={DAYS[2]}/*.parquet"):
         file.write_text("made-up damage, which fails any read of this day")
