@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farelake import files
 from farelake.functions.clock import MONTH_PATTERN
-from farelake.runtime import run_together, scratch_folder, spread
+from farelake.runtime import run_together, scratch_folder, session_settings, spread
 from farelake.sources import dataset
 from farelake.sources.csv import csv_writer, read_trip_csv
 
@@ -34,6 +34,9 @@ _TABLES = {
     ZONES: "zone_lookup",
 }
 
+# With a file open for each month, a task need not sort its rows by month before writing them.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 def month_folder(source: str, month: str) -> str:
     """Where one month of a source lies, below the landing folder or a layer of the lake."""
@@ -90,7 +93,8 @@ def export_landing(
         for month in chosen:
             files.make_folder(spark, landing.path(month_folder(source, month)))
 
-    run_together(spark, *(partial(export, source) for source in sources))
+    with session_settings(spark, _OPEN_FILES):
+        run_together(spark, *(partial(export, source) for source in sources))
     return landing
 
 
@@ -98,11 +102,14 @@ def _write_files(rows: DataFrame, source: str, path: str) -> None:
     if source == ZONES:
         csv_writer(rows, compression="none").save(path)
     elif source == TRIPS_CSV:
-        csv_writer(spread(rows)).partitionBy("source_month").save(path)
+        writer = csv_writer(spread(rows)).option("zlib.compress.level", "BEST_SPEED")
+        writer.partitionBy("source_month").save(path)
         if not files.visible_names(rows.sparkSession, path):
             # A delivery without records is still a file with a header.
             csv_writer(rows.drop("source_month")).mode("append").save(path)
     elif source == TRIPS_PARQUET:
         rows.write.partitionBy("source_month").parquet(path)
     else:
-        rows.write.partitionBy("source_month", "doc_id").text(path)
+        # Each document has a folder of its own, so they outnumber the open files.
+        document = ("source_month", "doc_id")
+        rows.sortWithinPartitions(*document).write.partitionBy(*document).text(path)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from farelake.plans.elt import load_and_transform
 from farelake.plans.ingest import process_trips
@@ -11,7 +12,7 @@ from farelake.plans.warehouse import Warehouse
 from farelake.schema import PICKUP
 from farelake.sinks.lake import Lake
 from farelake.sinks.layout import NULL_PARTITION
-from farelake.sources.landing import Landing
+from farelake.sources.landing import TRIPS_CSV, TRIPS_PARQUET, Landing, export_landing
 from tests.builders import (
     at,
     csv_row,
@@ -19,8 +20,10 @@ from tests.builders import (
     data_files,
     landing_files,
     rows_of,
+    trip,
     values_of,
     write_files,
+    write_tables,
 )
 from tests.comparison import physical_plan
 
@@ -86,6 +89,32 @@ def test_a_month_without_faults_or_without_records_is_counted(spark, lake, tmp_p
     assert (month.rows_read, month.rows_kept, month.quarantined) == (records, records, 0)
 
 
+def test_trips_are_exported_by_month_without_a_sort(spark, lake, tmp_path, monkeypatch):
+    probe = lake.qualified("probe")
+    spark.sql(f"CREATE TABLE {probe} (id long, month long) USING parquet PARTITIONED BY (month)")
+    write, sorts = DataFrameWriter.parquet, []
+
+    def a_write_by_month_sorts() -> bool:
+        plan = spark.sql(f"EXPLAIN INSERT INTO {probe} SELECT id, id % 3 FROM range(9)")
+        return "Sort [" in plan.first()[0]
+
+    def probe_and_write(self, path):
+        sorts.append(a_write_by_month_sorts())
+        write(self, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", probe_and_write)
+    export_landing(spark, write_tables(tmp_path, trip_records=[trip(0)]), [TRIPS_PARQUET])
+    assert sorts == [False]
+    assert a_write_by_month_sorts()
+
+
+def test_many_interleaved_months_are_each_exported_whole(spark, tmp_path):
+    records = [csv_row(n, source_month=f"2021-{n % 12 + 1:02}") for n in range(240)]
+    landing = export_landing(spark, write_tables(tmp_path, trip_csv_rows=records), [TRIPS_CSV])
+    expected = [(record["record_id"], record["source_month"]) for record in records]
+    assert rows_of(landing.csv_records(), "record_id", "source_month") == expected
+
+
 def test_a_missing_or_bad_source_fails_before_any_table_is_touched(lake, landing):
     warehouse = Warehouse(lake)
     with pytest.raises(FileNotFoundError, match="2021-04"):
