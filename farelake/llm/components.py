@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.runtime import materialize
+from farelake.runtime import materialize, materialize_measured, sized_for
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,15 +13,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     parent, while its further links are handed over to the parents of their two ends. Paths thus
     halve and links never multiply (Liu and Tarjan, Simple Concurrent Connected Components). The
     parents are stored, so that Spark can split the join on a root that many nodes point to.
+
+    Each pass is sized by the links that are left. `links` is counted first, so it should be stored.
     """
-    edges = materialize(
-        links.where("node != other")
-        .selectExpr("greatest(node, other) AS high", "least(node, other) AS low", "true AS moved")
-        .distinct()
-    )
-    while not edges.where("moved").isEmpty():
-        parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")))
-        edges = materialize(
+    ends = links.selectExpr("node AS one", "other AS another", "true AS moved")
+    edges, counts = _stored_edges(ends, links.count())
+    while counts["moved"]:
+        lowest = edges.groupBy("high").agg(F.min("low").alias("parent"))
+        parents = materialize(sized_for(lowest, counts["edges"]))
+        ends = (
             edges.join(parents, "high")
             .join(parents.toDF("low", "next"), "low", "left")
             .selectExpr(
@@ -29,9 +29,19 @@ def connected_components(links: DataFrame) -> DataFrame:
                 "nvl(next, low) AS another",
                 "low != parent OR next IS NOT NULL AS moved",
             )
-            .where("one != another")
-            .selectExpr("greatest(one, another) AS high", "least(one, another) AS low", "moved")
-            .distinct()
         )
+        edges, counts = _stored_edges(ends, counts["edges"])
     roots = edges.selectExpr("low AS node", "low AS root").distinct()
     return edges.selectExpr("high AS node", "low AS root").unionByName(roots)
+
+
+def _stored_edges(ends: DataFrame, count: int) -> tuple[DataFrame, dict]:
+    """The distinct edges among `count` pairs of ends, and how many there are and have moved."""
+    edges = (
+        ends.where("one != another")
+        .selectExpr("greatest(one, another) AS high", "least(one, another) AS low", "moved")
+        .distinct()
+    )
+    return materialize_measured(
+        sized_for(edges, count), edges=F.count("*"), moved=F.count_if("moved")
+    )

@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from farelake.runtime import materialize, shuffle_width
+from farelake.runtime import materialize, materialize_measured, shuffle_width, sized_for
 
 _ANCHORS = 16
 _NO_HUB = -1
 _BATCH_BYTES = 1 << 20
+_STRAY_TILES_PER_TASK = 8
 _TILE_KEY = ("group", "block", "across")
 _MEMBER = ("node", "part", "marked", "weight", "payload")
 _RESULT = pa.schema(
@@ -44,16 +45,17 @@ class Comparison(Protocol):
 Compare = Callable[[Sequence[bytes]], Comparison]
 
 
-def shared_groups(members: DataFrame, block_weight: int) -> DataFrame:
-    """The members (`group`, `node`, `weight`) that are not alone, with `size` and `blocks`."""
+def shared_groups(members: DataFrame, count: int, block_weight: int) -> DataFrame:
+    """Of `count` members (`group`, `node`, `weight`), those not alone, with `size` and `blocks`."""
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), _blocks(block_weight))
-    return members.join(materialize(sizes.where("size > 1")), "group")
+    return members.join(materialize(sized_for(sizes.where("size > 1"), count)), "group")
 
 
 def spanning_links(members: DataFrame, compare: Compare, block_weight: int) -> DataFrame:
     """Links (`node`, `other`) that connect exactly what the linked pairs of each group connect.
 
-    `members` is a result of `shared_groups`, with a binary `payload` added for `compare`.
+    `members` is a result of `shared_groups`, with a binary `payload` added for `compare`. The
+    links are stored, so reading them again compares nothing.
     """
     node, blocks = F.col("node"), F.col("blocks")
     is_anchor = (blocks > 1) & (F.pmod(F.xxhash64(node, "group"), "size") < _ANCHORS)
@@ -62,15 +64,18 @@ def spanning_links(members: DataFrame, compare: Compare, block_weight: int) -> D
         "*",
         F.explode(F.when(F.col("marked"), _up_to(blocks)).otherwise(own_block)).alias("block"),
     )
-    forests = materialize(_per_tile(in_blocks, compare, _settle_block))
+    forests, counts = materialize_measured(
+        _per_tile(_by_tile(in_blocks), compare, _settle_block),
+        large=F.count("hub"),
+        strays=F.expr("count_if(part != hub)"),
+    )
     links = forests.selectExpr("node", "part AS other")
-
-    large = forests.where("hub IS NOT NULL")
-    strays = large.where("part != hub")
-    if strays.isEmpty():
+    if not counts["strays"]:
         return links
-    tiles = _per_tile(_stray_tiles(large, block_weight), compare, _settle_strays)
-    return links.unionByName(tiles.selectExpr("node", "part AS other"))
+
+    tiles = _stray_tiles(forests.where("hub IS NOT NULL"), counts["large"], block_weight)
+    joined = _per_tile(tiles, compare, _settle_strays).selectExpr("node", "part AS other")
+    return links.unionByName(materialize(joined))
 
 
 def _blocks(block_weight: int, counted: Column | None = None, name: str = "blocks") -> Column:
@@ -83,13 +88,16 @@ def _up_to(count: Column) -> Column:
     return F.sequence(F.lit(0).cast("long"), count - 1)
 
 
-def _stray_tiles(large: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles in which a batch of strays, `marked`, meets each block of its group."""
+def _stray_tiles(large: DataFrame, count: int, block_weight: int) -> DataFrame:
+    """Sorted tiles in which a batch of strays, `marked`, meets each block of its group."""
     is_stray = F.col("part") != F.col("hub")
     counts = large.groupBy("group").agg(
         (F.max("block") + 1).alias("blocks"), _blocks(block_weight, is_stray, "batches")
     )
-    counted = large.join(materialize(counts.where("batches > 0")), "group")
+    with_strays, totals = materialize_measured(
+        sized_for(counts.where("batches > 0"), count), tiles=F.expr("sum(blocks * batches)")
+    )
+    counted = large.join(with_strays, "group")
     residents = counted.withColumn("marked", F.lit(False)).withColumn(
         "across", F.explode(_up_to(F.col("batches")))
     )
@@ -98,7 +106,8 @@ def _stray_tiles(large: DataFrame, block_weight: int) -> DataFrame:
         .withColumns({"marked": F.lit(True), "across": F.pmod(F.hash("node"), "batches")})
         .withColumn("block", F.explode(F.array_remove(_up_to(F.col("blocks")), F.col("block"))))
     )
-    return residents.unionByName(visitors)
+    tiles = _by_tile(residents.unionByName(visitors))
+    return sized_for(tiles, totals["tiles"], _STRAY_TILES_PER_TASK)
 
 
 class _Tile:
@@ -158,8 +167,17 @@ def _settle_strays(tile: _Tile) -> Iterator[tuple]:
             yield _link(old, new)
 
 
+def _by_tile(members: DataFrame) -> DataFrame:
+    """The members, with those of each tile next to one another in one partition."""
+    return (
+        members.select(*_TILE_KEY, "blocks", *_MEMBER)
+        .repartition(shuffle_width(members.sparkSession), *_TILE_KEY)
+        .sortWithinPartitions(*_TILE_KEY, "node")
+    )
+
+
 def _per_tile(
-    members: DataFrame, compare: Compare, settle: Callable[[_Tile], Iterator[tuple]]
+    tiles: DataFrame, compare: Compare, settle: Callable[[_Tile], Iterator[tuple]]
 ) -> DataFrame:
     """Stream the sorted tiles through `settle`. Most are tiny, so none gets a batch of its own."""
 
@@ -175,12 +193,7 @@ def _per_tile(
                 results, size = [], 0
         yield _as_batch(results)
 
-    return (
-        members.select(*_TILE_KEY, "blocks", *_MEMBER)
-        .repartition(shuffle_width(members.sparkSession), *_TILE_KEY)
-        .sortWithinPartitions(*_TILE_KEY, "node")
-        .mapInArrow(run, from_arrow_schema(_RESULT))
-    )
+    return tiles.mapInArrow(run, from_arrow_schema(_RESULT))
 
 
 def _as_batch(results: list[tuple]) -> pa.RecordBatch:

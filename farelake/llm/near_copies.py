@@ -22,7 +22,7 @@ from farelake.llm.components import connected_components
 from farelake.llm.linking import shared_groups, spanning_links
 from farelake.llm.minhash import SKETCH_COLUMNS, ByShingles, BySignature, MinHash
 from farelake.llm.words import per_text
-from farelake.runtime import materialize
+from farelake.runtime import materialize, materialize_measured, sized_for
 
 BLOCK_TEXTS = 512
 # A longer text takes the room of several in a block.
@@ -79,46 +79,46 @@ def _distinct_rows(docs: DataFrame, row: Column) -> DataFrame:
 
 def _grouped_texts(docs: DataFrame, minhash: MinHash, block_texts: int) -> DataFrame:
     """Each distinct text's `digest` and `n_shingles`, and its group's first id and digest."""
-    nodes = materialize(
+    nodes, counts = materialize_measured(
         docs.select("doc_id", "text", per_text(minhash.sketches, SKETCH_COLUMNS).alias("sketch"))
         .select("doc_id", "sketch", _digest(), F.octet_length(or_empty("text")).alias("bytes"))
         .groupBy("digest", "bytes")
         .agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
         .select("digest", "bytes", "doc_id", "sketch.*")
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("node", F.monotonically_increasing_id()),
+        nodes=F.count("*"),
     )
-    neighbourhoods = connected_components(_candidate_links(nodes, minhash, block_texts))
-    links = _confirmed_links(docs, nodes.join(neighbourhoods, "node"), minhash, block_texts)
-    grouped = materialize(
-        nodes.join(connected_components(links), "node", "left").selectExpr(
-            "digest", "doc_id", "n_shingles", "nvl(root, node) AS root"
-        )
+    count = counts["nodes"]
+    neighbourhoods = connected_components(_candidate_links(nodes, count, minhash, block_texts))
+    links = _confirmed_links(docs, nodes.join(neighbourhoods, "node"), count, minhash, block_texts)
+    rooted = nodes.join(connected_components(links), "node", "left").selectExpr(
+        "digest", "doc_id", "n_shingles", "nvl(root, node) AS root"
     )
+    grouped = materialize(sized_for(rooted, count))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
-    firsts = materialize(grouped.groupBy("root").agg(first))
+    firsts = materialize(sized_for(grouped.groupBy("root").agg(first), count))
     return grouped.join(firsts, "root").selectExpr(
         "digest", "n_shingles", "first.doc_id AS first_id", "first.digest AS first_digest"
     )
 
 
-def _candidate_links(nodes: DataFrame, minhash: MinHash, block_texts: int) -> DataFrame:
+def _candidate_links(nodes: DataFrame, count: int, minhash: MinHash, block_texts: int) -> DataFrame:
     banded = nodes.where("n_shingles > 0").select("node", F.explode("bands").alias("group"))
-    members = shared_groups(banded.withColumn("weight", F.lit(1)), block_texts)
+    keys = count * (minhash.hashes // minhash.band_rows)
+    members = shared_groups(banded.withColumn("weight", F.lit(1)), keys, block_texts)
     signed = members.join(nodes.selectExpr("node", "signature AS payload"), "node")
     return spanning_links(signed, partial(BySignature, minhash), block_texts)
 
 
 def _confirmed_links(
-    docs: DataFrame, neighbours: DataFrame, minhash: MinHash, block_texts: int
+    docs: DataFrame, neighbours: DataFrame, count: int, minhash: MinHash, block_texts: int
 ) -> DataFrame:
     weight = F.ceil(F.col("bytes") / _BYTES_PER_PLACE).alias("weight")
-    members = materialize(
-        neighbours.select(
-            F.col("root").alias("group"), "node", weight, "signature", _row_key("doc_id")
-        )
+    members = neighbours.select(
+        F.col("root").alias("group"), "node", weight, "signature", _row_key("doc_id")
     )
     with_texts = (
-        shared_groups(members, block_texts)
+        shared_groups(materialize(sized_for(members, count)), count, block_texts)
         .join(_distinct_rows(docs, or_empty("text").alias("row")), "key")
         .withColumn("payload", F.concat("signature", F.col("row").cast("binary")))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from farelake.files import OwnFolder
 
 CONCURRENT_JOBS = 8
+_NARROW_ROWS_PER_TASK = 100_000
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -103,6 +104,16 @@ def gathered(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def sized_for(rows: DataFrame, count: int, per_task: int = _NARROW_ROWS_PER_TASK) -> DataFrame:
+    """Finish a step over `count` items in no more tasks than they fill, or than there are cores.
+
+    A shuffle is as wide as the session's largest table needs. Unless Spark merges its partitions,
+    a small step pays for a task and a file in each of them, and so does every step that reads it.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, -(-count // per_task)))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps at once, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from farelake import runtime
 from farelake.llm.components import connected_components
 from farelake.llm.minhash import MinHash
 from farelake.llm.near_copies import drop_near_copies, near_copy_groups
@@ -56,6 +57,30 @@ def test_groups_are_those_of_all_pairs(spark, block_texts):
     assert rows_of(found) == groups_by_all_pairs(texts, 2)
 
 
+def test_a_wide_shuffle_does_not_multiply_the_files_of_small_steps(spark, monkeypatch):
+    store, files = runtime.store, []
+
+    def store_and_count(rows, path):
+        stored = store(rows, path)
+        files.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(runtime, "store", store_and_count)
+    chance, cores = random.Random(3), spark.sparkContext.defaultParallelism
+    crowd = [edited(words("crowd", 80), chance.randint(1, 6), chance) for _ in range(60)]
+    texts = [" ".join(text) for text in crowd]
+    texts += [prose(n) + ending for n in range(100) for ending in ("", " more")]
+    wide = {
+        "spark.sql.shuffle.partitions": str(4 * cores),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with runtime.session_settings(spark, wide):
+        found = rows_of(near_copy_groups(documents(spark, enumerate(texts)), MinHash(2), 40))
+    assert found == groups_by_all_pairs(texts, 2)
+    # Only the sketches and the two comparisons of blocks take the whole width.
+    assert sum(count > cores for count in files) <= 3
+
+
 def test_short_texts_exactly_at_the_threshold_are_linked(spark):
     texts = []
     for n, (shared, whole) in enumerate([(4, 5)] * 1500 + [(8, 10)] * 500):

@@ -4,7 +4,14 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql.conf import RuntimeConfig
 
-from farelake.runtime import materialize, run_together, scratch_folder, session_settings, spread
+from farelake.runtime import (
+    materialize,
+    run_together,
+    scratch_folder,
+    session_settings,
+    sized_for,
+    spread,
+)
 from tests.comparison import physical_plan
 
 
@@ -43,3 +50,11 @@ def test_only_a_scan_with_too_few_splits_is_shuffled(spark):
     wide = spark.range(0, 100, 1, cores)
     assert spread(wide) is wide
     assert spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores
+
+
+def test_a_step_keeps_every_core_and_gains_tasks_with_its_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 100 * cores, 1, 4 * cores)
+    steps = [sized_for(wide, count * cores, per_task=10) for count in (0, 10, 20, 100)]
+    assert [step.rdd.getNumPartitions() / cores for step in steps] == [1, 1, 2, 4]
+    assert {step.count() for step in steps} == {100 * cores}
