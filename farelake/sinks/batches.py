stream_drop_repeats: compare only trips of days already stored

Symptom: Each batch was shuffled twice more, sorted and cached a second time to find its few repeats.
Evidence: On 3 million records these shuffles of the batches made about 330 of 859 MB, though a trip on a day with no output yet cannot be a repeat.
Fix: Only the trips of days that the output already holds go through the comparison; the others go straight to the write.
Effect: at 1 GB of input CPU 1350 -> 1188 s, shuffle 8.86 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 20.49 -> 17.46 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6344 -> 4613 s, shuffle 51.82 -> 33.19 GB, spill 6.09 -> 5.11 GB, read 122.16 -> 104.70 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1574 -> 1203 s, shuffle 8.84 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 20.52 -> 17.58 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -38,6 +38,10 @@ class BatchFolder:
         stored = files.visible_names(self.spark, self.path)
         return self._scan(sorted(set(map(self.layout.folder, partitions)).intersection(stored)))
 
+    def partitions(self) -> set[str]:
+        """The names of the layout's partitions that have a folder."""
+        return {name.partition("=")[2] for name in files.visible_names(self.spark, self.path)}
+
     def write(self, rows: DataFrame, batch_id: int, partitions: Collection[str] = ()) -> None:
         """Write one batch, after folding the earlier ones in the `partitions` that it touches."""
         self.fold(batch_id, partitions)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farelake.operators.conform import in_own_month
 from farelake.operators.winners import distinct_trips, not_stored
 from farelake.plans.corrections import CHANGE_ORDER
-from farelake.runtime import cached
+from farelake.runtime import cached, shuffle_width
 from farelake.schema import PICKUP, TRIP_COLUMNS, TRIP_TYPES
 from farelake.sinks.batches import BATCH, BatchFolder
 from farelake.sinks.lake import Lake
@@ -32,20 +32,27 @@ def drop_repeats(records: DataFrame, lake: Lake, every: str | None = None) -> St
     """Pass each distinct in-month trip on once, however late its repeats come.
 
     The output is its own memory, where `dropDuplicates` would hold every trip again as state. A
-    repeat has the same pickup, so a batch is compared only with the days that it touches.
+    repeat has the same pickup, so only the days that a batch shares with the output are compared.
     """
     passed = passed_trips(lake)
     # Inside a struct, nulls are equal. The pickup alone decides almost every comparison.
     keys = [F.col(PICKUP), F.struct(*TRIP_COLUMNS).alias("trip")]
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        with cached(distinct_trips(batch)) as arrived:
+        trips = distinct_trips(batch).select(*TRIP_COLUMNS)
+        with cached(_BY_PICKUP.with_partition(trips)) as arrived:
             days = _BY_PICKUP.row_counts(arrived)
             passed.fold(batch_id, days)
-            earlier = passed.read(days).where(F.col(BATCH) < batch_id)
-            new = not_stored(arrived.select(keys), earlier.select(keys), [PICKUP, "trip"])
+            shared = days.keys() & passed.partitions()
+            fresh = arrived.where(_BY_PICKUP.is_in(days.keys() - shared)).select(*TRIP_COLUMNS)
+            may_repeat = arrived.where(_BY_PICKUP.is_in(shared))
+            earlier = passed.read(shared).where(F.col(BATCH) < batch_id)
+            new = not_stored(may_repeat.select(keys), earlier.select(keys), [PICKUP, "trip"])
+            # The write samples every task alike, so nearly empty ones would unbalance its ranges.
+            share = sum(days[day] for day in shared) / max(sum(days.values()), 1)
+            tasks = max(round(share * shuffle_width(lake.spark)), 1)
             with cached(new.select("trip.*")) as unseen:
-                passed.write(unseen, batch_id)
+                passed.write(unseen.coalesce(tasks).unionByName(fresh), batch_id)
 
     writer = records.where(in_own_month()).writeStream.foreachBatch(pass_on)
     return start(writer, lake.progress("passed_trips"), every)

@@ -9,8 +9,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from farelake.operators.winners import not_stored
 from farelake.plans.corrections import Corrections
-from farelake.schema import ddl
+from farelake.schema import FLAG, PICKUP, ddl
 from farelake.sinks.lake import Lake
 from farelake.sources.dataset import TABLE_TYPES
 from farelake.streaming.changes import (
@@ -174,6 +175,40 @@ def test_repeats_are_dropped_but_null_nan_and_zero_differ(lake, records):
     assert values_of(passed_trips(lake).read(), "string(extra)") == [None, "-0.0", "1.0", "NaN"]
 
 
+def test_trips_of_a_new_day_are_passed_on_without_a_comparison(lake, records, monkeypatch):
+    compared = []
+
+    def note_and_compare(rows, stored, keys):
+        compared.append(values_of(rows, f"day({PICKUP})"))
+        return not_stored(rows, stored, keys)
+
+    monkeypatch.setattr("farelake.streaming.changes.not_stored", note_and_compare)
+    records.land(trip(1, "2021-02-02"))
+    drop_repeats(records.stream, lake).awaitTermination()
+    records.land(*(trip(1 + day, f"2021-02-0{day}") for day in (1, 2, 3)))
+    drop_repeats(records.stream, lake).awaitTermination()
+    assert compared == [[], [2]]
+    assert rows_of(passed_trips(lake).read(), f"day({PICKUP})", "batch") == [(1, 1), (2, 0), (3, 1)]
+
+
+def test_odd_records_are_passed_on_once_on_new_and_stored_days(lake, records):
+    def odd(day: str) -> list[dict]:
+        return [trip(1, day, vendorid=None, **{FLAG: flag}) for flag in (None, None, "")]
+
+    strays = [trip(2, None, source_month="2021-02"), trip(3, source_month=None)]
+    late = trip(1, "2021-02-01")
+    for batch in (strays, odd("2021-02-01"), [], [*odd("2021-02-01"), *odd("2021-02-02"), late]):
+        records.land(*batch)
+        run_twice(lake, lambda: drop_repeats(records.stream, lake))
+    assert rows_of(passed_trips(lake).read(), f"day({PICKUP})", "vendorid", FLAG) == [
+        (1, None, None),
+        (1, None, ""),
+        (1, 1, "N"),
+        (2, None, None),
+        (2, None, ""),
+    ]
+
+
 def test_only_a_newer_change_undoes_a_withdrawal(spark, lake, tmp_path):
     changes = Feed(spark, tmp_path, "trip_corrections")
     changes.land(*(change(n, trip(n), "2021-04-02", withdrawn=True) for n in (1, 2)))
