append_and_reset_cycle: clean each trip delivery once

Symptom: The second append and the reset read, checked and rewrote trip deliveries that the first two loads had just processed.
Evidence: On 4.35 million records the CSV month was cleaned twice, at 27 and 28 CPU seconds the two costliest stages, and so was each Parquet month.
Fix: Warehouse.load can be given sources from earlier loads whose files are unchanged, and loads their trips from the processed layer; the cycle passes its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1769 -> 1483 s, shuffle 5.22 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 11.10 -> 8.78 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 9623 -> 6495 s, shuffle 31.26 -> 31.20 GB, spill 0.00 -> 0.00 GB, read 66.28 -> 52.43 GB, longest task 98 -> 64 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1662 -> 1349 s, shuffle 5.20 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 11.09 -> 8.78 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -55,20 +55,30 @@ class Warehouse:
         self.weather = lake.table(WEATHER, WEATHER_LAYOUT)
         self.view = lake.qualified("trips_enriched")
 
-    def load(self, landing: Landing, months: Sequence[str], mode: str = "full") -> list[Processed]:
+    def load(
+        self,
+        landing: Landing,
+        months: Sequence[str],
+        mode: str = "full",
+        unchanged: Sequence[Processed] = (),
+    ) -> list[Processed]:
         """Load some months, and return the row counts of each source.
 
         - `full` rebuilds all three tables and the view, and is safe to repeat.
         - `append` adds the months' trips and weather. Repeating it doubles them.
         - `replace` reloads the months in place, and is safe to repeat.
+
+        `unchanged` takes sources that earlier loads of this lake returned, if their landed files
+        are still the same. Their trips come from the processed layer and are not cleaned again.
         """
         if mode not in MODES or not months:
             raise ValueError(f"Give at least one month, and a mode among {', '.join(MODES)}.")
         _require_landed(landing, months)
         if mode == "full":
-            sources = self._refresh(landing, sorted(set(months)))
+            sources = self._refresh(landing, sorted(set(months)), unchanged)
         else:
-            added = (self._add_month(landing, month, mode == "replace") for month in months)
+            replace = mode == "replace"
+            added = (self._add_month(landing, month, replace, unchanged) for month in months)
             sources = [source for of_month in added for source in of_month]
         for source in sources:
             log.info("Loaded %s", source)
@@ -141,12 +151,14 @@ class Warehouse:
             *(count.scalar().alias(name) for name, count in counts.items())
         )
 
-    def _refresh(self, landing: Landing, months: Sequence[str]) -> list[Processed]:
+    def _refresh(
+        self, landing: Landing, months: Sequence[str], unchanged: Sequence[Processed]
+    ) -> list[Processed]:
         zones, weather, deliveries, _ = run_together(
             self.spark,
             lambda: process_zones(landing, self.lake),
             lambda: process_weather(landing, self.lake, months),
-            lambda: self._process_trips(landing, months),
+            lambda: self._process_trips(landing, months, unchanged),
             lambda: self._archive(landing, months, ZONES),
         )
 
@@ -164,11 +176,13 @@ class Warehouse:
         self.publish()
         return [*deliveries, zones, weather]
 
-    def _add_month(self, landing: Landing, month: str, replace: bool) -> list[Processed]:
+    def _add_month(
+        self, landing: Landing, month: str, replace: bool, unchanged: Sequence[Processed]
+    ) -> list[Processed]:
         weather, deliveries, _ = run_together(
             self.spark,
             lambda: process_weather(landing, self.lake, [month]),
-            lambda: self._process_trips(landing, [month]),
+            lambda: self._process_trips(landing, [month], unchanged),
             lambda: self._archive(landing, [month]),
         )
         trips = self._stacked(deliveries)
@@ -180,9 +194,16 @@ class Warehouse:
             self.append(trips, weather.rows)
         return [*deliveries, weather]
 
-    def _process_trips(self, landing: Landing, months: Sequence[str]) -> list[Processed]:
-        deliveries = _trip_deliveries(landing, months)
-        steps = (partial(process_trips, landing, self.lake, *delivery) for delivery in deliveries)
+    def _process_trips(
+        self, landing: Landing, months: Sequence[str], unchanged: Sequence[Processed]
+    ) -> list[Processed]:
+        by_folder = {source.folder: source for source in unchanged}
+
+        def process(source: str, month: str) -> Processed:
+            earlier = by_folder.get(month_folder(source, month))
+            return earlier or process_trips(landing, self.lake, source, month)
+
+        steps = (partial(process, *delivery) for delivery in _trip_deliveries(landing, months))
         return run_together(self.spark, *steps)
 
     def _archive(self, landing: Landing, months: Sequence[str], *more_folders: str) -> None:
@@ -250,7 +271,9 @@ def append_and_reset_cycle(
     warehouse = Warehouse(Lake.scratch(spark))
     history = warehouse.lake.table("run_history")
     runs = [(loaded, "full"), ([month], "append"), ([month], "append"), (loaded, "full")]
+    # Nothing lands between the runs, so each trip delivery needs cleaning only once.
+    processed = []
     for run_no, (months, mode) in enumerate(runs, start=1):
-        warehouse.load(landing, months, mode)
+        processed += warehouse.load(landing, months, mode, unchanged=processed)
         history.append(warehouse.sizes().select(F.lit(run_no).alias("run_no"), "*"))
     return history.read()

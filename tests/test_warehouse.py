@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from farelake.plans.elt import load_and_transform
 from farelake.plans.ingest import process_trips
-from farelake.plans.warehouse import Warehouse
+from farelake.plans.warehouse import Warehouse, append_and_reset_cycle
 from farelake.schema import PICKUP
 from farelake.sinks.lake import Lake
 from farelake.sinks.layout import NULL_PARTITION
@@ -18,7 +18,9 @@ from tests.builders import (
     csv_row,
     csv_text,
     data_files,
+    gzipped,
     landing_files,
+    payload,
     rows_of,
     trip,
     values_of,
@@ -81,6 +83,46 @@ def test_a_doubled_append_is_repaired_by_replacing_the_month(spark, lake, landin
     assert "SortMergeJoin" not in physical_plan(warehouse.enriched())
 
 
+def test_a_cycle_cleans_each_delivery_once_and_keeps_odd_rows(spark, tmp_path, monkeypatch):
+    cleaned = []
+
+    def note_and_process(landing, lake, source, month):
+        cleaned.append(month)
+        return process_trips(landing, lake, source, month)
+
+    monkeypatch.setattr("farelake.plans.warehouse.process_trips", note_and_process)
+    tables = write_tables(
+        tmp_path,
+        trip_csv_rows=[csv_row(1), csv_row(1), csv_row(2, pulocationid=""), csv_row(3, extra="x")],
+        trip_records=[
+            trip(4, None, source_month="2021-02"),
+            trip(5, "2021-03-14", dolocationid=None),
+            trip(6, "2021-03-15", source_month=None),
+        ],
+        zone_lookup=[(2, "North", "Park", None), (2, None, None, None)],
+        weather_docs=[(1, "2021-03", payload("2021-03-14"))],
+    )
+    assert rows_of(append_and_reset_cycle(spark, tables)) == [
+        (1, 3, 1, 0, 2, 5),
+        (2, 4, 2, 1, 2, 7),
+        (3, 5, 2, 2, 2, 13),
+        (4, 3, 1, 0, 2, 5),
+    ]
+    assert sorted(cleaned) == [*FIRST_MONTHS, "2021-03"]
+
+
+def test_a_delivery_is_cleaned_again_unless_it_is_given_as_unchanged(lake, landing):
+    warehouse = Warehouse(lake)
+    _, february, *_ = warehouse.load(landing, FIRST_MONTHS)
+    again = gzipped(csv_text([csv_row(0, total_amount="9")]))
+    write_files(Path(landing.root), {"trips_csv/source_month=2021-01/trips.csv.gz": again})
+    kept = data_files(lake.processed(TRIPS_PARQUET))
+    sources = warehouse.load(landing, FIRST_MONTHS, unchanged=[february])
+    assert [(source.rows_read, source.rows_kept) for source in sources[:2]] == [(1, 1), (2, 1)]
+    assert values_of(warehouse.enriched(), "total_amount") == [7.0, 9.0]
+    assert data_files(lake.processed(TRIPS_PARQUET)) == kept
+
+
 @pytest.mark.parametrize("records", [0, 1])
 def test_a_month_without_faults_or_without_records_is_counted(spark, lake, tmp_path, records):
     content = {"trips_csv/source_month=2021-01/a.csv": csv_text([csv_row(0)] * records)}
